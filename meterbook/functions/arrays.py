@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def constant(values: list, array_type: str) -> Column:
+    """A constant array as one literal, where ``F.lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)
+
+
 def long_array(values: Iterable[int]) -> Column:
-    """A constant array as one literal, where ``F.array`` would build an expression per element."""
-    return F.expr(f"from_json('{json.dumps([int(value) for value in values])}', 'array<bigint>')")
+    return constant(list(values), "array<bigint>")
 
 
 def with_count_below(rows: DataFrame, name: str, value: Column, bounds: Column, size: int) -> DataFrame:
@@ -23,4 +27,6 @@ def with_count_below(rows: DataFrame, name: str, value: Column, bounds: Column,
         step = 2**power
         passed = F.get(bounds, found + (step - 1)) < value
         rows = rows.withColumn(name, F.when(passed, found + step).otherwise(found))
-    return rows
+    # A filter cannot move below a generator. Otherwise one on the result would be pushed through
+    # all the steps and triple in size with each.
+    return rows.withColumn(name, F.explode(F.array(found)))

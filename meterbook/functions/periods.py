@@ -67,3 +67,12 @@ def hour_start(clock: str) -> Column:
     ``date_trunc`` would pass through the session's zone and move the hour that summer time skips.
     """
     return F.expr(f"make_timestamp_ntz(year({clock}), month({clock}), day({clock}), hour({clock}), 0, 0)")
+
+
+def recency(clock: str = "u_date", tie_break: str = "id") -> Column:
+    """One number that orders rows by ``clock`` and then by the 64-bit ``tie_break``.
+
+    ``max_by`` can hash on a number, whereas a struct of the two would force a sort of all rows.
+    """
+    microseconds = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {clock})"
+    return F.expr(f"CAST({microseconds} AS DECIMAL(18,0)) * {2**64} + {tie_break}")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import group_cost, line_cost
-from meterbook.functions.periods import with_period
+from meterbook.functions.periods import month_number, with_period
 from meterbook.schemas import BILL, ITEM, ITEM_GROUPS, QUANTITY_SUM, SUBTOTAL
 
 # How a figure of finer groups becomes the same figure of a coarser group.
@@ -21,6 +21,7 @@ _ROLL_UP = {
     "cost": "sum(cost)",
     "usage_count": "sum(usage_count)",
 }
+GROUP_FIGURES = list(_ROLL_UP)
 
 
 def rate(usages: DataFrame) -> DataFrame:
@@ -38,6 +39,14 @@ def costs_by(usages: DataFrame, key: Sequence[str]) -> DataFrame:
     return rate(usages).groupBy(*key).agg(F.expr("sum(cost) AS cost"))
 
 
+def monthly_costs(usages: DataFrame, *key: str) -> DataFrame:
+    """The ``cost`` per client, ``key`` and ``month``, which is a :func:`month_number`.
+
+    A client has one row per month here, so a window over one client stays small whatever its size.
+    """
+    return costs_by(with_period(usages).withColumn("month", month_number()), ["client_id", *key, "month"])
+
+
 def totals(usages: DataFrame) -> DataFrame:
     """One row per month and client. It has no quantity, as units cannot be added together."""
     return rate(usages).groupBy(*BILL).agg(*usage_span(), F.expr("sum(cost) AS cost"))
@@ -60,12 +69,8 @@ def price_groups(groups: DataFrame) -> DataFrame:
 
 
 def roll_up(groups: DataFrame, key: Sequence[str], *figures: str | Column) -> DataFrame:
-    """Combine groups by ``key``.
-
-    A figure is the name of an item group's measure or any further aggregate; the default is all
-    of an item group's measures.
-    """
-    return groups.groupBy(*key).agg(*_rolled_up(figures or _ROLL_UP))
+    """Combine groups by ``key``. A figure is one of ``GROUP_FIGURES`` or any further aggregate."""
+    return groups.groupBy(*key).agg(*_rolled_up(figures))
 
 
 def hierarchy(groups: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def hierarchy(groups: DataFrame) -> DataFrame:
             "CASE WHEN grouping(unit_of_measure) = 1 THEN 'total'"
             " WHEN grouping(type_id) = 1 THEN 'subtotal' ELSE 'item' END AS level"
         ),
-        *_rolled_up(_ROLL_UP),
+        *_rolled_up(GROUP_FIGURES),
     )
     return levels.selectExpr(
         "level",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterbook import schemas
 from meterbook.functions.periods import Period, periods_in
 from meterbook.operators import policies
-from meterbook.operators.aggregates import roll_up
+from meterbook.operators.aggregates import GROUP_FIGURES, roll_up
 from meterbook.operators.joins import union_all
 from meterbook.operators.numbering import assign_ids, link_items, link_subtotals
 from meterbook.operators.policies import Policy
@@ -128,7 +128,7 @@ def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
     """
     groups = by_source = union_all(source_groups)
     if len(source_groups) > 1:
-        groups = checkpoint(roll_up(by_source, ITEM))
+        groups = checkpoint(roll_up(by_source, ITEM, *GROUP_FIGURES))
 
     totals = roll_up(groups, BILL, *SPAN, "cost", F.expr(policies.STOP_UNIT))
     totals = assign_ids(policies.keep_totals(totals, policy), BILL)

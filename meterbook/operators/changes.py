@@ -19,9 +19,13 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The complete change with the highest ``change_id`` for each usage, keyed by ``id``."""
+    return newest_per_usage(changes.where(f"NOT ({_INCOMPLETE})").withColumnRenamed("usage_id", "id"))
+
+
+def newest_per_usage(changes: DataFrame) -> DataFrame:
+    """Of complete changes keyed by ``id``, the one with the highest ``change_id``."""
     newest = [F.expr(f"max_by({name}, change_id) AS {name}") for name in ["changed_at", "is_delete", *USAGE_VALUES]]
-    complete = changes.where(f"NOT ({_INCOMPLETE})")
-    return complete.groupBy(F.expr("usage_id AS id")).agg(F.expr("max(change_id) AS change_id"), *newest)
+    return changes.groupBy("id").agg(F.expr("max(change_id) AS change_id"), *newest)
 
 
 def not_yet_applied(winners: DataFrame, applied: DataFrame) -> DataFrame:

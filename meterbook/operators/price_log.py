@@ -11,7 +11,7 @@ PROVENANCE = ["source_name", "source_link"]
 
 _NOTICE = (
     "Client %s, month %s of %s: type %s needs a price."
-    " Unpriced records: %s, from %s to %s, quantity %s in unit %s."
+    " Unpriced records: %s, from %s to %s, quantity %s in unit %s altogether."
 )
 _NOTICE_FIELDS = [
     "client_id",

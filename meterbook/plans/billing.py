@@ -6,13 +6,16 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.functions.periods import Period
+from meterbook.operators.aggregates import item_groups
 from meterbook.operators.bills import Bills, build_bills
-from meterbook.operators.policies import DEFAULT_POLICY, Policy
+from meterbook.operators.joins import union_all
+from meterbook.operators.policies import DEFAULT_POLICY, Policy, unpriced
+from meterbook.operators.price_log import with_provenance
 from meterbook.operators.scope import Scope
-from meterbook.sinks.ledger import Ledger, bills_in
-from meterbook.sinks.store import Mark
+from meterbook.sinks.ledger import PRICE_LOG, Ledger, bills_in
+from meterbook.sinks.store import Mark, Store, Write
 from meterbook.sources.links import Link
-from meterbook.sources.usage import UsageSource, open_source
+from meterbook.sources.usage import LOCAL, LocalSource, UsageSource, open_source
 
 
 def calculate_bills(*sources: UsageSource, scope: Scope = Scope(), policy: Policy | str = DEFAULT_POLICY) -> Bills:
@@ -93,3 +96,10 @@ def bill_month_by_month(
             ledger.replace(calculate_bills(source, scope=scope, policy=policy), scope, finished)
             billed.append(period)
     return billed
+
+
+def log_missing_prices(*sources: LocalSource, output: str) -> DataFrame:
+    """Store and return a fresh log of every unpriced item group of ``sources``, without billing."""
+    store = Store(sources[0].usages.sparkSession, output, [PRICE_LOG])
+    log = union_all(with_provenance(item_groups(unpriced(source.usages)), source.name, LOCAL) for source in sources)
+    return store.commit(lambda state: [Write(PRICE_LOG, log, clears=state.periods())]).read(PRICE_LOG)
