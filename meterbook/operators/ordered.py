@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.arrays import with_count_below
 from meterbook.functions.money import plus
+from meterbook.operators.joins import attach
 
 SLICES_PER_SHUFFLE_PARTITION = 4
 # Bounds the sample and the summaries: a slice shares at most two groups with its neighbours.
@@ -101,45 +102,34 @@ def scan_in_order(
     An empty ``group`` means the whole table. ``order`` must leave no ties within a group. The rows
     are shuffled once but read several times, so pass stored or checkpointed rows.
     """
-    own_group = F.struct(*group) if group else F.lit(0)
-    position = F.struct(own_group.alias("group"), F.struct(*order).alias("order"))
-    cuts, cut_count = _cuts(rows, position)
-    sliced = with_count_below(rows, "_slice", position, cuts, cut_count)
-
-    before, after = (F.get(cuts, F.col("_slice") + side)["group"] for side in (-1, 0))
-    cut_group = F.when(before == own_group, before).when(after == own_group, after)
-    slices = Window.partitionBy("_cut_group").orderBy("_slice")
+    # Groups are lined up by their hash, so that only the few that a cut falls in need the search.
+    group_hash = f"xxhash64({', '.join(['0', *group])})"
+    position = F.expr(f"struct({group_hash} AS _group_hash, {', '.join(order)})")
+    cuts, cut_hashes = _cuts(rows, position)
+    is_cut = F.expr(f"{group_hash} IN ({', '.join(map(str, set(cut_hashes))) or 'NULL'})")
+
+    def sliced(part: DataFrame) -> DataFrame:
+        placed = part.withColumn("_position", F.when(is_cut, position))
+        return with_count_below(placed, "_slice", F.col("_position"), cuts, len(cut_hashes))
+
+    slices = Window.partitionBy("_group_hash", *group).orderBy("_slice")
     carried = (
-        sliced.withColumns({"_cut_group": cut_group, "_position": position})
-        .where("_cut_group IS NOT NULL")
-        .groupBy("_slice", "_cut_group")
+        sliced(rows.where(is_cut))
+        .groupBy("_slice", "_position._group_hash", *group)
         .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-        .select(
-            "_slice",
-            "_cut_group",
-            F.struct(
-                *[measure.across(F.col(name), slices).alias(name) for name, measure in measures.items()]
-            ).alias("_carried"),
-        )
+        .withColumns({f"_carried_{name}": measure.across(F.col(name), slices) for name, measure in measures.items()})
+        .drop("_group_hash", *measures)
     )
 
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
-    own = F.struct(*[measure.within(in_slice).alias(name) for name, measure in measures.items()])
-    completed = {
-        name: measure.combine(F.col(f"_own.{name}"), F.col(f"_carried.{name}"))
-        for name, measure in measures.items()
-    }
-    return (
-        sliced.withColumn("_own", own)
-        .withColumn("_cut_group", cut_group)
-        .join(F.broadcast(carried), ["_slice", "_cut_group"], "left")
-        .withColumns(completed)
-        .drop("_slice", "_cut_group", "_own", "_carried")
-    )
+    local = sliced(rows).withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
+    completed = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
+    joined = attach(local, F.broadcast(carried), ["_slice", *group], "left")
+    return joined.withColumns(completed).selectExpr(*rows.columns, *measures)
 
 
-def _cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
-    """Evenly spaced positions as a constant array, and how many there are."""
+def _cuts(rows: DataFrame, position: Column) -> tuple[Column, list[int]]:
+    """Evenly spaced positions as a constant array, and the hash of the group that each falls in."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
     spaced = (
@@ -147,8 +137,8 @@ def _cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
         .agg(F.sort_array(F.collect_list(position)).alias("sample"))
         .selectExpr(f"filter(sample, (cut, place) -> (place + 1) % {SAMPLES_PER_SLICE} = 0) AS cuts")
     )
-    text, count = spaced.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
-    return F.from_json(F.lit(text), spaced.schema["cuts"].dataType, _EXACT_JSON), count
+    text, hashes = spaced.select(F.to_json("cuts", _EXACT_JSON), "cuts._group_hash").first()
+    return F.from_json(F.lit(text), spaced.schema["cuts"].dataType, _EXACT_JSON), hashes
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

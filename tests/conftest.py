@@ -5,6 +5,8 @@ import pytest
 
 from meterbook import build_session
 
+pytest.register_assert_rewrite("tests.comparison")
+
 # Zones that skip an hour in March 2021, so that any detour of a clock time through a zone shows.
 JVM_ZONE = "America/New_York"
 SESSION_ZONE = "Europe/Berlin"
@@ -13,6 +15,9 @@ SESSION_ZONE = "Europe/Berlin"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # The tests are too short for the optimising compiler to pay off.
+    jvm_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    jvm_options += [f"-Duser.timezone={JVM_ZONE}", f"-Dderby.system.home={folder}"]
     session = build_session(
         "local[*]",
         {
@@ -21,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={JVM_ZONE} -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": " ".join(jvm_options),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
