@@ -74,5 +74,5 @@ def recency(clock: str = "u_date", tie_break: str = "id") -> Column:
 
     ``max_by`` can hash on a number, whereas a struct of the two would force a sort of all rows.
     """
-    microseconds = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {clock})"
+    microseconds = f"({clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL 1 MICROSECOND"
     return F.expr(f"CAST({microseconds} AS DECIMAL(18,0)) * {2**64} + {tie_break}")

@@ -154,10 +154,16 @@ class Store:
     def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
         return self.snapshot().read(table, periods)
 
-    def commit(self, change: Callable[[Snapshot], Iterable[Write]], mark: Mark | None = None) -> Snapshot:
+    def commit(
+        self,
+        change: Callable[[Snapshot], Iterable[Write]],
+        mark: Mark | None = None,
+        verify: Callable[[Snapshot], None] | None = None,
+    ) -> Snapshot:
         """Apply the writes, one per table, that ``change`` derives from the current state.
 
-        If another job commits first, ``change`` is called again with the newer state.
+        If another job commits first, ``change`` is called again with the newer state. ``verify``
+        sees the written state before anybody else, and can withhold it by raising.
         """
         for _ in range(COMMIT_ATTEMPTS):
             before = self.snapshot()
@@ -170,6 +176,8 @@ class Store:
             for write, period_folders in zip(writes, written):
                 parts = _parts_after(parts, write, write_id, period_folders)
             after = Snapshot(self, before.version + 1, parts, {**before.marks, **dict([mark] if mark else [])})
+            if verify:
+                verify(after)
             if self._publish(after, write_id):
                 return after
         raise CommitError(f"other jobs kept committing to {self.root.path} first")

@@ -33,7 +33,3 @@ class UsageStore(Store):
     def append(self, usages: DataFrame) -> Snapshot:
         """Add trusted rows of any months without touching the stored files."""
         return self.commit(lambda state: [Write(USAGES, with_period(usages))])
-
-    def replace(self, usages: DataFrame, periods: Collection[Period]) -> Snapshot:
-        """Make ``usages`` the whole content of ``periods``."""
-        return self.commit(lambda state: [Write(USAGES, with_period(usages), clears=periods)])

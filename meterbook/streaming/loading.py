@@ -16,6 +16,7 @@ class UsageLoad(StreamJob):
 
     The root is a usage store that billing runs can read at any time. Ids are checked against the
     landed rows and against ``history``, usage held elsewhere, so no id is kept in stream state.
+    A line whose id landed in an earlier batch is thus a 'known_id', as in a later delivery.
     """
 
     tables = [USAGES, REJECTED_LINES]

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from meterbook import build_session
+from meterbook import Ledger, UsageStore, build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -38,3 +38,31 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data in three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    original = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in original.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def ledger(spark, tmp_path) -> Ledger:
+    return Ledger(spark, tmp_path / "ledger")
+
+
+@pytest.fixture
+def usage_store(spark, tmp_path) -> UsageStore:
+    return UsageStore(spark, tmp_path / "usage-store")
