@@ -11,9 +11,10 @@ from meterbook.functions.periods import Period, periods_in
 from meterbook.operators import policies
 from meterbook.operators.aggregates import GROUP_FIGURES, roll_up
 from meterbook.operators.joins import union_all
-from meterbook.operators.numbering import assign_ids, link_items, link_subtotals
+from meterbook.operators.numbering import Level, assign_ids
 from meterbook.operators.policies import Policy
-from meterbook.operators.price_log import log_records
+from meterbook.operators.price_log import PROVENANCE, log_records
+from meterbook.operators.slicing import Slicing
 from meterbook.runtime import checkpoint
 from meterbook.schemas import BILL, ITEM, SPAN, SUBTOTAL
 
@@ -120,29 +121,43 @@ class Bills(NamedTuple):
         )
 
 
+def number_groups(groups: DataFrame, policy: Policy) -> DataFrame:
+    """Give checkpointed item groups their ``id``, ``bill_subtotal_id`` and ``bill_total_id``.
+
+    Each level is numbered from 1 in bill order. An id is null where ``policy`` does not bill.
+    """
+    rows = groups.withColumn("is_unpriced", F.isnull("price"))
+    slicing = Slicing.of(rows, [*SUBTOTAL, "type_id", "is_unpriced", "price"])
+    kept = policies.KEPT[policy]
+    numbered = assign_ids(
+        rows if policy is Policy.ZERO_FILL else policies.with_stop(rows),
+        slicing,
+        id=Level(slicing.order, kept.item),
+        bill_subtotal_id=Level(SUBTOTAL, kept.subtotal),
+        bill_total_id=Level(BILL, kept.total),
+    )
+    return numbered.drop("is_unpriced", "stop")
+
+
 def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
     """Turn the checkpointed item groups of one or more sources into bills numbered from 1.
 
-    Equal items of several sources become one, while the log keeps them apart. The joins that link
-    a level to its parent also carry the bill's stop downwards, so the policy needs none of its own.
+    Equal items of several sources become one, while the log keeps them apart. Totals and subtotals
+    add up all their groups, also those that the policy does not bill as items.
     """
     groups = by_source = union_all(source_groups)
     if len(source_groups) > 1:
         groups = checkpoint(roll_up(by_source, ITEM, *GROUP_FIGURES))
+    numbered = number_groups(groups.drop(*PROVENANCE), policy)
 
-    totals = roll_up(groups, BILL, *SPAN, "cost", F.expr(policies.STOP_UNIT))
-    totals = assign_ids(policies.keep_totals(totals, policy), BILL)
-
-    subtotals = roll_up(groups, SUBTOTAL, "quantity", "cost", F.expr(policies.STOP_TYPE))
-    subtotals = link_subtotals(subtotals, totals, "stop_unit")
-    subtotals = assign_ids(policies.keep_subtotals(subtotals, policy), ["bill_total_id", "unit_of_measure"])
-
-    items = link_items(groups, subtotals, "stop_unit", "stop_type_id")
-    items = assign_ids(policies.keep_items(items, policy), ["bill_subtotal_id", "type_id", "price"])
+    def level(id_column: str) -> DataFrame:
+        return numbered.withColumn("id", F.col(id_column)).where("id IS NOT NULL")
 
+    totals = roll_up(level("bill_total_id"), ["id", *BILL], *SPAN, "cost")
+    subtotals = roll_up(level("bill_subtotal_id"), ["id", "bill_total_id", *SUBTOTAL], "quantity", "cost")
     return Bills(
         totals.selectExpr(*schemas.TOTALS.fieldNames()),
         subtotals.selectExpr(*schemas.SUBTOTALS.fieldNames()),
-        policies.zero_fill_price(items).selectExpr(*schemas.ITEMS.fieldNames()),
+        policies.zero_fill_price(level("id")).selectExpr(*schemas.ITEMS.fieldNames()),
         log_records(by_source, policy),
     )

@@ -1,40 +1,56 @@
-"""Ids for bill rows, and the links from each level to its parent."""
+"""Consecutive ids for nested levels, such as bills, their subtotals and their items."""
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.arrays import long_array
+from meterbook.operators.slicing import Slicing
 from meterbook.runtime import checkpoint
-from meterbook.schemas import BILL, SUBTOTAL
 
-# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
-_ROW_BITS = 33
 
+class Level(NamedTuple):
+    """Ids for the values of ``key``, a leading part of the order, that start just ``after`` a number.
 
-def assign_ids(rows: DataFrame, key: Sequence[str], *, after: int = 0) -> DataFrame:
-    """Add ``id``: consecutive numbers following ``after``, in ``key`` order with nulls last.
-
-    The rows are sorted into ranges, numbered within each range, and shifted by the sizes of the
-    ranges before it; only those sizes leave the executors. The checkpoint fixes the numbering, so
-    every reader sees the same ids even after an executor is lost.
+    A value whose rows fail the SQL condition ``kept`` uses up no id and gets null.
     """
-    ordered = rows.orderBy(*[F.asc_nulls_last(name) for name in key])
-    placed = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS id"))
-    partition = F.expr(f"CAST(shiftright(id, {_ROW_BITS}) AS INT)")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    shifts = long_array(first - (index << _ROW_BITS) for index, first in enumerate(first_ids))
-    return placed.withColumn("id", F.col("id") + F.get(shifts, partition))
 
+    key: Sequence[str]
+    kept: str = "true"
+    after: int = 0
 
-def link_subtotals(subtotals: DataFrame, totals: DataFrame, *inherited: str) -> DataFrame:
-    """Add ``bill_total_id`` and the total's ``inherited`` columns; drop subtotals without a total."""
-    return subtotals.join(totals.selectExpr(*BILL, "id AS bill_total_id", *inherited), BILL)
 
+def assign_ids(rows: DataFrame, slicing: Slicing, **levels: Level) -> DataFrame:
+    """Add one id column per level, rising without gaps in the order of a ``slicing`` of these rows.
 
-def link_items(items: DataFrame, subtotals: DataFrame, *inherited: str) -> DataFrame:
-    """Add ``bill_subtotal_id`` and the subtotal's ``inherited`` columns; drop items without one."""
-    return items.join(subtotals.selectExpr(*SUBTOTAL, "id AS bill_subtotal_id", *inherited), SUBTOTAL)
+    A single shuffle numbers all levels, so a row learns its parents' ids without a join. Each slice
+    counts for itself and is then shifted by the counts of the slices before it. The ids depend on
+    neither the partitioning nor the cuts, and the result is checkpointed in that order.
+    """
+    in_slice = Window.partitionBy("_slice").orderBy(*slicing.order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = F.coalesce(F.lag(F.struct(*slicing.order)).over(in_slice), F.get(slicing.cuts, F.expr("_slice - 1")))
+    counted = checkpoint(
+        slicing.place(rows)
+        .repartitionById(slicing.slice_count, "_slice")
+        .withColumn("_previous", previous)
+        .withColumns({name: F.count_if(_takes_an_id(level)).over(so_far) for name, level in levels.items()})
+        .drop("_position", "_previous")
+    )
+
+    counts = []
+    if slicing.slice_count > 1:
+        counts = sorted(counted.groupBy("_slice").agg(*[F.max(name).alias(name) for name in levels]).collect())
+    ids = {}
+    for name, level in levels.items():
+        shifts = long_array(accumulate((count[name] for count in counts), initial=level.after))
+        ids[name] = F.when(F.expr(level.kept), F.col(name) + F.get(shifts, "_slice"))
+    return counted.withColumns(ids).drop("_slice")
+
+
+def _takes_an_id(level: Level) -> Column:
+    same_key = " AND ".join(f"_previous.{column} <=> {column}" for column in level.key)
+    return F.expr(f"({level.kept}) AND (_previous IS NULL OR NOT ({same_key}))")

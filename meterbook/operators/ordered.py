@@ -14,16 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterbook.functions.arrays import with_count_below
 from meterbook.functions.money import plus
 from meterbook.operators.joins import attach
-
-SLICES_PER_SHUFFLE_PARTITION = 4
-# Bounds the sample and the summaries: a slice shares at most two groups with its neighbours.
-MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 16
-
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from meterbook.operators.slicing import Slicing
 
 
 class Measure(NamedTuple):
@@ -102,43 +95,26 @@ def scan_in_order(
     An empty ``group`` means the whole table. ``order`` must leave no ties within a group. The rows
     are shuffled once but read several times, so pass stored or checkpointed rows.
     """
-    # Groups are lined up by their hash, so that only the few that a cut falls in need the search.
-    group_hash = f"xxhash64({', '.join(['0', *group])})"
-    position = F.expr(f"struct({group_hash} AS _group_hash, {', '.join(order)})")
-    cuts, cut_hashes = _cuts(rows, position)
-    is_cut = F.expr(f"{group_hash} IN ({', '.join(map(str, set(cut_hashes))) or 'NULL'})")
-
-    def sliced(part: DataFrame) -> DataFrame:
-        placed = part.withColumn("_position", F.when(is_cut, position))
-        return with_count_below(placed, "_slice", F.col("_position"), cuts, len(cut_hashes))
-
-    slices = Window.partitionBy("_group_hash", *group).orderBy("_slice")
-    carried = (
-        sliced(rows.where(is_cut))
-        .groupBy("_slice", "_position._group_hash", *group)
-        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-        .withColumns({f"_carried_{name}": measure.across(F.col(name), slices) for name, measure in measures.items()})
-        .drop("_group_hash", *measures)
-    )
+    # Groups are lined up by their hash, so that only the few that a cut falls in need placing.
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(['0', *group])}) AS _group_hash")
+    slicing = Slicing.of(hashed, ["_group_hash", *order])
+    is_cut = f"_group_hash IN ({', '.join(map(str, set(slicing.leading_values))) or 'NULL'})"
 
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
-    local = sliced(rows).withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
-    completed = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-    joined = attach(local, F.broadcast(carried), ["_slice", *group], "left")
-    return joined.withColumns(completed).selectExpr(*rows.columns, *measures)
-
-
-def _cuts(rows: DataFrame, position: Column) -> tuple[Column, list[int]]:
-    """Evenly spaced positions as a constant array, and the hash of the group that each falls in."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * SLICES_PER_SHUFFLE_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    spaced = (
-        rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
-        .agg(F.sort_array(F.collect_list(position)).alias("sample"))
-        .selectExpr(f"filter(sample, (cut, place) -> (place + 1) % {SAMPLES_PER_SLICE} = 0) AS cuts")
-    )
-    text, hashes = spaced.select(F.to_json("cuts", _EXACT_JSON), "cuts._group_hash").first()
-    return F.from_json(F.lit(text), spaced.schema["cuts"].dataType, _EXACT_JSON), hashes
+    scanned = slicing.place(hashed, is_cut).withColumns({name: each.within(in_slice) for name, each in measures.items()})
+    if slicing.slice_count > 1:
+        slices = Window.partitionBy("_group_hash", *group).orderBy("_slice")
+        # A slice shares at most two groups with its neighbours, which bounds this broadcast.
+        carried = (
+            slicing.place(hashed.where(is_cut))
+            .groupBy("_slice", "_position._group_hash", *group)
+            .agg(*[each.summary.alias(name) for name, each in measures.items()])
+            .withColumns({f"_carried_{name}": each.across(F.col(name), slices) for name, each in measures.items()})
+            .drop("_group_hash", *measures)
+        )
+        completed = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in measures.items()}
+        scanned = attach(scanned, F.broadcast(carried), ["_slice", *group], "left").withColumns(completed)
+    return scanned.selectExpr(*rows.columns, *measures)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -1,11 +1,12 @@
 """What a missing price does to a bill.
 
 A bill's items are ordered by unit, type and price, with a missing price last. The first unpriced
-item in that order is the bill's *stop*, held in the columns ``stop_unit`` and ``stop_type_id``.
-Finding it is an aggregation, so no policy has to sort one client's items in a single task.
+item in that order is the bill's *stop*. Every policy is a set of conditions on an item group and
+its bill's stop, so none has to gather one client's items in a single task.
 """
 
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,33 +30,25 @@ class Policy(str, Enum):
 
 DEFAULT_POLICY = Policy.REJECT
 
-# Aggregates over the item groups of a bill and of a subtotal.
-STOP_UNIT = "min(unit_of_measure) FILTER (WHERE price IS NULL) AS stop_unit"
-STOP_TYPE = "min(type_id) FILTER (WHERE price IS NULL) AS stop_type_id"
+# SQL conditions on the item groups that `with_stop` returns.
+NO_STOP = "stop IS NULL"
+UP_TO_STOP_UNIT = f"{NO_STOP} OR unit_of_measure <= stop.unit_of_measure"
+BEFORE_STOP = f"{NO_STOP} OR (unit_of_measure, type_id, price IS NULL) < (stop.unit_of_measure, stop.type_id, true)"
 
-BEFORE_STOP = """
-    stop_unit IS NULL
-    OR unit_of_measure < stop_unit
-    OR unit_of_measure = stop_unit
-       AND (type_id < stop_type_id OR type_id = stop_type_id AND price IS NOT NULL)
-"""
-
-
-def keep_totals(totals: DataFrame, policy: Policy) -> DataFrame:
-    """The totals that ``policy`` bills. Subtotals and items go with their parent."""
-    return totals.where("stop_unit IS NULL") if policy is Policy.REJECT else totals
 
+class Kept(NamedTuple):
+    """When an item group's total, its subtotal and the item itself are billed."""
 
-def keep_subtotals(subtotals: DataFrame, policy: Policy) -> DataFrame:
-    """Of the subtotals of billed totals, those that ``policy`` bills."""
-    if policy is Policy.PARTIAL:
-        return subtotals.where("stop_unit IS NULL OR unit_of_measure <= stop_unit")
-    return subtotals
+    total: str = "true"
+    subtotal: str = "true"
+    item: str = "true"
 
 
-def keep_items(items: DataFrame, policy: Policy) -> DataFrame:
-    """Of the items of billed subtotals, those that ``policy`` bills."""
-    return items.where(BEFORE_STOP) if policy is Policy.PARTIAL else items
+KEPT = {
+    Policy.ZERO_FILL: Kept(),
+    Policy.REJECT: Kept(total=NO_STOP, subtotal=NO_STOP, item=NO_STOP),
+    Policy.PARTIAL: Kept(subtotal=UP_TO_STOP_UNIT, item=BEFORE_STOP),
+}
 
 
 def unpriced(rows: DataFrame) -> DataFrame:
@@ -80,16 +73,11 @@ def first_unpriced(groups: DataFrame, *tie_breaks: str) -> DataFrame:
 
 
 def with_stop(groups: DataFrame) -> DataFrame:
-    """Add its bill's stop to every item group; null where all prices are known."""
-    stops = first_unpriced(groups).selectExpr(*BILL, "unit_of_measure AS stop_unit", "type_id AS stop_type_id")
+    """Add ``stop``, the unit and type of the bill's stop, to every item group; null if it has none."""
+    stops = unpriced(groups).groupBy(*BILL).agg(F.expr("min(struct(unit_of_measure, type_id)) AS stop"))
     return attach(groups, stops, BILL, "left")
 
 
-def drop_rejected_clients(groups: DataFrame) -> DataFrame:
-    """The item groups of the bills in which every price is known."""
-    return attach(groups, unpriced(groups).select(*BILL).distinct(), BILL, "left_anti")
-
-
-def items_before_stop(groups: DataFrame) -> DataFrame:
-    """The item groups that come before their bill's first missing price."""
-    return with_stop(groups).where(BEFORE_STOP).drop("stop_unit", "stop_type_id")
+def billed_items(groups: DataFrame, policy: Policy) -> DataFrame:
+    """The item groups that become items under ``policy``."""
+    return with_stop(groups).where(KEPT[policy].item).drop("stop")

@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from meterbook.functions import money
 from meterbook.functions.periods import with_period
 from meterbook.operators import aggregates, numbering, policies, scope
-from meterbook.operators.bills import Bills
-from meterbook.plans.billing import backfill
+from meterbook.operators.bills import Bills, number_groups
+from meterbook.operators.policies import Policy
+from meterbook.operators.slicing import Slicing
+from meterbook.plans.billing import backfill, calculate_bills
 from meterbook.queries import sql_parts as sql
 from meterbook.queries.common import BILLING_MONTH, busiest, month_usages, new_ledger
-from meterbook.schemas import BILL, ITEM, SUBTOTAL
+from meterbook.runtime import checkpoint
+from meterbook.schemas import ITEM
 from meterbook.sources.tables import read_table, read_usages, table_path
 from meterbook.sources.usage import LocalSource, open_source
 
@@ -88,7 +91,7 @@ ZERO_FILL_PRICE_SQL = f"SELECT * REPLACE (coalesce(price, 0) AS price) FROM {sql
 
 def drop_rejected_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item groups of the client-months in which every price is known."""
-    return policies.drop_rejected_clients(_item_groups(spark, data_dir))
+    return policies.billed_items(_item_groups(spark, data_dir), Policy.REJECT)
 
 
 _ORDERED_ITEMS = f"SELECT * EXCLUDE (unpriced_in_bill, unpriced_so_far) FROM {sql.ordered_items()}"
@@ -105,7 +108,7 @@ FIRST_UNPRICED_ITEM_SQL = f"{_ORDERED_ITEMS} WHERE price IS NULL AND unpriced_so
 
 def items_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item groups that come before their bill's first missing price."""
-    return policies.items_before_stop(_item_groups(spark, data_dir))
+    return policies.billed_items(_item_groups(spark, data_dir), Policy.PARTIAL)
 
 
 ITEMS_BEFORE_FAILURE_SQL = f"{_ORDERED_ITEMS} WHERE unpriced_so_far = 0"
@@ -114,20 +117,19 @@ ITEMS_BEFORE_FAILURE_SQL = f"{_ORDERED_ITEMS} WHERE unpriced_so_far = 0"
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item groups, numbered on from the highest archived item."""
     (highest,) = read_table(spark, data_dir, "bill_item").selectExpr("coalesce(max(id), 0)").first()
-    return numbering.assign_ids(_item_groups(spark, data_dir), ITEM, after=highest)
+    groups = checkpoint(_item_groups(spark, data_dir))
+    return numbering.assign_ids(groups, Slicing.of(groups, ITEM), id=numbering.Level(ITEM, after=highest))
 
 
 ASSIGN_IDS_SQL = f"""
-SELECT *, (SELECT coalesce(max(id), 0) FROM bill_item) + row_number() OVER (ORDER BY {sql.ITEM} NULLS LAST) AS id
+SELECT *, (SELECT coalesce(max(id), 0) FROM bill_item) + row_number() OVER (ORDER BY {sql.ITEM} NULLS FIRST) AS id
 FROM {sql.item_groups()}
 """
 
 
 def link_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal with the id of its total."""
-    usages = read_usages(spark, data_dir)
-    totals = numbering.assign_ids(aggregates.totals(usages).select(*BILL), BILL)
-    return numbering.link_subtotals(aggregates.subtotals(usages), totals)
+    return calculate_bills(LocalSource.of_table(spark, data_dir), policy=Policy.ZERO_FILL).subtotals.drop("id")
 
 
 LINK_SUBTOTALS_SQL = f"SELECT *, dense_rank() OVER (ORDER BY {sql.BILL}) AS bill_total_id FROM {sql.subtotals()}"
@@ -135,9 +137,7 @@ LINK_SUBTOTALS_SQL = f"SELECT *, dense_rank() OVER (ORDER BY {sql.BILL}) AS bill
 
 def link_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item group with the id of its subtotal."""
-    usages = read_usages(spark, data_dir)
-    subtotals = numbering.assign_ids(aggregates.subtotals(usages).select(*SUBTOTAL), SUBTOTAL)
-    return numbering.link_items(aggregates.item_groups(usages), subtotals)
+    return number_groups(checkpoint(_item_groups(spark, data_dir)), Policy.ZERO_FILL).drop("id", "bill_total_id")
 
 
 LINK_ITEMS_SQL = f"SELECT *, dense_rank() OVER (ORDER BY {sql.SUBTOTAL}) AS bill_subtotal_id FROM {sql.item_groups()}"
@@ -188,4 +188,4 @@ def _item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _billed_history(spark: SparkSession, data_dir: str) -> Bills:
-    return backfill(new_ledger(spark), LocalSource.of_table(spark, data_dir), policy=policies.Policy.ZERO_FILL)
+    return backfill(new_ledger(spark), LocalSource.of_table(spark, data_dir), policy=Policy.ZERO_FILL)

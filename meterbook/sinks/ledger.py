@@ -44,7 +44,7 @@ class Ledger(Store):
 
     def append(self, bills: Bills) -> Snapshot:
         """Add newly calculated bills beside the stored ones, even for the same client and month."""
-        return self.commit(lambda state: _writes(state, bills))
+        return self.commit(lambda state: _writes(state, bills, Scope()))
 
     def replace(self, bills: Bills, scope: Scope, mark: Mark | None = None) -> Snapshot:
         """Put newly calculated bills in the place of everything stored for ``scope``.
@@ -58,8 +58,8 @@ class Ledger(Store):
             if periods:
                 periods &= set(bills.periods() if scope.periods is None else scope.periods)
             if not periods or (scope.client is None and scope.listed is None):
-                return _writes(state, bills, clears=periods)
-            return _writes(state, bills, supersedes=True, retired=self._bill_keys(scope, periods))
+                return _writes(state, bills, scope, clears=periods)
+            return _writes(state, bills, scope, supersedes=True, retired=self._bill_keys(scope, periods))
 
         state = self.commit(change, mark)
         self.compact()
@@ -75,7 +75,8 @@ class Ledger(Store):
         return keys.selectExpr(f"inline(array({months})) AS (bill_year, bill_month)", "client_id")
 
 
-def _writes(state: Snapshot, bills: Bills, **how) -> list[Write]:
+def _writes(state: Snapshot, bills: Bills, scope: Scope, **how) -> list[Write]:
     if state.parts:
         bills = bills.numbered_after(bills_in(state).highest_ids())
-    return [Write(table, rows, clustered=table is not PRICE_LOG, **how) for table, rows in zip(TABLES, bills)]
+    one_month = scope.periods is not None and len(scope.periods) == 1
+    return [Write(table, rows, clustered=one_month or table is ITEMS, **how) for table, rows in zip(TABLES, bills)]

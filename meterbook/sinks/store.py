@@ -73,8 +73,8 @@ class Write:
     """Rows to add to a table.
 
     The stored rows of the periods in ``clears`` go. With ``supersedes``, so do the stored rows
-    that share period and key with a row of ``rows`` or of ``retired``. Rows that are already
-    partitioned in period order are ``clustered`` and need no shuffle to give large files.
+    that share period and key with a row of ``rows`` or of ``retired``. Rows whose partitions each
+    hold few periods are ``clustered`` and need no shuffle to give large files.
     """
 
     table: Table

@@ -1,22 +1,33 @@
 """A delivery of usage as text files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterbook.operators.numbering import assign_ids
+from meterbook.files import Folder
+from meterbook.operators.joins import broadcast_if_small
+from meterbook.operators.ordered import running_sum, scan_in_order
+from meterbook.runtime import checkpoint
+from meterbook.sources.tables import SourceError
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files in ``folder``, numbered from 1 by file path and place in the file.
+    """The lines of the text files in ``folder``, numbered from 1 by file name and place in the file.
 
-    A large file is read by several tasks, so a line's place is its block and its row in the block.
+    A large file is read in blocks by several tasks. Each block numbers its own lines and is shifted
+    by the sizes of the blocks before it, so the text itself is never sorted.
     """
-    lines = spark.read.text(str(folder)).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS row_in_block",
-        "_metadata.file_name",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_at",
-        "value AS raw_line",
+    if not Folder(spark, folder).exists():
+        raise SourceError(f"unknown folder {str(folder)!r}")
+    block = ["file_path", "file_block_start"]
+    lines = checkpoint(
+        spark.read.text(str(folder)).selectExpr(
+            *[f"_metadata.{name}" for name in [*block, "file_name"]],
+            "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_at",
+            "monotonically_increasing_id() AS place",
+            "value AS raw_line",
+        )
     )
-    numbered = assign_ids(lines, ["file_path", "file_block_start", "row_in_block"])
-    return numbered.selectExpr("id AS line_id", "file_name", "received_at", "raw_line")
+    blocks = checkpoint(lines.groupBy(*block).agg(F.expr("count(*) AS size"), F.expr("max(place) AS last_place")))
+    shifts = checkpoint(scan_in_order(blocks, [], block, last_line=running_sum("size")))
+    numbered = lines.join(broadcast_if_small(shifts), block)
+    return numbered.selectExpr("last_line - (last_place - place) AS line_id", "file_name", "received_at", "raw_line")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from meterbook import Ledger, UsageStore, build_session
+from meterbook.operators import slicing
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -58,6 +59,13 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def thin_slices(monkeypatch):
+    """Cut even tiny tables into many slices, as happens to large ones."""
+    monkeypatch.setattr(slicing, "MIN_SLICE_ROWS", 2)
+    monkeypatch.setattr(slicing, "SAMPLES_PER_SLICE", 2)
+
+
 @pytest.fixture
 def ledger(spark, tmp_path) -> Ledger:
     return Ledger(spark, tmp_path / "ledger")

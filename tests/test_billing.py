@@ -57,7 +57,7 @@ LOG = [
 
 
 @pytest.mark.parametrize("policy", Policy)
-def test_sample_month(spark, policy):
+def test_sample_month(spark, thin_slices, policy):
     def kept(rows):
         return [row[:-1] for row in rows if policy.value[0] in row[-1]]
 

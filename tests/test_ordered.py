@@ -5,9 +5,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterbook.operators import ordered
-from meterbook.operators.numbering import assign_ids
+from meterbook.operators.numbering import Level, assign_ids
+from meterbook.operators.slicing import Slicing
 from tests.builders import rows_of
 
+pytestmark = pytest.mark.usefixtures("thin_slices")
+
 
 def skewed(spark, count):
     """Half of the rows are in group 0, and a quarter in the null group. Few rows have a ``mark``."""
@@ -20,7 +23,7 @@ def skewed(spark, count):
     )
 
 
-@pytest.mark.parametrize("group, count", [(["owner"], 3_000), ([], 3_000), (["owner"], 5), ([], 0)])
+@pytest.mark.parametrize("group, count", [(["owner"], 3_000), ([], 3_000), (["owner"], 5), (["owner"], 3), ([], 0)])
 def test_scan_equals_a_plain_window(spark, group, count):
     rows = skewed(spark, count)
     scanned = ordered.scan_in_order(
@@ -55,8 +58,20 @@ def test_no_task_gets_the_whole_of_a_large_group(spark, configure, group):
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_ids_follow_the_key_under_any_partitioning(spark, configure, partitions):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)})
-    rows = skewed(spark, 500).selectExpr("owner", "id AS serial")
-    numbered = assign_ids(rows, ["owner", "serial"], after=2**40)
-    assert rows_of(numbered) == [(*row, 2**40 + place) for place, row in enumerate(rows_of(rows), 1)]
+def test_nested_ids_follow_the_keys_under_any_partitioning(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    rows = skewed(spark, 500)
+    numbered = assign_ids(
+        rows,
+        Slicing.of(rows, ["owner", "tick", "id"]),
+        owner_id=Level(["owner"]),
+        tick_id=Level(["owner", "tick"], kept="tick != 3"),
+        row_id=Level(["owner", "tick", "id"], after=2**40),
+    )
+    plain = rows.selectExpr(
+        "*",
+        "dense_rank() OVER (ORDER BY owner)",
+        "if(tick = 3, NULL, dense_rank() OVER (PARTITION BY tick = 3 ORDER BY owner, tick))",
+        f"{2**40} + row_number() OVER (ORDER BY owner, tick, id)",
+    )
+    assert rows_of(numbered) == rows_of(plain)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import meterbook.queries
+from meterbook.operators import joins, slicing
 from tests.awkward_data import awkward_tables, write_tables
 from tests.comparison import assert_equals_sql
 
@@ -22,11 +23,18 @@ STATED = {
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
+def data_dir(request, data_root, tmp_path_factory):
     if request.param == "sample":
-        return str(data_root / "sf0.001")
-    tables = awkward_tables() if request.param == "awkward" else {}
-    return str(write_tables(tmp_path_factory.mktemp(request.param), **tables))
+        yield str(data_root / "sf0.001")
+    elif request.param == "empty":
+        yield str(write_tables(tmp_path_factory.mktemp("empty")))
+    else:
+        # The awkward tables are also treated as large ones: cut into slices, and joined by shuffle.
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(slicing, "MIN_SLICE_ROWS", 20)
+            patch.setattr(slicing, "SLICES_PER_SHUFFLE_PARTITION", 1)
+            patch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+            yield str(write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()))
 
 
 @pytest.fixture(scope="module")
