@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.money import or_zero
 from meterbook.functions.periods import month_number, year_and_month
-from meterbook.operators.aggregates import costs_by, monthly_costs, rate, roll_up
+from meterbook.operators.aggregates import costs_by, monthly_costs, rate, roll_up, with_margins
+from meterbook.operators.joins import attach
 from meterbook.operators.ordered import running_count, running_money, scan_in_order
 from meterbook.runtime import checkpoint
 from meterbook.schemas import BILL, PERIOD, SERVICE
@@ -14,8 +15,8 @@ from meterbook.schemas import BILL, PERIOD, SERVICE
 def revenue_cube(usages: DataFrame) -> DataFrame:
     """Usage, exact distinct clients and cost by month or year, unit and type, with all margins.
 
-    Rows are combined per client first, so that only those groups are expanded into the twelve
-    groupings. A margin over units has no quantity.
+    Sums roll up from the finest cells. Only the clients' keys are expanded into the twelve groupings,
+    inside the task that holds the client. A margin over units has no quantity.
     """
     dimensions = [*PERIOD, "unit_of_measure", "type_id"]
     groupings = [
@@ -25,15 +26,19 @@ def revenue_cube(usages: DataFrame) -> DataFrame:
         for kind in (["type_id"], [])
     ]
     counts = [F.expr("count(*) AS usage_count"), F.expr("count_if(price IS NULL) AS unpriced_count")]
-    per_client = roll_up(rate(usages), [*dimensions, "client_id"], *counts, "quantity", "cost")
-    cube = per_client.groupingSets(groupings, *dimensions).agg(
-        F.expr("sum(usage_count) AS usage_count"),
-        F.expr("sum(unpriced_count) AS unpriced_count"),
-        F.expr("count(DISTINCT client_id) AS client_count"),
-        F.expr("sum(quantity) AS quantity"),
-        F.expr("sum(cost) AS cost"),
+    sums = ["usage_count", F.expr("sum(unpriced_count) AS unpriced_count"), "quantity", "cost"]
+    per_client = checkpoint(roll_up(rate(usages), [*dimensions, "client_id"], *counts, "quantity", "cost"))
+    amounts = roll_up(with_margins(roll_up(per_client, dimensions, *sums), groupings), dimensions, *sums)
+    members = with_margins(per_client.select(*dimensions, "client_id").repartition("client_id"), groupings).distinct()
+    clients = members.groupBy(*dimensions).agg(F.expr("count(*) AS client_count"))
+    return attach(amounts, clients, dimensions).selectExpr(
+        *dimensions,
+        "usage_count",
+        "unpriced_count",
+        "client_count",
+        "if(unit_of_measure IS NULL, NULL, quantity) AS quantity",
+        "cost",
     )
-    return cube.withColumn("quantity", F.expr("CAST(if(unit_of_measure IS NULL, NULL, quantity) AS DECIMAL(28,6))"))
 
 
 def top_clients(usages: DataFrame, places: int = 10) -> DataFrame:

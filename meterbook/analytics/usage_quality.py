@@ -1,7 +1,10 @@
 """Faults in the recorded usage: doubles, doubtful refunds, lost records and late loads."""
 
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +12,12 @@ from meterbook.functions.arrays import long_array, with_count_below
 from meterbook.functions.money import line_cost
 from meterbook.functions.periods import month_number
 from meterbook.operators.aggregates import rate
-from meterbook.operators.joins import attach, broadcast_if_small
+from meterbook.operators.joins import attach, broadcast_if_small, narrow
 from meterbook.operators.ordered import last_known, previous_row, scan_in_order
 from meterbook.runtime import checkpoint
-from meterbook.schemas import CLIENT_SERVICE, PERIOD, USAGE_VALUES
+from meterbook.schemas import CLIENT_SERVICE, CLOCK, LONG, PERIOD, USAGE_VALUES, schema_of
+
+_ID_RUN = schema_of(first_id=LONG, first_date=CLOCK, last_id=LONG, last_date=CLOCK)
 
 
 def double_recorded(usages: DataFrame) -> DataFrame:
@@ -30,9 +35,11 @@ def match_reversals(usages: DataFrame) -> DataFrame:
     reversal straight after another takes back the same charge, and so is 'repeated'.
     """
     movements = usages.where("quantity != 0").selectExpr("*", "abs(quantity) AS amount", "quantity < 0 AS is_reversal")
+    key = [*CLIENT_SERVICE, "price", "amount"]
+    candidates = narrow(movements, checkpoint(movements.where("is_reversal").select(*key).distinct()))
     scanned = scan_in_order(
-        movements,
-        [*CLIENT_SERVICE, "price", "amount"],
+        movements if candidates is movements else checkpoint(candidates),
+        key,
         ["u_date", "is_reversal", "id"],
         charge=last_known(F.expr("if(is_reversal, NULL, struct(id, u_date))")),
         earlier=previous_row("is_reversal"),
@@ -49,13 +56,14 @@ def match_reversals(usages: DataFrame) -> DataFrame:
 
 def id_gaps(usages: DataFrame) -> DataFrame:
     """The ranges of ids that are absent between the lowest and the highest, with their neighbours' dates."""
-    neighbours = scan_in_order(usages.select("id", "u_date"), [], ["id"], lower=previous_row("id", "u_date"))
-    return neighbours.where("lower.id + 1 < id").selectExpr(
-        "lower.id + 1 AS first_missing_id",
-        "id - 1 AS last_missing_id",
-        "id - 1 - lower.id AS missing_count",
-        "lower.u_date AS date_before",
-        "u_date AS date_after",
+    runs = checkpoint(_id_runs(usages))
+    neighbours = scan_in_order(runs, [], ["first_id"], lower=previous_row("last_id", "last_date"))
+    return neighbours.where("lower.last_id + 1 < first_id").selectExpr(
+        "lower.last_id + 1 AS first_missing_id",
+        "first_id - 1 AS last_missing_id",
+        "first_id - 1 - lower.last_id AS missing_count",
+        "lower.last_date AS date_before",
+        "first_date AS date_after",
     )
 
 
@@ -76,3 +84,19 @@ def late_usage(usages: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT client_id) AS client_count"),
         F.expr("sum(cost) AS cost"),
     )
+
+
+def _id_runs(usages: DataFrame) -> DataFrame:
+    """Collapse consecutive ids into runs, batch by batch and before any shuffle.
+
+    Runs may be cut anywhere, so any row order is right. In load order few runs are left.
+    """
+
+    def runs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = batch.sort_by("id")
+            breaks = np.flatnonzero(np.diff(rows["id"].to_numpy()) != 1)
+            firsts, lasts = rows.take(np.r_[0, breaks + 1]), rows.take(np.r_[breaks, len(rows) - 1])
+            yield pa.record_batch([*firsts.columns, *lasts.columns], names=_ID_RUN.fieldNames())
+
+    return usages.select("id", "u_date").mapInArrow(runs_of, _ID_RUN)

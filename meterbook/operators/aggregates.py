@@ -73,6 +73,18 @@ def roll_up(groups: DataFrame, key: Sequence[str], *figures: str | Column) -> Da
     return groups.groupBy(*key).agg(*_rolled_up(figures))
 
 
+def with_margins(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row once per grouping, with null in the columns that only other groupings have.
+
+    Unlike ``groupingSets`` this keeps the partitioning. Rows partitioned by client can therefore be
+    multiplied and combined per client again without the multiple ever being shuffled.
+    """
+    columns = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    keys = [", ".join(name if name in grouping else f"NULL AS {name}" for name in columns) for grouping in groupings]
+    others = [name for name in rows.columns if name not in columns]
+    return rows.selectExpr(f"inline(array({', '.join(f'struct({key})' for key in keys)}))", *others)
+
+
 def hierarchy(groups: DataFrame) -> DataFrame:
     """Item groups with their subtotals and totals in one table.
 

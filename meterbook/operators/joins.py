@@ -19,6 +19,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
 
 
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match none of the already computed ``keys``, if that takes no shuffle.
+
+    With too many keys to broadcast, all rows stay. Use it only to spare a later step some work.
+    """
+    if keys.count() > BROADCAST_ROW_LIMIT:
+        return rows
+    return attach(rows, F.broadcast(keys), keys.columns, "left_semi")
+
+
 def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose ``id`` occurs in the already computed table ``wanted``.
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import or_zero
-from meterbook.operators.aggregates import item_groups, rate, roll_up, subtotals, totals, usage_span
-from meterbook.operators.joins import attach
+from meterbook.operators.aggregates import item_groups, rate, roll_up, subtotals, totals, usage_span, with_margins
+from meterbook.operators.joins import attach, broadcast_if_small, narrow
+from meterbook.runtime import checkpoint
 from meterbook.schemas import BILL, PERIOD, SPAN, SUBTOTAL
 
 
@@ -21,7 +22,7 @@ def usage_rows(lookups: DataFrame, usages: DataFrame) -> DataFrame:
     """The usage rows behind each looked-up subtotal. A null parameter matches nothing."""
     return (
         rate(usages)
-        .join(lookups, SUBTOTAL)
+        .join(broadcast_if_small(lookups.dropna(subset=SUBTOTAL)), SUBTOTAL)
         .selectExpr("lookup_id", "id AS usage_id", "type_id", "u_date", "quantity", "price", "cost")
     )
 
@@ -48,17 +49,13 @@ def usage_summaries(lookups: DataFrame, usages: DataFrame) -> DataFrame:
     every combination of set and unset parameters, with null for the unset ones, and a lookup then
     equals exactly one summary.
     """
-    figures = [
-        F.expr("sum(usage_count) AS usage_count"),
-        F.expr("min(first_usage_date) AS first_usage_date"),
-        F.expr("max(last_usage_date) AS last_usage_date"),
-        F.expr("sum(cost) AS cost"),
-    ]
-    finest = roll_up(rate(usages), SUBTOTAL, F.expr("count(*) AS usage_count"), *usage_span(), "cost")
+    figures = ["usage_count", *SPAN, "cost"]
     others = [*PERIOD, "unit_of_measure"]
-    with_client = [["client_id", *chosen] for size in range(len(others) + 1) for chosen in combinations(others, size)]
-    per_client = finest.groupingSets(with_client, *SUBTOTAL).agg(*figures)
-    summaries = per_client.groupingSets([SUBTOTAL, others], *SUBTOTAL).agg(*figures, F.expr("count(*) AS client_count"))
+    any_unset = [chosen for size in range(len(others) + 1) for chosen in combinations(others, size)]
+    finest = roll_up(rate(usages), SUBTOTAL, F.expr("count(*) AS usage_count"), *usage_span(), "cost")
+    per_client = roll_up(with_margins(finest.repartition("client_id"), any_unset), SUBTOTAL, *figures)
+    asked_for = narrow(with_margins(per_client, [["client_id"], []]), checkpoint(lookups.select(*SUBTOTAL).distinct()))
+    summaries = roll_up(asked_for, SUBTOTAL, *figures, F.expr("count(*) AS client_count"))
     return attach(lookups, summaries, SUBTOTAL, "left").select(
         "lookup_id",
         F.expr("coalesce(usage_count, 0) AS usage_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import schemas
 from meterbook.functions.periods import Period
-from meterbook.operators.bills import Bills
+from meterbook.operators.bills import Bills, HighestIds
 from meterbook.operators.scope import Scope
 from meterbook.sinks.store import Mark, Snapshot, Store, Table, Write
 
@@ -17,6 +17,8 @@ ITEMS = Table("items", schemas.ITEMS, ["client_id"])
 PRICE_LOG = Table("price_log", schemas.PRICE_LOG, ["client_id"])
 TABLES = [TOTALS, SUBTOTALS, ITEMS, PRICE_LOG]
 
+_IDS_SEARCHED = "ids searched up to version"
+
 
 def bills_in(state: Snapshot, periods: Collection[Period] | None = None) -> Bills:
     """The bills of one version of a ledger, optionally of some months only."""
@@ -53,7 +55,7 @@ class Ledger(Store):
         large the month is. A scope without periods covers the months that occur in ``bills``.
         """
 
-        def change(state: Snapshot) -> list[Write]:
+        def change(state: Snapshot) -> list[Write | Mark]:
             periods = state.periods()
             if periods:
                 periods &= set(bills.periods() if scope.periods is None else scope.periods)
@@ -75,8 +77,21 @@ class Ledger(Store):
         return keys.selectExpr(f"inline(array({months})) AS (bill_year, bill_month)", "client_id")
 
 
-def _writes(state: Snapshot, bills: Bills, scope: Scope, **how) -> list[Write]:
-    if state.parts:
-        bills = bills.numbered_after(bills_in(state).highest_ids())
+def _writes(state: Snapshot, bills: Bills, scope: Scope, **how) -> list[Write | Mark]:
+    used, notes = _ids_in_use(state)
     one_month = scope.periods is not None and len(scope.periods) == 1
-    return [Write(table, rows, clustered=one_month or table is ITEMS, **how) for table, rows in zip(TABLES, bills)]
+    tables = zip(TABLES, bills.numbered_after(used))
+    return [*notes, *[Write(table, rows, clustered=one_month or table is ITEMS, **how) for table, rows in tables]]
+
+
+def _ids_in_use(state: Snapshot) -> tuple[HighestIds, list[Mark]]:
+    """The highest ids in the stored tables, and marks that note them for the next run.
+
+    That run then searches only what has been written since, and never hands out the id of a bill
+    that has been withdrawn in the meantime.
+    """
+    unsearched = state.written_after(state.marks.get(_IDS_SEARCHED, 0))
+    found = bills_in(unsearched).highest_ids() if unsearched.parts else HighestIds()
+    names = [f"highest {level} id" for level in HighestIds._fields]
+    notes = [Mark(name, max(highest, state.marks.get(name, highest))) for name, highest in zip(names, found)]
+    return HighestIds(*[note.step for note in notes]), [*notes, Mark(_IDS_SEARCHED, state.version)]

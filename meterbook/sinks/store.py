@@ -14,7 +14,7 @@ repeats its change on top of the faster one's.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
@@ -62,9 +62,9 @@ class Part(NamedTuple):
 
 
 class Mark(NamedTuple):
-    """A step of a named job. A commit that carries a mark the store has reached is skipped."""
+    """How far something has got, such as a stream's batches, noted in the same commit as the rows."""
 
-    job: str
+    name: str
     step: int = 0
 
 
@@ -100,14 +100,18 @@ class Snapshot:
     marks: Mapping[str, int] = field(default_factory=dict)
 
     def has_reached(self, mark: Mark) -> bool:
-        return self.marks.get(mark.job, -1) >= mark.step
+        return self.marks.get(mark.name, -1) >= mark.step
 
     def periods(self) -> set[Period]:
         return {part.period for part in self.parts}
 
+    def written_after(self, version: int) -> "Snapshot":
+        """Only the parts that commits later than ``version`` wrote."""
+        return replace(self, parts=[part for part in self.parts if part.write > f"{version + 1:010d}"])
+
     def additions(self) -> "Snapshot":
         """Only what this version's own commit wrote."""
-        return replace(self, parts=[part for part in self.parts if part.write.startswith(f"{self.version:010d}")])
+        return self.written_after(self.version - 1)
 
     def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
         """The rows in force. With ``periods``, no other month's folder is even listed."""
@@ -156,26 +160,22 @@ class Store:
 
     def commit(
         self,
-        change: Callable[[Snapshot], Iterable[Write]],
+        change: Callable[[Snapshot], Sequence[Write | Mark]],
         mark: Mark | None = None,
         verify: Callable[[Snapshot], None] | None = None,
     ) -> Snapshot:
-        """Apply the writes, one per table, that ``change`` derives from the current state.
+        """Apply the writes, one per table, and the marks that ``change`` derives from the current state.
 
-        If another job commits first, ``change`` is called again with the newer state. ``verify``
-        sees the written state before anybody else, and can withhold it by raising.
+        If another job commits first, ``change`` is called again with the newer state. Nothing happens
+        if the store has reached ``mark`` already. ``verify`` sees the written state before anybody
+        else, and can withhold it by raising.
         """
         for _ in range(COMMIT_ATTEMPTS):
             before = self.snapshot()
             if mark and before.has_reached(mark):
                 return before
-            writes = list(change(before))
             write_id = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-            written = concurrently(self.spark, [partial(self.write_table, write, write_id) for write in writes])
-            parts = list(before.parts)
-            for write, period_folders in zip(writes, written):
-                parts = _parts_after(parts, write, write_id, period_folders)
-            after = Snapshot(self, before.version + 1, parts, {**before.marks, **dict([mark] if mark else [])})
+            after = self._written(before, [*change(before), mark] if mark else change(before), write_id)
             if verify:
                 verify(after)
             if self._publish(after, write_id):
@@ -224,6 +224,16 @@ class Store:
         ]
         return [self.root / folder for folder in folders if folder not in used]
 
+    def _written(self, before: Snapshot, steps: Sequence[Write | Mark], write_id: str) -> Snapshot:
+        """Carry out the writes side by side and describe the state that they would lead to."""
+        writes = [step for step in steps if isinstance(step, Write)]
+        marks = dict(step for step in steps if isinstance(step, Mark))
+        folders = concurrently(self.spark, [partial(self.write_table, write, write_id) for write in writes])
+        parts = before.parts
+        for write, period_folders in zip(writes, folders):
+            parts = _parts_after(parts, write, write_id, period_folders)
+        return Snapshot(self, before.version + 1, parts, {**before.marks, **marks})
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving finds the last without listing them all."""
         version, step = 0, 1

@@ -8,6 +8,7 @@ from meterbook import schemas
 from meterbook.functions.periods import Period, with_period
 from meterbook.schemas import LONG, PERIOD_KEY, TEXT, schema_of
 from meterbook.sinks.store import Snapshot, Store, Table, Write
+from meterbook.sources.tables import conform
 
 # `line_id` names the delivered line that a row came from, if any.
 USAGES = Table("usages", schema_of(schemas.USAGES, PERIOD_KEY, line_id=LONG), ["id"])
@@ -32,4 +33,4 @@ class UsageStore(Store):
 
     def append(self, usages: DataFrame) -> Snapshot:
         """Add trusted rows of any months without touching the stored files."""
-        return self.commit(lambda state: [Write(USAGES, with_period(usages))])
+        return self.commit(lambda state: [Write(USAGES, with_period(conform(usages, schemas.USAGES)))])

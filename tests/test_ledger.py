@@ -77,6 +77,13 @@ def test_replacing_with_nothing_empties_the_month(spark, ledger, all_bills, run)
     assert rows_of(ledger.bills().totals, "bill_year", "bill_month") == [(2020, 3), (2021, 4)]
 
 
+def test_the_ids_of_withdrawn_bills_are_not_used_again(spark, ledger, march_bills, run):
+    ledger.append(march_bills)
+    run(source=source(spark, []))
+    ledger.append(march_bills)
+    assert values_of(ledger.bills().totals, "id") == [6, 7, 8, 9, 10]
+
+
 def test_replacing_one_client_leaves_the_others_alone(ledger, march_bills, run):
     ledger.append(march_bills)
     stored = run(clients=3, policy="reject").stacked()
