@@ -38,8 +38,10 @@ def price_spells(usages: DataFrame) -> DataFrame:
         rows_so_far=running_count(),
         quantity_so_far=running_sum("quantity"),
     )
-    ends = rows.where("following IS NULL OR NOT following.price <=> price").selectExpr(
-        *CLIENT_SERVICE, *order, "price", "first_ever", "rows_so_far", "quantity_so_far", "following.u_date AS valid_until"
+    ends = (
+        rows.where("following IS NULL OR NOT following.price <=> price")
+        .withColumn("valid_until", F.col("following.u_date"))
+        .drop("following", "quantity")
     )
     spells = scan_in_order(
         checkpoint(ends),

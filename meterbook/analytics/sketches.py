@@ -52,10 +52,13 @@ def quantity_percentiles(usages: DataFrame, percents: Sequence[int] = (50, 90, 9
     """Estimated percentiles of each service's positive quantities, as limits for later loads."""
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(F.col("quantity").cast("double"), fractions, PERCENTILE_ACCURACY)
-    services = usages.where("quantity > 0").groupBy(*SERVICE).agg(
-        F.expr("count(*) AS usage_count"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates")
+    return (
+        usages.where("quantity > 0")
+        .groupBy(*SERVICE)
+        .agg(F.expr("count(*) AS usage_count"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
+        .selectExpr("*", "explode(estimates) AS (pct, quantity)")
+        .select(*SERVICE, "pct", "usage_count", "quantity")
     )
-    return services.selectExpr("*", "explode(estimates) AS (pct, quantity)").select(*SERVICE, "pct", "usage_count", "quantity")
 
 
 def heavy_clients(usages: DataFrame, percent: int = 1) -> DataFrame:

@@ -44,10 +44,11 @@ def match_reversals(usages: DataFrame) -> DataFrame:
         charge=last_known(F.expr("if(is_reversal, NULL, struct(id, u_date))")),
         earlier=previous_row("is_reversal"),
     )
+    status = "CASE WHEN charge IS NULL THEN 'unmatched' WHEN earlier.is_reversal THEN 'repeated' ELSE 'matched' END"
     return scanned.where("is_reversal").select(
         F.expr("id AS reversal_id"),
         "client_id",
-        F.expr("CASE WHEN charge IS NULL THEN 'unmatched' WHEN earlier.is_reversal THEN 'repeated' ELSE 'matched' END AS status"),
+        F.expr(f"{status} AS status"),
         F.expr("charge.id AS charge_id"),
         F.expr("last_day(charge.u_date) != last_day(u_date) AS crosses_month"),
         line_cost().alias("cost"),

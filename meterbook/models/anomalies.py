@@ -34,6 +34,9 @@ def daily_anomaly_scores(usages: DataFrame) -> DataFrame:
     )
     variance = f"(history_days * spread * spread + {PRIOR_DAYS * PRIOR_SPREAD**2}) / (history_days + {PRIOR_DAYS})"
     scored = compared.selectExpr(
-        *days.columns, "exp(usual_size) AS usual_quantity", "history_days", f"(size - usual_size) / sqrt({variance}) AS score"
+        *days.columns,
+        "exp(usual_size) AS usual_quantity",
+        "history_days",
+        f"(size - usual_size) / sqrt({variance}) AS score",
     )
     return scored.withColumn("is_anomaly", F.abs("score") >= ANOMALY_SCORE)

@@ -45,9 +45,10 @@ class PriceModel(NamedTuple):
         The going price comes from the nearest month with the same time of day. For an unseen service
         the median of its unit stands in, or of all services; an unseen client pays the going price.
         """
-        slots = self.going_prices.groupBy(*SERVICE).agg(F.expr("collect_list(struct(month, night, going_price)) AS slots"))
-        units = self.going_prices.groupBy("unit_of_measure").agg(F.expr("median(going_price) AS unit_price"))
-        overall = self.going_prices.selectExpr("median(going_price)").scalar()
+        going = self.going_prices
+        slots = going.groupBy(*SERVICE).agg(F.expr("collect_list(struct(month, night, going_price)) AS slots"))
+        units = going.groupBy("unit_of_measure").agg(F.expr("median(going_price) AS unit_price"))
+        overall = going.selectExpr("median(going_price)").scalar()
         nearest = F.expr(
             "array_min(transform(slots, s -> struct(s.night != night, abs(s.month - month), s.month, s.going_price)))"
         )

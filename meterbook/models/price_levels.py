@@ -40,6 +40,7 @@ def client_price_levels(usages: DataFrame, sweeps: int = 10) -> DataFrame:
         for _ in range(sweeps - 1):
             markets = market_effects(cells.join(markets.hint(strategy), MARKET).withColumn("effect", client_effect))
         clients = cells.join(markets.hint(strategy), MARKET).groupBy("client_id")
-        return checkpoint(clients.agg(F.sum("uses").alias("priced_count"), F.exp(mean_unexplained).alias("price_level")))
+        levels = clients.agg(F.sum("uses").alias("priced_count"), F.exp(mean_unexplained).alias("price_level"))
+        return checkpoint(levels)
     finally:
         cells.unpersist()

@@ -56,13 +56,11 @@ def segment_clients(usages: DataFrame, count: int = 6) -> tuple[DataFrame, Segme
     type_ids = sorted(row.type_id for row in usages.select("type_id").distinct().collect())
     profiles = checkpoint(_with_profile(mixes, type_ids))
     centres = _k_means(profiles, count) if type_ids else []
+    mean = Summarizer.mean(array_to_vector("profile")).alias("mean")
+    edge = F.max(F.struct("gap", "profile")).alias("edge")
     while True:
         placed = _with_nearest(profiles, centres)
-        found = (
-            placed.groupBy("segment")
-            .agg(Summarizer.mean(array_to_vector("profile")).alias("mean"), F.max(F.struct("gap", "profile")).alias("edge"))
-            .collect()
-        )
+        found = placed.groupBy("segment").agg(mean, edge).collect()
         means = [segment.mean.toArray().tolist() for segment in sorted(found)]
         gap, outlier = max((segment.edge for segment in found), default=(0, None))
         if len(means) < count and gap > SAME_PROFILE:

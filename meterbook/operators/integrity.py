@@ -47,8 +47,8 @@ def orphaned_rows(bills: Bills) -> DataFrame:
         ("item", bills.items, bills.subtotals, "bill_subtotal_id"),
     ]
     return union_all(
-        orphans(children, parents, parent_id).selectExpr(f"'{level}' AS level", "id", f"{parent_id} AS parent_id", "cost")
-        for level, children, parents, parent_id in links
+        orphans(children, parents, link).selectExpr(f"'{level}' AS level", "id", f"{link} AS parent_id", "cost")
+        for level, children, parents, link in links
     )
 
 
@@ -73,12 +73,12 @@ def level_mismatches(bills: Bills) -> DataFrame:
 def broken_rules(bills: Bills) -> DataFrame:
     """Required values, unique ids and existing parents: one row per ``rule`` that is broken."""
     findings = [
-        null_counts(table, table.columns).selectExpr(f"'{name}.' || column_name || ' is required' AS rule", "violations")
-        for name, table in bills._asdict().items()
+        null_counts(rows, rows.columns).selectExpr(f"'{name}.' || column_name || ' is required' AS rule", "violations")
+        for name, rows in bills._asdict().items()
     ]
     findings += [
-        repeated_keys(table, ["id"]).selectExpr(f"'{level} ids are unique' AS rule", "count(*) AS violations")
-        for level, table in bills.levels().items()
+        repeated_keys(rows, ["id"]).selectExpr(f"'{level} ids are unique' AS rule", "count(*) AS violations")
+        for level, rows in bills.levels().items()
     ]
     parentless = orphaned_rows(bills).groupBy(F.expr("'every ' || level || ' has a parent' AS rule"))
     return union_all([*findings, parentless.agg(F.expr("count(*) AS violations"))]).where("violations > 0")
@@ -95,4 +95,5 @@ def _mismatches(level: str, parents: DataFrame, children: DataFrame, amounts: Se
         )
         for amount in amounts
     ]
-    return parents.join(sums, "id", "left").select("*", F.inline(F.array(*checks))).where("stored_amount != children_amount")
+    compared = parents.join(sums, "id", "left").select("*", F.inline(F.array(*checks)))
+    return compared.where("stored_amount != children_amount")

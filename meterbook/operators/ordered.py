@@ -101,7 +101,8 @@ def scan_in_order(
     is_cut = f"_group_hash IN ({', '.join(map(str, set(slicing.leading_values))) or 'NULL'})"
 
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
-    scanned = slicing.place(hashed, is_cut).withColumns({name: each.within(in_slice) for name, each in measures.items()})
+    within = {name: each.within(in_slice) for name, each in measures.items()}
+    scanned = slicing.place(hashed, is_cut).withColumns(within)
     if slicing.slice_count > 1:
         slices = Window.partitionBy("_group_hash", *group).orderBy("_slice")
         # A slice shares at most two groups with its neighbours, which bounds this broadcast.

@@ -14,7 +14,9 @@ from meterbook.sinks.ledger import TOTALS, Ledger
 from meterbook.sources.usage import UsageSource
 
 
-def rebill(ledger: Ledger, source: UsageSource, touched: DataFrame, *, policy: Policy | str = DEFAULT_POLICY) -> DataFrame:
+def rebill(
+    ledger: Ledger, source: UsageSource, touched: DataFrame, *, policy: Policy | str = DEFAULT_POLICY
+) -> DataFrame:
     """Bill the client-months in ``touched`` again from the corrected ``source``.
 
     All other bills keep their rows and ids. The result has a row for each bill that appeared,

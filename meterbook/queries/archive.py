@@ -39,11 +39,12 @@ CHECKED_ROWS = {"usage_changes": "NOT is_delete"}
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every required column of the stored tables."""
-    tables = {name: read_table(spark, data_dir, name).where(CHECKED_ROWS.get(name, "true")) for name in REQUIRED_COLUMNS}
-    return union_all(
-        integrity.null_counts(tables[name], columns).selectExpr(f"'{name}' AS table_name", "*")
-        for name, columns in REQUIRED_COLUMNS.items()
-    )
+
+    def check(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name).where(CHECKED_ROWS.get(name, "true"))
+        return integrity.null_counts(rows, REQUIRED_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(check(name) for name in REQUIRED_COLUMNS)
 
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
@@ -124,7 +125,8 @@ _ARCHIVED_ROWS = """
     archived AS (
         SELECT 'total' AS level, id, cost, id AS total_id FROM totals
         UNION ALL SELECT 'subtotal', id, cost, bill_total_id FROM subtotals
-        UNION ALL SELECT 'item', i.id, i.cost, bill_total_id FROM items i LEFT JOIN subtotals s ON s.id = bill_subtotal_id)"""
+        UNION ALL SELECT 'item', i.id, i.cost, bill_total_id
+                  FROM items i LEFT JOIN subtotals s ON s.id = bill_subtotal_id)"""
 
 PARTITION_BILLS_SQL = f"""
 WITH {sql.ARCHIVE}, {_ARCHIVED_ROWS}
@@ -162,7 +164,8 @@ item_lists AS (
     FROM items GROUP BY bill_subtotal_id),
 subtotal_lists AS (
     SELECT bill_total_id AS id,
-           list(struct_pack(unit_of_measure, quantity, cost, items := coalesce(found, [])) ORDER BY subtotals.id) AS found
+           list(struct_pack(unit_of_measure, quantity, cost, items := coalesce(found, []))
+                ORDER BY subtotals.id) AS found
     FROM subtotals LEFT JOIN item_lists USING (id) GROUP BY bill_total_id)
 SELECT id AS bill_id, client_id, bt_year AS bill_year, bt_month AS bill_month, cost, coalesce(found, []) AS subtotals
 FROM totals LEFT JOIN subtotal_lists USING (id)

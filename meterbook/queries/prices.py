@@ -29,7 +29,8 @@ def price_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_LOG_SQL = f"""
-SELECT source_name, {sql.SUBTOTAL}, type_id, {sql.SPAN}, {sql.QUANTITY}, count(*) AS usage_count, 'LOCAL' AS source_link,
+SELECT source_name, {sql.SUBTOTAL}, type_id, {sql.SPAN}, {sql.QUANTITY}, count(*) AS usage_count,
+       'LOCAL' AS source_link,
        row_number() OVER (PARTITION BY source_name, {sql.BILL} ORDER BY unit_of_measure, type_id) = 1 AS stops_bill
 FROM {_BOTH_SOURCES} WHERE price IS NULL GROUP BY source_name, {sql.SUBTOTAL}, type_id
 """
@@ -59,7 +60,8 @@ def policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POLICY_IMPACT_SQL = " UNION ALL ".join(
     f"""SELECT bill_year, bill_month, '{policy}' AS price_policy,
-               count(DISTINCT client_id) FILTER ({bill_kept}) AS bill_count, count(*) FILTER ({item_kept}) AS item_count,
+               count(DISTINCT client_id) FILTER ({bill_kept}) AS bill_count,
+               count(*) FILTER ({item_kept}) AS item_count,
                count(*) FILTER (price IS NULL AND {logged}) AS log_count,
                coalesce(sum(cost) FILTER ({bill_kept}), 0) AS total_cost,
                coalesce(sum(cost) FILTER ({item_kept}), 0) AS item_cost
@@ -107,8 +109,10 @@ def fill_last_known_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILL_LAST_KNOWN_PRICE_SQL = f"""
 SELECT taker.id, taker.client_id,
-       CASE donor.client_id = taker.client_id WHEN true THEN 'client' WHEN false THEN 'service' ELSE 'none' END AS basis,
-       donor.id AS donor_id, donor.price AS proposed_price, {sql.product("taker.quantity", "donor.price")} AS recovered_cost
+       CASE WHEN donor.id IS NULL THEN 'none'
+            WHEN donor.client_id = taker.client_id THEN 'client' ELSE 'service' END AS basis,
+       donor.id AS donor_id, donor.price AS proposed_price,
+       {sql.product("taker.quantity", "donor.price")} AS recovered_cost
 FROM usages taker LEFT JOIN usages donor
   ON donor.price IS NOT NULL AND donor.type_id = taker.type_id AND donor.unit_of_measure = taker.unit_of_measure
  AND donor.u_date <= taker.u_date
@@ -143,7 +147,8 @@ MISSING_PRICE_STREAKS_SQL = f"""
 WITH affected AS (
     SELECT client_id, {sql.MONTH_NUMBER} AS m FROM {sql.RATED} WHERE price IS NULL
     UNION SELECT client_id, u_year * 12 + u_month - 1 FROM log_missing_prices WHERE u_month BETWEEN 1 AND 12)
-SELECT client_id, {sql.year_and_month("min(m)", "first")}, {sql.year_and_month("max(m)", "last")}, count(*) AS month_count
+SELECT client_id, {sql.year_and_month("min(m)", "first")}, {sql.year_and_month("max(m)", "last")},
+       count(*) AS month_count
 FROM (SELECT *, m - row_number() OVER (PARTITION BY client_id ORDER BY m) AS run FROM affected)
 GROUP BY client_id, run HAVING count(*) >= 2
 """
@@ -177,7 +182,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_OUTLIERS_SQL = f"""
 WITH priced AS (SELECT * FROM {sql.RATED} WHERE price > 0),
 medians AS (
-    SELECT bill_year, bill_month, type_id, unit_of_measure, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price
+    SELECT bill_year, bill_month, type_id, unit_of_measure,
+           list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price
     FROM priced GROUP BY bill_year, bill_month, type_id, unit_of_measure)
 SELECT id, client_id, type_id, price, usual_price, {sql.product("quantity", "price - usual_price")} AS excess_cost
 FROM priced JOIN medians USING (bill_year, bill_month, type_id, unit_of_measure)

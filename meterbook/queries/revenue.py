@@ -170,11 +170,12 @@ shocks AS (
     FROM monthly now JOIN monthly was ON now.client_id = was.client_id AND now.m - was.m BETWEEN 1 AND 3
     GROUP BY ALL HAVING count(*) = 3 AND prior_cost > 0 AND now.cost > prior_cost),
 rises AS (
-    SELECT now.client_id, now.m, now.type_id, now.cost, now.cost + now.cost + now.cost - coalesce(sum(was.cost), 0) AS rise
+    SELECT now.client_id, now.m, now.type_id, now.cost, 3 * now.cost - coalesce(sum(was.cost), 0) AS rise
     FROM by_type now LEFT JOIN by_type was
       ON now.client_id = was.client_id AND now.type_id = was.type_id AND now.m - was.m BETWEEN 1 AND 3
     GROUP BY now.client_id, now.m, now.type_id, now.cost)
-SELECT {sql.year_and_month("m")}, client_id, shocks.cost, prior_cost, type_id AS driver_type_id, rises.cost AS driver_cost
+SELECT {sql.year_and_month("m")}, client_id, shocks.cost, prior_cost,
+       type_id AS driver_type_id, rises.cost AS driver_cost
 FROM shocks JOIN rises USING (client_id, m)
 QUALIFY row_number() OVER (PARTITION BY client_id, m ORDER BY rise DESC, type_id) = 1
 """

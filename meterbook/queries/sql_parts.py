@@ -81,10 +81,12 @@ def outcomes(rows: str) -> str:
 
 def stored_rows(rows: str = MONTH_ROWS, policy: str = "zero_fill") -> str:
     """The totals, subtotals, items and log records that one month's run stores."""
+    clean_bill = "max(unpriced_in_bill) = 0"
+    no_stop_before = "min(unpriced_so_far - (price IS NULL)::INT) = 0"
     total, subtotal, item, log = {
         "zero_fill": ["true", "true", "true", "true"],
-        "reject": ["max(unpriced_in_bill) = 0", "max(unpriced_in_bill) = 0", "unpriced_in_bill = 0", "unpriced_so_far = 1"],
-        "partial": ["true", "min(unpriced_so_far - (price IS NULL)::INT) = 0", "unpriced_so_far = 0", "unpriced_so_far = 1"],
+        "reject": [clean_bill, clean_bill, "unpriced_in_bill = 0", "unpriced_so_far = 1"],
+        "partial": ["true", no_stop_before, "unpriced_so_far = 0", "unpriced_so_far = 1"],
     }[policy]
     return f"""
         WITH items AS {ordered_items(rows)}

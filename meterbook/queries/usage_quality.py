@@ -59,7 +59,8 @@ def late_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_USAGE_REPORT_SQL = f"""
-SELECT bill_year, bill_month, months_late, count(*) AS usage_count, count(DISTINCT client_id) AS client_count, {sql.COST}
+SELECT bill_year, bill_month, months_late,
+       count(*) AS usage_count, count(DISTINCT client_id) AS client_count, {sql.COST}
 FROM (SELECT *, max({sql.MONTH_NUMBER}) OVER (ORDER BY id) - ({sql.MONTH_NUMBER}) AS months_late FROM {sql.RATED})
 GROUP BY bill_year, bill_month, months_late
 """

@@ -84,7 +84,8 @@ def subtotals_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUBTOTALS_CLIENT_SQL = f"""
-SELECT lookup_id, found.unit_of_measure, quantity, cost FROM usage_lookups JOIN {sql.subtotals()} found USING ({sql.BILL})
+SELECT lookup_id, found.unit_of_measure, quantity, cost
+FROM usage_lookups JOIN {sql.subtotals()} found USING ({sql.BILL})
 """
 
 
@@ -102,7 +103,8 @@ def items_client_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITEMS_CLIENT_UNIT_SQL = f"""
-SELECT lookup_id, found.* EXCLUDE ({sql.SUBTOTAL}) FROM usage_lookups JOIN {sql.item_groups()} found USING ({sql.SUBTOTAL})
+SELECT lookup_id, found.* EXCLUDE ({sql.SUBTOTAL})
+FROM usage_lookups JOIN {sql.item_groups()} found USING ({sql.SUBTOTAL})
 """
 
 
@@ -117,7 +119,8 @@ UNION ALL BY NAME
 SELECT 'subtotal' AS level, {sql.SUBTOTAL}, {sql.QUANTITY}, {sql.COST}, count(*) AS usage_count
 FROM {sql.RATED} GROUP BY {sql.SUBTOTAL}
 UNION ALL BY NAME
-SELECT 'total' AS level, {sql.BILL}, {sql.SPAN}, {sql.COST}, count(*) AS usage_count FROM {sql.RATED} GROUP BY {sql.BILL}
+SELECT 'total' AS level, {sql.BILL}, {sql.SPAN}, {sql.COST}, count(*) AS usage_count
+FROM {sql.RATED} GROUP BY {sql.BILL}
 """
 
 

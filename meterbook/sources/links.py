@@ -3,7 +3,7 @@
 Jobs and logs know a link by its name only. Address and credentials come from the session::
 
     spark.meterbook.link.<name>.url          JDBC address
-    spark.meterbook.link.<name>.connections  how many connections a job may open at once
+    spark.meterbook.link.<name>.connections  how many connections to open at once per table
     spark.meterbook.link.<name>.<other>      passed to JDBC, such as user and password
 """
 

@@ -20,9 +20,15 @@ from meterbook.streaming.job import StreamJob
 
 FIX_WITHIN_DAYS = 30
 
-TOTALS = Table("totals", schema_of(schema_of(BILL_KEY, usage_count=LONG), schemas.USAGE_SPAN, cost=MONEY), ["client_id"])
+TOTALS = Table(
+    "totals",
+    schema_of(BILL_KEY, usage_count=LONG, first_usage_date=CLOCK, last_usage_date=CLOCK, cost=MONEY),
+    ["client_id"],
+)
 # Changes and offered prices are filed under the month in which they were made.
-CHANGES = Table("changes", schema_of(schemas.USAGES, PERIOD_KEY, change_id=LONG, changed_at=CLOCK, is_delete=FLAG), ["id"])
+CHANGES = Table(
+    "changes", schema_of(schemas.USAGES, PERIOD_KEY, change_id=LONG, changed_at=CLOCK, is_delete=FLAG), ["id"]
+)
 OFFERS = Table("offers", schema_of(PERIOD_KEY, id=LONG, change_id=LONG, fixed_at=CLOCK, price=PRICE), ["id"])
 TRACKED = Table(
     "tracked",

@@ -71,8 +71,9 @@ def usage_rows(draw: random.Random, count: int, first_id: int = -5) -> list[tupl
 
 
 def usage_row(draw: random.Random, usage_id: int) -> tuple:
-    hot = draw.random() < 1 / 3
-    client, kind, unit = (1, 10, 1) if hot else (draw.randint(-1, 25), draw.choice([9, 10, 20, 30, 100]), draw.randint(1, 3))
+    client, kind, unit = 1, 10, 1
+    if draw.random() >= 1 / 3:
+        client, kind, unit = draw.randint(-1, 25), draw.choice([9, 10, 20, 30, 100]), draw.randint(1, 3)
     clock = draw.choice(MONTH_ENDS) if draw.random() < 0.05 else f"{draw.choice(MONTHS)}-{draw.choice(TIMES)}"
     quantity = draw.choice(EXTREME_QUANTITIES if draw.random() < 0.004 else QUANTITIES)
     in_outage = kind == 30 and ("2020-12-28" < clock < "2021-01-03" or unit == 3)
@@ -107,7 +108,8 @@ def _changes(draw: random.Random, usages: list[tuple]) -> list[tuple]:
 
 
 def _scope(draw: random.Random) -> tuple:
-    return draw.choice([None, 21, 2020, 2021, 2021]), draw.choice([None, 0, 13, 3, 3, 3, 4]), draw.choice([None, 1, 2, 3, 99])
+    year, month = draw.choice([None, 21, 2020, 2021, 2021]), draw.choice([None, 0, 13, 3, 3, 3, 4])
+    return year, month, draw.choice([None, 1, 2, 3, 99])
 
 
 def _archive(draw: random.Random) -> dict[str, list[tuple]]:
@@ -122,11 +124,21 @@ def _archive(draw: random.Random) -> dict[str, list[tuple]]:
 
     def log_record() -> tuple:
         year, month = draw.choice([(2019, 11), (2019, 12), (2019, 13), (2020, 0), (2020, 1), (2020, 2)])
-        return (year, month, draw.randint(1, 12), 10, "2021-03-28 02:30:00", span[1], amount(), 1, 2, "x", draw.choice([None, "y"]))
+        group = (draw.randint(1, 12), 10, "2021-03-28 02:30:00", span[1], amount(), 1, 2)
+        return (year, month, *group, "some_schema", draw.choice([None, "some_link"]))
+
+    def total(number: int) -> tuple:
+        return (number, draw.randint(1, 15), draw.choice([11, 12]), 2019, *span, amount())
+
+    def subtotal(number: int) -> tuple:
+        return (number, draw.randint(0, 45), draw.randint(1, 3), amount(), amount())
+
+    def item(number: int) -> tuple:
+        return (number, draw.randint(0, 66), 10, *span, amount(), 1, "0", amount())
 
     return {
-        "bill_total": with_copies([(n, draw.randint(1, 15), draw.choice([11, 12]), 2019, *span, amount()) for n in range(40)]),
-        "bill_subtotal": with_copies([(n, draw.randint(0, 45), draw.randint(1, 3), amount(), amount()) for n in range(60)]),
-        "bill_item": with_copies([(n, draw.randint(0, 66), 10, *span, amount(), 1, "0", amount()) for n in range(90)]),
+        "bill_total": with_copies([total(number) for number in range(40)]),
+        "bill_subtotal": with_copies([subtotal(number) for number in range(60)]),
+        "bill_item": with_copies([item(number) for number in range(90)]),
         "log_missing_prices": with_copies([log_record() for _ in range(40)]),
     }

@@ -49,7 +49,9 @@ def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
             return Decimal(value)
         return at(value) if isinstance(kind, TimestampNTZType) and isinstance(value, str) else value
 
-    records = [{field.name: typed(value, field.dataType) for field, value in zip(schema, row, strict=True)} for row in rows]
+    records = [
+        {field.name: typed(value, field.dataType) for field, value in zip(schema, row, strict=True)} for row in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 

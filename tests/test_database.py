@@ -25,9 +25,8 @@ def insert(spark, link, rows):
         for usage_id, client, kind, clock, quantity, unit, price in rows:
             # Derby would evaluate a bare constant in the JVM's zone and store a skipped hour wrongly.
             timestamp = link.text_to_clock(f"TRIM('{at(clock)}')")
-            database.execute(
-                f"INSERT INTO meters.usages VALUES ({usage_id}, {client}, {kind}, {timestamp}, {quantity}, {unit}, {price or 'NULL'})"
-            )
+            values = f"{usage_id}, {client}, {kind}, {timestamp}, {quantity}, {unit}, {price or 'NULL'}"
+            database.execute(f"INSERT INTO meters.usages VALUES ({values})")
 
 
 @pytest.fixture

@@ -62,7 +62,7 @@ def test_sketches_combine_over_any_span(spark):
 
 
 def test_percentiles_are_within_half_a_point_of_rank(spark, data_dir):
-    quantities = {service: group.to_numpy() for service, group in usage_frame(data_dir).query("quantity > 0").groupby(SERVICE).quantity}
+    quantities = dict(iter(usage_frame(data_dir).query("quantity > 0").groupby(SERVICE).quantity))
     found = rows_of(estimates.approx_quantity_percentiles(spark, data_dir))
     assert [row[:3] for row in found] == [(*service, pct) for service in sorted(quantities) for pct in (50, 90, 95, 99)]
     for kind, unit, pct, usage_count, estimate in found:
@@ -74,8 +74,9 @@ def test_percentiles_are_within_half_a_point_of_rank(spark, data_dir):
 def test_price_levels_equal_ten_sweeps_over_the_rows(spark, data_dir):
     rows = usage_frame(data_dir).query("price > 0")
     log_price, client_effect = np.log(rows.price), 0.0
+    market = [rows.month, rows.type_id, rows.unit_of_measure]
     for _ in range(10):
-        market_effect = (log_price - client_effect).groupby([rows.month, rows.type_id, rows.unit_of_measure]).transform("mean")
+        market_effect = (log_price - client_effect).groupby(market).transform("mean")
         client_effect = (log_price - market_effect).groupby(rows.client_id).transform("mean")
     expected = np.exp(client_effect).groupby(rows.client_id).agg(["size", "first"]).reset_index()
     np.testing.assert_allclose(rows_of(estimates.client_price_levels(spark, data_dir)), expected, rtol=1e-9)
@@ -100,7 +101,8 @@ def test_segments_are_tight_and_distances_are_to_their_own_means(spark, data_dir
 @pytest.mark.parametrize("profile_count", [1, 6])
 def test_rare_profiles_get_segments_and_stored_means_place_new_clients(spark, tmp_path, profile_count):
     kinds = [0] * 200 + list(range(profile_count))
-    clients, segments = segment_clients(usages(spark, [(n, n, kind, "2021-03-01", 1, 1, 1) for n, kind in enumerate(kinds)]))
+    rows = [(client, client, kind, "2021-03-01", 1, 1, 1) for client, kind in enumerate(kinds)]
+    clients, segments = segment_clients(usages(spark, rows))
     segment_of = dict(rows_of(clients, "main_type_id", "segment"))
     assert sorted(segment_of.values()) == list(range(profile_count))
 
@@ -112,7 +114,7 @@ def test_rare_profiles_get_segments_and_stored_means_place_new_clients(spark, tm
 
 def test_predicted_prices_beat_the_mean_price_on_the_held_out_month(spark, large_dir):
     training = usage_frame(large_dir).query("price > 0 and u_date < '2021-04-01'")
-    held_out = estimates.predict_missing_prices(spark, large_dir).toPandas().astype({"price": float}).dropna(subset="price")
+    held_out = estimates.predict_missing_prices(spark, large_dir).dropna().toPandas().astype({"price": float})
     mean_price = held_out.join(training.groupby(SERVICE).price.mean().rename("mean_price"), on=SERVICE).mean_price
 
     def error(guess):
@@ -123,12 +125,27 @@ def test_predicted_prices_beat_the_mean_price_on_the_held_out_month(spark, large
 
 
 def test_unseen_clients_services_and_units_still_get_a_price(spark):
-    noon, night = "2021-03-01 12:00", "2021-03-01 03:00"
-    training = [(n, n, 10, noon, 1, 1, "2") for n in (1, 2)] + [(3, 3, 10, noon, 1, 1, "1"), (4, 1, 10, night, 1, 1, "0.5")]
-    training += [(5, 1, 20, noon, 1, 2, "8"), (6, 1, 20, noon, 1, 2, "-8"), (7, 1, 20, noon, 1, 2, "0")]
-    later = "2022-01-01 12:00"
-    asked = [(3, 10, later, 1), (9, 10, later, 1), (9, 10, night, 1), (3, 20, later, 2), (9, 99, later, 2), (9, 99, later, 9)]
-    wanted = usages(spark, [(n, client, kind, clock, 1, unit, None) for n, (client, kind, clock, unit) in enumerate(asked)])
+    noon, night, later = "2021-03-01 12:00", "2021-03-01 03:00", "2022-01-01 12:00"
+    training = [
+        # Type 10 goes for 2 by day and 0.5 by night, and client 3 pays half.
+        (1, 1, 10, noon, 1, 1, "2"),
+        (2, 2, 10, noon, 1, 1, "2"),
+        (3, 3, 10, noon, 1, 1, "1"),
+        (4, 1, 10, night, 1, 1, "0.5"),
+        # Type 20 goes for 8; credits and zero prices teach nothing.
+        (5, 1, 20, noon, 1, 2, "8"),
+        (6, 1, 20, noon, 1, 2, "-8"),
+        (7, 1, 20, noon, 1, 2, "0"),
+    ]
+    unpriced = [
+        (0, 3, 10, later, 1, 1, None),
+        (1, 9, 10, later, 1, 1, None),
+        (2, 9, 10, night, 1, 1, None),
+        (3, 3, 20, later, 1, 2, None),
+        (4, 9, 99, later, 1, 2, None),
+        (5, 9, 99, later, 1, 9, None),
+    ]
+    wanted = usages(spark, unpriced)
 
     predicted = PriceModel.fit(usages(spark, training)).predict(wanted)
     assert rows_of(predicted, "id", "predicted_price") == list(enumerate([1, 2, 0.5, 4, 8, 2]))
@@ -138,7 +155,8 @@ def test_unseen_clients_services_and_units_still_get_a_price(spark):
 def test_the_forecast_beats_repeating_the_last_bill(spark, large_dir):
     found = estimates.forecast_client_bills(spark, large_dir).toPandas().astype(float)
     assert len(found) > 1_000
-    assert (found.predicted_cost - found.actual_cost).abs().median() < 0.9 * (found.last_cost - found.actual_cost).abs().median()
+    errors = found.sub(found.actual_cost, axis=0).abs().median()
+    assert errors.predicted_cost < 0.9 * errors.last_cost
 
 
 def test_clients_that_lapse_score_higher(spark, large_dir):
@@ -149,8 +167,14 @@ def test_clients_that_lapse_score_higher(spark, large_dir):
 
 
 def test_the_facts_beside_the_forecasts_are_exact(spark, tmp_path):
-    rows = [(1, 1, 10, "2021-03-31 23:59:59", 2, 1, "3"), (2, 1, 10, "2021-04-01", 1, 1, None), (3, 2, 10, "2021-03-01", -1, 1, "5")]
-    data_dir = str(write_tables(tmp_path, usages=[*rows, (4, 2, 10, "2021-05-01", 1, 1, "1"), (5, 3, 10, "2021-04-02", 1, 1, "1")]))
+    rows = [
+        (1, 1, 10, "2021-03-31 23:59:59", 2, 1, "3"),
+        (2, 1, 10, "2021-04-01", 1, 1, None),
+        (3, 2, 10, "2021-03-01", -1, 1, "5"),
+        (4, 2, 10, "2021-05-01", 1, 1, "1"),
+        (5, 3, 10, "2021-04-02", 1, 1, "1"),
+    ]
+    data_dir = str(write_tables(tmp_path, usages=rows))
     assert rows_of(estimates.forecast_client_bills(spark, data_dir)) == [(1, 6, 0, 6.0), (2, -5, 0, -5.0)]
     assert rows_of(estimates.predict_client_lapse(spark, data_dir)) == [(1, 1, False, 0.5), (2, 1, True, 0.5)]
 
@@ -174,11 +198,15 @@ def test_planted_meter_faults_stand_out(spark):
     sizes = np.random.default_rng(0).lognormal(0, 0.3, (3, 30)) * [[1], [1_000], [0.01]]
     sizes[0, 9] *= 100
     sizes[1, 19] /= 100
-    rows = [(0, client, 10, datetime(2021, 3, day + 1), f"{size:.6f}", 1, None) for (client, day), size in np.ndenumerate(sizes)]
+    rows = [
+        (0, client, 10, datetime(2021, 3, day + 1), f"{size:.6f}", 1, None)
+        for (client, day), size in np.ndenumerate(sizes)
+    ]
     rows += [(0, 7, 10, "2021-03-01", "999999999999", 1, "1"), (0, 8, 10, "2021-03-01", "-5", 1, "1")]
     scored = daily_anomaly_scores(usages(spark, rows))
     assert scored.where("score IS NOT NULL").count() == 91
-    assert rows_of(scored.where("is_anomaly").selectExpr("client_id", "day(usage_day)", "score > 0")) == [(0, 10, True), (1, 20, False)]
+    flagged = scored.where("is_anomaly").selectExpr("client_id", "day(usage_day)", "score > 0")
+    assert rows_of(flagged) == [(0, 10, True), (1, 20, False)]
 
 
 @pytest.mark.parametrize(

@@ -79,7 +79,8 @@ def test_an_hour_that_summer_time_skips_keeps_its_start(spark):
 
 
 def test_recency_orders_by_time_and_then_id(spark):
-    clocks = ["1900-01-01", "2021-03-28 01:59:59", "2021-03-28 02:30", "2021-03-28 02:30:00.000001", "2021-03-28 03:00", "9000-01-01"]
+    around_a_skipped_hour = [f"2021-03-28 {time}" for time in ["01:59:59", "02:30", "02:30:00.000001", "03:00"]]
+    clocks = ["1900-01-01", *around_a_skipped_hour, "9000-01-01"]
     expected = [(at(clock), usage_id) for clock in clocks for usage_id in [-(2**63), -1, 0, 2**63 - 1]]
     rows = table(spark, schema_of(u_date=CLOCK, id=LONG), reversed(expected))
     assert [tuple(row) for row in rows.orderBy(recency()).collect()] == expected

@@ -69,6 +69,6 @@ def test_documents_are_self_contained_json_that_loses_no_digit(spark, bills, tmp
     assert rows_of(read_documents(spark, str(folder))) == rows_of(bill_documents(bills))
 
     lines = [line for file in folder.glob("year=2021/month=3/*.json") for line in file.read_text().splitlines()]
-    documents = {document["client_id"]: document for document in (json.loads(line, parse_float=Decimal) for line in lines)}
+    documents = {json.loads(line)["client_id"]: json.loads(line, parse_float=Decimal) for line in lines}
     assert len(lines) == len(documents) == 5
     assert (documents[5]["bill_month"], documents[5]["subtotals"][0]["items"][0]["cost"]) == (3, Decimal("1E-12"))

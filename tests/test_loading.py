@@ -70,7 +70,8 @@ def test_a_load_lands_good_lines_once_and_quarantines_the_rest(spark, usage_stor
     earlier = usage_store.usages()
 
     statuses = rows_of(load_delivery(usage_store, lines(spark, DELIVERY)), "line_id", "status")
-    assert statuses == list(enumerate(["bad_value", "bad_value", "loaded", "repeat", "known_id", "known_id", "loaded"], 1))
+    expected = ["bad_value", "bad_value", "loaded", "repeat", "known_id", "known_id", "loaded"]
+    assert statuses == list(enumerate(expected, 1))
     assert rows_of(usage_store.usages().where("id > 17"), "id", "quantity", "bill_month") == [(100, 2, 5), (101, 6, 3)]
     assert rows_of(usage_store.read(REJECTED_LINES), "line_id", "reason", "file_name", "raw_line") == [
         (line, status, "delivery.csv", DELIVERY[line - 1]) for line, status in statuses if status != "loaded"
@@ -106,7 +107,8 @@ def test_a_merge_applies_the_newest_complete_change_and_remembers_it(spark, usag
     other_files = usage_store.usages([Period(2020, 3), Period(2021, 4)]).inputFiles()
 
     merged = usages_with_origin(merge_changes(usage_store, table(spark, schemas.USAGE_CHANGES, changes)))
-    assert rows_of(merged.where("origin != 'kept'"), "id", "price", "origin") == [(1, None, "replaced"), (50, 1, "added")]
+    touched = merged.where("origin != 'kept'")
+    assert rows_of(touched, "id", "price", "origin") == [(1, None, "replaced"), (50, 1, "added")]
     assert values_of(merged, "id") == [1, *range(3, 18), 50]
     assert values_of(usage_store.usages([Period(2021, 2)]), "id") == [1]
     assert set(other_files) < set(usage_store.usages().inputFiles())

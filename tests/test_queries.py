@@ -12,7 +12,8 @@ from tests.awkward_data import awkward_tables, write_tables
 from tests.comparison import assert_equals_sql
 
 MODULES = [
-    importlib.import_module(module.name) for module in pkgutil.iter_modules(meterbook.queries.__path__, "meterbook.queries.")
+    importlib.import_module(module.name)
+    for module in pkgutil.iter_modules(meterbook.queries.__path__, "meterbook.queries.")
 ]
 STATED = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))

@@ -1,5 +1,7 @@
 """Updating stored bills after corrections."""
 
+from decimal import Decimal
+
 import pytest
 
 from meterbook import LocalSource, backfill, calculate_bills, rebill, retry_rejected, schemas, verify_bills
@@ -32,8 +34,13 @@ def test_rebilling_touched_bills_ends_like_a_full_run(spark, ledger, winners, co
     before = backfill(ledger, source(spark), policy="zero_fill").stacked()
     adjustments = rebill(ledger, corrected, touched_bills(usages(spark), winners), policy="zero_fill")
 
-    changed = adjustments.selectExpr("bill_month", "client_id", "isnull(old_cost)", "isnull(new_cost)", "double(adjustment)")
-    assert rows_of(changed) == [(2, 6, True, False, 4), (3, 2, False, False, 5), (3, 5, False, True, -1e-12), (4, 1, False, True, 0)]
+    smallest = Decimal("1E-12")
+    assert rows_of(adjustments) == [
+        (2021, 2, 6, None, 4, 4),
+        (2021, 3, 2, 14.5, 19.5, 5),
+        (2021, 3, 5, smallest, None, -smallest),
+        (2021, 4, 1, 0, None, 0),
+    ]
     after, full = ledger.bills().stacked(), calculate_bills(corrected, policy="zero_fill").stacked()
     assert rows_of(after.drop("id", "parent_id")) == rows_of(full.drop("id", "parent_id"))
     untouched = "client_id = 4 OR client_id = 1 AND bill_month = 3"

@@ -31,7 +31,8 @@ def test_an_empty_store_has_empty_tables_of_the_right_type(store):
 
 
 def test_upserts_replace_insert_and_delete_by_key(store, notes):
-    commit(store, Write(NOTES, notes((1, "old"), (2, "old"), (3, "old"), (None, "old")).union(notes((1, "other"), month=2))))
+    commit(store, Write(NOTES, notes((1, "old"), (2, "old"), (3, "old"), (None, "old"))))
+    commit(store, Write(NOTES, notes((1, "other"), month=2)))
     commit(store, upsert(NOTES, notes((1, "new"), (4, "new"), (None, "new")), retired=notes((1, None), (2, None))))
     commit(store, Write(NOTES, notes((2, "back"))))
     assert rows_of(store.read(NOTES), "code", "text") == [
@@ -82,11 +83,12 @@ def test_rows_without_a_period_are_kept_apart(spark, store):
 
 
 def test_compaction_keeps_the_rows_and_frees_the_older_folders(store, notes):
-    for text in "abc":
-        commit(store, upsert(NOTES, notes((1, text), (ord(text), text)), retired=notes((ord("a") * (text == "c"), None))))
+    commit(store, upsert(NOTES, notes((1, "a"), (2, "a"))))
+    commit(store, upsert(NOTES, notes((1, "b"), (3, "b"))))
+    commit(store, upsert(NOTES, notes((1, "c"), (4, "c")), retired=notes((2, None))))
     before = rows_of(store.read(NOTES))
     assert store.unused_folders() == []
     store.compact(max_writes=2)
-    assert rows_of(store.read(NOTES)) == before == [(2021, 1, 1, "c"), (2021, 1, 98, "b"), (2021, 1, 99, "c")]
+    assert rows_of(store.read(NOTES)) == before == [(2021, 1, 1, "c"), (2021, 1, 3, "b"), (2021, 1, 4, "c")]
     assert len(store.snapshot().parts) == 1
     assert len(store.unused_folders()) == 3

@@ -103,7 +103,8 @@ def test_a_record_lands_once_across_batches(spark, root, tmp_path):
     job.catch_up(inbox.put(*delivered(["050,1,1,2021-06-01 00:00:00,2,1,1", "17,1,1,2021-05-01 00:00:00,3,1,1"], 3)))
     assert rows_of(job.result(), "id", "line_id") == [(50, 1)]
     assert rows_of(UsageStore(spark, root).usages(), "id", "bill_month") == [(50, 5)]
-    assert rows_of(job.store.read(REJECTED_LINES), "line_id", "reason") == [(2, "malformed"), (3, "known_id"), (4, "known_id")]
+    quarantine = job.store.read(REJECTED_LINES)
+    assert rows_of(quarantine, "line_id", "reason") == [(2, "malformed"), (3, "known_id"), (4, "known_id")]
 
 
 def test_an_older_change_has_no_effect_even_after_a_deletion(spark, root, change_inbox):
