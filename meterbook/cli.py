@@ -34,7 +34,7 @@ _OPTIONS = {
     "history": {"help": "usage table or folder with which a new usage store starts"},
     "source": {"help": "usage table name or folder (default: the table usages)"},
     "link": {"help": "name of the link to the database that holds the source (default: local)"},
-    "client": {"type": int, "help": "bill this client only"},
+    "clients": {"help": "one client id, or a Parquet table with a client_id column (default: all clients)"},
     "policy": {"choices": [policy.value for policy in Policy], "default": DEFAULT_POLICY.value},
     "mode": {"choices": ["replace", "append"], "default": "replace"},
 }
@@ -49,7 +49,7 @@ def bill(spark: SparkSession, options: Namespace) -> None:
         output=options.ledger,
         source=options.source,
         link=options.link,
-        clients=options.client,
+        clients=_clients(spark, options.clients),
         policy=options.policy,
         mode=options.mode,
     )
@@ -97,7 +97,7 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
-    bill: ["year", "month", "ledger", "source", "link", "client", "policy", "mode"],
+    bill: ["year", "month", "ledger", "source", "link", "clients", "policy", "mode"],
     close: ["delivery", "year", "month", "output", "history"],
     load: ["delivery", "store"],
     merge: ["changes", "store"],
@@ -125,6 +125,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _clients(spark: SparkSession, choice: str | None) -> int | DataFrame | None:
+    if choice is None:
+        return None
+    return int(choice) if choice.isdecimal() else spark.read.parquet(choice)
+
+
 def _delivery(spark: SparkSession, path: str) -> DataFrame | str:
     return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else path
 

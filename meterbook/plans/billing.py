@@ -102,4 +102,4 @@ def log_missing_prices(*sources: LocalSource, output: str) -> DataFrame:
     """Store and return a fresh log of every unpriced item group of ``sources``, without billing."""
     store = Store(sources[0].usages.sparkSession, output, [PRICE_LOG])
     log = union_all(with_provenance(item_groups(unpriced(source.usages)), source.name, LOCAL) for source in sources)
-    return store.commit(lambda state: [Write(PRICE_LOG, log, clears=state.periods())]).read(PRICE_LOG)
+    return store.commit(lambda state: [Write(PRICE_LOG, log, replaces=state.parts_of(PRICE_LOG))]).read(PRICE_LOG)

@@ -60,8 +60,8 @@ class Ledger(Store):
             if periods:
                 periods &= set(bills.periods() if scope.periods is None else scope.periods)
             if not periods or (scope.client is None and scope.listed is None):
-                return _writes(state, bills, scope, clears=periods)
-            return _writes(state, bills, scope, supersedes=True, retired=self._bill_keys(scope, periods))
+                return _writes(state, bills, scope, cleared=periods)
+            return _writes(state, bills, scope, retired=self._bill_keys(scope, periods))
 
         state = self.commit(change, mark)
         self.compact()
@@ -77,11 +77,23 @@ class Ledger(Store):
         return keys.selectExpr(f"inline(array({months})) AS (bill_year, bill_month)", "client_id")
 
 
-def _writes(state: Snapshot, bills: Bills, scope: Scope, **how) -> list[Write | Mark]:
+def _writes(
+    state: Snapshot, bills: Bills, scope: Scope, cleared: Collection[Period] = (), retired: DataFrame | None = None
+) -> list[Write | Mark]:
+    """Store ``bills`` under unused ids, in the place of the ``cleared`` months or the ``retired`` bills."""
     used, notes = _ids_in_use(state)
     one_month = scope.periods is not None and len(scope.periods) == 1
-    tables = zip(TABLES, bills.numbered_after(used))
-    return [*notes, *[Write(table, rows, clustered=one_month or table is ITEMS, **how) for table, rows in tables]]
+    return notes + [
+        Write(
+            table,
+            rows,
+            replaces=state.parts_of(table, cleared),
+            supersedes=retired is not None,
+            retired=retired,
+            clustered=one_month or table is ITEMS,
+        )
+        for table, rows in zip(TABLES, bills.numbered_after(used))
+    ]
 
 
 def _ids_in_use(state: Snapshot) -> tuple[HighestIds, list[Mark]]:

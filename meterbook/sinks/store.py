@@ -13,7 +13,7 @@ repeats its change on top of the faster one's.
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -31,8 +31,7 @@ from meterbook.schemas import FLAG, PERIOD, TEXT, schema_of
 
 COMMITS = "_commits"
 COMMIT_ATTEMPTS = 20
-# A month that is spread over more writes than this is rewritten as one by `Store.compact`.
-MAX_WRITES_PER_PERIOD = 16
+MAX_PARTS = 16
 
 
 class Table(NamedTuple):
@@ -44,12 +43,13 @@ class Table(NamedTuple):
 
 
 class Part(NamedTuple):
-    """The folder that one write made for one month of one table."""
+    """The folder that one write made for one month of one table, after ``generation`` compactions."""
 
     table: str
     write: str
     period_folder: str
     supersedes: bool
+    generation: int
 
     @property
     def path(self) -> str:
@@ -72,14 +72,14 @@ class Mark(NamedTuple):
 class Write:
     """Rows to add to a table.
 
-    The stored rows of the periods in ``clears`` go. With ``supersedes``, so do the stored rows
-    that share period and key with a row of ``rows`` or of ``retired``. Rows whose partitions each
-    hold few periods are ``clustered`` and need no shuffle to give large files.
+    The stored parts in ``replaces`` go. With ``supersedes``, so do the stored rows that share period
+    and key with a row of ``rows`` or of ``retired``. Rows whose partitions each hold few periods are
+    ``clustered`` and need no shuffle to give large files.
     """
 
     table: Table
     rows: DataFrame
-    clears: Collection[Period] = ()
+    replaces: Collection[Part] = ()
     supersedes: bool = False
     retired: DataFrame | None = None
     clustered: bool = False
@@ -105,6 +105,9 @@ class Snapshot:
     def periods(self) -> set[Period]:
         return {part.period for part in self.parts}
 
+    def parts_of(self, table: Table, periods: Collection[Period] | None = None) -> list[Part]:
+        return [part for part in self.parts if part.table == table.name and (periods is None or part.period in periods)]
+
     def written_after(self, version: int) -> "Snapshot":
         """Only the parts that commits later than ``version`` wrote."""
         return replace(self, parts=[part for part in self.parts if part.write > f"{version + 1:010d}"])
@@ -115,9 +118,7 @@ class Snapshot:
 
     def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
         """The rows in force. With ``periods``, no other month's folder is even listed."""
-        parts = [
-            part for part in self.parts if part.table == table.name and (periods is None or part.period in periods)
-        ]
+        parts = self.parts_of(table, periods)
         if not parts:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in table.schema]
             return self.store.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
@@ -195,19 +196,15 @@ class Store:
         years = [name for name in self.root.names(folder) if "=" in name]
         return [f"{year}/{month}" for year in years for month in self.root.names(f"{folder}/{year}")]
 
-    def compact(self, max_writes: int = MAX_WRITES_PER_PERIOD) -> None:
-        """Rewrite the months that are spread over more than ``max_writes`` writes."""
+    def compact(self, max_parts: int = MAX_PARTS) -> None:
+        """Merge a month's parts once more than ``max_parts`` have piled up."""
 
-        def rewrites(state: Snapshot) -> list[Write]:
-            writes = []
-            for table in self.tables:
-                spread = Counter(part.period for part in state.parts if part.table == table.name)
-                if periods := [period for period, count in spread.items() if count > max_writes]:
-                    writes.append(Write(table, state.read(table, periods), clears=periods))
-            return writes
+        def merges(state: Snapshot) -> list[Write]:
+            due = [(table, _piled_up(state.parts_of(table), max_parts)) for table in self.tables]
+            return [Write(table, replace(state, parts=parts).read(table), parts) for table, parts in due if parts]
 
-        if rewrites(self.snapshot()):
-            self.commit(rewrites)
+        if merges(self.snapshot()):
+            self.commit(merges)
 
     def unused_folders(self) -> list[str]:
         """The write folders that neither the latest version nor a commit still to come can use.
@@ -258,7 +255,23 @@ class Store:
 
 
 def _parts_after(parts: Sequence[Part], write: Write, write_id: str, period_folders: Sequence[str]) -> list[Part]:
-    name = write.table.name
-    kept = [part for part in parts if part.table != name or part.period not in write.clears]
+    name, replaced = write.table.name, set(write.replaces)
+    kept = [part for part in parts if part not in replaced]
     occupied = {part.period_folder for part in kept if part.table == name}
-    return kept + [Part(name, write_id, folder, write.supersedes and folder in occupied) for folder in period_folders]
+    generation = max((part.generation + 1 for part in replaced), default=0)
+    return kept + [
+        Part(name, write_id, folder, write.supersedes and folder in occupied, generation) for folder in period_folders
+    ]
+
+
+def _piled_up(parts: Sequence[Part], max_parts: int) -> list[Part]:
+    """The parts of one table that are due for merging.
+
+    A month with upserts is merged whole. Appended parts merge only with their own generation, so
+    that a month which grows batch by batch is not rewritten over and over.
+    """
+    upserted = {part.period for part in parts if part.supersedes}
+    piles = defaultdict(list)
+    for part in parts:
+        piles[part.period, None if part.period in upserted else part.generation].append(part)
+    return [part for pile in piles.values() if len(pile) > max_parts for part in pile]

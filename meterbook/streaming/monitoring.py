@@ -52,6 +52,7 @@ class HourlyRevenue(StreamJob):
         return roll_up(hourly, HOURS.key, *counts, "quantity", "cost")
 
     def writes(self, batch: DataFrame, state: Snapshot) -> list[Write]:
+        # A stateful stream runs without adaptive execution, so the few rows are gathered by hand.
         return [Write(HOURS, with_period(batch, "hour_start").repartition(*PERIOD), supersedes=True, clustered=True)]
 
     def result(self) -> DataFrame:

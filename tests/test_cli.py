@@ -37,7 +37,7 @@ def test_a_month_from_delivery_to_documents(spark, tmp_path, capsys):
     assert run(capsys, f"load --delivery {delivery} --store {store}") == (0, [])
     assert run(capsys, f"merge --changes {tmp_path}/changes --store {store}") == (0, ["replaced: 1"])
     assert run(capsys, f"retry --ledger {ledger} --source {store}") == (0, ["billed: 1"])
-    one_client = f"bill --year 2021 --month 3 --client 3 --policy partial --ledger {ledger} --source {store}"
+    one_client = f"bill --year 2021 --month 3 --clients 3 --policy partial --ledger {ledger} --source {store}"
     assert run(capsys, one_client) == (0, ["log: 1", "subtotal: 1", "total: 1"])
     assert run(capsys, f"verify --ledger {ledger}") == (0, [])
     assert run(capsys, f"export --ledger {ledger} --output {tmp_path}/documents") == (0, [])

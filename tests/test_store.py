@@ -48,7 +48,7 @@ def test_upserts_replace_insert_and_delete_by_key(store, notes):
 def test_a_reader_keeps_its_version(store, notes):
     commit(store, Write(NOTES, notes((1, "first"))))
     reading = store.read(NOTES)
-    commit(store, Write(NOTES, notes((1, "second")), clears=[Period(2021, 1)]))
+    commit(store, Write(NOTES, notes((1, "second")), replaces=store.snapshot().parts))
     assert values_of(reading, "text") == values_of(store.snapshot(1).read(NOTES), "text") == ["first"]
     assert values_of(store.read(NOTES), "text") == ["second"]
 
@@ -88,7 +88,15 @@ def test_compaction_keeps_the_rows_and_frees_the_older_folders(store, notes):
     commit(store, upsert(NOTES, notes((1, "c"), (4, "c")), retired=notes((2, None))))
     before = rows_of(store.read(NOTES))
     assert store.unused_folders() == []
-    store.compact(max_writes=2)
+    store.compact(max_parts=2)
     assert rows_of(store.read(NOTES)) == before == [(2021, 1, 1, "c"), (2021, 1, 3, "b"), (2021, 1, 4, "c")]
     assert len(store.snapshot().parts) == 1
     assert len(store.unused_folders()) == 3
+
+
+def test_appended_rows_are_not_rewritten_by_every_compaction(store, notes):
+    for code in range(6):
+        commit(store, Write(NOTES, notes((code, "a"))))
+        store.compact(max_parts=2)
+    assert [part.generation for part in store.snapshot().parts] == [1, 1]
+    assert values_of(store.read(NOTES), "code") == list(range(6))
