@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import schemas
+from meterbook.files import Folder
 from meterbook.operators.bills import Bills
 from meterbook.operators.policies import DEFAULT_POLICY, Policy
 from meterbook.plans.billing import run_billing
@@ -17,11 +18,12 @@ from meterbook.session import build_session
 from meterbook.sinks.documents import write_documents
 from meterbook.sinks.ledger import Ledger
 from meterbook.sinks.usage_store import APPLIED_CHANGES, UsageStore
-from meterbook.sources.tables import SourceError, conform
+from meterbook.sources.tables import SourceError, conform, read_foreign
 from meterbook.sources.usage import open_source
 
-VERIFICATION_FAILED = 1
+# Exit statuses. Python itself ends with 1 on any other error.
 REFUSED = 2
+VERIFICATION_FAILED = 3
 
 _OPTIONS = {
     "year": {"type": int, "required": True},
@@ -76,7 +78,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge corrections into a usage store."""
-    changes = conform(spark.read.parquet(options.changes), schemas.USAGE_CHANGES)
+    changes = conform(read_foreign(spark, options.changes), schemas.USAGE_CHANGES)
     _print_counts(merge_changes(UsageStore(spark, options.store), changes).additions().read(APPLIED_CHANGES), "effect")
 
 
@@ -93,6 +95,8 @@ def verify(spark: SparkSession, options: Namespace) -> None:
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write a ledger's bills as JSON documents into a new folder."""
+    if Folder(spark, options.output).exists():
+        raise FileExistsError(f"{options.output!r} exists already")
     write_documents(_stored_bills(spark, options.ledger), options.output)
 
 
@@ -119,7 +123,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except (VerificationError, SourceError) as error:
+    except (VerificationError, SourceError, FileExistsError) as error:
         print(f"meterbook: {error}", file=sys.stderr)
         return VERIFICATION_FAILED if isinstance(error, VerificationError) else REFUSED
     return 0
@@ -128,11 +132,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _clients(spark: SparkSession, choice: str | None) -> int | DataFrame | None:
     if choice is None:
         return None
-    return int(choice) if choice.isdecimal() else spark.read.parquet(choice)
+    return int(choice) if choice.isdecimal() else read_foreign(spark, choice)
 
 
 def _delivery(spark: SparkSession, path: str) -> DataFrame | str:
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else path
+    return read_foreign(spark, path) if path.rstrip("/").endswith(".parquet") else path
 
 
 def _stored_bills(spark: SparkSession, path: str) -> Bills:

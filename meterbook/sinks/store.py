@@ -32,6 +32,7 @@ from meterbook.schemas import FLAG, PERIOD, TEXT, schema_of
 COMMITS = "_commits"
 COMMIT_ATTEMPTS = 20
 MAX_PARTS = 16
+PERIOD_SALTS = 32
 
 
 class Table(NamedTuple):
@@ -85,6 +86,15 @@ class Write:
     clustered: bool = False
 
 
+def gather_by_period(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows so that each task writes few, large files.
+
+    A month is salted by ``key``, and Spark splits whatever is still larger than one task's share.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({key}), {PERIOD_SALTS}) AS _salt")
+    return salted.hint("rebalance", *PERIOD, "_salt").drop("_salt")
+
+
 def upsert(table: Table, rows: DataFrame, retired: DataFrame | None = None) -> Write:
     """Replace or insert ``rows`` by key and delete the keys in ``retired``, writing only those."""
     return Write(table, rows, supersedes=True, retired=retired)
@@ -154,7 +164,7 @@ class Store:
         if version == 0:
             return Snapshot(self)
         record = self._commit_record(version)
-        return Snapshot(self, version, [Part(*part) for part in record["parts"]], record["marks"])
+        return Snapshot(self, version, [Part(**part) for part in record["parts"]], record["marks"])
 
     def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
         return self.snapshot().read(table, periods)
@@ -190,7 +200,7 @@ class Store:
             rows = union_all([rows, write.retired.selectExpr(*PERIOD, *table.key, "true AS _retired")])
         rows = rows.to(schema_of(table.schema, _retired=FLAG))
         if not write.clustered:
-            rows = rows.hint("rebalance", *PERIOD)
+            rows = gather_by_period(rows, table.key[0])
         folder = f"{table.name}/write={write_id}"
         rows.sortWithinPartitions(*PERIOD, *table.key).write.parquet(self.root / folder, partitionBy=PERIOD)
         years = [name for name in self.root.names(folder) if "=" in name]
@@ -247,7 +257,7 @@ class Store:
     def _publish(self, state: Snapshot, write_id: str) -> bool:
         """Claim the version by renaming a folder, which never replaces one that holds a file."""
         draft, final = f"{COMMITS}/draft-{write_id}", f"{COMMITS}/{state.version:010d}"
-        record = {"write": write_id, "parts": state.parts, "marks": state.marks}
+        record = {"write": write_id, "parts": [part._asdict() for part in state.parts], "marks": state.marks}
         self.root.create_text(f"{draft}/commit.json", json.dumps(record))
         if not self.root.rename(draft, final) and not self.root.exists(final):
             raise CommitError(f"cannot rename {self.root / draft}")

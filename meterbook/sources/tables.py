@@ -1,5 +1,7 @@
 """Reading the input tables of a data folder, and holding other tables to the usage schema."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructField, StructType
 
@@ -37,6 +39,14 @@ def read_usages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usages")
 
 
+def read_foreign(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet whose schema is not known in advance, or raise :class:`SourceError`."""
+    try:
+        return spark.read.parquet(path)
+    except (AnalysisException, Py4JJavaError) as error:
+        raise SourceError(f"no Parquet table can be read at {path!r}") from error
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give a foreign table exactly the columns and types of ``schema``.
 

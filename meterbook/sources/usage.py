@@ -15,7 +15,7 @@ from meterbook.sinks.store import COMMITS
 from meterbook.sinks.usage_store import USAGES, UsageStore
 from meterbook.sources.links import Link, checked_name, find_link
 from meterbook.sources.remote import RemoteSource
-from meterbook.sources.tables import SourceError, conform_usages, read_table
+from meterbook.sources.tables import SourceError, conform_usages, read_foreign, read_table
 
 DEFAULT_SOURCE = "usages"
 # What the log shows as the link of a source that needs none.
@@ -78,9 +78,7 @@ def _folder_source(spark: SparkSession, path: str) -> LocalSource:
     name = folder.path.rsplit("/", 1)[-1].removesuffix(".parquet")
     if folder.exists(COMMITS) and folder.exists(USAGES.name):
         return LocalSource(name, UsageStore(spark, path).usages())
-    if not folder.exists():
-        raise SourceError(f"unknown folder {path!r}")
-    return LocalSource(name, conform_usages(spark.read.parquet(path)))
+    return LocalSource(name, conform_usages(read_foreign(spark, path)))
 
 
 def _remote_source(spark: SparkSession, name: str, link: Link) -> RemoteSource:

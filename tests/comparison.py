@@ -23,18 +23,21 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir) -> None:
     """Same columns, types and rows in any order. Only doubles may differ, in their last digits."""
     with open_tables(data_dir) as database:
         expected = database.sql(sql).to_arrow_table()
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    found, wanted = _sorted_rows(result.toArrow()), _sorted_rows(expected)
-    assert len(found) == len(wanted)
-    for (exact, doubles), (wanted_exact, wanted_doubles) in zip(found, wanted):
-        assert exact == wanted_exact
-        assert doubles == wanted_doubles or doubles == pytest.approx(wanted_doubles, rel=1e-9), exact
-
-
-def _sorted_rows(table) -> list[tuple[list, list]]:
-    doubles = {field.name for field in table.schema if field.type == "double"}
-    rows = [
-        ([value for name, value in row.items() if name not in doubles], [row[name] for name in sorted(doubles)])
-        for row in table.to_pylist()
-    ]
-    return sorted(rows, key=lambda row: repr(row[0]))
+        expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        assert result.schema.simpleString() == expected_schema.simpleString()
+        database.register("wanted_rows", expected)
+        database.register("found_rows", result.toArrow())
+
+        doubles = [name for name, kind in result.dtypes if kind == "double"]
+        exact = ", ".join(name for name in result.columns if name not in doubles)
+
+        def only_in(one: str, other: str) -> list[tuple]:
+            return database.sql(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 5").fetchall()
+
+        def in_order(column: str, table: str) -> list[float | None]:
+            return [value for (value,) in database.sql(f"SELECT {column} FROM {table} ORDER BY {exact}").fetchall()]
+
+        surplus, missing = only_in("found_rows", "wanted_rows"), only_in("wanted_rows", "found_rows")
+        assert not surplus and not missing, f"surplus rows: {surplus}\nmissing rows: {missing}"
+        for column in doubles:
+            assert in_order(column, "found_rows") == pytest.approx(in_order(column, "wanted_rows"), rel=1e-9)

@@ -41,6 +41,8 @@ def test_a_month_from_delivery_to_documents(spark, tmp_path, capsys):
     assert run(capsys, one_client) == (0, ["log: 1", "subtotal: 1", "total: 1"])
     assert run(capsys, f"verify --ledger {ledger}") == (0, [])
     assert run(capsys, f"export --ledger {ledger} --output {tmp_path}/documents") == (0, [])
+    assert run(capsys, f"export --ledger {ledger} --output {tmp_path}/documents")[0] == cli.REFUSED
+    assert run(capsys, f"retry --ledger {ledger} --source {delivery}")[0] == cli.REFUSED
 
     assert rows_of(Ledger(spark, ledger).bills().totals, "client_id", "cost") == [(1, 3), (2, 6), (3, 0)]
     assert spark.read.text(str(tmp_path / "documents")).count() == 3
