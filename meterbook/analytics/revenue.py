@@ -76,7 +76,8 @@ def revenue_bridge(usages: DataFrame) -> DataFrame:
     for that month. No row is made for the rest of a pause.
     """
     history = Window.partitionBy("client_id").orderBy("month")
-    active = monthly_costs(usages).withColumns(
+    monthly = checkpoint(monthly_costs(usages))
+    active = monthly.withColumns(
         {
             "months_back": F.col("month") - F.lag("month").over(history),
             "months_ahead": F.lead("month").over(history) - F.col("month"),
@@ -92,7 +93,7 @@ def revenue_bridge(usages: DataFrame) -> DataFrame:
         ) AS (month, movement, previous_cost, cost)"""
     )
     return (
-        moves.where(F.col("movement").isNotNull() & (F.col("month") <= _last_month(usages)))
+        moves.where(F.col("movement").isNotNull() & (F.col("month") <= _last_month(monthly)))
         .groupBy(*year_and_month("month"), "movement")
         .agg(
             F.expr("count(*) AS client_count"),
@@ -104,14 +105,14 @@ def revenue_bridge(usages: DataFrame) -> DataFrame:
 
 def cohort_revenue(usages: DataFrame) -> DataFrame:
     """For the clients who began in the same month: how many are active later, and what they pay."""
+    monthly = checkpoint(monthly_costs(usages))
     cells = (
-        monthly_costs(usages)
-        .withColumn("cohort", F.min("month").over(Window.partitionBy("client_id")))
+        monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("client_id")))
         .groupBy("cohort", "month")
         .agg(F.expr("struct(count(*) AS client_count, sum(cost) AS cost) AS figures"))
     )
     cohorts = cells.groupBy("cohort").agg(F.expr("map_from_entries(collect_list(struct(month, figures))) AS by_month"))
-    calendar = cohorts.withColumn("last_month", _last_month(usages)).selectExpr(
+    calendar = cohorts.withColumn("last_month", _last_month(monthly)).selectExpr(
         "*", "posexplode(sequence(cohort, last_month)) AS (months_since, month)"
     )
     return calendar.select(
@@ -142,5 +143,5 @@ def price_volume_effects(usages: DataFrame) -> DataFrame:
     )
 
 
-def _last_month(usages: DataFrame) -> Column:
-    return usages.select(month_number("year(max(u_date))", "month(max(u_date))")).scalar()
+def _last_month(monthly: DataFrame) -> Column:
+    return monthly.selectExpr("max(month)").scalar()

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.arrays import constant
 from meterbook.functions.periods import Period, month_number, with_period, year_and_month
 from meterbook.schemas import BILL, PERIOD, SERVICE
 
 # 2**14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
+# A percentile's rank is off by at most 0.1% for the sketch's accuracy and 0.1% for its steps.
+PERCENTILE_ACCURACY = 1_000
+PERCENTILE_STEPS = 500
+# How many tasks may share the merging of one service's sketches.
+MERGE_SHARES = 64
 
 
 def client_sketches(usages: DataFrame) -> DataFrame:
@@ -49,13 +53,24 @@ def month_and_quarter_clients(sketches: DataFrame) -> DataFrame:
 
 
 def quantity_percentiles(usages: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
-    """Estimated percentiles of each service's positive quantities, as limits for later loads."""
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(F.col("quantity").cast("double"), fractions, PERCENTILE_ACCURACY)
+    """Estimated percentiles of each service's positive quantities, as limits for later loads.
+
+    Every scan task makes a sketch per service, too many for one task to merge. So they are merged
+    in shares, and each share is reduced to evenly spaced quantiles that weigh as much as its rows.
+    """
+    steps = constant([(step + 0.5) / PERCENTILE_STEPS for step in range(PERCENTILE_STEPS)], "array<double>")
+    quantiles = F.percentile_approx(F.col("quantity").cast("double"), steps, PERCENTILE_ACCURACY)
+    estimates = F.percentile("quantile", [percent / 100 for percent in percents], F.col("weight"))
     return (
         usages.where("quantity > 0")
+        .withColumn("share", F.spark_partition_id() % MERGE_SHARES)
+        .groupBy(*SERVICE, "share")
+        .agg(F.expr("count(*) AS weight"), F.explode(quantiles).alias("quantile"))
         .groupBy(*SERVICE)
-        .agg(F.expr("count(*) AS usage_count"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
+        .agg(
+            F.expr(f"sum(weight) div {PERCENTILE_STEPS} AS usage_count"),
+            F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),
+        )
         .selectExpr("*", "explode(estimates) AS (pct, quantity)")
         .select(*SERVICE, "pct", "usage_count", "quantity")
     )

@@ -41,8 +41,7 @@ def lapse_probabilities(usages: DataFrame, period: Period) -> DataFrame:
     """
     months = checkpoint(_client_months(filter_before(usages, period.shifted(1))))
     cases = months.where(f"month < {period.number}").groupBy("signs", "label").agg(F.expr("count(*) AS weight"))
-    # In one sorted partition the fit adds up in a fixed order and so gives the same scores every time.
-    cases = checkpoint(cases.repartition(1).sortWithinPartitions("signs", "label"))
+    cases = checkpoint(cases.sortWithinPartitions("signs", "label"))
     current = months.where(f"month = {period.number}")
 
     seen, lapses = cases.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
@@ -52,7 +51,8 @@ def lapse_probabilities(usages: DataFrame, period: Period) -> DataFrame:
         current, chance = model.transform(current.withColumns(features)), vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((lapses + 1) / (seen + 2))
-    return current.select("client_id", "usage_count", chance.alias("lapse_probability"))
+    # Later digits would only show the order in which the fit's tasks happened to finish.
+    return current.select("client_id", "usage_count", F.round(chance, 6).alias("lapse_probability"))
 
 
 def _client_months(usages: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class Segments:
 def segment_clients(usages: DataFrame, count: int = 6) -> tuple[DataFrame, Segments]:
     """Split the clients into ``count`` segments by k-means; fewer only if fewer profiles differ."""
     mixes = checkpoint(_mixes(usages))
-    type_ids = sorted(row.type_id for row in usages.select("type_id").distinct().collect())
+    type_ids = sorted(type_id for (type_id,) in mixes.selectExpr("explode(map_keys(shares))").distinct().collect())
     profiles = checkpoint(_with_profile(mixes, type_ids))
     centres = _k_means(profiles, count) if type_ids else []
     mean = Summarizer.mean(array_to_vector("profile")).alias("mean")

@@ -68,4 +68,4 @@ def usage_summaries(lookups: DataFrame, usages: DataFrame) -> DataFrame:
 def _answer(lookups: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     # Catalyst moves the semi join below the grouping when the lookups are few enough to broadcast.
     wanted = groups.join(lookups.select(*key).distinct(), list(key), "left_semi")
-    return lookups.select("lookup_id", *key).join(wanted, list(key)).drop(*key)
+    return attach(lookups.select("lookup_id", *key).dropna(), wanted, key).drop(*key)

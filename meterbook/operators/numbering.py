@@ -33,21 +33,21 @@ def assign_ids(rows: DataFrame, slicing: Slicing, **levels: Level) -> DataFrame:
     in_slice = Window.partitionBy("_slice").orderBy(*slicing.order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = F.coalesce(F.lag(F.struct(*slicing.order)).over(in_slice), F.get(slicing.cuts, F.expr("_slice - 1")))
+    is_cut = slicing.slice_count > 1
+    placed = slicing.place(rows)
     counted = checkpoint(
-        slicing.place(rows)
-        .repartitionById(slicing.slice_count, "_slice")
+        (placed.repartitionById(slicing.slice_count, "_slice") if is_cut else placed)
         .withColumn("_previous", previous)
         .withColumns({name: F.count_if(_takes_an_id(level)).over(so_far) for name, level in levels.items()})
         .drop("_position", "_previous")
     )
 
-    counts = []
-    if slicing.slice_count > 1:
-        counts = sorted(counted.groupBy("_slice").agg(*[F.max(name).alias(name) for name in levels]).collect())
+    slice_totals = counted.groupBy("_slice").max(*levels).toDF("_slice", *levels).collect() if is_cut else []
     ids = {}
     for name, level in levels.items():
-        shifts = long_array(accumulate((count[name] for count in counts), initial=level.after))
-        ids[name] = F.when(F.expr(level.kept), F.col(name) + F.get(shifts, "_slice"))
+        taken = {row["_slice"]: row[name] for row in slice_totals}
+        shifts = accumulate((taken.get(index, 0) for index in range(slicing.slice_count)), initial=level.after)
+        ids[name] = F.when(F.expr(level.kept), F.col(name) + F.get(long_array(shifts), "_slice"))
     return counted.withColumns(ids).drop("_slice")
 
 

@@ -99,7 +99,11 @@ def bill_month_by_month(
 
 
 def log_missing_prices(*sources: LocalSource, output: str) -> DataFrame:
-    """Store and return a fresh log of every unpriced item group of ``sources``, without billing."""
-    store = Store(sources[0].usages.sparkSession, output, [PRICE_LOG])
+    """Store and return a fresh log of every unpriced item group of ``sources``, without billing.
+
+    It is a table of its own, so a ledger in the same folder keeps the log of its runs.
+    """
+    table = PRICE_LOG._replace(name="unpriced_items")
     log = union_all(with_provenance(item_groups(unpriced(source.usages)), source.name, LOCAL) for source in sources)
-    return store.commit(lambda state: [Write(PRICE_LOG, log, replaces=state.parts_of(PRICE_LOG))]).read(PRICE_LOG)
+    store = Store(log.sparkSession, output, [table])
+    return store.commit(lambda state: [Write(table, log, replaces=state.parts_of(table))]).read(table)

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # Split the partition of a very large client even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task holds a sketch per month and type. Beyond this many groups it would sort all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Late usage is never dropped, so stream state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -135,14 +135,15 @@ class Snapshot:
         rows = self._scan(table, parts).where("_retired IS NULL")
         if superseding := [part for part in parts if part.supersedes]:
             key = [*PERIOD, *table.key]
-            newest = self._scan(table, superseding).groupBy(*key).agg(F.expr("max(write) AS _newest"))
-            rows = attach(rows, newest, key, "left").where("_newest IS NULL OR write >= _newest")
+            newest = self._scan(table, superseding).groupBy(*key).agg(F.expr("max(_version) AS _newest"))
+            rows = attach(rows, newest, key, "left").where("_newest IS NULL OR _version >= _newest")
         return rows.selectExpr(*table.schema.fieldNames())
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         root = self.store.root
         reader = self.store.spark.read.schema(schema_of(table.schema, write=TEXT, _retired=FLAG))
-        return reader.option("basePath", root / table.name).parquet(*[root / part.path for part in parts])
+        rows = reader.option("basePath", root / table.name).parquet(*[root / part.path for part in parts])
+        return rows.selectExpr("*", "bigint(substring_index(write, '-', 1)) AS _version")
 
 
 class CommitError(RuntimeError):

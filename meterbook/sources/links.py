@@ -158,10 +158,9 @@ def find_link(spark: SparkSession, link: Link | str | None) -> Link | None:
 
 @contextmanager
 def trial_database(spark: SparkSession, name: str) -> Iterator[Link]:
-    """A link to a new, empty Derby database in memory, for trying jobs out without a server.
-
-    Only the session's own process sees it, so it works in local mode only.
-    """
+    """A link to a new, empty Derby database in this process's memory, for trying jobs without a server."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise SourceError("a trial database works in local mode only: executors in other processes cannot see it")
     url = f"jdbc:derby:memory:trial_{uuid.uuid4().hex}"
     manager = spark._jvm.java.sql.DriverManager
     manager.getConnection(f"{url};create=true").close()

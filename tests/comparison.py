@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import duckdb
-import pytest
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,10 +34,10 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir) -> None:
         def only_in(one: str, other: str) -> list[tuple]:
             return database.sql(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 5").fetchall()
 
-        def in_order(column: str, table: str) -> list[float | None]:
-            return [value for (value,) in database.sql(f"SELECT {column} FROM {table} ORDER BY {exact}").fetchall()]
+        def in_order(column: str, table: str) -> np.ndarray:
+            return np.array(database.sql(f"SELECT {column} FROM {table} ORDER BY {exact}").fetchall(), dtype=float)
 
         surplus, missing = only_in("found_rows", "wanted_rows"), only_in("wanted_rows", "found_rows")
         assert not surplus and not missing, f"surplus rows: {surplus}\nmissing rows: {missing}"
         for column in doubles:
-            assert in_order(column, "found_rows") == pytest.approx(in_order(column, "wanted_rows"), rel=1e-9)
+            np.testing.assert_allclose(in_order(column, "found_rows"), in_order(column, "wanted_rows"), rtol=1e-9)
