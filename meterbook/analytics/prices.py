@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.money import group_cost, line_cost, minus
 from meterbook.functions.periods import recency, with_period
-from meterbook.operators.aggregates import rate, roll_up
+from meterbook.operators.aggregates import roll_up
 from meterbook.operators.joins import attach, broadcast_if_small
 from meterbook.operators.ordered import (
     next_row,
@@ -16,7 +16,7 @@ from meterbook.operators.ordered import (
     scan_in_order,
 )
 from meterbook.runtime import checkpoint
-from meterbook.schemas import BILL, CLIENT_SERVICE, PERIOD, SERVICE
+from meterbook.schemas import BILL, CLIENT_SERVICE, ITEM, PERIOD, SERVICE
 
 # A price this many times above or below the usual one suggests a slipped decimal point.
 OUTLIER_FACTOR = 10
@@ -87,22 +87,14 @@ def price_outliers(usages: DataFrame) -> DataFrame:
 
 def reprice_at_latest_prices(usages: DataFrame) -> DataFrame:
     """Each bill beside what it would cost at the client's latest known price for every service."""
-    months = checkpoint(
-        roll_up(
-            rate(usages).withColumn("recency", F.when(F.isnotnull("price"), recency())),
-            [*PERIOD, *CLIENT_SERVICE],
-            "quantity",
-            "cost",
-            F.expr("count(*) AS usage_count"),
-            F.expr("max(recency) AS recency"),
-            F.expr("max_by(price, recency) AS price"),
-        )
-    )
-    latest = months.groupBy(*CLIENT_SERVICE).agg(F.expr("max_by(price, recency) AS latest_price"))
+    measures = [F.expr("count(*) AS usage_count"), F.max(recency()).alias("recency")]
+    items = checkpoint(roll_up(with_period(usages), ITEM, "quantity", *measures))
+    priced = items.where("price IS NOT NULL")
+    latest = priced.groupBy(*CLIENT_SERVICE).agg(F.expr("max_by(price, recency) AS latest_price"))
     return roll_up(
-        attach(months, latest, CLIENT_SERVICE),
+        attach(items, latest, CLIENT_SERVICE, "left"),
         BILL,
-        "cost",
+        F.sum(group_cost()).alias("cost"),
         F.sum(group_cost(price="latest_price")).alias("repriced_cost"),
         F.expr("sum(if(latest_price IS NULL, usage_count, 0)) AS never_priced_count"),
     )

@@ -12,8 +12,8 @@ from meterbook.functions.arrays import long_array, with_count_below
 from meterbook.functions.money import line_cost
 from meterbook.functions.periods import month_number
 from meterbook.operators.aggregates import rate
-from meterbook.operators.joins import attach, broadcast_if_small, narrow
-from meterbook.operators.ordered import last_known, previous_row, scan_in_order
+from meterbook.operators.joins import narrow
+from meterbook.operators.ordered import last_known, previous_row, running_min, scan_in_order
 from meterbook.runtime import checkpoint
 from meterbook.schemas import CLIENT_SERVICE, CLOCK, LONG, PERIOD, USAGE_VALUES, schema_of
 
@@ -21,10 +21,14 @@ _ID_RUN = schema_of(first_id=LONG, first_date=CLOCK, last_id=LONG, last_date=CLO
 
 
 def double_recorded(usages: DataFrame) -> DataFrame:
-    """The rows that repeat a row of lower id in every other column, and what they overcharge."""
-    twins = usages.groupBy(*USAGE_VALUES).agg(F.expr("min(id) AS original_id"), F.expr("count(*) AS copies"))
-    originals = broadcast_if_small(checkpoint(twins.where("copies > 1").drop("copies")))
-    repeats = attach(usages, originals, USAGE_VALUES).where("id != original_id")
+    """The rows that repeat a row of lower id in every other column, and what they overcharge.
+
+    A shuffle of hashes alone finds the rows that may have a twin; only the values decide.
+    """
+    hashed = usages.withColumn("digest", F.xxhash64(*USAGE_VALUES))
+    shared = hashed.groupBy("digest").count().where("count > 1").select("digest")
+    twins = scan_in_order(_candidates(hashed, shared), USAGE_VALUES, ["id"], original_id=running_min("id"))
+    repeats = twins.where("id != original_id")
     return repeats.select("id", "original_id", "client_id", "u_date", line_cost().alias("overcharge"))
 
 
@@ -36,9 +40,8 @@ def match_reversals(usages: DataFrame) -> DataFrame:
     """
     movements = usages.where("quantity != 0").selectExpr("*", "abs(quantity) AS amount", "quantity < 0 AS is_reversal")
     key = [*CLIENT_SERVICE, "price", "amount"]
-    candidates = narrow(movements, checkpoint(movements.where("is_reversal").select(*key).distinct()))
     scanned = scan_in_order(
-        movements if candidates is movements else checkpoint(candidates),
+        _candidates(movements, movements.where("is_reversal").select(*key).distinct()),
         key,
         ["u_date", "is_reversal", "id"],
         charge=last_known(F.expr("if(is_reversal, NULL, struct(id, u_date))")),
@@ -87,6 +90,12 @@ def late_usage(usages: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the ``rows`` that match the distinct ``keys``, in a form that is cheap to read again."""
+    narrowed = narrow(rows, checkpoint(keys))
+    return rows if narrowed is rows else checkpoint(narrowed)
+
+
 def _id_runs(usages: DataFrame) -> DataFrame:
     """Collapse consecutive ids into runs, batch by batch and before any shuffle.
 

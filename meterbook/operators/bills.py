@@ -44,19 +44,21 @@ class Bills(NamedTuple):
         """The months with a bill or a log record."""
         return periods_in(union_all([self.totals, self.price_log]))
 
+    def id_mentions(self) -> DataFrame:
+        """Every place where an ``id`` of a ``level`` stands: on its own row or, as ``is_link``, on a child."""
+        own = [(level, rows, "id") for level, rows in self.levels().items()]
+        links = [("total", self.subtotals, "bill_total_id"), ("subtotal", self.items, "bill_subtotal_id")]
+        return union_all(
+            rows.selectExpr(f"'{level}' AS level", f"{column} AS id", f"{column != 'id'} AS is_link")
+            for level, rows, column in own + links
+        )
+
     def highest_ids(self) -> HighestIds:
         """The highest id that each level holds or that its children point to.
 
         Counting the children keeps a new parent from adopting the orphans of a lost one.
         """
-        used = union_all(
-            [
-                self.totals.selectExpr("id AS total"),
-                self.subtotals.selectExpr("bill_total_id AS total", "id AS subtotal"),
-                self.items.selectExpr("bill_subtotal_id AS subtotal", "id AS item"),
-            ]
-        )
-        return HighestIds(*used.selectExpr(*[f"coalesce(max({level}), 0)" for level in HighestIds._fields]).first())
+        return HighestIds(**dict(self.id_mentions().groupBy("level").max("id").collect()))
 
     def numbered_after(self, used: HighestIds) -> "Bills":
         """Move bills numbered from 1, and their links, past the ids in use."""

@@ -20,17 +20,13 @@ def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.selectExpr("column_name", "_rows AS row_count", "violations")
 
 
-def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of ``key`` that stand in more than one row, with their ``row_count``."""
-    return table.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
-
-
 def key_conflicts(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`repeated_keys` with a ``variant_count``, which tells mere copies from rows that differ.
+    """The values of ``key`` that stand in several rows: their ``row_count``, and how many differ.
 
     Only the key is shuffled for the whole table; whole rows are compared for repeated keys alone.
     """
-    repeated = broadcast_if_small(checkpoint(repeated_keys(table, key).select(*key)))
+    counts = table.groupBy(*key).agg(F.expr("count(*) AS _rows"))
+    repeated = broadcast_if_small(checkpoint(counts.where("_rows > 1").select(*key)))
     variants = attach(table, repeated, key, "left_semi").groupBy(*table.columns).agg(F.expr("count(*) AS _copies"))
     return variants.groupBy(*key).agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS variant_count"))
 
@@ -72,16 +68,20 @@ def level_mismatches(bills: Bills) -> DataFrame:
 
 def broken_rules(bills: Bills) -> DataFrame:
     """Required values, unique ids and existing parents: one row per ``rule`` that is broken."""
-    findings = [
+    missing_values = [
         null_counts(rows, rows.columns).selectExpr(f"'{name}.' || column_name || ' is required' AS rule", "violations")
         for name, rows in bills._asdict().items()
     ]
-    findings += [
-        repeated_keys(rows, ["id"]).selectExpr(f"'{level} ids are unique' AS rule", "count(*) AS violations")
-        for level, rows in bills.levels().items()
-    ]
-    parentless = orphaned_rows(bills).groupBy(F.expr("'every ' || level || ' has a parent' AS rule"))
-    return union_all([*findings, parentless.agg(F.expr("count(*) AS violations"))]).where("violations > 0")
+    # One shuffle of the ids serves both key rules at all levels.
+    bad_ids = (
+        bills.id_mentions()
+        .groupBy("level", "id")
+        .agg(F.expr("count_if(NOT is_link) AS owners"))
+        .where("owners != 1")
+        .groupBy(F.expr("if(owners = 0, 'every linked ' || level || ' exists', level || ' ids are unique') AS rule"))
+        .agg(F.expr("count(*) AS violations"))
+    )
+    return union_all([*missing_values, bad_ids]).where("violations > 0")
 
 
 def _mismatches(level: str, parents: DataFrame, children: DataFrame, amounts: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ class VerificationError(RuntimeError):
 def verify_bills(bills: Bills) -> None:
     """Raise :class:`VerificationError` on a missing value, a repeated id or a missing parent."""
     if findings := broken_rules(bills).collect():
-        raise VerificationError("; ".join(f"'{rule}' is broken {count} times" for rule, count in sorted(findings)))
+        raise VerificationError("; ".join(f"'{rule}' (violations: {count})" for rule, count in sorted(findings)))
 
 
 def close_month(

@@ -20,8 +20,9 @@ SETTINGS = {
     # Runs and stream batches repeat the same plans. These two let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every column expression makes planning several times slower.
+    # Planning is several times slower if it records a call site per expression and formats every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

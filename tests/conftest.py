@@ -16,9 +16,7 @@ SESSION_ZONE = "Europe/Berlin"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # The tests are too short for the optimising compiler to pay off.
-    jvm_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
-    jvm_options += [f"-Duser.timezone={JVM_ZONE}", f"-Dderby.system.home={folder}"]
+    jvm_options = ["-XX:+UseParallelGC", f"-Duser.timezone={JVM_ZONE}", f"-Dderby.system.home={folder}"]
     session = build_session(
         "local[*]",
         {

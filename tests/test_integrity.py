@@ -37,9 +37,9 @@ def test_verification_names_every_broken_rule(bills):
     with pytest.raises(VerificationError) as failure:
         verify_bills(damaged)
     assert str(failure.value).split("; ") == [
-        "'every subtotal has a parent' is broken 3 times",
-        "'item ids are unique' is broken 1 times",
-        "'price_log.source_name is required' is broken 3 times",
+        "'every linked total exists' (violations: 1)",
+        "'item ids are unique' (violations: 1)",
+        "'price_log.source_name is required' (violations: 3)",
     ]
 
 
