@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from meterbook.runtime import scratch_folder
+
 
 class Folder:
     """A folder on the file system that its path names. Methods take paths relative to it."""
@@ -47,3 +49,17 @@ class Folder:
 
     def _at(self, relative: str):
         return self._hadoop_path(self / relative)
+
+
+class TemporaryFolder(Folder):
+    """A new folder under a name of its own in the shared folder, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_folder(spark, label))
+
+    def __enter__(self) -> "TemporaryFolder":
+        self.make()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._files.delete(self._at(""), True)

@@ -104,14 +104,14 @@ def scan_in_order(
     within = {name: each.within(in_slice) for name, each in measures.items()}
     scanned = slicing.place(hashed, is_cut).withColumns(within)
     if slicing.slice_count > 1:
-        slices = Window.partitionBy("_group_hash", *group).orderBy("_slice")
-        # A slice shares at most two groups with its neighbours, which bounds this broadcast.
+        slices = Window.partitionBy(*group).orderBy("_slice")
+        # A slice shares at most two groups with its neighbours, which bounds this window and broadcast.
         carried = (
             slicing.place(hashed.where(is_cut))
-            .groupBy("_slice", "_position._group_hash", *group)
+            .groupBy("_slice", *group)
             .agg(*[each.summary.alias(name) for name, each in measures.items()])
             .withColumns({f"_carried_{name}": each.across(F.col(name), slices) for name, each in measures.items()})
-            .drop("_group_hash", *measures)
+            .drop(*measures)
         )
         completed = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in measures.items()}
         scanned = attach(scanned, F.broadcast(carried), ["_slice", *group], "left").withColumns(completed)

@@ -44,7 +44,7 @@ def compare_policies(groups: DataFrame) -> DataFrame:
 
 
 def request_outcomes(requests: DataFrame, groups_by_source: Mapping[str, DataFrame], default_source: str) -> DataFrame:
-    """Judge each queued billing request alone, against the item groups of the known sources.
+    """Work out each queued billing request alone, against the item groups of the known sources.
 
     A request with an unknown source or policy is 'refused' and has no figures. Its text is only
     ever compared with the known names, never used as a name or as code.

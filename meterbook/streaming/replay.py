@@ -1,39 +1,44 @@
 """Playing stored tables back as streams, to backfill a streaming job or to try one out."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.files import Folder
-from meterbook.runtime import scratch_folder
+from meterbook.files import Folder, TemporaryFolder
 from meterbook.streaming.job import StreamJob, read_stream
 
-WAVES = 3
 
+class Feed(NamedTuple):
+    """A table and the whole-number expression in whose ``order`` its rows arrive."""
 
-class Feed:
-    """A table that arrives in ``WAVES`` parts of about equal size, in the ``order`` of a whole-number expression."""
+    rows: DataFrame
+    order: str
 
-    def __init__(self, rows: DataFrame, order: str):
-        spark = rows.sparkSession
-        self._folder = Folder(spark, scratch_folder(spark, "feed"))
-        fractions = [wave / WAVES for wave in range(1, WAVES)]
-        cuts = rows.agg(F.percentile_approx(F.expr(order), fractions, accuracy=100)).first()[0] or []
-        wave = " + ".join(["0", *[f"int({order} > {cut})" for cut in cuts]])
-        rows.withColumn("wave", F.expr(wave)).write.parquet(self._folder / "waiting", partitionBy="wave")
-        self._folder.make("arrived")
-        self.stream = read_stream(spark, self._folder / "arrived", rows.schema)
 
-    def release(self, wave: int) -> None:
-        """Let all files of one wave appear at once."""
-        waiting = f"waiting/wave={wave}"
-        if self._folder.exists(waiting) and not self._folder.rename(waiting, f"arrived/{wave}"):
-            raise OSError(f"cannot rename {self._folder / waiting}")
+def replay(job: StreamJob, *feeds: Feed, waves: int = 3) -> DataFrame:
+    """Feed ``job`` in waves of about equal size, stopping and resuming it in between; return its result."""
+    with TemporaryFolder(job.store.spark, "replay") as folder:
+        streams = [_line_up(feed, waves, folder, number) for number, feed in enumerate(feeds)]
+        for wave in range(waves):
+            for number in range(len(feeds)):
+                _release(folder, number, wave)
+            job.catch_up(*streams)
+    return job.result()
 
 
-def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
-    """Run ``job`` over the feeds, stopping and resuming it after every wave; return its result."""
-    for wave in range(WAVES):
-        for feed in feeds:
-            feed.release(wave)
-        job.catch_up(*[feed.stream for feed in feeds])
-    return job.result()
+def _line_up(feed: Feed, waves: int, folder: Folder, number: int) -> DataFrame:
+    """Write the feed's waves where they wait, and return the stream in which they will arrive."""
+    fractions = [wave / waves for wave in range(1, waves + 1)]
+    (ends,) = feed.rows.agg(F.percentile_approx(F.expr(feed.order), fractions, accuracy=100)).first()
+    wave = " + ".join(["0", *[f"int({feed.order} > {end})" for end in (ends or [])[:-1]]])
+    feed.rows.withColumn("wave", F.expr(wave)).write.parquet(folder / f"waiting/{number}", partitionBy="wave")
+    folder.make(f"arrived/{number}")
+    return read_stream(feed.rows.sparkSession, folder / f"arrived/{number}", feed.rows.schema)
+
+
+def _release(folder: Folder, number: int, wave: int) -> None:
+    """Let all files of one wave appear at once."""
+    waiting = f"waiting/{number}/wave={wave}"
+    if folder.exists(waiting) and not folder.rename(waiting, f"arrived/{number}/{wave}"):
+        raise OSError(f"cannot rename {folder / waiting}")
