@@ -10,7 +10,7 @@ from meterbook import schemas
 from meterbook.functions.periods import Period, periods_in
 from meterbook.operators import policies
 from meterbook.operators.aggregates import GROUP_FIGURES, roll_up
-from meterbook.operators.joins import union_all
+from meterbook.operators.joins import broadcast_if_small, union_all
 from meterbook.operators.numbering import Level, assign_ids
 from meterbook.operators.policies import Policy
 from meterbook.operators.price_log import PROVENANCE, log_records
@@ -123,7 +123,7 @@ class Bills(NamedTuple):
         )
 
 
-def number_groups(groups: DataFrame, policy: Policy) -> DataFrame:
+def number_groups(groups: DataFrame, policy: Policy, stops: DataFrame | None = None) -> DataFrame:
     """Give checkpointed item groups their ``id``, ``bill_subtotal_id`` and ``bill_total_id``.
 
     Each level is numbered from 1 in bill order. An id is null where ``policy`` does not bill.
@@ -132,7 +132,7 @@ def number_groups(groups: DataFrame, policy: Policy) -> DataFrame:
     slicing = Slicing.of(rows, [*SUBTOTAL, "type_id", "is_unpriced", "price"])
     kept = policies.KEPT[policy]
     numbered = assign_ids(
-        rows if policy is Policy.ZERO_FILL else policies.with_stop(rows),
+        rows if policy is Policy.ZERO_FILL else policies.with_stop(rows, stops),
         slicing,
         id=Level(slicing.order, kept.item),
         bill_subtotal_id=Level(SUBTOTAL, kept.subtotal),
@@ -150,7 +150,12 @@ def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
     groups = by_source = union_all(source_groups)
     if len(source_groups) > 1:
         groups = checkpoint(roll_up(by_source, ITEM, *GROUP_FIGURES))
-    numbered = number_groups(groups.drop(*PROVENANCE), policy)
+    log, stops = log_records(by_source, policy), None
+    if policy is not Policy.ZERO_FILL:
+        # These policies log exactly the stops.
+        log = checkpoint(log)
+        stops = broadcast_if_small(log)
+    numbered = number_groups(groups.drop(*PROVENANCE), policy, stops)
 
     def level(id_column: str) -> DataFrame:
         return numbered.withColumn("id", F.col(id_column)).where("id IS NOT NULL")
@@ -161,5 +166,5 @@ def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
         totals.selectExpr(*schemas.TOTALS.fieldNames()),
         subtotals.selectExpr(*schemas.SUBTOTALS.fieldNames()),
         policies.zero_fill_price(level("id")).selectExpr(*schemas.ITEMS.fieldNames()),
-        log_records(by_source, policy),
+        log,
     )

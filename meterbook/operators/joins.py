@@ -33,9 +33,14 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose ``id`` occurs in the already computed table ``wanted``.
 
     The range of the wanted ids reaches the scan, so files outside it are skipped, and the ids are
-    broadcast if there are few of them.
+    broadcast if there are few of them. Ids above all of ``rows``, like most of a delivery's, do not count.
     """
-    count, lowest, highest = wanted.selectExpr("count(id)", "min(id)", "max(id)").first()
+    extent = ["count(id)", "min(id)", "max(id)"]
+    count, lowest, highest = wanted.selectExpr(*extent).first()
+    if count > BROADCAST_ROW_LIMIT:
+        (highest_held,) = rows.selectExpr("max(id)").first()
+        wanted = wanted.where(F.col("id") <= highest_held)
+        count, lowest, highest = wanted.selectExpr(*extent).first()
     if not count:
         return rows.where("false")
     ids = wanted.select("id").distinct()

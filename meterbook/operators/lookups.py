@@ -53,6 +53,7 @@ def usage_summaries(lookups: DataFrame, usages: DataFrame) -> DataFrame:
     others = [*PERIOD, "unit_of_measure"]
     any_unset = [chosen for size in range(len(others) + 1) for chosen in combinations(others, size)]
     finest = roll_up(rate(usages), SUBTOTAL, F.expr("count(*) AS usage_count"), *usage_span(), "cost")
+    # A client now has one row per month and unit, whatever its size.
     per_client = roll_up(with_margins(finest.repartition("client_id"), any_unset), SUBTOTAL, *figures)
     asked_for = narrow(with_margins(per_client, [["client_id"], []]), checkpoint(lookups.select(*SUBTOTAL).distinct()))
     summaries = roll_up(asked_for, SUBTOTAL, *figures, F.expr("count(*) AS client_count"))

@@ -20,7 +20,11 @@ from meterbook.operators.slicing import Slicing
 
 
 class Measure(NamedTuple):
-    """A window function split into a part within a slice and a part across slices."""
+    """A window function in the four steps that let it run on slices.
+
+    ``within`` is its value inside one slice. ``summary`` aggregates what a slice passes on, ``across``
+    gives each slice what the others pass to it, and ``combine`` merges that into a row's own value.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Column
@@ -87,9 +91,7 @@ def next_row(*columns: str) -> Measure:
     )
 
 
-def scan_in_order(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
-) -> DataFrame:
+def scan_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a column per measure, taken over each ``group`` in ascending ``order``.
 
     An empty ``group`` means the whole table. ``order`` must leave no ties within a group. The rows

@@ -72,10 +72,13 @@ def first_unpriced(groups: DataFrame, *tie_breaks: str) -> DataFrame:
     return first_of_bill(unpriced(groups), *tie_breaks)
 
 
-def with_stop(groups: DataFrame) -> DataFrame:
-    """Add ``stop``, the unit and type of the bill's stop, to every item group; null if it has none."""
-    stops = unpriced(groups).groupBy(*BILL).agg(F.expr("min(struct(unit_of_measure, type_id)) AS stop"))
-    return attach(groups, stops, BILL, "left")
+def with_stop(groups: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+    """Add ``stop``, the unit and type of the bill's stop, to every item group; null if it has none.
+
+    ``stops`` are the rows of :func:`first_unpriced`, if the caller has them already.
+    """
+    stops = first_unpriced(groups) if stops is None else stops
+    return attach(groups, stops.selectExpr(*BILL, "struct(unit_of_measure, type_id) AS stop"), BILL, "left")
 
 
 def billed_items(groups: DataFrame, policy: Policy) -> DataFrame:

@@ -34,7 +34,7 @@ class Slicing(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str]) -> "Slicing":
-        """Choose evenly spaced rows of a sample as the cuts."""
+        """Choose evenly spaced rows of a sample as the cuts. A table too small for two slices gets none."""
         positions = rows.select(F.struct(*order).alias("position"))
         row_count = rows.count()
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -82,6 +82,22 @@ def test_only_counted_small_tables_are_broadcast(spark, configure, plan_of, monk
         assert rows_of(result) == [(10,), (20,), (30,)]
 
 
+def test_many_new_ids_do_not_make_the_stored_ones_shuffle(spark, configure, plan_of, monkeypatch):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 2)
+    known = joins.rows_with_ids(spark.range(100), spark.range(98, 1_000))
+    assert "BroadcastExchange" in plan_of(known)
+    assert rows_of(known) == [(98,), (99,)]
+    assert joins.rows_with_ids(spark.range(0), spark.range(1_000)).isEmpty()
+
+
+def test_a_client_with_most_of_the_items_is_billed_by_many_tasks(spark, thin_slices):
+    spot_prices = [(n, 1 if n % 10 else n, 10, "2021-03-01", 1, 1, n) for n in range(2_000)]
+    bills = calculate_bills(LocalSource("usages", usages(spark, spot_prices)))
+    assert max(task["count"] for task in bills.items.groupBy(F.spark_partition_id()).count().collect()) < 500
+    assert rows_of(bills.totals.where("client_id = 1"), "cost") == [(sum(n for n in range(2_000) if n % 10),)]
+
+
 def test_top_clients_are_cut_down_before_the_shuffle(spark, data_root, plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(revenue.top_clients(spark, data_root / "sf0.001")))
 
