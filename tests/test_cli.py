@@ -48,6 +48,14 @@ def test_a_month_from_delivery_to_documents(spark, tmp_path, capsys):
     assert spark.read.text(str(tmp_path / "documents")).count() == 3
 
 
+def test_clients_can_be_listed_in_a_table(spark, tmp_path, ledger, capsys):
+    usages(spark).write.parquet(str(tmp_path / "usages"))
+    usages(spark).where("client_id IN (3, 4)").select("client_id").write.parquet(str(tmp_path / "listed"))
+    month = f"bill --year 2021 --month 3 --source {tmp_path}/usages --ledger {ledger.root.path}"
+    assert run(capsys, f"{month} --clients {tmp_path}/listed")[0] == 0
+    assert rows_of(ledger.bills().outcomes(), "client_id", "status") == [(3, "rejected"), (4, "billed")]
+
+
 def test_a_close_that_wrote_broken_bills_fails(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(policies, "zero_fill_price", lambda items: items.withColumn("price", F.lit(None)))
     status, printed = run(capsys, f"close --delivery {deliver(tmp_path)} --year 2021 --month 5 --output {tmp_path}/out")

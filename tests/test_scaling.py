@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook import LocalSource, Scope, calculate_bills, open_source, register_sql_views, runtime
+from meterbook.files import TemporaryFolder
 from meterbook.operators import joins, views
 from meterbook.queries import revenue
 from meterbook.sources.tables import read_usages
@@ -106,6 +107,13 @@ def test_scratch_space_is_in_the_configured_shared_folder(spark):
     assert runtime.scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_folder_removes_itself_and_nothing_else(spark):
+    with TemporaryFolder(spark, "trial") as neighbour:
+        with TemporaryFolder(spark, "trial") as folder:
+            folder.create_text("note.txt", "soon gone")
+        assert neighbour.exists() and not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
