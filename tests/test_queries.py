@@ -45,7 +45,7 @@ def comparisons(request, spark, data_dir):
     def compare(query, sql):
         assert_equals_sql(query(spark, data_dir), sql, data_dir)
 
-    tests = [item for item in request.session.items if item.originalname == test_query_equals_its_sql.__name__]
+    tests = [item for item in request.session.items if getattr(item, "function", None) is test_query_equals_its_sql]
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(compare, *STATED[name]) for name in selected}
