@@ -36,11 +36,11 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, relative: str, text: str) -> None:
+    def create(self, relative: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._files.create(self._at(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

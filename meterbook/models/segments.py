@@ -31,7 +31,7 @@ class Segments:
     means: list[list[float]]
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        Folder(spark, folder).create_text("segments.json", json.dumps(vars(self)))
+        Folder(spark, folder).create("segments.json", json.dumps(vars(self)).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Segments":

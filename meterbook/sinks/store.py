@@ -259,7 +259,7 @@ class Store:
         """Claim the version by renaming a folder, which never replaces one that holds a file."""
         draft, final = f"{COMMITS}/draft-{write_id}", f"{COMMITS}/{state.version:010d}"
         record = {"write": write_id, "parts": [part._asdict() for part in state.parts], "marks": state.marks}
-        self.root.create_text(f"{draft}/commit.json", json.dumps(record))
+        self.root.create(f"{draft}/commit.json", json.dumps(record).encode())
         if not self.root.rename(draft, final) and not self.root.exists(final):
             raise CommitError(f"cannot rename {self.root / draft}")
         return self._commit_record(state.version)["write"] == write_id

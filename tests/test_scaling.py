@@ -110,7 +110,7 @@ def test_scratch_space_is_in_the_configured_shared_folder(spark):
 def test_a_temporary_folder_removes_itself_and_nothing_else(spark):
     with TemporaryFolder(spark, "trial") as neighbour:
         with TemporaryFolder(spark, "trial") as folder:
-            folder.create_text("note.txt", "soon gone")
+            folder.create("note.txt", b"soon gone")
         assert neighbour.exists() and not folder.exists()
 
 
