@@ -37,6 +37,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that each later pass reads only the columns that it needs."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

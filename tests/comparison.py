@@ -7,15 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterbook.sources.tables import INPUT_TABLES, table_path
-
 
 def open_tables(data_dir) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
