@@ -7,7 +7,7 @@ calendar step, however many usage rows the client has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.money import line_cost, minus, no_money, or_zero, times
+from meterbook.functions.money import line_cost, minus, no_money, or_zero, weighted_order
 from meterbook.functions.periods import year_and_month
 from meterbook.operators.aggregates import monthly_costs
 
@@ -94,7 +94,7 @@ def bill_shocks(usages: DataFrame) -> DataFrame:
     by_type = monthly_costs(usages, "type_id").repartition("client_id")
     prior_type_cost = or_zero(F.sum("cost").over(preceding("client_id", "type_id")))
     bills = (
-        by_type.withColumn("fall", minus(prior_type_cost, times("cost", SHOCK_MONTHS)))
+        by_type.withColumn("fall", weighted_order((1, prior_type_cost), (-SHOCK_MONTHS, "cost")))
         .groupBy("client_id", "month")
         .agg(F.expr("sum(cost) AS cost"), F.expr("min(struct(fall, type_id, cost)) AS riser"))
         .withColumns(

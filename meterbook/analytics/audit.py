@@ -1,13 +1,20 @@
 """Choosing bills for an audit."""
 
+import math
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.money import minus, times
+from meterbook.functions.arrays import constant
+from meterbook.functions.money import minus
 from meterbook.operators.aggregates import costs_by
 from meterbook.operators.ordered import running_money, scan_in_order
 from meterbook.runtime import checkpoint
-from meterbook.schemas import BILL, PERIOD
+from meterbook.schemas import BILL, MONEY, PERIOD
+
+_MONTHS = f"array<struct<bill_year: int, bill_month: int, step: double, marks: array<{MONEY.simpleString()}>>>"
 
 
 def monetary_unit_sample(usages: DataFrame, points: int = 100) -> DataFrame:
@@ -17,15 +24,24 @@ def monetary_unit_sample(usages: DataFrame, points: int = 100) -> DataFrame:
     on them, the first half a step from the start. ``hits`` is the number that a bill covers.
     """
     bills = checkpoint(costs_by(usages, BILL).where("cost > 0"))
-    months = bills.groupBy(*PERIOD).agg(F.expr("sum(cost) AS month_cost"))
+    # One row per month, so the calendar bounds this table and its broadcast.
+    months = [
+        {"bill_year": year, "bill_month": month, "step": float(total) / points, "marks": _marks(total, points)}
+        for year, month, total in bills.groupBy(*PERIOD).sum("cost").collect()
+    ]
+    marked = bills.sparkSession.range(1).select(F.inline(constant(months, _MONTHS)))
     laid_out = scan_in_order(bills, PERIOD, ["client_id"], running_cost=running_money("cost"))
 
     def points_up_to(amount: Column) -> Column:
-        # Points lie on the odd multiples of half a step. Whole-number division keeps this exact.
-        half_steps = F.call_function("div", times(amount, 2 * points), F.col("month_cost"))
-        return F.shiftright(half_steps + 1, 1)
+        """All points before the amount's own step, and that step's if an exact comparison says so."""
+        step = F.least(F.floor(amount.cast("double") / F.col("step")), F.lit(points - 1)).cast("int")
+        return step + (F.get("marks", step) <= amount).cast("int")
 
     hits = points_up_to(F.col("running_cost")) - points_up_to(minus("running_cost", "cost"))
-    # One row per month, so the calendar bounds the broadcast.
-    sampled = laid_out.join(F.broadcast(months), PERIOD).withColumn("hits", hits.cast("int"))
-    return sampled.where("hits > 0").drop("month_cost")
+    return laid_out.join(F.broadcast(marked), PERIOD).withColumn("hits", hits).where("hits > 0").drop("step", "marks")
+
+
+def _marks(total: Decimal, points: int) -> list[str]:
+    """For each point, the least amount of money that reaches it."""
+    half_step = Fraction(total) * 10**MONEY.scale / (2 * points)
+    return [f"{math.ceil(half_step * odd)}E-{MONEY.scale}" for odd in range(1, 2 * points, 2)]

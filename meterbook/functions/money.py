@@ -1,20 +1,27 @@
 """Arithmetic on amounts that never loses a digit.
 
 Money has twelve decimals. When a result would need more than 38 digits Spark silently gives up
-decimals, which already happens when two amounts are added. These helpers narrow the whole part
-of their operands instead, so a result is either exact or an overflow error.
+decimals, which already happens when two amounts are added. These helpers are exact over the whole
+range of the type, and a result beyond it is an overflow error.
 """
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from meterbook.schemas import MONEY
 
+_MONEY = MONEY.simpleString()
+# Amounts of this type leave a digit for the carry, so Spark adds them exactly.
+_WITH_HEADROOM = f"decimal({MONEY.precision - 1},{MONEY.scale})"
+_WHOLE = f"decimal({MONEY.precision},0)"
+
 
 def line_cost(quantity: str = "quantity", price: str = "price") -> Column:
     """The cost of one usage row. A missing price counts as zero."""
-    return F.expr(f"CAST({quantity} * coalesce({price}, 0) AS {MONEY.simpleString()})")
+    return F.expr(f"CAST({quantity} * coalesce({price}, 0) AS {_MONEY})")
 
 
 def group_cost(quantity: str = "quantity", price: str = "price") -> Column:
@@ -26,11 +33,11 @@ def group_cost(quantity: str = "quantity", price: str = "price") -> Column:
     whole = f"floor({quantity})"
     fraction = f"CAST({quantity} - {whole} AS DECIMAL(6,6))"
     rate = f"coalesce({price}, 0)"
-    return F.expr(f"CAST({whole} * {rate} AS DECIMAL(37,12)) + {fraction} * {rate}")
+    return plus(F.expr(f"{whole} * {rate}"), F.expr(f"{fraction} * {rate}"))
 
 
 def no_money() -> Column:
-    return F.expr(f"CAST(0 AS {MONEY.simpleString()})")
+    return F.expr(f"CAST(0 AS {_MONEY})")
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -38,18 +45,37 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def plus(left: Column | str, right: Column | str) -> Column:
-    return _narrowed(left, 1) + _narrowed(right, 1)
+    return _exactly(operator.add, _column(left), _column(right))
 
 
 def minus(left: Column | str, right: Column | str) -> Column:
-    return _narrowed(left, 1) - _narrowed(right, 1)
+    return _exactly(operator.sub, _column(left), _column(right))
+
+
+def weighted_order(*terms: tuple[int, Column | str]) -> Column:
+    """A value that sorts exactly like the sum of some multiples of amounts, even where money could not hold it."""
+    parts = [(factor, *_whole_and_fraction(_column(amount))) for factor, amount in terms]
+    wholes = sum(whole * factor for factor, whole, _ in parts)
+    fractions = sum(fraction * factor for factor, _, fraction in parts)
+    return F.struct((wholes + F.floor(fractions)).alias("whole"), F.pmod(fractions, 1).alias("fraction"))
+
+
+def _exactly(combine: Callable[[Column, Column], Column], left: Column, right: Column) -> Column:
+    """Amounts that use the type's last digit are combined as counts of its smallest unit."""
+    units = combine(_smallest_units(left), _smallest_units(right))
+    from_units = F.concat(units.cast("string"), F.lit(f"E-{MONEY.scale}")).cast(_MONEY)
+    return F.coalesce(combine(left.try_cast(_WITH_HEADROOM), right.try_cast(_WITH_HEADROOM)), from_units)
+
+
+def _smallest_units(amount: Column) -> Column:
+    whole, fraction = _whole_and_fraction(amount)
+    return whole * 10**MONEY.scale + (fraction * 10**MONEY.scale).cast(_WHOLE)
 
 
-def times(amount: Column | str, factor: int) -> Column:
-    digits = len(str(abs(factor)))
-    return _narrowed(amount, digits + 1) * F.lit(factor).cast(DecimalType(digits, 0))
+def _whole_and_fraction(amount: Column) -> tuple[Column, Column]:
+    fraction = amount % 1
+    return (amount - fraction).cast(_WHOLE), fraction
 
 
-def _narrowed(amount: Column | str, digits: int) -> Column:
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return column.cast(f"decimal({MONEY.precision - digits},{MONEY.scale})")
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from meterbook import Period
 from meterbook.functions.arrays import long_array, with_count_below
-from meterbook.functions.money import group_cost, line_cost, minus, plus, times
+from meterbook.functions.money import group_cost, line_cost, minus, plus, weighted_order
 from meterbook.functions.periods import hour_start, month_number, recency, year_and_month
 from meterbook.schemas import CLOCK, LONG, MONEY, PERIOD_KEY, PRICE, QUANTITY, QUANTITY_SUM, schema_of
 from tests.builders import at, rows_of, table
 
 LARGEST = Decimal("999999999999.999999")
+HUGE, TINY = Decimal("8" * 26 + ".999999999999"), Decimal("1E-12")
 
 
 def decimals(digits: int, places: int):
@@ -40,6 +41,7 @@ def test_line_cost_is_exact(spark, rows):
 @settings(max_examples=4, deadline=None, database=None)
 @given(pairs(decimals(24, 6), st.none() | decimals(13, 6)))
 @example([(Decimal("-9999999999999.999999"), LARGEST), (Decimal("-0.000001"), Decimal("0.000001"))])
+@example([(Decimal("99999999999999.999999"), LARGEST)])
 def test_group_cost_is_exact(spark, rows):
     found = table(spark, schema_of(quantity=QUANTITY_SUM, price=PRICE), rows).select("*", group_cost())
     assert found.schema[-1].dataType == MONEY
@@ -49,11 +51,14 @@ def test_group_cost_is_exact(spark, rows):
 
 @settings(max_examples=4, deadline=None, database=None)
 @given(pairs(decimals(34, 12), decimals(37, 12)))
+@example([(HUGE, TINY), (TINY, HUGE), (HUGE.copy_negate(), Decimal("1E25")), (HUGE, Decimal("-0.999999999999"))])
 def test_money_keeps_its_twelfth_decimal(spark, rows):
     amounts = table(spark, schema_of(a=MONEY, b=MONEY), rows)
-    for row in amounts.select("a", "b", plus("a", "b"), minus("a", "b"), times("a", 200)).collect():
-        a, b, *results = map(Fraction, row)
-        assert results == [a + b, a - b, a * 200]
+    found = amounts.orderBy(weighted_order((200, "a"), (-3, "b"))).select("a", "b", plus("a", "b"), minus("a", "b"))
+    assert {column.dataType for column in found.schema} == {MONEY}
+    results = [list(map(Fraction, row)) for row in found.collect()]
+    assert all([total, difference] == [a + b, a - b] for a, b, total, difference in results)
+    assert results == sorted(results, key=lambda row: 200 * row[0] - 3 * row[1])
 
 
 def test_an_amount_that_does_not_fit_is_an_error(spark):
