@@ -10,9 +10,6 @@ from meterbook.operators.joins import broadcast_if_small
 from meterbook.runtime import checkpoint
 from meterbook.schemas import CLIENT_SERVICE, SERVICE
 
-# Some services are cheaper before this hour, so the two times of day are learned apart.
-NIGHT_ENDS = 8
-
 _SLOT = [*SERVICE, "month", "night"]
 
 
@@ -25,11 +22,15 @@ class PriceModel(NamedTuple):
     going_prices: DataFrame
     service_factors: DataFrame
     client_factors: DataFrame
+    night_ends: int
 
     @classmethod
-    def fit(cls, usages: DataFrame) -> "PriceModel":
-        """Learn from the rows with a price above zero. Each client has one vote on a going price."""
-        paid = checkpoint(_commonest_price(_with_slot(usages.where("price > 0")), ["client_id", *_SLOT]))
+    def fit(cls, usages: DataFrame, night_ends: int = 8) -> "PriceModel":
+        """Learn from the rows with a price above zero. Each client has one vote on a going price.
+
+        Prices before the hour ``night_ends`` are learned apart, for tariffs with a night rate; 0 means none.
+        """
+        paid = checkpoint(_commonest_price(_with_slot(usages.where("price > 0"), night_ends), ["client_id", *_SLOT]))
         going = checkpoint(_commonest_price(paid, _SLOT).selectExpr(*_SLOT, "double(price) AS going_price"))
         service_factors = checkpoint(
             paid.join(broadcast_if_small(going), _SLOT)
@@ -37,7 +38,7 @@ class PriceModel(NamedTuple):
             .agg(F.expr("median(double(price) / going_price) AS service_factor"))
         )
         client_factors = service_factors.groupBy("client_id").agg(F.expr("median(service_factor) AS client_factor"))
-        return cls(going, service_factors, checkpoint(client_factors))
+        return cls(going, service_factors, checkpoint(client_factors), night_ends)
 
     def predict(self, usages: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which is null only if there was nothing to learn from.
@@ -52,7 +53,7 @@ class PriceModel(NamedTuple):
         nearest = F.expr(
             "array_min(transform(slots, s -> struct(s.night != night, abs(s.month - month), s.month, s.going_price)))"
         )
-        rows = _with_slot(usages)
+        rows = _with_slot(usages, self.night_ends)
         needed = (
             rows.select(*_SLOT)
             .distinct()
@@ -68,9 +69,9 @@ class PriceModel(NamedTuple):
         )
 
 
-def _with_slot(usages: DataFrame) -> DataFrame:
+def _with_slot(usages: DataFrame, night_ends: int) -> DataFrame:
     month = month_number("year(u_date)", "month(u_date)")
-    return usages.withColumns({"month": month, "night": F.expr(f"hour(u_date) < {NIGHT_ENDS}")})
+    return usages.withColumns({"month": month, "night": F.expr(f"hour(u_date) < {night_ends:d}")})
 
 
 def _commonest_price(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -10,18 +10,17 @@ from meterbook.operators.aggregates import monthly_costs
 from meterbook.operators.scope import filter_before
 from meterbook.runtime import checkpoint
 
-# How many of a client's latest bills make up its usual level.
-RECENT_BILLS = 12
 
-
-def forecast_costs(usages: DataFrame, period: Period) -> DataFrame:
+def forecast_costs(usages: DataFrame, period: Period, recent_bills: int | None = None) -> DataFrame:
     """For each client of ``period``: its ``last_cost`` and the ``predicted_cost`` of the next month.
 
-    Single bills are noisy, so the forecast is the median of the client's recent bills. It is scaled
-    by what has typically followed such a median in the past, which allows for clients that leave.
+    Single bills are noisy, so the forecast is the median of all the client's bills, or of its latest
+    ``recent_bills``. It is scaled by what has typically followed such a median in the past, which allows
+    for clients that leave.
     """
     history = Window.partitionBy("client_id").orderBy("month")
-    level = F.percentile(F.col("cost").cast("double"), 0.5).over(history.rowsBetween(1 - RECENT_BILLS, 0))
+    oldest = Window.unboundedPreceding if recent_bills is None else 1 - recent_bills
+    level = F.percentile(F.col("cost").cast("double"), 0.5).over(history.rowsBetween(oldest, 0))
     next_cost = F.coalesce(F.sum("cost").over(history.rangeBetween(1, 1)).cast("double"), F.lit(0.0))
     costs = monthly_costs(filter_before(usages, period.shifted(1)))
     bills = checkpoint(costs.withColumns({"level": level, "next_cost": next_cost}))
