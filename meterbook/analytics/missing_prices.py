@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import line_cost
-from meterbook.functions.periods import month_number, with_period, year_and_month
-from meterbook.operators.joins import attach, union_all
+from meterbook.functions.periods import month_number, recency, with_period, year_and_month
+from meterbook.operators.aggregates import usage_span
+from meterbook.operators.joins import attach, broadcast_if_small, union_all
 from meterbook.operators.ordered import last_known, scan_in_order
 from meterbook.operators.policies import unpriced
 from meterbook.runtime import checkpoint
@@ -16,16 +17,11 @@ def fill_last_known_price(usages: DataFrame) -> DataFrame:
     """Propose for each unpriced row the latest price of its service at or before its time.
 
     ``basis`` is 'client' if the client had such a price itself, else 'service' if anybody had, else
-    'none'. Both lookups are ordered scans over donors and takers together, so no pairs are formed.
+    'none'. Both lookups are ordered scans over takers and their possible donors, so no pairs are formed.
     """
-    own = checkpoint(_with_donor(usages, CLIENT_SERVICE).select("id", *CLIENT_SERVICE, "u_date", "quantity", "donor"))
-    # Of a service's rows at one instant only the highest id can be a donor.
-    donors = (
-        usages.where("price IS NOT NULL")
-        .groupBy(*SERVICE, "u_date")
-        .agg(F.expr("max(id) AS id"), F.expr("max_by(price, id) AS price"))
-    )
-    shared = _with_donor(checkpoint(union_all([own.where("donor IS NULL").drop("donor"), donors])), SERVICE)
+    takers = checkpoint(unpriced(usages).select("id", *CLIENT_SERVICE, "u_date", "quantity"))
+    own = checkpoint(_with_donor(takers, usages, CLIENT_SERVICE))
+    shared = _with_donor(own.where("donor IS NULL").drop("donor"), usages, SERVICE)
     proposals = union_all(
         [
             own.where("donor IS NOT NULL").withColumn("basis", F.lit("client")),
@@ -76,12 +72,30 @@ def missing_price_streaks(usages: DataFrame, log: DataFrame, min_months: int = 2
     )
 
 
-def _with_donor(rows: DataFrame, group: list[str]) -> DataFrame:
-    """The unpriced ``rows``, each with the id and price of the group's last priced row as ``donor``."""
+def possible_donors(takers: DataFrame, usages: DataFrame, group: list[str]) -> DataFrame:
+    """The priced rows that can be the latest of their ``group`` for one of the already computed ``takers``.
+
+    A group without takers has none. Before its first taker only the last row counts, and from then
+    until its last taker only the highest id of each instant.
+    """
+    spans = checkpoint(takers.groupBy(*group).agg(*usage_span()))
+    return (
+        attach(usages.where("price IS NOT NULL"), broadcast_if_small(spans, otherwise="shuffle_hash"), group)
+        .where("u_date <= last_usage_date")
+        .groupBy(*group, F.expr("greatest(u_date, first_usage_date) AS known_at"))
+        .agg(*[F.max_by(name, recency()).alias(name) for name in ("id", "price")])
+        .withColumnRenamed("known_at", "u_date")
+    )
+
+
+def _with_donor(takers: DataFrame, usages: DataFrame, group: list[str]) -> DataFrame:
+    """The ``takers``, each with the id and price of the group's last priced row as ``donor``."""
+    rows = checkpoint(union_all([takers, possible_donors(takers, usages, group)]))
     donor = last_known(F.expr("if(price IS NULL, NULL, struct(id, price))"))
     # At one instant donors come first, whatever their ids.
     order = ["u_date", "is_taker", "id"]
-    return unpriced(scan_in_order(rows.withColumn("is_taker", F.isnull("price")), group, order, donor=donor))
+    scanned = scan_in_order(rows.withColumn("is_taker", F.isnull("price")), group, order, donor=donor)
+    return unpriced(scanned).select(*takers.columns, "donor")
 
 
 def _with_run(steps: DataFrame, key: str, step: str) -> DataFrame:

@@ -12,7 +12,7 @@ from meterbook.functions.arrays import long_array, with_count_below
 from meterbook.functions.money import line_cost
 from meterbook.functions.periods import month_number
 from meterbook.operators.aggregates import rate
-from meterbook.operators.joins import narrow
+from meterbook.operators.joins import rows_matching
 from meterbook.operators.ordered import last_known, previous_row, running_min, scan_in_order
 from meterbook.runtime import checkpoint
 from meterbook.schemas import CLIENT_SERVICE, CLOCK, LONG, PERIOD, USAGE_VALUES, schema_of
@@ -27,7 +27,8 @@ def double_recorded(usages: DataFrame) -> DataFrame:
     """
     hashed = usages.withColumn("digest", F.xxhash64(*USAGE_VALUES))
     shared = hashed.groupBy("digest").count().where("count > 1").select("digest")
-    twins = scan_in_order(_candidates(hashed, shared), USAGE_VALUES, ["id"], original_id=running_min("id"))
+    candidates = checkpoint(rows_matching(hashed, shared))
+    twins = scan_in_order(candidates, USAGE_VALUES, ["id"], original_id=running_min("id"))
     repeats = twins.where("id != original_id")
     return repeats.select("id", "original_id", "client_id", "u_date", line_cost().alias("overcharge"))
 
@@ -41,7 +42,7 @@ def match_reversals(usages: DataFrame) -> DataFrame:
     movements = usages.where("quantity != 0").selectExpr("*", "abs(quantity) AS amount", "quantity < 0 AS is_reversal")
     key = [*CLIENT_SERVICE, "price", "amount"]
     scanned = scan_in_order(
-        _candidates(movements, movements.where("is_reversal").select(*key).distinct()),
+        checkpoint(rows_matching(movements, movements.where("is_reversal").select(*key).distinct())),
         key,
         ["u_date", "is_reversal", "id"],
         charge=last_known(F.expr("if(is_reversal, NULL, struct(id, u_date))")),
@@ -90,12 +91,6 @@ def late_usage(usages: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the ``rows`` that match the distinct ``keys``, in a form that is cheap to read again."""
-    narrowed = narrow(rows, checkpoint(keys))
-    return rows if narrowed is rows else checkpoint(narrowed)
-
-
 def _id_runs(usages: DataFrame) -> DataFrame:
     """Collapse consecutive ids into runs, batch by batch and before any shuffle.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import with_period
-from meterbook.operators.joins import broadcast_if_small, rows_with_ids, union_all
+from meterbook.operators.joins import broadcast_if_small, union_all
+from meterbook.operators.keys import rows_with_ids
 from meterbook.schemas import BILL, REQUIRED_USAGE_VALUES, USAGE_COLUMNS, USAGE_VALUES
 
 _INCOMPLETE = f"NOT is_delete AND ({' OR '.join(f'{name} IS NULL' for name in REQUIRED_USAGE_VALUES)})"
@@ -19,13 +20,9 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The complete change with the highest ``change_id`` for each usage, keyed by ``id``."""
-    return newest_per_usage(changes.where(f"NOT ({_INCOMPLETE})").withColumnRenamed("usage_id", "id"))
-
-
-def newest_per_usage(changes: DataFrame) -> DataFrame:
-    """Of complete changes keyed by ``id``, the one with the highest ``change_id``."""
+    complete = changes.where(f"NOT ({_INCOMPLETE})").withColumnRenamed("usage_id", "id")
     newest = [F.expr(f"max_by({name}, change_id) AS {name}") for name in ["changed_at", "is_delete", *USAGE_VALUES]]
-    return changes.groupBy("id").agg(F.expr("max(change_id) AS change_id"), *newest)
+    return complete.groupBy("id").agg(F.expr("max(change_id) AS change_id"), *newest)
 
 
 def not_yet_applied(winners: DataFrame, applied: DataFrame) -> DataFrame:

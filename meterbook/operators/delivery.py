@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.joins import broadcast_if_small, rows_with_ids, union_all
+from meterbook.operators.joins import broadcast_if_small, union_all
+from meterbook.operators.keys import rows_with_ids
 from meterbook.runtime import checkpoint
 from meterbook.schemas import USAGE_COLUMNS, USAGES
 

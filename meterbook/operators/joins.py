@@ -6,46 +6,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.runtime import checkpoint
+
 # Half a million rows of a few fixed-width columns make a hash table of some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow, already computed ``rows`` and mark them for broadcast if they are few.
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None, otherwise: str | None = None) -> DataFrame:
+    """Count narrow, already computed ``rows``, unless the caller has, and mark them for broadcast if they are few.
 
     Deciding before the join spares the large side its shuffle, which adaptive execution would
-    have started already. Above the limit the join is an ordinary shuffle join.
+    have started already. Above the limit the join is a shuffle join, of the kind that ``otherwise`` hints at.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
-
+    row_count = rows.count() if row_count is None else row_count
+    hint = "broadcast" if row_count <= BROADCAST_ROW_LIMIT else otherwise
+    return rows.hint(hint) if hint else rows
 
-def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of the already computed ``keys``, if that takes no shuffle.
-
-    With too many keys to broadcast, all rows stay. Use it only to spare a later step some work.
-    """
-    if keys.count() > BROADCAST_ROW_LIMIT:
-        return rows
-    return attach(rows, F.broadcast(keys), keys.columns, "left_semi")
 
-
-def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``id`` occurs in the already computed table ``wanted``.
-
-    The range of the wanted ids reaches the scan, so files outside it are skipped, and the ids are
-    broadcast if there are few of them. Ids above all of ``rows``, like most of a delivery's, do not count.
-    """
-    extent = ["count(id)", "min(id)", "max(id)"]
-    count, lowest, highest = wanted.selectExpr(*extent).first()
-    if count > BROADCAST_ROW_LIMIT:
-        (highest_held,) = rows.selectExpr("max(id)").first()
-        wanted = wanted.where(F.col("id") <= highest_held)
-        count, lowest, highest = wanted.selectExpr(*extent).first()
-    if not count:
-        return rows.where("false")
-    ids = wanted.select("id").distinct()
-    in_range = rows.where(f"id BETWEEN {lowest} AND {highest}")
-    return in_range.join(F.broadcast(ids) if count <= BROADCAST_ROW_LIMIT else ids, "id", "left_semi")
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with one of the distinct ``keys`` in all its columns. They are never sorted for it."""
+    return attach(rows, broadcast_if_small(checkpoint(keys), otherwise="shuffle_hash"), keys.columns, "left_semi")
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.money import or_zero
 from meterbook.operators.aggregates import item_groups, rate, roll_up, subtotals, totals, usage_span, with_margins
-from meterbook.operators.joins import attach, broadcast_if_small, narrow
-from meterbook.runtime import checkpoint
+from meterbook.operators.joins import attach, broadcast_if_small, rows_matching
 from meterbook.schemas import BILL, PERIOD, SPAN, SUBTOTAL
 
 
@@ -55,7 +54,7 @@ def usage_summaries(lookups: DataFrame, usages: DataFrame) -> DataFrame:
     finest = roll_up(rate(usages), SUBTOTAL, F.expr("count(*) AS usage_count"), *usage_span(), "cost")
     # A client now has one row per month and unit, whatever its size.
     per_client = roll_up(with_margins(finest.repartition("client_id"), any_unset), SUBTOTAL, *figures)
-    asked_for = narrow(with_margins(per_client, [["client_id"], []]), checkpoint(lookups.select(*SUBTOTAL).distinct()))
+    asked_for = rows_matching(with_margins(per_client, [["client_id"], []]), lookups.select(*SUBTOTAL).distinct())
     summaries = roll_up(asked_for, SUBTOTAL, *figures, F.expr("count(*) AS client_count"))
     return attach(lookups, summaries, SUBTOTAL, "left").select(
         "lookup_id",

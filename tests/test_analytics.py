@@ -116,6 +116,24 @@ def test_a_point_on_a_border_belongs_to_the_bill_that_ends_there(spark):
     assert rows_of(sample, "client_id", "hits") == [(1, 1), (4, 99)]
 
 
+def test_the_largest_amounts_are_sampled_and_compared_exactly(spark):
+    most = "999999999999"
+    rows = [used(n, quantity=most, price=most, client=n // 45) for n in range(90)]
+    assert rows_of(audit.monetary_unit_sample(usages(spark, rows)), "client_id", "hits") == [(0, 50), (1, 50)]
+
+    earlier = [used(100 + n, f"{month}-01") for n, month in enumerate(["2020-12", "2021-01", "2021-02"])]
+    other_type = [used(200 + n, quantity=most, price=most, kind=20) for n in range(45)]
+    shocks = accounts.bill_shocks(usages(spark, [*rows, *earlier, *other_type]))
+    assert rows_of(shocks, "client_id", "prior_cost", "driver_type_id") == [(1, 3, 20)]
+
+
+def test_only_rows_that_can_price_something_are_sorted(spark):
+    priced = [used(day, f"2021-03-0{day}", price=day) for day in range(1, 10)] + [used(20, client=2), used(21, kind=9)]
+    takers = usages(spark, [used(30, "2021-03-04 12:00", price=None), used(31, "2021-03-06", price=None)])
+    donors = missing_prices.possible_donors(takers, usages(spark, priced), ["client_id", "type_id"])
+    assert rows_of(donors, "id", "price") == [(4, 4), (5, 5), (6, 6)]
+
+
 def test_bundles_equal_counting_every_set(spark):
     draw = random.Random(0)
     baskets = [sorted(draw.sample([2, 9, 10, 11, 30, 100], draw.randint(1, 5))) for _ in range(49)] + [range(40)]
