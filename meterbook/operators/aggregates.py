@@ -14,14 +14,14 @@ from meterbook.functions.periods import month_number, with_period
 from meterbook.schemas import BILL, ITEM, ITEM_GROUPS, QUANTITY_SUM, SUBTOTAL
 
 # How a figure of finer groups becomes the same figure of a coarser group.
-_ROLL_UP = {
+ROLL_UP = {
     "first_usage_date": "min(first_usage_date)",
     "last_usage_date": "max(last_usage_date)",
     "quantity": f"CAST(sum(quantity) AS {QUANTITY_SUM.simpleString()})",
     "cost": "sum(cost)",
     "usage_count": "sum(usage_count)",
 }
-GROUP_FIGURES = list(_ROLL_UP)
+GROUP_FIGURES = list(ROLL_UP)
 
 
 def rate(usages: DataFrame) -> DataFrame:
@@ -109,4 +109,4 @@ def hierarchy(groups: DataFrame) -> DataFrame:
 
 
 def _rolled_up(figures: Sequence[str | Column]) -> list[Column]:
-    return [F.expr(f"{_ROLL_UP[each]} AS {each}") if isinstance(each, str) else each for each in figures]
+    return [F.expr(f"{ROLL_UP[each]} AS {each}") if isinstance(each, str) else each for each in figures]
