@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from meterbook.runtime import scratch_folder
@@ -10,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
@@ -26,6 +31,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(relative)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths that match ``pattern``, in which a star stands for part of a name without commas."""
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._hadoop_path(f"{literal_path}/{pattern}"))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # One call to the JVM fetches all paths, where asking for each would take seconds for a large table.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(f"/({'[^/,]*'.join(map(re.escape, pattern.split('*')))})[,}}]", listing)
+
     def make(self, relative: str = "") -> None:
         self._files.mkdirs(self._at(relative))
 
@@ -45,7 +59,20 @@ class Folder:
             stream.close()
 
     def rename(self, source: str, target: str) -> bool:
-        return self._files.rename(self._at(source), self._at(target))
+        """Whether ``source`` could be given the name ``target``, whose parent is made if need be."""
+        new_name = self._at(target)
+        self._files.mkdirs(new_name.getParent())
+        return self._files.rename(self._at(source), new_name)
+
+    def move(self, files: Sequence[str], source: str, target: str) -> None:
+        """Move files from one subfolder to the same places in another, unless somebody else has done so."""
+        for file in files:
+            try:
+                if not self.rename(f"{source}/{file}", f"{target}/{file}"):
+                    raise OSError(f"cannot move {self / source}/{file}")
+            except (OSError, Py4JJavaError):
+                if self.exists(f"{source}/{file}"):
+                    raise
 
     def _at(self, relative: str):
         return self._hadoop_path(self / relative)

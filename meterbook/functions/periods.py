@@ -1,5 +1,6 @@
 """Billing periods: calendar months of the clock time as written, whatever the session's zone."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,12 @@ def periods_in(rows: DataFrame) -> list[Period]:
     return [Period(*row) for row in rows.select(*PERIOD).distinct().collect()]
 
 
+def in_periods(periods: Iterable[Period]) -> str:
+    """Portable SQL that holds where the period columns name one of ``periods``."""
+    tests = [f"bill_year = {period.year:d} AND bill_month = {period.month:d}" for period in periods]
+    return f"({' OR '.join(tests) or '1 = 0'})"
+
+
 def month_number(year: str = "bill_year", month: str = "bill_month") -> Column:
     """Months since January of year 0, so that neighbouring months differ by one."""
     return F.expr(f"CAST({year} AS BIGINT) * 12 + {month} - 1")

@@ -1,18 +1,18 @@
 """Choosing the usage that a view or a billing run covers."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.functions.periods import Period, periods_in, with_period
-from meterbook.operators.joins import broadcast_if_small
+from meterbook.functions.periods import Period, in_periods, with_period
+from meterbook.operators.keys import KeySet
 from meterbook.runtime import checkpoint
 from meterbook.schemas import BILL, PERIOD
 
 
-def filter_periods(usages: DataFrame, periods: Iterable[Period]) -> DataFrame:
+def filter_periods(usages: DataFrame, periods: Iterable[Period], keep_undated: bool = False) -> DataFrame:
     """Keep the given months; one that does not exist matches nothing.
 
     A month is a range of ``u_date``, which file statistics can use, and also a test of the period
@@ -25,6 +25,8 @@ def filter_periods(usages: DataFrame, periods: Iterable[Period]) -> DataFrame:
         for period in periods
         if period.exists
     ]
+    if tests and keep_undated:
+        tests.append("u_date IS NULL" + (" AND bill_year IS NULL AND bill_month IS NULL" if laid_out else ""))
     return usages.where(" OR ".join(tests) or "false")
 
 
@@ -87,39 +89,67 @@ def _filter_code(rows: DataFrame, column: str, code: int | None) -> DataFrame:
 class Scope:
     """The bills that a run produces and, when it replaces, withdraws. The default is all of them.
 
-    ``listed`` holds distinct, checkpointed rows of either ``client_id`` or the whole bill key.
+    ``listed`` holds distinct, checkpointed keys: either ``client_id`` or the whole bill key. Only views narrow a
+    scope further, to one ``month`` of any year or to one ``unit``.
     """
 
     periods: Sequence[Period] | None = None
     client: int | None = None
-    listed: DataFrame | None = None
+    listed: KeySet | None = None
+    month: int | None = None
+    unit: int | None = None
 
     @classmethod
     def of_month(cls, year: int | None, month: int | None, clients: int | DataFrame | None = None) -> "Scope":
         """One month, for one client id, a table with a ``client_id`` column, or everybody."""
         periods = [period for period in [Period(year, month)] if period.exists]
         if isinstance(clients, DataFrame):
-            return cls(periods, listed=checkpoint(clients.select("client_id").dropna().distinct()))
+            return cls(periods, listed=KeySet.of(checkpoint(clients.selectExpr("bigint(client_id)").distinct())))
         return cls(periods, client=None if clients is None else operator.index(clients))
 
     @classmethod
     def of_bills(cls, bills: DataFrame) -> "Scope":
         """The client-months that occur in ``bills``."""
-        listed = checkpoint(bills.select(*BILL).distinct())
-        return cls(periods_in(listed), listed=listed)
+        listed = KeySet.of(checkpoint(bills.select(*BILL).distinct()))
+        return cls(sorted(listed.periods), listed=listed)
+
+    @classmethod
+    def optional(
+        cls, year: int | None = None, month: int | None = None, client: int | None = None, unit: int | None = None
+    ) -> "Scope":
+        """What agrees with every parameter that is set."""
+        if year is None:
+            return cls(client=client, month=month, unit=unit)
+        months = range(1, 13) if month is None else [month]
+        return cls(tuple(Period(year, each) for each in months), client, unit=unit)
+
+    @property
+    def has_all_clients(self) -> bool:
+        return self.client is None and self.listed is None
 
     def filter_usages(self, usages: DataFrame) -> DataFrame:
-        """Apply the periods and the single client, both of which reach the scan."""
+        """Apply all but the list, in a form that reaches the scan.
+
+        A row without a date, client or unit may belong to the scope, so it stays for the caller to refuse.
+        """
         if self.periods is not None:
-            usages = filter_periods(usages, self.periods)
-        return optional_scope(usages, client=self.client)
+            usages = filter_periods(usages, self.periods, keep_undated=True)
+        codes = {"bill_month": self.month, "client_id": self.client, "unit_of_measure": self.unit}
+        tests = [f"({name} = {code:d} OR {name} IS NULL)" for name, code in codes.items() if code is not None]
+        return with_period(usages).where(" AND ".join(tests) or "true")
 
     def filter_listed(self, rows: DataFrame) -> DataFrame:
         """Apply the list to rows that are grouped by at least the bill key.
 
-        Catalyst moves a list that is small enough to broadcast below the grouping. A long list
-        stays above it, where a large client's rows have already been combined.
+        The ranges of its clients reach the scan, and Catalyst moves a list that is small enough to
+        broadcast below the grouping. A long one stays above, where a large client's rows have been combined.
         """
-        if self.listed is None:
-            return rows
-        return rows.join(broadcast_if_small(self.listed), self.listed.columns, "left_semi")
+        return rows if self.listed is None else self.listed.rows_in(rows)
+
+    def bill_keys(self, spark: SparkSession, periods: Collection[Period]) -> DataFrame:
+        """The client-months that a scope of chosen clients has in ``periods``, of which there must be some."""
+        if self.listed and self.listed.periods is not None:
+            return self.listed.keys.where(in_periods(periods))
+        keys = self.listed.keys if self.listed else spark.sql(f"SELECT bigint({self.client:d}) AS client_id")
+        months = ", ".join(f"struct({period.year:d}, {period.month:d})" for period in periods)
+        return keys.selectExpr(f"inline(array({months})) AS (bill_year, bill_month)", "client_id")

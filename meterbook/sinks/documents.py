@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meterbook.operators.bills import Bills
-from meterbook.schemas import INT, LONG, MONEY, PRICE, QUANTITY_SUM, schema_of
-from meterbook.sinks.store import gather_by_period
+from meterbook.schemas import INT, LONG, MONEY, PERIOD, PRICE, QUANTITY_SUM, schema_of
+
+MONTH_SALTS = 32
 
 _ITEM = schema_of(usage_type_id=LONG, price=PRICE, quantity=QUANTITY_SUM, cost=MONEY)
 _SUBTOTAL = schema_of(unit_of_measure=LONG, quantity=QUANTITY_SUM, cost=MONEY, items=ArrayType(_ITEM))
@@ -25,7 +26,9 @@ def bill_documents(bills: Bills) -> DataFrame:
 
 def write_documents(bills: Bills, folder: str) -> None:
     """Write one line of JSON per bill under ``folder/year=…/month=…``. The folder must be new."""
-    documents = gather_by_period(bill_documents(bills), "bill_id")
+    # Salting spreads a month over several writers, and Spark splits whatever is still too large for one.
+    salted = bill_documents(bills).selectExpr("*", f"pmod(xxhash64(bill_id), {MONTH_SALTS}) AS salt")
+    documents = salted.hint("rebalance", *PERIOD, "salt").drop("salt")
     # Spark strips folder columns from the rows, and a document should still name its period.
     filed = documents.selectExpr("*", "bill_year AS year", "bill_month AS month")
     filed.write.partitionBy("year", "month").json(folder)

@@ -1,27 +1,37 @@
 """The stored bills: totals, subtotals, items and the missing-price log, committed together."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import schemas
 from meterbook.functions.periods import Period
 from meterbook.operators.bills import Bills, HighestIds
+from meterbook.operators.joins import union_all
+from meterbook.operators.keys import KeySet
 from meterbook.operators.scope import Scope
+from meterbook.runtime import concurrently
 from meterbook.sinks.store import Mark, Snapshot, Store, Table, Write
 
 # All four are keyed by client: a client's month is replaced as a whole, never row by row.
 TOTALS = Table("totals", schemas.TOTALS, ["client_id"])
 SUBTOTALS = Table("subtotals", schemas.SUBTOTALS, ["client_id"])
-ITEMS = Table("items", schemas.ITEMS, ["client_id"])
+ITEMS = Table("items", schemas.ITEMS, ["client_id", "id"])
 PRICE_LOG = Table("price_log", schemas.PRICE_LOG, ["client_id"])
 TABLES = [TOTALS, SUBTOTALS, ITEMS, PRICE_LOG]
+# Filed under the month in which the request was made.
+SKIPPED_REQUESTS = Table(
+    "skipped_requests",
+    schemas.schema_of(schemas.PERIOD_KEY, request_id=schemas.LONG, request=schemas.BILL_REQUESTS, reason=schemas.TEXT),
+    ["request_id"],
+)
 
 _IDS_SEARCHED = "ids searched up to version"
 
 
 def bills_in(state: Snapshot, periods: Collection[Period] | None = None) -> Bills:
-    """The bills of one version of a ledger, optionally of some months only."""
+    """The bills of one state of a ledger, optionally of some months only."""
     return Bills(*[state.read(table, periods) for table in TABLES])
 
 
@@ -29,7 +39,7 @@ class Ledger(Store):
     """Bills stored under one folder. New bills are numbered on from the ids found there."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, TABLES)
+        super().__init__(spark, root, [*TABLES, SKIPPED_REQUESTS])
 
     def bills(self, periods: Collection[Period] | None = None) -> Bills:
         return bills_in(self.snapshot(), periods)
@@ -38,7 +48,7 @@ class Ledger(Store):
         """Start an empty ledger from existing bills, which keep their ids."""
 
         def change(state: Snapshot) -> list[Write]:
-            if state.parts:
+            if state.files:
                 raise ValueError(f"{self.root.path} already holds bills, whose ids could clash")
             return [Write(table, rows) for table, rows in zip(TABLES, bills)]
 
@@ -46,54 +56,46 @@ class Ledger(Store):
 
     def append(self, bills: Bills) -> Snapshot:
         """Add newly calculated bills beside the stored ones, even for the same client and month."""
-        return self.commit(lambda state: _writes(state, bills, Scope()))
+        return self.replace(bills)
 
-    def replace(self, bills: Bills, scope: Scope, mark: Mark | None = None) -> Snapshot:
-        """Put newly calculated bills in the place of everything stored for ``scope``.
+    def replace(
+        self, bills: Bills, *scopes: Scope, mark: Mark | None = None, verify: Callable[[Bills], None] | None = None
+    ) -> Snapshot:
+        """Put newly calculated bills in the place of everything stored for ``scopes``.
 
-        Whole months are swapped by folder. For chosen clients only their rows are written, however
-        large the month is. A scope without periods covers the months that occur in ``bills``.
+        Whole months give up their files; for chosen clients only the files that hold them are rewritten.
+        A scope without periods covers the months that occur in ``bills``. ``verify`` sees the new bills as
+        written before anybody else does, and can withhold them by raising.
         """
+        highest = HighestIds()
 
         def change(state: Snapshot) -> list[Write | Mark]:
-            periods = state.periods()
-            if periods:
-                periods &= set(bills.periods() if scope.periods is None else scope.periods)
-            if not periods or (scope.client is None and scope.listed is None):
-                return _writes(state, bills, scope, cleared=periods)
-            return _writes(state, bills, scope, retired=self._bill_keys(scope, periods))
-
-        state = self.commit(change, mark)
-        self.compact()
-        return state
-
-    def _bill_keys(self, scope: Scope, periods: Collection[Period]) -> DataFrame:
-        keys = scope.listed
-        if keys is None:
-            keys = self.spark.sql("SELECT CAST(:client AS BIGINT) AS client_id", {"client": scope.client})
-        if set(schemas.PERIOD) <= set(keys.columns):
-            return keys
-        months = ", ".join(f"struct({period.year}, {period.month})" for period in periods)
-        return keys.selectExpr(f"inline(array({months})) AS (bill_year, bill_month)", "client_id")
-
-
-def _writes(
-    state: Snapshot, bills: Bills, scope: Scope, cleared: Collection[Period] = (), retired: DataFrame | None = None
-) -> list[Write | Mark]:
-    """Store ``bills`` under unused ids, in the place of the ``cleared`` months or the ``retired`` bills."""
-    used, notes = _ids_in_use(state)
-    one_month = scope.periods is not None and len(scope.periods) == 1
-    return notes + [
-        Write(
-            table,
-            rows,
-            replaces=state.parts_of(table, cleared),
-            supersedes=retired is not None,
-            retired=retired,
-            clustered=one_month or table is ITEMS,
-        )
-        for table, rows in zip(TABLES, bills.numbered_after(used))
-    ]
+            nonlocal highest
+            highest, notes = _ids_in_use(state)
+            months, clients = self._withdrawn(state, bills, scopes)
+            one_month = [len(scope.periods or ()) for scope in scopes] == [1]
+
+            def write(table: Table, rows: DataFrame) -> Write:
+                if clients is None:
+                    return Write(table, rows, state.files_of(table, months), clustered=one_month or table is ITEMS)
+                _, rows, files, _ = state.upsert(table, rows, clients)
+                return Write(table, rows, [*files, *state.files_of(table, months)])
+
+            tables = zip(TABLES, bills.numbered_after(highest))
+            return notes + concurrently(self.spark, [partial(write, table, rows) for table, rows in tables])
+
+        return self.commit(change, mark, verify and (lambda staged: verify(bills_in(staged).above(highest))))
+
+    def _withdrawn(self, state: Snapshot, bills: Bills, scopes: Sequence[Scope]) -> tuple[set[Period], KeySet | None]:
+        """The stored months that go as a whole, and the bills that go from the others."""
+        months, bill_keys = set(), []
+        for scope in sorted(scopes, key=lambda scope: not scope.has_all_clients) if state.files else ():
+            periods = state.periods() - months & set(bills.periods() if scope.periods is None else scope.periods)
+            if scope.has_all_clients:
+                months |= periods
+            elif periods:
+                bill_keys.append(scope.bill_keys(self.spark, periods))
+        return months, KeySet.of(union_all(bill_keys)) if bill_keys else None
 
 
 def _ids_in_use(state: Snapshot) -> tuple[HighestIds, list[Mark]]:
@@ -102,8 +104,8 @@ def _ids_in_use(state: Snapshot) -> tuple[HighestIds, list[Mark]]:
     That run then searches only what has been written since, and never hands out the id of a bill
     that has been withdrawn in the meantime.
     """
-    unsearched = state.written_after(state.marks.get(_IDS_SEARCHED, 0))
-    found = bills_in(unsearched).highest_ids() if unsearched.parts else HighestIds()
+    unsearched = state.additions() if state.marks.get(_IDS_SEARCHED) == state.version - 1 else state
+    found = bills_in(unsearched).highest_ids() if unsearched.files else HighestIds()
     names = [f"highest {level} id" for level in HighestIds._fields]
     notes = [Mark(name, max(highest, state.marks.get(name, highest))) for name, highest in zip(names, found)]
     return HighestIds(*[note.step for note in notes]), [*notes, Mark(_IDS_SEARCHED, state.version)]

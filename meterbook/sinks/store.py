@@ -1,17 +1,16 @@
-"""Parquet tables laid out by month, several of which change together or not at all.
+"""Plain Parquet tables laid out by month, several of which change together or not at all.
 
-A bill spans three tables, and Spark can commit only one at a time. So every change is written by
-Spark into fresh folders and then made visible by one small file that lists the folders in force::
+    <root>/<table>/bill_year=2021/bill_month=3/*.parquet
 
-    <root>/<table>/write=<version>-<token>/bill_year=2021/bill_month=3/*.parquet
-    <root>/_commits/<version>/commit.json
-
-Nothing is overwritten or deleted. A reader keeps the version it started with, a job that dies
-leaves only folders that no commit lists, and of two jobs that commit at once the slower one
-repeats its change on top of the faster one's.
+A table's folder holds its current rows and nothing else, so any Parquet reader can use it. But a bill
+spans three tables, and Spark commits only one at a time. A change is therefore written under
+``_staged`` first, and published by one marker that names the files to move in and out. If the job dies
+before the marker, nothing has happened; if it dies after, whoever opens the store next finishes the
+moves. Files that are moved out are kept under ``_superseded``.
 """
 
 import json
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -20,130 +19,85 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterbook.files import Folder
 from meterbook.functions.periods import Period
-from meterbook.operators.joins import attach, union_all
+from meterbook.operators.keys import KeySet
 from meterbook.runtime import concurrently
-from meterbook.schemas import FLAG, PERIOD, TEXT, schema_of
+from meterbook.schemas import PERIOD
+
+STAGED, PUBLISHED, SUPERSEDED = "_staged", "_published", "_superseded"
+PUBLISH_ATTEMPTS = 3
 
-COMMITS = "_commits"
-COMMIT_ATTEMPTS = 20
-MAX_PARTS = 16
-PERIOD_SALTS = 32
+_writers_of_folder = defaultdict(threading.RLock)
 
 
 class Table(NamedTuple):
-    """A table of a store. Within a period, files are sorted by ``key`` and upserts match on it."""
+    """A table whose files each hold one sorted range of ``key`` within a month."""
 
     name: str
     schema: StructType
     key: Sequence[str]
-
-
-class Part(NamedTuple):
-    """The folder that one write made for one month of one table, after ``generation`` compactions."""
-
-    table: str
-    write: str
-    period_folder: str
-    supersedes: bool
-    generation: int
-
-    @property
-    def path(self) -> str:
-        return f"{self.table}/write={self.write}/{self.period_folder}"
-
-    @property
-    def period(self) -> Period:
-        values = [name.split("=")[1] for name in self.period_folder.split("/")]
-        return Period(*[int(value) if value.lstrip("-").isdigit() else None for value in values])
+    rows_per_file: int = 1_000_000
 
 
 class Mark(NamedTuple):
-    """How far something has got, such as a stream's batches, noted in the same commit as the rows."""
+    """How far something has got, such as a stream's batches, published together with the rows."""
 
     name: str
     step: int = 0
 
 
-@dataclass(frozen=True)
-class Write:
-    """Rows to add to a table.
-
-    The stored parts in ``replaces`` go. With ``supersedes``, so do the stored rows that share period
-    and key with a row of ``rows`` or of ``retired``. Rows whose partitions each hold few periods are
-    ``clustered`` and need no shuffle to give large files.
-    """
+class Write(NamedTuple):
+    """Rows to add to a table, in the place of the files in ``replaces``. ``clustered`` rows need no shuffle."""
 
     table: Table
     rows: DataFrame
-    replaces: Collection[Part] = ()
-    supersedes: bool = False
-    retired: DataFrame | None = None
+    replaces: Collection[str] = ()
     clustered: bool = False
 
 
-def gather_by_period(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle rows so that each task writes few, large files.
-
-    A month is salted by ``key``, and Spark splits whatever is still larger than one task's share.
-    """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({key}), {PERIOD_SALTS}) AS _salt")
-    return salted.hint("rebalance", *PERIOD, "_salt").drop("_salt")
-
-
-def upsert(table: Table, rows: DataFrame, retired: DataFrame | None = None) -> Write:
-    """Replace or insert ``rows`` by key and delete the keys in ``retired``, writing only those."""
-    return Write(table, rows, supersedes=True, retired=retired)
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of a store as one commit left them."""
+    """The ``files`` below ``folder`` after so many changes, the last of which ``added`` some of them."""
 
-    store: "Store"
+    spark: SparkSession
+    folder: str
     version: int = 0
-    parts: Sequence[Part] = ()
+    files: Sequence[str] = ()
+    added: Sequence[str] = ()
     marks: Mapping[str, int] = field(default_factory=dict)
 
     def has_reached(self, mark: Mark) -> bool:
         return self.marks.get(mark.name, -1) >= mark.step
 
     def periods(self) -> set[Period]:
-        return {part.period for part in self.parts}
-
-    def parts_of(self, table: Table, periods: Collection[Period] | None = None) -> list[Part]:
-        return [part for part in self.parts if part.table == table.name and (periods is None or part.period in periods)]
+        return set(map(_period_of, self.files))
 
-    def written_after(self, version: int) -> "Snapshot":
-        """Only the parts that commits later than ``version`` wrote."""
-        return replace(self, parts=[part for part in self.parts if part.write > f"{version + 1:010d}"])
+    def files_of(self, table: Table, periods: Collection[Period] | None = None) -> list[str]:
+        files = [file for file in self.files if file.startswith(f"{table.name}/")]
+        return files if periods is None else [file for file in files if _period_of(file) in periods]
 
     def additions(self) -> "Snapshot":
-        """Only what this version's own commit wrote."""
-        return self.written_after(self.version - 1)
+        return replace(self, files=self.added)
 
     def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
-        """The rows in force. With ``periods``, no other month's folder is even listed."""
-        parts = self.parts_of(table, periods)
-        if not parts:
+        """The rows as they stand now. Later appends do not show; if the files are replaced, reading fails."""
+        if not (paths := [f"{self.folder}/{file}" for file in self.files_of(table, periods)]):
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in table.schema]
-            return self.store.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        rows = self._scan(table, parts).where("_retired IS NULL")
-        if superseding := [part for part in parts if part.supersedes]:
-            key = [*PERIOD, *table.key]
-            newest = self._scan(table, superseding).groupBy(*key).agg(F.expr("max(_version) AS _newest"))
-            rows = attach(rows, newest, key, "left").where("_newest IS NULL OR _version >= _newest")
-        return rows.selectExpr(*table.schema.fieldNames())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.folder}/{table.name}")
+        return reader.parquet(*paths).selectExpr(*table.schema.fieldNames())
 
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        root = self.store.root
-        reader = self.store.spark.read.schema(schema_of(table.schema, write=TEXT, _retired=FLAG))
-        rows = reader.option("basePath", root / table.name).parquet(*[root / part.path for part in parts])
-        return rows.selectExpr("*", "bigint(substring_index(write, '-', 1)) AS _version")
+    def upsert(self, table: Table, rows: DataFrame, keys: KeySet) -> Write:
+        """Put ``rows`` in the place of the stored rows with these ``keys``, rewriting only the files concerned."""
+        if not keys.ranges or not self.files_of(table, keys.periods):
+            return Write(table, rows)
+        paths = self.read(table, keys.periods).where(keys.condition()).select("_metadata.file_path").distinct()
+        files = ["/".join(path.split("/")[-4:]) for (path,) in paths.collect()]
+        others = keys.rows_outside(replace(self, files=files).read(table))
+        return Write(table, others.union(rows.to(table.schema)), files)
 
 
 class CommitError(RuntimeError):
@@ -158,14 +112,16 @@ class Store:
         self.root = Folder(spark, root)
         self.tables = tables
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The given version, or the latest. Version 0 is the empty store."""
-        if version is None:
-            version = self._latest_version()
-        if version == 0:
-            return Snapshot(self)
-        record = self._commit_record(version)
-        return Snapshot(self, version, [Part(**part) for part in record["parts"]], record["marks"])
+    def snapshot(self) -> Snapshot:
+        """All tables between two changes."""
+        while version := self._latest_version():
+            marker = self._marker(version)
+            if not self.root.exists(f"{PUBLISHED}/{version:010d}/moved"):
+                self.move_files(version, marker)
+            files = [file for table in self.tables for file in self.root.matches(f"{table.name}/*/*/*.parquet")]
+            if not self._is_published(version + 1):
+                return Snapshot(self.spark, self.root.path, version, files, marker["added"], marker["marks"])
+        return Snapshot(self.spark, self.root.path)
 
     def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
         return self.snapshot().read(table, periods)
@@ -178,111 +134,66 @@ class Store:
     ) -> Snapshot:
         """Apply the writes, one per table, and the marks that ``change`` derives from the current state.
 
-        If another job commits first, ``change`` is called again with the newer state. Nothing happens
-        if the store has reached ``mark`` already. ``verify`` sees the written state before anybody
-        else, and can withhold it by raising.
+        Nothing happens if the store has reached ``mark`` already. ``verify`` sees the staged rows, and can
+        withhold them by raising. The writers of one application take turns; if another application
+        publishes first, the change is derived again.
         """
-        for _ in range(COMMIT_ATTEMPTS):
-            before = self.snapshot()
-            if mark and before.has_reached(mark):
-                return before
-            write_id = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-            after = self._written(before, [*change(before), mark] if mark else change(before), write_id)
-            if verify:
-                verify(after)
-            if self._publish(after, write_id):
-                return after
-        raise CommitError(f"other jobs kept committing to {self.root.path} first")
-
-    def write_table(self, write: Write, write_id: str) -> list[str]:
-        """Write one table's rows where no reader looks yet; return the period folders made."""
-        table, rows = write.table, write.rows
-        if write.retired is not None:
-            rows = union_all([rows, write.retired.selectExpr(*PERIOD, *table.key, "true AS _retired")])
-        rows = rows.to(schema_of(table.schema, _retired=FLAG))
-        if not write.clustered:
-            rows = gather_by_period(rows, table.key[0])
-        folder = f"{table.name}/write={write_id}"
-        rows.sortWithinPartitions(*PERIOD, *table.key).write.parquet(self.root / folder, partitionBy=PERIOD)
-        years = [name for name in self.root.names(folder) if "=" in name]
-        return [f"{year}/{month}" for year in years for month in self.root.names(f"{folder}/{year}")]
-
-    def compact(self, max_parts: int = MAX_PARTS) -> None:
-        """Merge a month's parts once more than ``max_parts`` have piled up."""
-
-        def merges(state: Snapshot) -> list[Write]:
-            due = [(table, _piled_up(state.parts_of(table), max_parts)) for table in self.tables]
-            return [Write(table, replace(state, parts=parts).read(table), parts) for table, parts in due if parts]
-
-        if merges(self.snapshot()):
-            self.commit(merges)
-
-    def unused_folders(self) -> list[str]:
-        """The write folders that neither the latest version nor a commit still to come can use.
-
-        Readers of older versions may need them, so clearing them is left to the operator.
-        """
-        state = self.snapshot()
-        used = {f"{part.table}/write={part.write}" for part in state.parts}
-        folders = [
-            f"{table.name}/{name}"
-            for table in self.tables
-            for name in self.root.names(table.name)
-            if name.startswith("write=") and name < f"write={state.version + 1:010d}"
-        ]
-        return [self.root / folder for folder in folders if folder not in used]
-
-    def _written(self, before: Snapshot, steps: Sequence[Write | Mark], write_id: str) -> Snapshot:
-        """Carry out the writes side by side and describe the state that they would lead to."""
-        writes = [step for step in steps if isinstance(step, Write)]
-        marks = dict(step for step in steps if isinstance(step, Mark))
-        folders = concurrently(self.spark, [partial(self.write_table, write, write_id) for write in writes])
-        parts = before.parts
-        for write, period_folders in zip(writes, folders):
-            parts = _parts_after(parts, write, write_id, period_folders)
-        return Snapshot(self, before.version + 1, parts, {**before.marks, **marks})
+        with _writers_of_folder[self.root.path]:
+            for _ in range(PUBLISH_ATTEMPTS):
+                before = self.snapshot()
+                if mark and before.has_reached(mark):
+                    return before
+                if after := self._try_to_publish(before, [*change(before), mark], verify):
+                    return after
+        raise CommitError(f"other jobs kept changing {self.root.path} first")
+
+    def write_table(self, write: Write, stage: Folder) -> list[str]:
+        """Write one table's rows where no reader looks yet; return the files made."""
+        table, order = write.table, [*PERIOD, *write.table.key]
+        rows = write.rows.to(table.schema)
+        rows = rows if write.clustered else rows.repartitionByRange(*order)
+        writer = rows.sortWithinPartitions(*order).write.option("maxRecordsPerFile", table.rows_per_file)
+        writer.parquet(stage / table.name, partitionBy=PERIOD)
+        return stage.matches(f"{table.name}/*/*/*.parquet")
+
+    def move_files(self, version: int, marker: Mapping) -> None:
+        """Carry out a marker; doing so twice is harmless. Its first table loses files first and gains them last."""
+        self.root.move(marker["removed"], source=".", target=f"{SUPERSEDED}/{version:010d}")
+        self.root.move(marker["added"][::-1], source=marker["stage"], target=".")
+        self.root.make(f"{PUBLISHED}/{version:010d}/moved")
+
+    def _try_to_publish(self, before: Snapshot, steps: Sequence, verify: Callable | None) -> Snapshot | None:
+        name, version = f"{STAGED}/{uuid.uuid4().hex}", before.version + 1
+        stage, writes = Folder(self.spark, self.root / name), [step for step in steps if isinstance(step, Write)]
+        added = sum(concurrently(self.spark, [partial(self.write_table, write, stage) for write in writes]), [])
+        if verify:
+            verify(Snapshot(self.spark, stage.path, files=added))
+
+        removed = [file for write in writes for file in write.replaces]
+        marks = {**before.marks, **dict(step for step in steps if isinstance(step, Mark))}
+        marker = {"stage": name, "added": added, "removed": removed, "marks": marks}
+        stage.create("draft/marker.json", json.dumps(marker).encode())
+        # Renaming a folder never replaces one that holds a file, so only one job can claim the version.
+        self.root.rename(f"{name}/draft", f"{PUBLISHED}/{version:010d}")
+        if self._marker(version)["stage"] != name:
+            return None
+        self.move_files(version, marker)
+        return replace(before, version=version, files=[*{*before.files} - {*removed}, *added], added=added, marks=marks)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving finds the last without listing them all."""
         version, step = 0, 1
         while step:
-            if self.root.exists(f"{COMMITS}/{version + step:010d}/commit.json"):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+            version, step = (version + step, step * 2) if self._is_published(version + step) else (version, step // 2)
         return version
 
-    def _commit_record(self, version: int) -> dict:
-        return json.loads(self.root.read_text(f"{COMMITS}/{version:010d}/commit.json"))
-
-    def _publish(self, state: Snapshot, write_id: str) -> bool:
-        """Claim the version by renaming a folder, which never replaces one that holds a file."""
-        draft, final = f"{COMMITS}/draft-{write_id}", f"{COMMITS}/{state.version:010d}"
-        record = {"write": write_id, "parts": [part._asdict() for part in state.parts], "marks": state.marks}
-        self.root.create(f"{draft}/commit.json", json.dumps(record).encode())
-        if not self.root.rename(draft, final) and not self.root.exists(final):
-            raise CommitError(f"cannot rename {self.root / draft}")
-        return self._commit_record(state.version)["write"] == write_id
-
-
-def _parts_after(parts: Sequence[Part], write: Write, write_id: str, period_folders: Sequence[str]) -> list[Part]:
-    name, replaced = write.table.name, set(write.replaces)
-    kept = [part for part in parts if part not in replaced]
-    occupied = {part.period_folder for part in kept if part.table == name}
-    generation = max((part.generation + 1 for part in replaced), default=0)
-    return kept + [
-        Part(name, write_id, folder, write.supersedes and folder in occupied, generation) for folder in period_folders
-    ]
-
-
-def _piled_up(parts: Sequence[Part], max_parts: int) -> list[Part]:
-    """The parts of one table that are due for merging.
-
-    A month with upserts is merged whole. Appended parts merge only with their own generation, so
-    that a month which grows batch by batch is not rewritten over and over.
-    """
-    upserted = {part.period for part in parts if part.supersedes}
-    piles = defaultdict(list)
-    for part in parts:
-        piles[part.period, None if part.period in upserted else part.generation].append(part)
-    return [part for pile in piles.values() if len(pile) > max_parts for part in pile]
+    def _is_published(self, version: int) -> bool:
+        return self.root.exists(f"{PUBLISHED}/{version:010d}/marker.json")
+
+    def _marker(self, version: int) -> dict:
+        return json.loads(self.root.read_text(f"{PUBLISHED}/{version:010d}/marker.json"))
+
+
+def _period_of(file: str) -> Period:
+    values = [folder.split("=")[1] for folder in file.split("/")[1:3]]
+    return Period(*[int(value) if value.lstrip("-").isdigit() else None for value in values])

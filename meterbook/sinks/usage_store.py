@@ -3,15 +3,18 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook import schemas
 from meterbook.functions.periods import Period, with_period
+from meterbook.operators.keys import KeySet
 from meterbook.schemas import LONG, PERIOD_KEY, TEXT, schema_of
 from meterbook.sinks.store import Snapshot, Store, Table, Write
-from meterbook.sources.tables import conform
+from meterbook.sources.tables import INCOMPLETE_USAGE, SourceError, conform
 
-# `line_id` names the delivered line that a row came from, if any.
-USAGES = Table("usages", schema_of(schemas.USAGES, PERIOD_KEY, line_id=LONG), ["id"])
+# `line_id` names the delivered line or the offer that a row came from, if any.
+USAGES = Table("usages", schema_of(schemas.USAGES, PERIOD_KEY, line_id=LONG), ["client_id", "id"], 8_000_000)
+REJECTED_OFFERS = Table("rejected_offers", schema_of(USAGES.schema, reason=TEXT), ["line_id"])
 # Filed under the month in which the line was received.
 REJECTED_LINES = Table(
     "rejected_lines", schema_of(schemas.USAGE_LINES, schemas.USAGES, PERIOD_KEY, reason=TEXT), ["line_id"]
@@ -22,15 +25,28 @@ APPLIED_CHANGES = Table("applied_changes", schema_of(PERIOD_KEY, id=LONG, change
 
 
 class UsageStore(Store):
-    """Usage stored under one folder, each row in the month of its ``u_date``."""
+    """Usage stored under one folder, each row in the month of its ``u_date`` and next to its client's others."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, [USAGES, REJECTED_LINES, REJECTED_CHANGES, APPLIED_CHANGES])
+        super().__init__(spark, root, [USAGES, REJECTED_OFFERS, REJECTED_LINES, REJECTED_CHANGES, APPLIED_CHANGES])
 
     def usages(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The usage as it stands now. Later loads do not change the returned DataFrame."""
         return self.read(USAGES, periods).drop("line_id")
 
     def append(self, usages: DataFrame) -> Snapshot:
-        """Add trusted rows of any months without touching the stored files."""
-        return self.commit(lambda state: [Write(USAGES, with_period(conform(usages, schemas.USAGES)))])
+        """Add rows of any months without touching the stored files: all of them, or none.
+
+        A missing required value, or an id that repeats or is stored already, raises :class:`SourceError`.
+        """
+        rows = with_period(conform(usages, schemas.USAGES))
+        return self.commit(lambda state: [Write(USAGES, rows)], verify=self._refuse_broken_rows)
+
+    def _refuse_broken_rows(self, staged: Snapshot) -> None:
+        ids, state = staged.read(USAGES).selectExpr("id", f"{INCOMPLETE_USAGE} AS incomplete"), self.snapshot()
+        if state.files_of(USAGES):
+            ids = ids.union(state.read(USAGES).where(KeySet.of(ids.select("id")).condition()).selectExpr("id", "false"))
+        counted = ids.groupBy("id").agg(F.expr("count(*) AS uses"), F.expr("any(incomplete) AS incomplete"))
+        if broken := counted.where("uses > 1 OR incomplete").orderBy("id").first():
+            fault = "lacks a required value" if broken.incomplete else "is not the only one with its id"
+            raise SourceError(f"usage {broken.id} {fault}; nothing was stored")

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterbook import schemas
 from meterbook.functions.periods import with_period
 from meterbook.operators.aggregates import rate, roll_up, usage_span
-from meterbook.operators.changes import apply_changes, newest_per_usage, not_yet_applied, touched_bills, winning_changes
-from meterbook.operators.joins import rows_with_ids, union_all
+from meterbook.operators.changes import not_yet_applied, winning_changes
+from meterbook.operators.joins import union_all
+from meterbook.operators.keys import KeySet
 from meterbook.operators.policies import unpriced
-from meterbook.operators.scope import Scope
 from meterbook.plans.loading import quarantine_changes
 from meterbook.runtime import checkpoint
-from meterbook.schemas import BILL, BILL_KEY, CLOCK, FLAG, LONG, MONEY, PERIOD, PERIOD_KEY, PRICE, schema_of
-from meterbook.sinks.store import Mark, Snapshot, Table, Write, upsert
+from meterbook.schemas import BILL, BILL_KEY, CLOCK, LONG, MONEY, PERIOD, PERIOD_KEY, PRICE, schema_of
+from meterbook.sinks.store import Mark, Snapshot, Table, Write
 from meterbook.sinks.usage_store import REJECTED_CHANGES
-from meterbook.streaming.job import StreamJob
+from meterbook.streaming.job import UPDATED_FILE_ROWS, StreamJob
 
 FIX_WITHIN_DAYS = 30
 
@@ -24,48 +23,58 @@ TOTALS = Table(
     "totals",
     schema_of(BILL_KEY, usage_count=LONG, first_usage_date=CLOCK, last_usage_date=CLOCK, cost=MONEY),
     ["client_id"],
+    UPDATED_FILE_ROWS,
 )
-# Changes and offered prices are filed under the month in which they were made.
-CHANGES = Table(
-    "changes", schema_of(schemas.USAGES, PERIOD_KEY, change_id=LONG, changed_at=CLOCK, is_delete=FLAG), ["id"]
-)
+# Both only grow. `change_id` is null for the original usage. A deletion has a place without a bill, and
+# a usage that leaves a bill has an entry there without date and cost.
+PLACES = Table("places", schema_of(BILL_KEY, id=LONG, change_id=LONG), ["id"])
+ENTRIES = Table("entries", schema_of(PLACES.schema, u_date=CLOCK, cost=MONEY), ["client_id", "id"])
+# Offered prices are filed under the month in which they were made.
 OFFERS = Table("offers", schema_of(PERIOD_KEY, id=LONG, change_id=LONG, fixed_at=CLOCK, price=PRICE), ["id"])
 TRACKED = Table(
     "tracked",
     schema_of(PERIOD_KEY, id=LONG, client_id=LONG, u_date=CLOCK, change_id=LONG, fixed_at=CLOCK, price=PRICE),
     ["id"],
+    UPDATED_FILE_ROWS,
 )
 
 
 class CorrectedTotals(StreamJob):
     """Keeps the bill totals of a fixed usage table right under a stream of changes.
 
-    The usage is neither copied nor rewritten. The store holds the changes that have won so far,
-    deletions included, and a batch recomputes only the totals that its winners touch.
+    The first start files the usage twice, narrowly: by id, to find the bill that a change takes it from,
+    and by client, to add that bill up again. A batch then reads only its own ids and clients.
     """
 
-    tables = [TOTALS, CHANGES, REJECTED_CHANGES]
+    tables = [TOTALS, PLACES, ENTRIES, REJECTED_CHANGES]
 
     def __init__(self, spark: SparkSession, root: str, usages: DataFrame):
         super().__init__(spark, root)
         self.usages = usages
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        self.store.commit(lambda state: [Write(TOTALS, _totals(self.usages))], Mark("uncorrected totals"))
+        rated = rate(self.usages)
+        writes = [Write(TOTALS, _totals(rated)), Write(PLACES, rated), Write(ENTRIES, rated)]
+        self.store.commit(lambda state: writes, Mark("uncorrected totals"))
         return super().start(*streams, **trigger)
 
     def transform(self, changes: DataFrame) -> DataFrame:
         return changes
 
     def writes(self, batch: DataFrame, state: Snapshot) -> list[Write]:
-        applied = state.read(CHANGES).drop(*PERIOD)
-        fresh = checkpoint(not_yet_applied(winning_changes(batch), applied))
-        every_version = union_all([self.usages.drop(*PERIOD), applied.where("NOT is_delete")])
-        scope = Scope.of_bills(touched_bills(every_version, fresh))
-        corrected = apply_changes(self.usages, checkpoint(newest_per_usage(applied.unionByName(fresh))))
+        winners = checkpoint(winning_changes(batch))
+        places = checkpoint(KeySet.of(winners.select("id")).rows_in(state.read(PLACES)))
+        fresh = checkpoint(not_yet_applied(winners, places))
+        arrivals = rate(fresh.where("NOT is_delete")).select(*ENTRIES.schema.names)
+        departures = places.dropna(subset=BILL).drop("change_id").join(fresh.select("id", "change_id"), "id")
+        entries = checkpoint(_newest(union_all([arrivals, departures])))
+
+        bills = KeySet.of(entries.select(*BILL).distinct())
+        current = _newest(entries.unionByName(bills.rows_in(state.read(ENTRIES, bills.periods))))
         return [
-            upsert(TOTALS, scope.filter_listed(_totals(scope.filter_usages(corrected))), retired=scope.listed),
-            Write(CHANGES, with_period(fresh, "changed_at")),
+            state.upsert(TOTALS, checkpoint(_totals(current.where("u_date IS NOT NULL"))), bills),
+            Write(PLACES, union_all([arrivals, fresh.where("is_delete").select("id", "change_id")])),
+            Write(ENTRIES, entries),
             quarantine_changes(state, batch),
         ]
 
@@ -94,20 +103,31 @@ class PriceFixes(StreamJob):
     def writes(self, batch: DataFrame, state: Snapshot) -> list[Write]:
         batch = checkpoint(batch)
         usage, offer = ["id", "client_id", "u_date"], ["id", "change_id", "fixed_at", "price"]
+        ids = KeySet.of(batch.select("id"))
         new_offers = batch.where("change_id IS NOT NULL").select(*offer)
-        offers = new_offers.union(rows_with_ids(state.read(OFFERS), batch).select(*offer))
-        rows = union_all([batch.where("change_id IS NULL"), rows_with_ids(state.read(TRACKED), batch)]).select(*usage)
+        offers = new_offers.union(ids.rows_in(state.read(OFFERS)).select(*offer))
+        rows = union_all([batch.where("change_id IS NULL"), ids.rows_in(state.read(TRACKED))]).select(*usage)
         timely = rows.join(offers, "id").where(f"fixed_at BETWEEN u_date AND u_date + INTERVAL {FIX_WITHIN_DAYS} DAYS")
         tracked = union_all([timely, rows]).groupBy(*usage).agg(
             F.expr("min(change_id) AS change_id"),
             F.expr("min_by(fixed_at, change_id) AS fixed_at"),
             F.expr("min_by(price, change_id) AS price"),
         )
-        return [upsert(TRACKED, with_period(tracked)), Write(OFFERS, with_period(new_offers, "fixed_at"))]
+        return [
+            state.upsert(TRACKED, checkpoint(with_period(tracked)), ids),
+            Write(OFFERS, with_period(new_offers, "fixed_at")),
+        ]
 
     def result(self) -> DataFrame:
         return self.store.read(TRACKED).drop(*PERIOD).withColumnRenamed("id", "usage_id")
 
 
-def _totals(usages: DataFrame) -> DataFrame:
-    return roll_up(rate(usages), BILL, F.expr("count(*) AS usage_count"), *usage_span(), "cost")
+def _newest(entries: DataFrame) -> DataFrame:
+    """Each usage's latest entry in each bill. A change that keeps it in its bill departs first and then arrives."""
+    age = f"coalesce(CAST(change_id AS DECIMAL(20,0)) * 2 + int(u_date IS NOT NULL), {-(2**65)})"
+    latest = [F.expr(f"max_by({name}, {age}) AS {name}") for name in ("change_id", "u_date", "cost")]
+    return entries.groupBy(*BILL, "id").agg(*latest)
+
+
+def _totals(rated: DataFrame) -> DataFrame:
+    return roll_up(rated, BILL, F.expr("count(*) AS usage_count"), *usage_span(), "cost")

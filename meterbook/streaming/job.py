@@ -9,10 +9,17 @@ from pyspark.sql.types import StructType
 
 from meterbook.sinks.store import Mark, Snapshot, Store, Table, Write
 
+# A batch rewrites the files that hold its keys, so tables that are updated keep their files small.
+UPDATED_FILE_ROWS = 20_000
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, read with a declared schema."""
-    return spark.readStream.schema(schema).parquet(str(folder), recursiveFileLookup=True)
+
+def read_stream(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, read with a declared schema.
+
+    With ``max_batch_bytes`` a backlog is worked off in batches of about that size, instead of in one.
+    """
+    limit = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.schema(schema).options(**limit).parquet(str(folder), recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -59,4 +66,3 @@ class StreamJob(ABC):
             batch.write.save(format="noop", mode="append")
             return
         self.store.commit(lambda state: self.writes(batch, state), mark)
-        self.store.compact()

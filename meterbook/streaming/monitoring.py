@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from meterbook.functions.periods import hour_start, periods_in, with_period
 from meterbook.operators.aggregates import rate, roll_up
 from meterbook.operators.joins import union_all
+from meterbook.operators.keys import KeySet
 from meterbook.operators.ordered import running_money, scan_in_order
 from meterbook.runtime import checkpoint
 from meterbook.schemas import BILL, BILL_KEY, CLOCK, INT, LONG, MONEY, PERIOD, PERIOD_KEY, QUANTITY_SUM, schema_of
-from meterbook.sinks.store import Snapshot, Table, Write, upsert
-from meterbook.streaming.job import StreamJob
+from meterbook.sinks.store import Snapshot, Table, Write
+from meterbook.streaming.job import UPDATED_FILE_ROWS, StreamJob
 
 SPEND_LIMITS = (100, 1_000, 10_000)
 
@@ -29,7 +30,7 @@ HOURS = Table(
     ),
     ["hour_start", "unit_of_measure"],
 )
-BALANCES = Table("balances", schema_of(BILL_KEY, cost=MONEY), ["client_id"])
+BALANCES = Table("balances", schema_of(BILL_KEY, cost=MONEY), ["client_id"], UPDATED_FILE_ROWS)
 ALERTS = Table(
     "alerts",
     schema_of(BILL_KEY, spend_limit=INT, usage_id=LONG, u_date=CLOCK, running_cost=MONEY),
@@ -52,8 +53,11 @@ class HourlyRevenue(StreamJob):
         return roll_up(hourly, HOURS.key, *counts, "quantity", "cost")
 
     def writes(self, batch: DataFrame, state: Snapshot) -> list[Write]:
-        # A stateful stream runs without adaptive execution, so the few rows are gathered by hand.
-        return [Write(HOURS, with_period(batch, "hour_start").repartition(*PERIOD), supersedes=True, clustered=True)]
+        # A month has a few thousand hours and units, so it is one file and is rewritten whole.
+        hours = checkpoint(with_period(batch, "hour_start"))
+        periods = periods_in(hours) if state.files else []
+        rows = union_all([hours, state.read(HOURS, periods).join(hours, HOURS.key, "left_anti")])
+        return [Write(HOURS, rows.repartition(*PERIOD), state.files_of(HOURS, periods), clustered=True)]
 
     def result(self) -> DataFrame:
         return self.store.read(HOURS).drop(*PERIOD)
@@ -77,9 +81,9 @@ class SpendAlerts(StreamJob):
 
     def writes(self, batch: DataFrame, state: Snapshot) -> list[Write]:
         spent = checkpoint(roll_up(batch, BILL, "cost"))
-        periods = periods_in(spent)
+        bills = KeySet.of(spent.select(*BILL))
         # A balance has no id, which puts it before the bill's new rows.
-        opening = checkpoint(state.read(BALANCES, periods).join(spent, BILL, "left_semi"))
+        opening = checkpoint(bills.rows_in(state.read(BALANCES, bills.periods)))
         running = scan_in_order(union_all([batch, opening]), BILL, ["id"], running_cost=running_money("cost"))
         reached = (
             running.withColumn("spend_limit", F.explode(F.lit(self.limits)))
@@ -91,9 +95,10 @@ class SpendAlerts(StreamJob):
                 F.expr("min_by(running_cost, id) AS running_cost"),
             )
         )
+        alerted = state.read(ALERTS, bills.periods).where(bills.condition())
         return [
-            Write(ALERTS, reached.join(state.read(ALERTS, periods), [*BILL, "spend_limit"], "left_anti")),
-            upsert(BALANCES, roll_up(spent.unionByName(opening), BILL, "cost")),
+            Write(ALERTS, reached.join(alerted, [*BILL, "spend_limit"], "left_anti")),
+            state.upsert(BALANCES, roll_up(spent.unionByName(opening), BILL, "cost"), bills),
         ]
 
     def result(self) -> DataFrame:

@@ -1,34 +1,35 @@
 """Bills and the missing-price log, kept current while usage arrives.
 
 Both jobs store item groups, which can be merged in any order, and derive the rest for just the
-bills that a batch touches.
+bills that a batch touches. Files hold ranges of clients, so a batch opens only those of its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook import schemas
-from meterbook.functions.periods import periods_in
 from meterbook.operators.aggregates import GROUP_FIGURES, item_groups, roll_up
-from meterbook.operators.joins import attach, union_all
+from meterbook.operators.keys import KeySet
 from meterbook.operators.policies import unpriced
 from meterbook.runtime import checkpoint
 from meterbook.schemas import BILL, BILL_KEY, FLAG, ITEM, LONG, MONEY, QUANTITY_SUM, SPAN, SUBTOTAL, schema_of
-from meterbook.sinks.store import Snapshot, Table, Write, upsert
-from meterbook.streaming.job import StreamJob
+from meterbook.sinks.store import Snapshot, Table, Write
+from meterbook.streaming.job import UPDATED_FILE_ROWS, StreamJob
 
-ITEMS = Table("items", schemas.ITEM_GROUPS, ["client_id", "unit_of_measure", "type_id", "price"])
+ITEMS = Table("items", schemas.ITEM_GROUPS, ["client_id", "unit_of_measure", "type_id", "price"], UPDATED_FILE_ROWS)
 SUBTOTALS = Table(
     "subtotals",
     schema_of(BILL_KEY, unit_of_measure=LONG, quantity=QUANTITY_SUM, cost=MONEY),
     ["client_id", "unit_of_measure"],
+    UPDATED_FILE_ROWS,
 )
 TOTALS = Table(
     "totals",
     schema_of(BILL_KEY, schemas.USAGE_SPAN, cost=MONEY, subtotal_count=LONG, item_count=LONG, on_hold=FLAG),
     ["client_id"],
+    UPDATED_FILE_ROWS,
 )
-PRICE_LOG = Table("price_log", schema_of(schemas.UNPRICED_GROUPS, group_count=LONG), ["client_id"])
+PRICE_LOG = Table("price_log", schema_of(schemas.UNPRICED_GROUPS, group_count=LONG), ["client_id"], UPDATED_FILE_ROWS)
 
 
 class RunningBills(StreamJob):
@@ -40,7 +41,7 @@ class RunningBills(StreamJob):
         return usages.drop("id")
 
     def writes(self, batch: DataFrame, state: Snapshot) -> list[Write]:
-        items = _items_of_touched_bills(batch, state)
+        bills, items = _items_of_touched_bills(batch, state)
         subtotals = roll_up(
             items, SUBTOTAL, *GROUP_FIGURES, F.expr("count(*) AS item_count"), F.expr("any(price IS NULL) AS on_hold")
         )
@@ -53,7 +54,7 @@ class RunningBills(StreamJob):
             F.expr("sum(item_count) AS item_count"),
             F.expr("any(on_hold) AS on_hold"),
         )
-        return [upsert(TOTALS, totals), upsert(SUBTOTALS, subtotals), upsert(ITEMS, items.where("changed"))]
+        return [state.upsert(table, rows, bills) for table, rows in zip(self.tables, [totals, subtotals, items])]
 
     def result(self) -> DataFrame:
         return self.store.read(TOTALS)
@@ -68,17 +69,18 @@ class MissingPriceLog(StreamJob):
         return unpriced(usages).drop("id")
 
     def writes(self, batch: DataFrame, state: Snapshot) -> list[Write]:
-        items = _items_of_touched_bills(batch, state)
+        bills, items = _items_of_touched_bills(batch, state)
         stop = F.min(F.struct("unit_of_measure", "type_id", *SPAN, "quantity", "usage_count"))
         log = items.groupBy(*BILL).agg(stop.alias("stop"), F.expr("count(*) AS group_count"))
-        return [upsert(PRICE_LOG, log.select(*BILL, "stop.*", "group_count")), upsert(ITEMS, items.where("changed"))]
+        return [state.upsert(PRICE_LOG, log.select("*", "stop.*"), bills), state.upsert(ITEMS, items, bills)]
 
     def result(self) -> DataFrame:
         return self.store.read(PRICE_LOG)
 
 
-def _items_of_touched_bills(usages: DataFrame, state: Snapshot) -> DataFrame:
-    """All item groups, with ``usages`` added, of the bills they touch; ``changed`` where they added."""
-    arrived = checkpoint(item_groups(usages).withColumn("changed", F.lit(True)))
-    stored = attach(state.read(ITEMS, periods_in(arrived)), arrived.select(*BILL).distinct(), BILL, "left_semi")
-    return checkpoint(roll_up(union_all([arrived, stored]), ITEM, *GROUP_FIGURES, F.expr("any(changed) AS changed")))
+def _items_of_touched_bills(usages: DataFrame, state: Snapshot) -> tuple[KeySet, DataFrame]:
+    """The bills that ``usages`` touch, and all their item groups with ``usages`` added."""
+    arrived = checkpoint(item_groups(usages))
+    bills = KeySet.of(arrived.select(*BILL).distinct())
+    stored = bills.rows_in(state.read(ITEMS, bills.periods))
+    return bills, checkpoint(roll_up(arrived.unionByName(stored), ITEM, *GROUP_FIGURES))

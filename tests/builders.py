@@ -63,6 +63,19 @@ def usages(spark: SparkSession, rows: Iterable[tuple] = tuple(SAMPLE_USAGES)) ->
     return table(spark, schemas.USAGES, rows)
 
 
+def many_usages(spark: SparkSession, count: int) -> DataFrame:
+    """Rows of one month, ten per client and each an item of its own. Every second one has no price."""
+    return spark.range(count).selectExpr(
+        "id",
+        f"id % {count // 10} AS client_id",
+        f"id div {count // 10} AS type_id",
+        "TIMESTAMP_NTZ '2021-03-01 00:00:00' AS u_date",
+        "CAST(1 AS DECIMAL(18,6)) AS quantity",
+        "1L AS unit_of_measure",
+        f"CAST(nullif(id div {count // 10} % 2, 0) AS DECIMAL(18,6)) AS price",
+    )
+
+
 def source(spark: SparkSession, rows: Iterable[tuple] = tuple(SAMPLE_USAGES), name: str = "usages") -> LocalSource:
     return LocalSource(name, usages(spark, rows))
 

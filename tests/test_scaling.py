@@ -7,13 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook import LocalSource, Scope, calculate_bills, open_source, register_sql_views, runtime
+from meterbook.analytics import usage_quality
 from meterbook.files import TemporaryFolder
-from meterbook.operators import joins, views
+from meterbook.operators import joins, lookups, views
+from meterbook.operators.keys import KeySet, rows_with_ids
 from meterbook.queries import revenue
+from meterbook.sinks import usage_store as stored_usage
 from meterbook.sources.tables import read_usages
-from tests.builders import rows_of, usages
+from tests.builders import many_usages, rows_of, usages
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_SKEW_LIMITS = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -27,11 +35,41 @@ def plan_of(capsys, configure):
     return explain
 
 
-def test_month_and_client_reach_a_plain_file_scan(spark, data_root, plan_of):
-    plan = plan_of(views.subtotals_client(read_usages(spark, data_root / "sf0.001"), year=2021, month=3, client=7))
-    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
-    assert all(test in pushed for test in ["GreaterThanOrEqual(u_date", "LessThan(u_date", "EqualTo(client_id,7)"])
-    assert "type_id" not in re.search(r"ReadSchema: (.*)", plan)[1]
+def test_month_and_client_reach_a_plain_file_scan_also_from_sql(spark, data_root, plan_of):
+    plain = read_usages(spark, data_root / "sf0.001")
+    register_sql_views(plain, prefix="plain_")
+    for result in [
+        views.subtotals_client(plain, year=2021, month=3, client=7),
+        spark.sql("SELECT * FROM plain_subtotals_client(2021, 3, 7)"),
+        spark.sql("SELECT * FROM plain_subtotals_optional(for_year => 2021, for_client => 7)"),
+    ]:
+        plan = plan_of(result)
+        pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+        assert all(test in pushed for test in ["GreaterThanOrEqual(u_date", "LessThan(u_date", "EqualTo(client_id,7)"])
+        assert "type_id" not in re.search(r"ReadSchema: (.*)", plan)[1]
+
+
+def test_a_run_for_a_few_clients_skips_the_files_of_the_others(spark, usage_store, monkeypatch, rows_read):
+    monkeypatch.setattr(stored_usage, "USAGES", stored_usage.USAGES._replace(rows_per_file=1_000))
+    usage_store.append(many_usages(spark, 20_000))
+    source = open_source(spark, usage_store.root.path)
+    for clients, bill_count in [(7, 1), (spark.createDataFrame([(7,), (1_900,)], "client_id int"), 2)]:
+        start = rows_read()
+        bills = calculate_bills(source, scope=Scope.of_month(2021, 3, clients), policy="partial")
+        assert bills.totals.count() == bill_count
+        assert rows_read() - start < 2_500
+
+
+@pytest.mark.parametrize("report", [usage_quality.double_recorded, usage_quality.match_reversals])
+def test_quality_reports_scan_usage_at_most_twice_without_broadcasts(
+    spark, data_root, configure, monkeypatch, rows_read, report
+):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    rows = read_usages(spark, data_root / "sf0.01")
+    size, start = rows.count(), rows_read()
+    assert report(rows).collect()
+    assert size < rows_read() - start < 2.3 * size
 
 
 def test_stored_usage_is_pruned_by_folder_also_from_sql(spark, usage_store, plan_of):
@@ -60,13 +98,7 @@ def test_a_run_reads_its_source_once(spark):
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_aggregate(spark, configure, plan_of):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(TINY_SKEW_LIMITS)
     rows = spark.range(50_000, numPartitions=8).selectExpr("id", "nullif(if(id % 10 = 0, id, 1), -1) AS owner")
     joined = joins.attach(rows, rows.groupBy("owner").agg(F.min("id").alias("first_id")), ["owner"])
     assert len(joined.collect()) == 50_000
@@ -78,18 +110,28 @@ def test_only_counted_small_tables_are_broadcast(spark, configure, plan_of, monk
     configure(NO_BROADCASTS)
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
     rows, wanted = spark.range(100), spark.range(10, 40, 10)
-    for result in [rows.join(joins.broadcast_if_small(wanted), "id"), joins.rows_with_ids(rows, wanted)]:
+    for result in [rows.join(joins.broadcast_if_small(wanted), "id"), rows_with_ids(rows, wanted)]:
         assert ("BroadcastExchange" in plan_of(result)) == broadcast
         assert rows_of(result) == [(10,), (20,), (30,)]
 
 
-def test_many_new_ids_do_not_make_the_stored_ones_shuffle(spark, configure, plan_of, monkeypatch):
-    configure(NO_BROADCASTS)
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 2)
-    known = joins.rows_with_ids(spark.range(100), spark.range(98, 1_000))
-    assert "BroadcastExchange" in plan_of(known)
-    assert rows_of(known) == [(98,), (99,)]
-    assert joins.rows_with_ids(spark.range(0), spark.range(1_000)).isEmpty()
+def test_a_hot_client_is_split_when_its_rows_meet_many_lookups(spark, configure, plan_of, monkeypatch):
+    configure(TINY_SKEW_LIMITS)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    rows = many_usages(spark, 50_000).withColumn("client_id", F.expr("if(id % 10 = 0, client_id, 1)"))
+    asked = spark.range(5_000).selectExpr("id AS lookup_id", "id AS client_id", "1L AS unit_of_measure")
+    found = lookups.usage_rows(asked.withColumns({"bill_year": F.lit(2021), "bill_month": F.lit(3)}), rows)
+    assert len(found.collect()) == 50_000
+    assert "skew=true" in plan_of(found)
+
+
+def test_an_old_id_among_many_new_ones_does_not_open_the_history(spark):
+    ids = KeySet.of(spark.range(900_000, 1_000_000).union(spark.range(7, 8)))
+    assert ids.ranges == [(7, 7), (900_000, 999_999)]
+    assert spark.range(900_002).where(ids.condition()).count() == 3
+    scattered = spark.range(0, 10_000, 100)
+    assert rows_of(rows_with_ids(spark.range(10_000), scattered)) == rows_of(scattered)
+    assert rows_with_ids(spark.range(0), scattered).isEmpty() and rows_with_ids(scattered, spark.range(0)).isEmpty()
 
 
 def test_a_client_with_most_of_the_items_is_billed_by_many_tasks(spark, thin_slices):

@@ -3,11 +3,12 @@
 import pytest
 
 from meterbook import Period
+from meterbook.operators.keys import KeySet
 from meterbook.schemas import LONG, PERIOD_KEY, TEXT, schema_of
-from meterbook.sinks.store import Mark, Store, Table, Write, upsert
+from meterbook.sinks.store import Mark, Store, Table, Write
 from tests.builders import rows_of, table, values_of
 
-NOTES = Table("notes", schema_of(PERIOD_KEY, code=LONG, text=TEXT), ["code"])
+NOTES = Table("notes", schema_of(PERIOD_KEY, code=LONG, text=TEXT), ["code"], rows_per_file=2)
 DRAFTS = NOTES._replace(name="drafts")
 
 
@@ -30,27 +31,52 @@ def test_an_empty_store_has_empty_tables_of_the_right_type(store):
     assert store.read(NOTES).isEmpty()
 
 
-def test_upserts_replace_insert_and_delete_by_key(store, notes):
+def upsert(store, rows, retired):
+    keys = KeySet.of(rows.union(retired).drop("text"))
+    return store.commit(lambda state: [state.upsert(NOTES, rows, keys)])
+
+
+def test_upserts_replace_insert_and_delete_by_key(spark, store, notes):
     commit(store, Write(NOTES, notes((1, "old"), (2, "old"), (3, "old"), (None, "old"))))
     commit(store, Write(NOTES, notes((1, "other"), month=2)))
-    commit(store, upsert(NOTES, notes((1, "new"), (4, "new"), (None, "new")), retired=notes((1, None), (2, None))))
+    upsert(store, notes((1, "new"), (4, "new")), retired=notes((2, None)))
     commit(store, Write(NOTES, notes((2, "back"))))
-    assert rows_of(store.read(NOTES), "code", "text") == [
-        (1, "new"),
-        (1, "other"),
-        (2, "back"),
-        (3, "old"),
-        (4, "new"),
-        (None, "new"),
-    ]
+    expected = [(1, "new"), (1, "other"), (2, "back"), (3, "old"), (4, "new"), (None, "old")]
+    assert rows_of(store.read(NOTES), "code", "text") == expected
+    assert rows_of(spark.read.parquet(store.root / "notes"), "code", "text") == expected
+
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(store, notes):
+    before = commit(store, Write(NOTES, notes(*[(code, "old") for code in range(20)])))
+    after = upsert(store, notes((3, "new")), retired=notes((18, None)))
+    assert len(before.files) == 10 and len(set(before.files) - set(after.files)) == 2
+    assert len(store.root.matches("_superseded/*/notes/*/*/*.parquet")) == 2
 
-def test_a_reader_keeps_its_version(store, notes):
+
+def test_a_reader_is_not_disturbed_by_appends_and_never_sees_a_mixture(store, notes):
     commit(store, Write(NOTES, notes((1, "first"))))
     reading = store.read(NOTES)
-    commit(store, Write(NOTES, notes((1, "second")), replaces=store.snapshot().parts))
-    assert values_of(reading, "text") == values_of(store.snapshot(1).read(NOTES), "text") == ["first"]
-    assert values_of(store.read(NOTES), "text") == ["second"]
+    commit(store, Write(NOTES, notes((2, "second"))))
+    assert values_of(reading, "text") == ["first"]
+    commit(store, Write(NOTES, notes((1, "third")), replaces=store.snapshot().files))
+    assert values_of(store.read(NOTES), "text") == ["third"]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        values_of(reading, "text")
+
+
+def test_moves_that_were_cut_short_are_finished_by_the_next_reader(spark, store, notes, monkeypatch):
+    before = commit(store, Write(NOTES, notes((1, "old"))), Write(DRAFTS, notes((1, "old"))))
+    move = store.root.move
+
+    def move_one_and_die(files, **folders):
+        move(files[:1], **folders)
+        raise OSError("made-up power cut")
+
+    monkeypatch.setattr(store.root, "move", move_one_and_die)
+    with pytest.raises(OSError, match="power cut"):
+        commit(store, *[Write(table, notes((1, "new")), before.files_of(table)) for table in store.tables])
+    reopened = Store(spark, store.root.path, store.tables)
+    assert [values_of(reopened.read(table), "text") for table in store.tables] == [["new"], ["new"]]
 
 
 def test_a_failed_write_shows_nothing_of_any_table(store, notes):
@@ -80,23 +106,3 @@ def test_the_slower_of_two_writers_builds_on_the_faster(store, notes):
 def test_rows_without_a_period_are_kept_apart(spark, store):
     commit(store, Write(NOTES, table(spark, NOTES.schema, [(None, None, 1, "stray"), (2021, 1, 2, "filed")])))
     assert rows_of(store.read(NOTES, [Period(None, None)])) == [(None, None, 1, "stray")]
-
-
-def test_compaction_keeps_the_rows_and_frees_the_older_folders(store, notes):
-    commit(store, upsert(NOTES, notes((1, "a"), (2, "a"))))
-    commit(store, upsert(NOTES, notes((1, "b"), (3, "b"))))
-    commit(store, upsert(NOTES, notes((1, "c"), (4, "c")), retired=notes((2, None))))
-    before = rows_of(store.read(NOTES))
-    assert store.unused_folders() == []
-    store.compact(max_parts=2)
-    assert rows_of(store.read(NOTES)) == before == [(2021, 1, 1, "c"), (2021, 1, 3, "b"), (2021, 1, 4, "c")]
-    assert len(store.snapshot().parts) == 1
-    assert len(store.unused_folders()) == 3
-
-
-def test_appended_rows_are_not_rewritten_by_every_compaction(store, notes):
-    for code in range(6):
-        commit(store, Write(NOTES, notes((code, "a"))))
-        store.compact(max_parts=2)
-    assert [part.generation for part in store.snapshot().parts] == [1, 1]
-    assert values_of(store.read(NOTES), "code") == list(range(6))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterbook import UsageStore, schemas
+from meterbook.sinks.store import Store
 from meterbook.sinks.usage_store import REJECTED_CHANGES, REJECTED_LINES
 from meterbook.streaming import running_bills
 from meterbook.streaming.corrections import CorrectedTotals, PriceFixes
 from meterbook.streaming.job import read_stream
 from meterbook.streaming.loading import UsageLoad
 from meterbook.streaming.monitoring import HourlyRevenue, SpendAlerts
-from tests.builders import arrow_table, at, change, deletion, delivered, rows_of, usages
+from tests.builders import arrow_table, at, change, deletion, delivered, many_usages, rows_of, usages
 
 
 class Inbox:
@@ -53,7 +54,7 @@ def test_a_crash_before_or_after_the_commit_neither_loses_nor_repeats_a_batch(sp
     def crash(*arguments):
         raise OSError("made-up power cut")
 
-    for usage_id, failing_step in enumerate(["write_table", "compact"]):
+    for usage_id, failing_step in enumerate(["write_table", "move_files"]):
         doomed = job_type(spark, root)
         setattr(doomed.store, failing_step, crash)
         with pytest.raises(StreamingQueryException, match="power cut"):
@@ -72,8 +73,44 @@ def test_running_bills_keep_all_three_levels(spark, root, usage_inbox):
         (2, 4, 1, 1, False),
     ]
     assert rows_of(job.store.read(running_bills.SUBTOTALS), "client_id", "quantity") == [(1, 27), (1, 32), (2, 4)]
-    written = job.store.snapshot().additions().read(running_bills.ITEMS)
-    assert rows_of(written, "client_id", "price", "quantity") == [(1, 0, 16), (1, 1, 32), (1, None, 10)]
+    items = rows_of(job.store.read(running_bills.ITEMS), "client_id", "price", "quantity")
+    assert items == [(1, 0, 16), (1, 1, 1), (1, 1, 32), (1, None, 10), (2, 1, 4)]
+
+
+@pytest.mark.parametrize(
+    "job_type", [running_bills.RunningBills, running_bills.MissingPriceLog, CorrectedTotals, PriceFixes]
+)
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch, rows_read, job_type):
+    write_table = Store.write_table
+
+    def write_small_files(self, write, stage):
+        return write_table(self, write._replace(table=write.table._replace(rows_per_file=400)), stage)
+
+    def cost_of_a_batch(history_rows: int) -> int:
+        folder, history = tmp_path / str(history_rows), many_usages(spark, history_rows)
+        folder.mkdir()
+        usage, changes = Inbox(spark, folder / "u", schemas.USAGES), Inbox(spark, folder / "c", schemas.USAGE_CHANGES)
+        history.write.parquet(str(usage.folder), mode="append")
+        job = job_type(spark, str(folder / "job"), *[history] * (job_type is CorrectedTotals))
+        inboxes = {CorrectedTotals: [changes], PriceFixes: [usage, changes]}.get(job_type, [usage])
+        job.catch_up(*[inbox.stream for inbox in inboxes])
+
+        usage.put(used(-1, 1, None, client=7))
+        changes.put(change(1, used(7, 2, client=8), "2021-03-02"))
+        start = rows_read()
+        job.catch_up(*[inbox.stream for inbox in inboxes])
+        return rows_read() - start
+
+    monkeypatch.setattr(Store, "write_table", write_small_files)
+    assert 0 < cost_of_a_batch(40_000) <= 1.2 * cost_of_a_batch(4_000)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, root, usage_inbox):
+    for usage_id in range(2):
+        usage_inbox.put(used(usage_id, 1))
+    job = HourlyRevenue(spark, root)
+    job.catch_up(read_stream(spark, usage_inbox.folder, schemas.USAGES, max_batch_bytes=1))
+    assert (job.store.snapshot().version, rows_of(job.result(), "cost")) == (2, [(2,)])
 
 
 def test_a_late_row_can_move_the_logged_stop(spark, root, usage_inbox):
