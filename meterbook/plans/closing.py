@@ -7,6 +7,7 @@ from meterbook.operators.integrity import broken_rules
 from meterbook.plans.billing import run_billing
 from meterbook.plans.loading import load_delivery
 from meterbook.sinks.usage_store import UsageStore
+from meterbook.sources.usage import LocalSource
 
 # The folders that a close keeps under its output folder.
 USAGE_FOLDER = "usages"
@@ -35,13 +36,12 @@ def close_month(
     """Load ``delivery``, bill the month under the default policy, and return the verified bills.
 
     ``output`` holds the usage table and the ledger from one close to the next; ``history`` fills a
-    usage table that does not exist yet. Every step can be repeated, so a close that failed is
-    simply started again.
+    usage table that does not exist yet. Bills that fail verification are never published, and every
+    step can be repeated, so a close that failed is simply started again.
     """
     store = UsageStore(spark, f"{output}/{USAGE_FOLDER}")
     if history is not None and store.snapshot().version == 0:
         store.append(history)
     load_delivery(store, delivery)
-    bills = run_billing(spark, year=year, month=month, source=store.root.path, output=f"{output}/{LEDGER_FOLDER}")
-    verify_bills(bills)
-    return bills
+    source, ledger = LocalSource(USAGE_FOLDER, store.usages()), f"{output}/{LEDGER_FOLDER}"
+    return run_billing(spark, year=year, month=month, source=source, output=ledger, verify=verify_bills)

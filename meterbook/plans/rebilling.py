@@ -6,27 +6,28 @@ from pyspark.sql import functions as F
 from meterbook.functions.money import minus, or_zero
 from meterbook.operators.bills import build_bills
 from meterbook.operators.joins import attach
-from meterbook.operators.policies import DEFAULT_POLICY, Policy
+from meterbook.operators.policies import Policy
 from meterbook.operators.scope import Scope
 from meterbook.plans.billing import calculate_bills
+from meterbook.runtime import checkpoint
 from meterbook.schemas import BILL
 from meterbook.sinks.ledger import TOTALS, Ledger
 from meterbook.sources.usage import UsageSource
 
 
-def rebill(
-    ledger: Ledger, source: UsageSource, touched: DataFrame, *, policy: Policy | str = DEFAULT_POLICY
-) -> DataFrame:
+def rebill(ledger: Ledger, source: UsageSource, touched: DataFrame, *, policy: Policy | str) -> DataFrame:
     """Bill the client-months in ``touched`` again from the corrected ``source``.
 
-    All other bills keep their rows and ids. The result has a row for each bill that appeared,
-    vanished or changed its cost, with the ``adjustment`` to charge or credit.
+    ``policy`` has no default, because any other than the one that made the stored bills would change
+    them without a correction. All other bills keep their rows and ids. The result has a row for each
+    bill that appeared, vanished or changed its cost, with the ``adjustment`` to charge or credit.
     """
     scope = Scope.of_bills(touched)
-    after = ledger.replace(calculate_bills(source, scope=scope, policy=policy), scope)
-    stored = ledger.snapshot(after.version - 1).read(TOTALS, scope.periods)
-    old = scope.filter_listed(stored).groupBy(*BILL).agg(F.expr("max_by(cost, id) AS old_cost"))
-    new = after.additions().read(TOTALS).selectExpr(*BILL, "cost AS new_cost")
+    bills = calculate_bills(source, scope=scope, policy=policy)
+    stored = scope.filter_listed(ledger.read(TOTALS, scope.periods))
+    old = checkpoint(stored.groupBy(*BILL).agg(F.expr("max_by(cost, id) AS old_cost")))
+    ledger.replace(bills, scope)
+    new = bills.totals.selectExpr(*BILL, "cost AS new_cost")
     changed = old.join(new, BILL, "full").where("NOT old_cost <=> new_cost")
     return changed.withColumn("adjustment", minus(or_zero("new_cost"), or_zero("old_cost")))
 
@@ -40,10 +41,10 @@ def retry_rejected(ledger: Ledger, source: UsageSource) -> DataFrame:
     stored = ledger.bills()
     scope = Scope.of_bills(attach(stored.price_log, stored.totals.select(*BILL), BILL, "left_anti"))
     groups = source.read_item_groups(scope)
-    after = ledger.replace(build_bills([groups], Policy.REJECT), scope)
+    bills = build_bills([groups], Policy.REJECT)
+    ledger.replace(bills, scope)
     left = groups.groupBy(*BILL).agg(F.expr("sum(if(price IS NULL, usage_count, 0)) AS unpriced"))
-    billed = after.additions().read(TOTALS).select(*BILL, "cost")
-    outcomes = scope.listed.join(left, BILL, "left").join(billed, BILL, "left")
+    outcomes = scope.listed.keys.join(left, BILL, "left").join(bills.totals.select(*BILL, "cost"), BILL, "left")
     return outcomes.selectExpr(
         *BILL,
         "CASE WHEN unpriced = 0 THEN 'billed' WHEN unpriced > 0 THEN 'rejected' ELSE 'no_usage' END AS status",

@@ -7,11 +7,11 @@ from meterbook.functions.periods import Period
 from meterbook.operators.aggregates import rate, usage_span
 from meterbook.operators.scope import filter_before, filter_from
 from meterbook.plans.closing import close_month
-from meterbook.plans.loading import load_delivery, merge_changes, usages_with_origin
+from meterbook.plans.loading import load_delivery, merge_changes, offer_usages, usages_with_origin
 from meterbook.queries import sql_parts as sql
 from meterbook.queries.common import DELIVERY_MONTH, new_usage_store
 from meterbook.runtime import scratch_folder
-from meterbook.schemas import PERIOD
+from meterbook.schemas import PERIOD, USAGE_VALUES
 from meterbook.sources.tables import read_table, read_usages
 
 NEW_PERIOD = Period(2021, 4)
@@ -54,6 +54,31 @@ def load_usage_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_USAGE_DELIVERY_SQL = f"SELECT * FROM {sql.JUDGED_LINES}"
 
 
+def append_usage_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the rows of the corrections as new records to a stored copy of the usage; tell what became of each."""
+    store = new_usage_store(spark)
+    store.append(read_usages(spark, data_dir))
+    offers = read_table(spark, data_dir, "usage_changes").where("NOT is_delete").withColumnRenamed("usage_id", "id")
+    if_loaded = [f"if(status = 'loaded', {name}, NULL) AS {name}" for name in USAGE_VALUES]
+    statuses = offer_usages(store, offers, offer_id="change_id")
+    return statuses.selectExpr("offer_id AS change_id", "status", "copies", "id", *if_loaded)
+
+
+APPEND_USAGE_CHECKED_SQL = f"""
+WITH offers AS (
+    SELECT change_id, {sql.USAGE}, count(*) AS copies,
+           client_id IS NULL OR type_id IS NULL OR u_date IS NULL OR quantity IS NULL OR unit_of_measure IS NULL AS gap
+    FROM (SELECT usage_id AS id, * FROM usage_changes WHERE NOT is_delete) GROUP BY change_id, {sql.USAGE}),
+judged AS (
+    SELECT *, CASE WHEN gap THEN 'missing' WHEN id IN (SELECT id FROM usages) THEN 'known_id'
+                   WHEN change_id > min(change_id) OVER (PARTITION BY id, gap) THEN 'repeat' ELSE 'loaded' END AS status
+    FROM offers)
+SELECT change_id, status, copies, {sql.USAGE} FROM judged WHERE status = 'loaded'
+UNION ALL BY NAME
+SELECT change_id, status, copies, id FROM judged WHERE status != 'loaded'
+"""
+
+
 def merge_usage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into a stored copy of the usage and return it with each row's origin."""
     store = new_usage_store(spark)

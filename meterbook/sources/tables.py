@@ -1,9 +1,11 @@
 """Reading the input tables of a data folder, and holding other tables to the usage schema."""
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType, TimestampType
 
 from meterbook import schemas
 
@@ -19,6 +21,8 @@ INPUT_TABLES = {
     "bill_item": schemas.ARCHIVED_ITEMS,
     "log_missing_prices": schemas.ARCHIVED_PRICE_LOG,
 }
+# Portable SQL that holds for a usage row without one of its required values.
+INCOMPLETE_USAGE = " OR ".join(f"{name} IS NULL" for name in ["id", *schemas.REQUIRED_USAGE_VALUES])
 
 
 class SourceError(ValueError):
@@ -47,27 +51,33 @@ def read_foreign(spark: SparkSession, path: str) -> DataFrame:
         raise SourceError(f"no Parquet table can be read at {path!r}") from error
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, zone: str | None = None) -> DataFrame:
     """Give a foreign table exactly the columns and types of ``schema``.
 
     A number that would be rounded on the way, such as a fractional id or a seventh decimal, fails
-    the job. Columns that have the right type are left alone, so filters still reach the scan.
+    the job. Instants have no clock time, and so no month, unless the caller names their ``zone``. Columns
+    that have the right type are left alone, so filters still reach the scan.
     """
     found = {column.name.lower(): column for column in rows.schema}
     if missing := [name for name in schema.fieldNames() if name not in found]:
         raise SourceError(f"the source lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*[f"{_exact_cast(found[wanted.name], wanted)} AS {wanted.name}" for wanted in schema])
+    return rows.selectExpr(*[f"{_exact_cast(found[each.name], each, zone)} AS {each.name}" for each in schema])
 
 
-def conform_usages(rows: DataFrame) -> DataFrame:
+def conform_usages(rows: DataFrame, zone: str | None = None) -> DataFrame:
     """:func:`conform` a usage table, keeping its period columns if it is laid out by them."""
     laid_out = set(schemas.PERIOD) <= set(rows.columns)
-    return conform(rows, schemas.schema_of(schemas.USAGES, schemas.PERIOD_KEY) if laid_out else schemas.USAGES)
+    return conform(rows, schemas.schema_of(schemas.USAGES, schemas.PERIOD_KEY) if laid_out else schemas.USAGES, zone)
 
 
-def _exact_cast(found: StructField, wanted: StructField) -> str:
+def _exact_cast(found: StructField, wanted: StructField, zone: str | None) -> str:
     if found.dataType == wanted.dataType:
         return found.name
+    if isinstance(found.dataType, TimestampType) and wanted.dataType == schemas.CLOCK:
+        if not re.fullmatch(r"[\w/:+-]+", zone or ""):
+            raise SourceError(f"column {wanted.name} holds instants; name the time zone in which they are billed")
+        in_utc = f"timestampadd(MICROSECOND, unix_micros({found.name}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+        return f"convert_timezone('UTC', '{zone}', {in_utc})"
     target = wanted.dataType.simpleString()
     converted = f"CAST({found.name} AS {target})"
     if not isinstance(wanted.dataType, NumericType):

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.files import Folder
@@ -11,25 +12,32 @@ from meterbook.operators.aggregates import item_groups
 from meterbook.operators.price_log import with_provenance
 from meterbook.operators.scope import Scope
 from meterbook.runtime import checkpoint
-from meterbook.sinks.store import COMMITS
-from meterbook.sinks.usage_store import USAGES, UsageStore
+from meterbook.sinks.ledger import PRICE_LOG, TOTALS
+from meterbook.sinks.store import PUBLISHED
+from meterbook.sinks.usage_store import UsageStore
 from meterbook.sources.links import Link, checked_name, find_link
 from meterbook.sources.remote import RemoteSource
-from meterbook.sources.tables import SourceError, conform_usages, read_foreign, read_table
+from meterbook.sources.tables import INCOMPLETE_USAGE, SourceError, conform_usages, read_foreign, read_table
 
 DEFAULT_SOURCE = "usages"
 # What the log shows as the link of a source that needs none.
 LOCAL = "LOCAL"
 
+_INCOMPLETE = "has usage that lacks a required value"
+
 
 @runtime_checkable
 class UsageSource(Protocol):
     """Anything that a billing run can read."""
 
     name: str
+    usages: DataFrame
 
     def read_item_groups(self, scope: Scope) -> DataFrame:
-        """Read the source once; return its checkpointed item groups with their provenance."""
+        """Read the source once; return its checkpointed item groups with their provenance.
+
+        Usage that may be in scope and lacks a required value raises :class:`SourceError`.
+        """
 
 
 @dataclass(frozen=True)
@@ -45,17 +53,27 @@ class LocalSource:
         return cls(name, read_table(spark, data_dir, name))
 
     def read_item_groups(self, scope: Scope) -> DataFrame:
-        groups = scope.filter_listed(item_groups(scope.filter_usages(self.usages)))
-        return with_provenance(checkpoint(groups), self.name, LOCAL)
+        is_complete = f"isnull(assert_true(NOT ({INCOMPLETE_USAGE}), '{_INCOMPLETE}'))"
+        usages = scope.filter_usages(self.usages).where(is_complete)
+        try:
+            return with_provenance(checkpoint(scope.filter_listed(item_groups(usages))), self.name, LOCAL)
+        except SparkRuntimeException as error:
+            if _INCOMPLETE in str(error):
+                raise SourceError(f"{self.name} {_INCOMPLETE}") from error
+            raise
 
 
 def open_source(
-    spark: SparkSession, source: UsageSource | str | None = None, link: Link | str | None = None
+    spark: SparkSession,
+    source: UsageSource | str | None = None,
+    link: Link | str | None = None,
+    zone: str | None = None,
 ) -> UsageSource:
     """Resolve a source and link chosen at run time, or raise :class:`SourceError`.
 
     ``source`` is a table name, with or without its schema, or a path, which is told by a ``/``.
     Without a source it is the table ``usages``. With a link the table is in that database.
+    ``zone`` is needed for a table or folder whose ``u_date`` holds instants rather than clock times.
     """
     link = find_link(spark, link)
     if isinstance(source, UsageSource):
@@ -66,19 +84,19 @@ def open_source(
     if link is not None:
         return _remote_source(spark, source, link)
     if "/" in source:
-        return _folder_source(spark, source)
+        return _folder_source(spark, source, zone)
     if not spark.catalog.tableExists(checked_name(source)):
         raise SourceError(f"unknown table {source!r}")
-    return LocalSource(source, conform_usages(spark.table(source)))
+    return LocalSource(source, conform_usages(spark.table(source), zone))
 
 
-def _folder_source(spark: SparkSession, path: str) -> LocalSource:
+def _folder_source(spark: SparkSession, path: str, zone: str | None) -> LocalSource:
     folder = Folder(spark, path)
     # Only the last segment is logged: the rest of an address may hold credentials.
     name = folder.path.rsplit("/", 1)[-1].removesuffix(".parquet")
-    if folder.exists(COMMITS) and folder.exists(USAGES.name):
+    if folder.exists(PUBLISHED) and not any(folder.exists(table.name) for table in (TOTALS, PRICE_LOG)):
         return LocalSource(name, UsageStore(spark, path).usages())
-    return LocalSource(name, conform_usages(read_foreign(spark, path)))
+    return LocalSource(name, conform_usages(read_foreign(spark, path), zone))
 
 
 def _remote_source(spark: SparkSession, name: str, link: Link) -> RemoteSource:

@@ -3,13 +3,14 @@
 from functools import partial
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from meterbook import Period, Scope, backfill, bill_month_by_month, calculate_bills, run_billing, verify_bills
 from meterbook.queries.reruns import DrillLedger, DrillStop
 from meterbook.runtime import concurrently
 from meterbook.sources.tables import SourceError
-from tests.builders import SAMPLE_USAGES, rows_of, source, values_of
+from tests.builders import SAMPLE_USAGES, rows_of, source, usages, values_of
 
 MARCH = Period(2021, 3)
 SAMPLE_MONTHS = [Period(2020, 3), MARCH, Period(2021, 4)]
@@ -71,6 +72,25 @@ def test_replacing_twice_equals_once_and_leaves_other_months_alone(ledger, all_b
     verify_bills(ledger.bills())
 
 
+def test_any_parquet_reader_finds_each_current_bill_once(spark, ledger, march_bills, run):
+    for _ in range(2):
+        ledger.replace(march_bills, Scope([MARCH]))
+    stored = run(clients=2, policy="partial")
+    for name, rows in stored._asdict().items():
+        assert rows_of(spark.read.parquet(ledger.root / name), *rows.columns) == rows_of(rows)
+    found = duckdb.sql(f"SELECT client_id, cost FROM '{ledger.root / 'totals'}/*/*/*.parquet' ORDER BY ALL").fetchall()
+    assert found == rows_of(march_bills.totals, "client_id", "cost")
+
+
+@pytest.mark.parametrize("place", range(6))
+def test_usage_without_a_required_value_stops_the_run(spark, ledger, run, tmp_path, place):
+    broken = [None if at == place else value for at, value in enumerate((99, 1, 10, "2021-03-01", "1", 1, "1"))]
+    usages(spark, [*SAMPLE_USAGES, broken]).write.parquet(str(tmp_path / "usages"))
+    with pytest.raises(SourceError, match="lacks a required value"):
+        run(source=tmp_path / "usages", clients=1 if place % 2 else None)
+    assert not ledger.root.exists()
+
+
 def test_replacing_with_nothing_empties_the_month(spark, ledger, all_bills, run):
     ledger.append(all_bills)
     assert run(source=source(spark, [])).stacked().isEmpty()
@@ -116,8 +136,8 @@ def test_a_stopped_run_resumes_where_it_was(spark, ledger):
     with pytest.raises(DrillStop):
         bill_month_by_month(DrillLedger(spark, ledger.root.path, commits=1), source(spark), SAMPLE_MONTHS)
     root = Path(ledger.root.path)
-    assert list(root.glob("totals/*/bill_year=2021/bill_month=3/*.parquet"))
-    assert not list(root.glob("items/*/bill_year=2021"))
+    assert list(root.glob("_staged/*/totals/bill_year=2021/bill_month=3/*.parquet"))
+    assert not list(root.glob("**/items/bill_year=2021"))
     assert ledger.bills([MARCH]).stacked().isEmpty()
 
     assert bill_month_by_month(ledger, source(spark), SAMPLE_MONTHS) == SAMPLE_MONTHS[1:]

@@ -2,11 +2,14 @@
 
 from decimal import Decimal
 
-from meterbook import Period, load_delivery, merge_changes, schemas
+import pytest
+
+from meterbook import Period, load_delivery, merge_changes, offer_usages, schemas
 from meterbook.operators.delivery import parse_lines
 from meterbook.plans.loading import usages_with_origin
-from meterbook.sinks.usage_store import REJECTED_CHANGES, REJECTED_LINES
+from meterbook.sinks.usage_store import REJECTED_CHANGES, REJECTED_LINES, REJECTED_OFFERS
 from meterbook.sources.delivery import read_delivery
+from meterbook.sources.tables import SourceError
 from tests.builders import at, change, deletion, delivered, rows_of, table, usages, values_of
 
 FAULTS = {
@@ -80,10 +83,39 @@ def test_a_load_lands_good_lines_once_and_quarantines_the_rest(spark, usage_stor
     assert earlier.count() == 17
 
     version = usage_store.snapshot().version
-    assert load_delivery(usage_store, lines(spark, DELIVERY)).isEmpty()
+    again = rows_of(load_delivery(usage_store, lines(spark, DELIVERY)), "line_id", "status")
+    assert again == list(enumerate(["bad_value"] * 2 + ["known_id"] * 5, 1))
     assert usage_store.snapshot().version == version
 
 
+def typed(usage_id, quantity="1"):
+    return (usage_id, 1, 10, "2021-05-01", quantity, 1, None)
+
+
+@pytest.mark.parametrize("broken", [typed(17), typed(100, "2"), typed(101, None), typed(None)])
+def test_an_append_with_a_broken_row_stores_nothing(spark, usage_store, broken):
+    usage_store.append(usages(spark))
+    with pytest.raises(SourceError, match=f"usage {broken[0]} "):
+        usage_store.append(usages(spark, [typed(100), broken]))
+    assert usage_store.usages().count() == spark.read.parquet(usage_store.root / "usages").count() == 17
+
+
+def test_offered_rows_land_once_and_the_others_are_quarantined(spark, usage_store):
+    usage_store.append(usages(spark))
+    rows = [typed(100, None), typed(100, "2"), typed(100, "3"), typed(17), typed(None)]
+    numbered = [(*row, number) for number, row in enumerate(rows)]
+    offers = table(spark, schemas.schema_of(schemas.USAGES, rank=schemas.LONG), numbered + numbered[1:2])
+
+    statuses = rows_of(offer_usages(usage_store, offers, "rank"), "offer_id", "status", "copies")
+    assert statuses == [(0, "missing", 1), (1, "loaded", 2), (2, "repeat", 1), (3, "known_id", 1), (4, "missing", 1)]
+    assert values_of(offer_usages(usage_store, offers, "rank"), "status") == ["known_id"] * 3 + ["missing"] * 2
+    assert rows_of(usage_store.usages().where("id > 17"), "id", "quantity", "bill_month") == [(100, 2, 5)]
+    assert rows_of(usage_store.read(REJECTED_OFFERS), "line_id", "quantity") == [(0, None), (2, 3), (3, 1), (4, 1)]
+
+    unranked = offer_usages(usage_store, usages(spark, [typed(200), typed(200), typed(200, "2")]))
+    assert values_of(unranked, "status") == ["loaded", "repeat"]
+
+
 def test_text_files_are_numbered_in_order_even_when_split(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "0"})
     files = {"a.csv": [f"a{n}" for n in range(300)], "b.csv": ["", *[f"b{n}" for n in range(700)]]}

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from meterbook import LocalSource, backfill, calculate_bills, rebill, retry_rejected, schemas, verify_bills
+from meterbook.functions.periods import with_period
 from meterbook.operators.changes import apply_changes, touched_bills, winning_changes
 from meterbook.runtime import checkpoint
 from tests.builders import change, deletion, rows_of, source, table, usages
@@ -31,7 +32,7 @@ def corrected(spark, winners):
 
 
 def test_rebilling_touched_bills_ends_like_a_full_run(spark, ledger, winners, corrected):
-    before = backfill(ledger, source(spark), policy="zero_fill").stacked()
+    before = checkpoint(backfill(ledger, source(spark), policy="zero_fill").stacked())
     adjustments = rebill(ledger, corrected, touched_bills(usages(spark), winners), policy="zero_fill")
 
     smallest = Decimal("1E-12")
@@ -48,6 +49,15 @@ def test_rebilling_touched_bills_ends_like_a_full_run(spark, ledger, winners, co
     verify_bills(ledger.bills())
 
 
+def test_rebilling_unchanged_usage_changes_nothing(spark, ledger):
+    before = rows_of(backfill(ledger, source(spark), policy="zero_fill").stacked().drop("id", "parent_id"))
+    everything = with_period(usages(spark))
+    with pytest.raises(TypeError, match="policy"):
+        rebill(ledger, source(spark), everything)
+    assert rebill(ledger, source(spark), everything, policy="zero_fill").isEmpty()
+    assert rows_of(ledger.bills().stacked().drop("id", "parent_id")) == before
+
+
 def test_a_retry_bills_the_cleared_clients_once(spark, ledger, corrected):
     first_bills = rows_of(backfill(ledger, source(spark)).stacked().where("level != 'log'"))
 

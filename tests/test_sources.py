@@ -4,7 +4,7 @@ import pytest
 
 from meterbook import open_source, schemas
 from meterbook.sources.tables import SourceError, conform_usages
-from tests.builders import rows_of, usages
+from tests.builders import at, rows_of, usages
 
 
 def test_no_source_means_the_table_usages(spark):
@@ -73,6 +73,16 @@ def test_other_types_are_converted_when_nothing_is_lost(spark):
     assert rows_of(conformed) == rows_of(usages(spark, [(1, 2, 3, "2021-03-01", "0.25", 4, "1.5")]))
 
 
+@pytest.mark.parametrize("session_zone", ["UTC", "Asia/Tokyo"])
+def test_instants_need_a_named_zone_and_never_take_the_sessions(spark, configure, session_zone):
+    configure({"spark.sql.session.timeZone": session_zone})
+    instants = foreign(spark, u_date="TIMESTAMP '2021-03-31 22:30:00.25Z'")
+    for zone in [None, "UTC') --"]:
+        with pytest.raises(SourceError, match="time zone"):
+            conform_usages(instants, zone)
+    assert rows_of(conform_usages(instants, "Europe/Berlin"), "u_date") == [(at("2021-04-01 00:30:00.25"),)]
+
+
 @pytest.mark.parametrize("columns", [{"ID": "1.5"}, {"price": "0.1234567"}])
 def test_a_value_is_never_rounded_to_fit(spark, columns):
     with pytest.raises(Exception, match="does not fit"):
