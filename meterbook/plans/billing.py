@@ -1,6 +1,6 @@
 """The billing run: one read of the usage, three bill levels and the missing-price log."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,15 @@ from meterbook.operators.joins import union_all
 from meterbook.operators.policies import DEFAULT_POLICY, Policy, unpriced
 from meterbook.operators.price_log import with_provenance
 from meterbook.operators.scope import Scope
+from meterbook.sinks.database import publish_bills
 from meterbook.sinks.ledger import PRICE_LOG, Ledger, bills_in
 from meterbook.sinks.store import Mark, Store, Write
-from meterbook.sources.links import Link
+from meterbook.sources.links import Link, find_link
+from meterbook.sources.tables import SourceError
 from meterbook.sources.usage import LOCAL, LocalSource, UsageSource, open_source
 
+Mode = Literal["replace", "append"]
+
 
 def calculate_bills(*sources: UsageSource, scope: Scope = Scope(), policy: Policy | str = DEFAULT_POLICY) -> Bills:
     """Bill ``scope`` over the usage of all ``sources`` together, without storing anything.
@@ -38,23 +42,44 @@ def run_billing(
     link: Link | str | None = None,
     clients: int | DataFrame | None = None,
     policy: Policy | str = DEFAULT_POLICY,
-    mode: Literal["replace", "append"] = "replace",
+    mode: Mode = "replace",
+    zone: str | None = None,
+    verify: Callable[[Bills], None] | None = None,
 ) -> Bills:
     """Bill one month into the ledger at ``output`` and return what it then holds for that month.
 
-    ``source`` and ``link`` are resolved by :func:`open_source`. ``clients`` is one client id, a
+    ``source``, ``link`` and ``zone`` are resolved by :func:`open_source`. ``clients`` is one client id, a
     table with a ``client_id`` column, or ``None`` for all clients with usage. ``replace`` puts the
     new bills in the place of those stored for the same month and clients; ``append`` keeps both.
     A month that is empty, unset or impossible, like a client without usage, gives no bill.
+    ``verify`` sees the written bills before they are published, and can withhold them by raising.
     """
-    if mode not in ("replace", "append"):
-        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    source = open_source(spark, source, link)
+    replaces = _replaces(mode)
+    source = open_source(spark, source, link, zone)
     scope = Scope.of_month(year, month, clients)
     bills = calculate_bills(source, scope=scope, policy=policy)
-    ledger = Ledger(spark, output)
-    state = ledger.append(bills) if mode == "append" else ledger.replace(bills, scope)
-    return bills_in(state, scope.periods)
+    withdrawn = [scope] if replaces else []
+    return bills_in(Ledger(spark, output).replace(bills, *withdrawn, verify=verify), scope.periods)
+
+
+def publish_run(
+    spark: SparkSession,
+    *,
+    year: int | None,
+    month: int | None,
+    target: Link | str,
+    source: UsageSource | str | None = None,
+    clients: int | DataFrame | None = None,
+    policy: Policy | str = DEFAULT_POLICY,
+    mode: Mode = "replace",
+) -> int:
+    """Like :func:`run_billing`, but into the database behind the link ``target``. Returns the run's number there."""
+    replaces = _replaces(mode)
+    if (link := find_link(spark, target)) is None:
+        raise SourceError("name the link to the database that is to hold the bills")
+    scope = Scope.of_month(year, month, clients)
+    bills = calculate_bills(open_source(spark, source), scope=scope, policy=policy)
+    return publish_bills(bills, link, replacing=scope if replaces else None)
 
 
 def backfill(
@@ -93,7 +118,7 @@ def bill_month_by_month(
         finished = Mark(f"{run_name}:{source.name}:{policy.value}:{period.year}-{period.month}")
         if not ledger.snapshot().has_reached(finished):
             scope = Scope.of_month(*period)
-            ledger.replace(calculate_bills(source, scope=scope, policy=policy), scope, finished)
+            ledger.replace(calculate_bills(source, scope=scope, policy=policy), scope, mark=finished)
             billed.append(period)
     return billed
 
@@ -106,4 +131,10 @@ def log_missing_prices(*sources: LocalSource, output: str) -> DataFrame:
     table = PRICE_LOG._replace(name="unpriced_items")
     log = union_all(with_provenance(item_groups(unpriced(source.usages)), source.name, LOCAL) for source in sources)
     store = Store(log.sparkSession, output, [table])
-    return store.commit(lambda state: [Write(table, log, replaces=state.parts_of(table))]).read(table)
+    return store.commit(lambda state: [Write(table, log, replaces=state.files_of(table))]).read(table)
+
+
+def _replaces(mode: Mode) -> bool:
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    return mode == "replace"

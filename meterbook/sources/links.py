@@ -64,14 +64,13 @@ class Link:
         """SQL that reverses :meth:`clock_to_text`."""
         return f"TIMESTAMP({text})" if self._is_derby else f"CAST({text} AS TIMESTAMP)"
 
-    def shares(self, column: str) -> list[str]:
-        """One SQL condition per connection; every whole number in ``column`` meets exactly one.
+    @property
+    def max_digits(self) -> int:
+        """How many digits a decimal can have there. The database refuses a larger amount rather than change it."""
+        return 31 if self.url.startswith(("jdbc:derby:", "jdbc:db2:")) else 38
 
-        Remainders spread evenly where ranges would not, since ids come with very large gaps. The
-        prime does the same for ids that rise in even steps.
-        """
-        remainder = f"{{fn MOD({{fn ABS({{fn MOD({column}, 1009)}})}}, {self.connections})}}"
-        return [f"{remainder} = {share}" for share in range(self.connections)]
+    def day_of_month(self, clock: str) -> str:
+        return f"DAY({clock})" if self._is_derby else f"{{fn DAYOFMONTH({clock})}}"
 
     def read(self, spark: SparkSession, queries: Iterable[str]) -> DataFrame:
         """The rows of all ``queries``, each run by the database on a connection of its own."""
@@ -121,15 +120,18 @@ class Transaction:
         """Run a statement and return the number of rows it changed."""
         return self._statement.executeLargeUpdate(sql)
 
-    def number(self, sql: str) -> int:
-        """The single whole number that a query gives; 0 for null."""
+    def numbers(self, sql: str) -> list[int]:
+        """The whole numbers in the single row that a query gives; 0 for null."""
         result = self._statement.executeQuery(sql)
         try:
             result.next()
-            return result.getLong(1)
+            return [int(result.getBigDecimal(at + 1) or 0) for at in range(result.getMetaData().getColumnCount())]
         finally:
             result.close()
 
+    def number(self, sql: str) -> int:
+        return self.numbers(sql)[0]
+
     def has_table(self, name: str) -> bool:
         """Whether the connection's schema holds a table created under this unquoted name."""
         catalog = self._connection.getMetaData()

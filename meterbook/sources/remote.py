@@ -1,29 +1,50 @@
 """Usage that lives in another database."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import schemas
-from meterbook.operators.aggregates import price_groups
+from meterbook.functions.periods import Period
+from meterbook.operators.aggregates import price_groups, roll_up
 from meterbook.operators.price_log import with_provenance
 from meterbook.operators.scope import Scope
-from meterbook.runtime import checkpoint
+from meterbook.runtime import checkpoint, concurrently
 from meterbook.sources.links import Link, checked_name
-from meterbook.sources.tables import conform
+from meterbook.sources.tables import INCOMPLETE_USAGE, SourceError, conform
+
+READ_ATTEMPTS = 3
+# Some databases take no longer list. More clients than this are sent as ranges of their ids.
+MAX_LISTED_CLIENTS = 1_000
 
 _GROUPS = schemas.schema_of(
     schemas.ITEM_KEY, schemas.USAGE_SPAN, quantity=schemas.QUANTITY_SUM, usage_count=schemas.LONG
 )
+_DAYS_IN_EVERY_MONTH = 28
+_PRIME = 2**31 - 1
 
 
 class SourceChangedError(RuntimeError):
-    """What was read does not match the source's row count, so the source changed meanwhile."""
+    """The source kept changing while it was read, so no single state of it could be had."""
+
+
+class _Checksum(NamedTuple):
+    rows: int
+    incomplete_rows: int
+    digest: int
 
 
 @dataclass(frozen=True)
 class RemoteSource:
-    """A usage table behind a link. Reads are spread over the link's connections."""
+    """A usage table behind a link.
+
+    Each of the link's connections reads one range of dates, which an index or a partition can serve
+    and which splits even the largest client.
+    """
 
     spark: SparkSession
     name: str
@@ -32,31 +53,26 @@ class RemoteSource:
     def __post_init__(self):
         checked_name(self.name)
 
+    @property
+    def usages(self) -> DataFrame:
+        """All rows with the declared types, fetched anew by every action."""
+        return self._rows(self._date_ranges(Scope()))
+
     def read_item_groups(self, scope: Scope) -> DataFrame:
-        """The item groups in ``scope``. The database filters and groups; no usage row travels.
+        """The item groups in ``scope``, all of one state of the source. No ungrouped row travels."""
 
-        All groups of one client come from one statement, and the row count reveals a load that
-        landed between two statements. After the checkpoint nothing asks the database again.
-        """
-        queries = [self._groups_query(f"{_condition(scope)} AND {share}") for share in self.link.shares("client_id")]
-        groups = checkpoint(price_groups(conform(self.link.read(self.spark, queries), _GROUPS)))
-        self.verify_count(groups.selectExpr("coalesce(sum(usage_count), 0)").first()[0], scope)
+        def read(conditions: list[str]) -> DataFrame:
+            parts = conform(self.link.read(self.spark, map(self._groups_query, conditions)), _GROUPS)
+            return price_groups(roll_up(parts, schemas.ITEM, *schemas.SPAN, "quantity", "usage_count"))
+
+        groups = self._read_one_state(scope, read, "coalesce(sum(usage_count), 0)")
         return with_provenance(scope.filter_listed(groups), self.name, self.link.name)
 
     def read_month(self, year: int | None, month: int | None) -> DataFrame:
-        """The usage rows of one month, with the declared types."""
-        scope = Scope.of_month(year, month)
-        columns = ", ".join(
-            f"{self.link.clock_to_text(name)} AS {name}" if name == "u_date" else name for name in schemas.USAGE_COLUMNS
-        )
-        queries = [
-            f"SELECT {columns} FROM {self.name} WHERE {_condition(scope)} AND {share}"
-            for share in self.link.shares("id")
-        ]
-        return conform(self.link.read(self.spark, queries), schemas.USAGES)
+        """The usage rows of one month, all of one state of the source."""
+        return self._read_one_state(Scope.of_month(year, month), self._rows, "count(*)")
 
     def count(self, scope: Scope) -> int:
-        """How many rows the source holds for the periods and the single client of ``scope``."""
         with self.link.transaction(self.spark) as database:
             return database.number(f"SELECT COUNT(*) FROM {self.name} WHERE {_condition(scope)}")
 
@@ -65,6 +81,60 @@ class RemoteSource:
         if received != (held := self.count(scope)):
             raise SourceChangedError(f"{self.name}@{self.link.name} holds {held} rows, but {received} were read")
 
+    def _read_one_state(self, scope: Scope, read: Callable[[list[str]], DataFrame], row_count: str) -> DataFrame:
+        """Checkpoint what ``read`` fetches, and accept it if no value changed from before it began until after it.
+
+        Separate connections share no snapshot, so the database sums up each range before and after.
+        """
+        conditions = self._date_ranges(scope)
+        watched = [*conditions, "u_date IS NULL"]
+        after = self._checksums(watched)
+        for _ in range(READ_ATTEMPTS):
+            if any(checksum.incomplete_rows for checksum in after):
+                raise SourceError(f"{self.name}@{self.link.name} has usage that lacks a required value")
+            before, result, after = after, checkpoint(read(conditions)), self._checksums(watched)
+            if before == after and result.selectExpr(row_count).first()[0] == sum(each.rows for each in after):
+                return result
+        raise SourceChangedError(f"{self.name}@{self.link.name} changed during each of {READ_ATTEMPTS} reads")
+
+    def _checksums(self, conditions: list[str]) -> list[_Checksum]:
+        figures = f"COUNT(*), SUM(CASE WHEN {INCOMPLETE_USAGE} THEN 1 ELSE 0 END), SUM({_row_digest(self.link)})"
+
+        def ask(condition: str) -> _Checksum:
+            with self.link.transaction(self.spark) as database:
+                return _Checksum(*database.numbers(f"SELECT {figures} FROM {self.name} WHERE {condition}"))
+
+        return concurrently(self.spark, [partial(ask, condition) for condition in conditions])
+
+    def _date_ranges(self, scope: Scope) -> list[str]:
+        """Conditions that divide ``scope`` into stretches of about equally many days, the outer ones open-ended."""
+        months = sorted(period for period in self._months(scope) if period.exists)
+        days = [len(months) * _DAYS_IN_EVERY_MONTH * at // self.link.connections for at in range(self.link.connections)]
+        cuts = [
+            "{{ts '{:04d}-{:02d}-{:02d} 00:00:00'}}".format(*months[month], day + 1)
+            for month, day in sorted({divmod(day, _DAYS_IN_EVERY_MONTH) for day in days if day})
+        ]
+        return [
+            " AND ".join(filter(None, [_condition(scope), start and f"u_date >= {start}", end and f"u_date < {end}"]))
+            for start, end in pairwise([None, *cuts, None])
+        ]
+
+    def _months(self, scope: Scope) -> list[Period]:
+        if scope.periods is not None:
+            return list(scope.periods)
+        ends = ", ".join(f"{{fn {part}({end}(u_date))}}" for end in ("MIN", "MAX") for part in ("YEAR", "MONTH"))
+        with self.link.transaction(self.spark) as database:
+            found = database.numbers(f"SELECT {ends} FROM {self.name}")
+        held = Period(*found[:2]).through(Period(*found[2:]))
+        return [period for period in held if scope.month in (None, period.month)]
+
+    def _rows(self, conditions: list[str]) -> DataFrame:
+        columns = ", ".join(
+            f"{self.link.clock_to_text(name)} AS {name}" if name == "u_date" else name for name in schemas.USAGE_COLUMNS
+        )
+        queries = [f"SELECT {columns} FROM {self.name} WHERE {condition}" for condition in conditions]
+        return conform(self.link.read(self.spark, queries), schemas.USAGES)
+
     def _groups_query(self, condition: str) -> str:
         key = ", ".join(schemas.ITEM)
         return f"""
@@ -85,13 +155,36 @@ class RemoteSource:
 
 
 def _condition(scope: Scope) -> str:
-    """``scope`` in portable SQL. Months are date ranges, which an index or a partition can serve."""
-    months = "1 = 1"
+    """``scope`` in portable SQL."""
+    codes = {"{fn MONTH(u_date)}": scope.month, "client_id": scope.client, "unit_of_measure": scope.unit}
+    tests = [f"{column} = {code:d}" for column, code in codes.items() if code is not None]
     if scope.periods is not None:
         ranges = [
             f"u_date >= {{ts '{period.start}'}} AND u_date < {{ts '{period.shifted(1).start}'}}"
             for period in scope.periods
             if period.exists
         ]
-        months = " OR ".join(ranges) or "1 = 0"
-    return f"({months})" if scope.client is None else f"({months}) AND client_id = {scope.client:d}"
+        tests.append(f"({' OR '.join(ranges) or '1 = 0'})")
+    if scope.listed is not None:
+        ranges = scope.listed.ranges
+        if 0 < sum(high - low + 1 for low, high in ranges) <= MAX_LISTED_CLIENTS:
+            clients = [str(client) for low, high in ranges for client in range(low, high + 1)]
+            tests.append(f"client_id IN ({', '.join(clients)})")
+        else:
+            tests.append(scope.listed.condition())
+    return " AND ".join(tests) or "1 = 1"
+
+
+def _row_digest(link: Link) -> str:
+    """Portable SQL for a number that depends on every value of a row, and on which row has which value."""
+    day = "({fn YEAR(u_date)} * 12 + {fn MONTH(u_date)}) * 31 + " + link.day_of_month("u_date")
+    second = "({fn HOUR(u_date)} * 60 + {fn MINUTE(u_date)}) * 60 + {fn SECOND(u_date)}"
+    amounts = ["quantity * 1000000", "COALESCE(price * 2000000, 1)"]
+    values = ["1", "client_id", "type_id", "unit_of_measure", day, second, *amounts]
+
+    def reduced(value: str) -> str:
+        return f"{{fn MOD(CAST({value} AS BIGINT), {_PRIME})}}"
+
+    mixed = " + ".join(f"{reduced(value)} * {pow(48_271, place, 2**27 - 39)}" for place, value in enumerate(values, 1))
+    row_weight = f"({reduced('id')} + {_PRIME // 2})"
+    return f"CAST({reduced(f'{reduced(mixed)} * {row_weight}')} AS DECIMAL(28,0))"

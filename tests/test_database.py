@@ -1,15 +1,33 @@
 """Reading usage from, and publishing bills to, another database. An embedded one stands in."""
 
+from dataclasses import replace
+from functools import partial
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from meterbook import Link, Scope, calculate_bills, copy_remote_month, open_source, publish_bills, run_billing
+from meterbook import (
+    Link,
+    Scope,
+    calculate_bills,
+    copy_remote_month,
+    open_source,
+    publish_bills,
+    publish_run,
+    query_view,
+    run_billing,
+    verify_bills,
+)
+from meterbook.operators import views
 from meterbook.operators.scope import filter_period
+from meterbook.plans.viewing import ViewCall, query_views
+from meterbook.sinks import database as database_sink
 from meterbook.sinks.database import read_published_bills
 from meterbook.sources.links import LINK_SETTINGS, find_link, trial_database
 from meterbook.sources.remote import SourceChangedError
 from meterbook.sources.tables import SourceError
 from tests.builders import SAMPLE_USAGES, at, rows_of, source, usages, values_of
+from tests.test_views import CALLS
 
 MARCH = Scope.of_month(2021, 3)
 ROWS = [
@@ -67,9 +85,36 @@ def test_only_the_groups_in_scope_leave_the_database(spark, link, monkeypatch):
         return rows
 
     monkeypatch.setattr(Link, "read", counting_read)
-    groups = open_source(spark, "meters.usages", link).read_item_groups(Scope.of_month(2021, 3, 1))
-    assert values_of(groups, "usage_count") == [1, 1, 2]
-    assert travelled == [3]
+    remote = open_source(spark, "meters.usages", replace(link, connections=1))
+    assert values_of(remote.read_item_groups(Scope.of_month(2021, 3, 1)), "usage_count") == [1, 1, 2]
+    remote.read_item_groups(Scope.of_month(2021, 3, usages(spark).where("client_id IN (1, 5)")))
+    remote.read_item_groups(Scope.optional(month=3, unit=3))
+    assert travelled == [3, 4, 1]
+
+
+def test_connections_share_a_month_by_ranges_of_dates(spark, link, monkeypatch):
+    read, days = Link.read, []
+
+    def noting_read(self, spark, queries):
+        days.extend({row.U_DATE[8:10] for row in read(self, spark, [query]).collect()} for query in queries)
+        return read(self, spark, queries)
+
+    monkeypatch.setattr(Link, "read", noting_read)
+    open_source(spark, "meters.usages", link).read_month(2021, 3)
+    assert [(min(share), max(share)) for share in days] == [("01", "07"), ("08", "14"), ("15", "20"), ("28", "31")]
+
+
+def test_rows_and_views_over_a_link_equal_the_local_ones(spark, link):
+    remote, local = open_source(spark, "meters.usages", link), usages(spark, ROWS)
+    assert rows_of(remote.usages) == rows_of(local)
+    results = query_views(spark, remote, [ViewCall(view, **parameters) for view, parameters, _ in CALLS])
+    for found, (view, parameters, _) in zip(results, CALLS):
+        expected = getattr(views, view)(local, **parameters)
+        assert found.select(*expected.columns).dtypes == expected.dtypes
+        assert rows_of(found, *expected.columns) == rows_of(expected)
+    assert query_view(spark, "totals_month", source="meters.usages", link=link, year=2021, month=4).count() == 1
+    with pytest.raises(ValueError, match="unknown view"):
+        query_view(spark, "everything", source=remote)
 
 
 def test_a_copied_month_is_exact_and_can_be_copied_again(spark, link, usage_store):
@@ -97,28 +142,92 @@ def test_a_load_during_the_read_is_noticed(spark, link, usage_store, monkeypatch
     assert usage_store.usages().isEmpty()
 
 
+@pytest.mark.parametrize(
+    "update",
+    [
+        "price = 0 WHERE id = 13",
+        "price = 3.5 - price WHERE id IN (2, 3)",
+        "client_id = 4 WHERE id = 17",
+        "u_date = TIMESTAMP('2021-03-08 00:00:01') WHERE id = 17",
+    ],
+)
+def test_an_update_between_two_statements_makes_the_read_start_again(spark, link, monkeypatch, update):
+    read = Link.read
+
+    def read_around_an_update(self, spark, queries):
+        monkeypatch.undo()
+        queries = list(queries)
+        first_half = read(self, spark, queries[:2]).checkpoint()
+        with link.transaction(spark) as database:
+            database.execute(f"UPDATE meters.usages SET {update}")
+        return first_half.union(read(self, spark, queries[2:]))
+
+    remote = open_source(spark, "meters.usages", link)
+    monkeypatch.setattr(Link, "read", read_around_an_update)
+    assert rows_of(remote.read_item_groups(MARCH)) == rows_of(remote.read_item_groups(MARCH))
+
+
+@pytest.mark.parametrize("column", ["quantity", "u_date"])
+def test_remote_usage_without_a_required_value_is_refused(spark, link, column):
+    with link.transaction(spark) as database:
+        database.execute(f"UPDATE meters.usages SET {column} = NULL WHERE id = 1")
+    with pytest.raises(SourceError, match="lacks a required value"):
+        open_source(spark, "meters.usages", link).read_item_groups(MARCH)
+
+
 @pytest.mark.parametrize("name", ["usages", "meters.usages WHERE 1 = 1"])
 def test_a_bad_remote_name_is_refused(spark, link, name):
     with pytest.raises(SourceError):
         open_source(spark, name, link)
 
 
+def published(spark, link):
+    return read_published_bills(spark, link, MARCH.periods)
+
+
 def test_published_bills_come_back_unchanged_even_if_tasks_ran_twice(spark, link, bills):
-    publish_bills(bills._replace(items=bills.items.union(bills.items)), link, MARCH.periods)
-    assert rows_of(read_published_bills(spark, link, MARCH.periods).stacked()) == rows_of(bills.stacked())
+    assert publish_bills(bills._replace(items=bills.items.union(bills.items)), link, replacing=MARCH) == 1
+    assert rows_of(published(spark, link).stacked().drop("run_number")) == rows_of(bills.stacked())
 
-    publish_bills(bills, link, MARCH.periods)
-    again = read_published_bills(spark, link, MARCH.periods)
+    publish_bills(bills, link, replacing=MARCH)
+    again = published(spark, link)
     assert rows_of(again.outcomes()) == rows_of(bills.outcomes())
     assert values_of(again.totals, "id") == [5, 6, 7, 8]
 
 
+def test_runs_append_and_replace_chosen_clients_without_losing_a_log_record(spark, link, monkeypatch):
+    monkeypatch.setattr(database_sink, "ROWS_PER_TRANSACTION", 10)
+    run = partial(publish_run, spark, year=2021, month=3, target=link, source=source(spark), policy="zero_fill")
+    assert [run(), run(mode="append")] == [1, 2]
+    before = published(spark, link)
+    assert rows_of(before.price_log, "client_id", "run_number") == [(2, 1), (2, 2), (3, 1), (3, 1), (3, 2), (3, 2)]
+
+    run(clients=3, policy="reject")
+    after = published(spark, link)
+    assert rows_of(after.stacked().where("client_id = 3"), "level", "run_number") == [("log", 3)]
+    assert rows_of(after.stacked().where("client_id != 3")) == rows_of(before.stacked().where("client_id != 3"))
+    with link.transaction(spark) as database:
+        assert database.numbers("SELECT COUNT(*), SUM(type_id) FROM price_log") == [2, 30]
+
+
 def test_a_refused_row_leaves_the_database_as_it_was(spark, link, bills):
-    publish_bills(bills, link, MARCH.periods)
+    publish_bills(bills, link, replacing=MARCH)
     for column, value in [("bill_subtotal_id", "999L"), ("id", "1L"), ("cost", "if(id = 2, NULL, cost)")]:
         broken = bills.items.selectExpr(f"* EXCEPT ({column})", f"{value} AS {column}")
         with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
-            publish_bills(bills._replace(items=broken), link, MARCH.periods)
-    assert rows_of(read_published_bills(spark, link, MARCH.periods).stacked()) == rows_of(bills.stacked())
+            publish_bills(bills._replace(items=broken), link, replacing=MARCH)
+    assert rows_of(published(spark, link).stacked().drop("run_number")) == rows_of(bills.stacked())
     with link.transaction(spark) as database:
-        assert database.number("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == 5
+        assert database.number("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == 7
+
+
+def test_a_failure_in_a_later_transaction_leaves_each_client_whole(spark, link, bills, monkeypatch):
+    monkeypatch.setattr(database_sink, "ROWS_PER_TRANSACTION", 5)
+    publish_bills(bills, link, replacing=MARCH)
+    broken = bills.items.selectExpr("* EXCEPT (cost)", "if(client_id = 5, NULL, cost) AS cost")
+    with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+        publish_bills(bills._replace(items=broken), link, replacing=MARCH)
+    held = published(spark, link)
+    verify_bills(held)
+    assert rows_of(held.outcomes()) == rows_of(bills.outcomes())
+    assert {(1, 2), (5, 1)} <= set(rows_of(held.totals, "client_id", "run_number"))
