@@ -5,10 +5,13 @@ from meterbook.operators.bills import Bills
 from meterbook.operators.policies import Policy
 from meterbook.operators.scope import Scope
 from meterbook.operators.views import register_sql_views
-from meterbook.plans.billing import backfill, bill_month_by_month, calculate_bills, run_billing
+from meterbook.plans.billing import backfill, bill_month_by_month, calculate_bills, publish_run, run_billing
 from meterbook.plans.closing import close_month, verify_bills
-from meterbook.plans.loading import copy_remote_month, load_delivery, merge_changes
+from meterbook.plans.loading import copy_remote_month, load_delivery, merge_changes, offer_usages
+from meterbook.plans.notices import write_notices
 from meterbook.plans.rebilling import rebill, retry_rejected
+from meterbook.plans.requests import run_requests
+from meterbook.plans.viewing import query_view
 from meterbook.session import build_session
 from meterbook.sinks.database import publish_bills
 from meterbook.sinks.documents import write_documents
@@ -34,12 +37,17 @@ __all__ = [
     "copy_remote_month",
     "load_delivery",
     "merge_changes",
+    "offer_usages",
     "open_source",
     "publish_bills",
+    "publish_run",
+    "query_view",
     "rebill",
     "register_sql_views",
     "retry_rejected",
     "run_billing",
+    "run_requests",
     "verify_bills",
     "write_documents",
+    "write_notices",
 ]

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import schemas
 from meterbook.files import Folder
-from meterbook.operators.bills import Bills
+from meterbook.functions.periods import Period
 from meterbook.operators.policies import DEFAULT_POLICY, Policy
-from meterbook.plans.billing import run_billing
+from meterbook.plans.billing import publish_run, run_billing
 from meterbook.plans.closing import VerificationError, close_month, verify_bills
-from meterbook.plans.loading import load_delivery, merge_changes
+from meterbook.plans.loading import load_delivery, merge_changes, offer_usages
+from meterbook.plans.notices import write_notices
 from meterbook.plans.rebilling import retry_rejected
+from meterbook.plans.requests import run_requests
 from meterbook.session import build_session
 from meterbook.sinks.documents import write_documents
 from meterbook.sinks.ledger import Ledger
 from meterbook.sinks.usage_store import APPLIED_CHANGES, UsageStore
 from meterbook.sources.tables import SourceError, conform, read_foreign
-from meterbook.sources.usage import open_source
+from meterbook.sources.usage import UsageSource, open_source
 
 # Exit statuses. Python itself ends with 1 on any other error.
 REFUSED = 2
@@ -36,6 +38,11 @@ _OPTIONS = {
     "history": {"help": "usage table or folder with which a new usage store starts"},
     "source": {"help": "usage table name or folder (default: the table usages)"},
     "link": {"help": "name of the link to the database that holds the source (default: local)"},
+    "zone": {"help": "time zone in which to bill a source whose times are instants"},
+    "target": {"required": True, "help": "name of the link to the database that is to hold the bills"},
+    "requests": {"required": True, "help": "Parquet table of billing requests"},
+    "sources": {"required": True, "nargs": "+", "help": "the usage tables or folders that requests may name"},
+    "period": {"type": int, "nargs": 2, "metavar": ("YEAR", "MONTH"), "help": "one month (default: all)"},
     "clients": {"help": "one client id, or a Parquet table with a client_id column (default: all clients)"},
     "policy": {"choices": [policy.value for policy in Policy], "default": DEFAULT_POLICY.value},
     "mode": {"choices": ["replace", "append"], "default": "replace"},
@@ -49,8 +56,7 @@ def bill(spark: SparkSession, options: Namespace) -> None:
         year=options.year,
         month=options.month,
         output=options.ledger,
-        source=options.source,
-        link=options.link,
+        source=_source(spark, options),
         clients=_clients(spark, options.clients),
         policy=options.policy,
         mode=options.mode,
@@ -58,6 +64,28 @@ def bill(spark: SparkSession, options: Namespace) -> None:
     _print_counts(bills.stacked(), "level")
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Bill one month into another database."""
+    run_number = publish_run(
+        spark,
+        year=options.year,
+        month=options.month,
+        target=options.target,
+        source=_source(spark, options),
+        clients=_clients(spark, options.clients),
+        policy=options.policy,
+        mode=options.mode,
+    )
+    print(f"run: {run_number}")
+
+
+def queue(spark: SparkSession, options: Namespace) -> None:
+    """Work off a table of billing requests into a ledger."""
+    sources = {source.name.lower(): source for source in (open_source(spark, name) for name in options.sources)}
+    written = run_requests(read_foreign(spark, options.requests), Ledger(spark, options.ledger), sources)
+    _print_counts(written.selectExpr("if(cost IS NULL, 'rejected', 'billed') AS status"), "status")
+
+
 def close(spark: SparkSession, options: Namespace) -> None:
     """Load a delivery, bill its month and verify the result."""
     bills = close_month(
@@ -66,7 +94,7 @@ def close(spark: SparkSession, options: Namespace) -> None:
         year=options.year,
         month=options.month,
         output=options.output,
-        history=open_source(spark, options.history).usages if options.history else None,
+        history=open_source(spark, options.history, zone=options.zone).usages if options.history else None,
     )
     _print_counts(bills.stacked(), "level")
 
@@ -76,6 +104,11 @@ def load(spark: SparkSession, options: Namespace) -> None:
     _print_counts(load_delivery(UsageStore(spark, options.store), _delivery(spark, options.delivery)), "status")
 
 
+def offer(spark: SparkSession, options: Namespace) -> None:
+    """Load the complete and new rows of a typed usage table into a usage store."""
+    _print_counts(offer_usages(UsageStore(spark, options.store), _source(spark, options).usages), "status")
+
+
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge corrections into a usage store."""
     changes = conform(read_foreign(spark, options.changes), schemas.USAGE_CHANGES)
@@ -84,28 +117,37 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 def retry(spark: SparkSession, options: Namespace) -> None:
     """Bill the client-months that the missing-price log holds back."""
-    source = open_source(spark, options.source, options.link)
-    _print_counts(retry_rejected(Ledger(spark, options.ledger), source), "status")
+    _print_counts(retry_rejected(Ledger(spark, options.ledger), _source(spark, options)), "status")
+
+
+def notices(spark: SparkSession, options: Namespace) -> None:
+    """Write a notice for each record of a ledger's missing-price log, with the prices to supply."""
+    ledger, periods = _stored_ledger(spark, options.ledger), [Period(*options.period)] if options.period else None
+    written = write_notices(ledger, _source(spark, options), _new_folder(spark, options.output), periods)
+    print(f"notices: {written.count()}")
 
 
 def verify(spark: SparkSession, options: Namespace) -> None:
     """Check a ledger for missing values, repeated ids and missing parents."""
-    verify_bills(_stored_bills(spark, options.ledger))
+    verify_bills(_stored_ledger(spark, options.ledger).bills())
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write a ledger's bills as JSON documents into a new folder."""
-    if Folder(spark, options.output).exists():
-        raise FileExistsError(f"{options.output!r} exists already")
-    write_documents(_stored_bills(spark, options.ledger), options.output)
+    write_documents(_stored_ledger(spark, options.ledger).bills(), _new_folder(spark, options.output))
 
 
+_SOURCE = ["source", "link", "zone"]
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
-    bill: ["year", "month", "ledger", "source", "link", "clients", "policy", "mode"],
-    close: ["delivery", "year", "month", "output", "history"],
+    bill: ["year", "month", "ledger", *_SOURCE, "clients", "policy", "mode"],
+    publish: ["year", "month", "target", *_SOURCE, "clients", "policy", "mode"],
+    queue: ["requests", "ledger", "sources"],
+    close: ["delivery", "year", "month", "output", "history", "zone"],
     load: ["delivery", "store"],
+    offer: [*_SOURCE, "store"],
     merge: ["changes", "store"],
-    retry: ["ledger", "source", "link"],
+    retry: ["ledger", *_SOURCE],
+    notices: ["ledger", *_SOURCE, "period", "output"],
     verify: ["ledger"],
     export: ["ledger", "output"],
 }
@@ -139,11 +181,21 @@ def _delivery(spark: SparkSession, path: str) -> DataFrame | str:
     return read_foreign(spark, path) if path.rstrip("/").endswith(".parquet") else path
 
 
-def _stored_bills(spark: SparkSession, path: str) -> Bills:
+def _source(spark: SparkSession, options: Namespace) -> UsageSource:
+    return open_source(spark, options.source, options.link, options.zone)
+
+
+def _new_folder(spark: SparkSession, path: str) -> str:
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"{path!r} exists already")
+    return path
+
+
+def _stored_ledger(spark: SparkSession, path: str) -> Ledger:
     ledger = Ledger(spark, path)
     if ledger.snapshot().version == 0:
         raise SourceError(f"there is no ledger at {path!r}")
-    return ledger.bills()
+    return ledger
 
 
 def _print_counts(rows: DataFrame, column: str) -> None:

@@ -12,7 +12,7 @@ from meterbook.operators import policies
 from meterbook.operators.aggregates import GROUP_FIGURES, roll_up
 from meterbook.operators.joins import broadcast_if_small, union_all
 from meterbook.operators.numbering import Level, assign_ids
-from meterbook.operators.policies import Policy
+from meterbook.operators.policies import Kept, Policy
 from meterbook.operators.price_log import PROVENANCE, log_records
 from meterbook.operators.slicing import Slicing
 from meterbook.runtime import checkpoint
@@ -73,6 +73,11 @@ class Bills(NamedTuple):
             self.price_log,
         )
 
+    def above(self, used: HighestIds) -> "Bills":
+        """Without the rows whose ids were in use already."""
+        newer = [rows.where(f"(id <= {last}) IS NOT TRUE") for rows, last in zip(self, used)]
+        return Bills(*newer, self.price_log)
+
     def stacked(self) -> DataFrame:
         """All four tables in one, told apart by ``level``, with each row's ``parent_id``."""
         return union_all(
@@ -84,8 +89,8 @@ class Bills(NamedTuple):
             ]
         ).drop("bill_total_id", "bill_subtotal_id")
 
-    def summaries(self) -> DataFrame:
-        """One row per total, with the number of subtotals and items that link to it."""
+    def summaries(self, *more: str) -> DataFrame:
+        """One row per total, with the number of subtotals and items that link to it and ``more`` of its columns."""
         items = self.items.groupBy(F.expr("bill_subtotal_id AS id")).agg(F.expr("count(*) AS item_count"))
         children = (
             self.subtotals.join(items, "id", "left")
@@ -93,7 +98,7 @@ class Bills(NamedTuple):
             .agg(F.expr("count(*) AS subtotal_count"), F.expr("sum(item_count) AS item_count"))
         )
         counted = self.totals.join(children, "id", "left").fillna(0, ["subtotal_count", "item_count"])
-        return counted.selectExpr(*BILL, *SUMMARY_FIGURES)
+        return counted.selectExpr(*BILL, *SUMMARY_FIGURES, *more)
 
     def outcomes(self) -> DataFrame:
         """For bills made under ``reject``: a 'billed' row per total, a 'rejected' row per log record."""
@@ -123,16 +128,15 @@ class Bills(NamedTuple):
         )
 
 
-def number_groups(groups: DataFrame, policy: Policy, stops: DataFrame | None = None) -> DataFrame:
+def number_groups(groups: DataFrame, kept: Kept = Kept(), stops: DataFrame | None = None) -> DataFrame:
     """Give checkpointed item groups their ``id``, ``bill_subtotal_id`` and ``bill_total_id``.
 
-    Each level is numbered from 1 in bill order. An id is null where ``policy`` does not bill.
+    Each level is numbered from 1 in bill order. An id is null where its level is not ``kept``.
     """
     rows = groups.withColumn("is_unpriced", F.isnull("price"))
     slicing = Slicing.of(rows, [*SUBTOTAL, "type_id", "is_unpriced", "price"])
-    kept = policies.KEPT[policy]
     numbered = assign_ids(
-        rows if policy is Policy.ZERO_FILL else policies.with_stop(rows, stops),
+        rows if stops is None else policies.with_stop(rows, stops),
         slicing,
         id=Level(slicing.order, kept.item),
         bill_subtotal_id=Level(SUBTOTAL, kept.subtotal),
@@ -155,8 +159,17 @@ def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
         # These policies log exactly the stops.
         log = checkpoint(log)
         stops = broadcast_if_small(log)
-    numbered = number_groups(groups.drop(*PROVENANCE), policy, stops)
+    return _bills_of(number_groups(groups.drop(*PROVENANCE), policies.KEPT[policy], stops), log)
+
+
+def build_mixed_bills(groups: DataFrame) -> Bills:
+    """Like :func:`build_bills`, for checkpointed groups that name their bill's ``policy`` and have one source each."""
+    stops = broadcast_if_small(checkpoint(policies.first_unpriced(groups)))
+    log = union_all(log_records(groups.where(F.col("policy") == policy.value), policy) for policy in Policy)
+    return _bills_of(number_groups(groups.drop(*PROVENANCE), policies.KEPT_BY_NAMED_POLICY, stops), log)
+
 
+def _bills_of(numbered: DataFrame, log: DataFrame) -> Bills:
     def level(id_column: str) -> DataFrame:
         return numbered.withColumn("id", F.col(id_column)).where("id IS NOT NULL")
 

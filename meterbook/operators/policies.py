@@ -49,6 +49,13 @@ KEPT = {
     Policy.REJECT: Kept(total=NO_STOP, subtotal=NO_STOP, item=NO_STOP),
     Policy.PARTIAL: Kept(subtotal=UP_TO_STOP_UNIT, item=BEFORE_STOP),
 }
+# The same for item groups that name their policy in a column.
+KEPT_BY_NAMED_POLICY = Kept(
+    *[
+        " OR ".join(f"policy = '{policy.value}' AND ({condition})" for policy, condition in zip(KEPT, conditions))
+        for conditions in zip(*KEPT.values())
+    ]
+)
 
 
 def unpriced(rows: DataFrame) -> DataFrame:

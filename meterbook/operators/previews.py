@@ -1,7 +1,6 @@
 """What billing runs would bill, log and charge, worked out without running them."""
 
 from collections.abc import Mapping
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from meterbook.functions.money import or_zero
 from meterbook.operators.aggregates import roll_up
 from meterbook.operators.joins import attach, union_all
-from meterbook.operators.policies import BEFORE_STOP, DEFAULT_POLICY, Policy, with_stop
+from meterbook.operators.policies import BEFORE_STOP, with_stop
+from meterbook.operators.requests import NO_MONTH, judge_requests
 from meterbook.schemas import BILL, PERIOD
 
 
@@ -55,10 +55,8 @@ def request_outcomes(requests: DataFrame, groups_by_source: Mapping[str, DataFra
     )
     key = ["source", *BILL]
     covered = bills.groupingSets([key, ["source", *PERIOD]], *key).agg(*_policy_figures())
-    asked = requests.withColumns(
-        {"source": _choice("source_name", default_source), "policy": _choice("price_policy", DEFAULT_POLICY.value)}
-    )
-    accepted = F.col("source").isin(*groups_by_source) & F.col("policy").isin([policy.value for policy in Policy])
+    asked = judge_requests(requests, list(groups_by_source), default_source)
+    accepted = F.expr(f"reason IS NULL OR reason = '{NO_MONTH}'")
     figures = {
         "bill_count": F.expr("coalesce(if(policy = 'reject', bills - stopped, bills), 0)"),
         "log_count": F.expr("coalesce(if(policy = 'zero_fill', unpriced, stopped), 0)"),
@@ -80,9 +78,3 @@ def _policy_figures() -> list[Column]:
         F.expr("sum(cost) AS cost"),
         or_zero(F.expr("sum(cost) FILTER (WHERE unpriced = 0)")).alias("clean_cost"),
     ]
-
-
-def _choice(column: str, default: str) -> Column:
-    # `lower` would also fold letters outside ASCII onto the known names.
-    text = F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)
-    return F.when(text != "", text).otherwise(default)

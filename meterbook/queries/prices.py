@@ -6,16 +6,16 @@ from meterbook.analytics import missing_prices, prices
 from meterbook.operators.aggregates import item_groups
 from meterbook.operators.previews import compare_policies, request_outcomes
 from meterbook.operators.price_log import mark_stops, with_message
-from meterbook.plans.billing import log_missing_prices
+from meterbook.plans.billing import backfill, log_missing_prices
+from meterbook.plans.notices import write_notices
 from meterbook.queries import sql_parts as sql
+from meterbook.queries.common import USAGE_TABLES, new_ledger
 from meterbook.runtime import scratch_folder
 from meterbook.schemas import UNPRICED_GROUPS
 from meterbook.sources.archive import read_archived_log
 from meterbook.sources.tables import read_table, read_usages
 from meterbook.sources.usage import DEFAULT_SOURCE, LocalSource
 
-USAGE_TABLES = ["usages", "branch_usages"]
-
 _BOTH_SOURCES = sql.rated(
     "(SELECT 'usages' AS source_name, * FROM usages UNION ALL SELECT 'branch_usages', * FROM branch_usages)"
 )
@@ -53,6 +53,24 @@ FROM log_missing_prices
 """
 
 
+def bill_run_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill the history, then write a notice for each client-month held back, with the prices to supply."""
+    ledger, source = new_ledger(spark), LocalSource.of_table(spark, data_dir)
+    backfill(ledger, source)
+    return write_notices(ledger, source, scratch_folder(spark, "notices"))
+
+
+BILL_RUN_NOTICES_SQL = f"""
+SELECT {sql.BILL}, unit_of_measure, type_id,
+       concat('Client ', client_id, ', month ', bill_month, ' of ', bill_year, ': type ', type_id, ' needs a price.',
+              ' Unpriced records: ', usage_count, ', from ', strftime(first_usage_date, '%Y-%m-%d %H:%M:%S'),
+              ' to ', strftime(last_usage_date, '%Y-%m-%d %H:%M:%S'),
+              ', quantity ', quantity, ' in unit ', unit_of_measure, ' altogether.') AS message,
+       list_sort(list(struct_pack(unit_of_measure, type_id, usage_count)) OVER (PARTITION BY {sql.BILL})) AS to_supply
+FROM {sql.ordered_items()} WHERE price IS NULL QUALIFY unpriced_so_far = 1
+"""
+
+
 def policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the three policies bills, logs and holds back, month by month."""
     return compare_policies(item_groups(read_usages(spark, data_dir)))
@@ -85,11 +103,7 @@ WITH bills AS (
     SELECT source_name AS source, {sql.BILL}, {sql.COST},
            count(DISTINCT (unit_of_measure, type_id)) FILTER (price IS NULL) AS unpriced
     FROM {_BOTH_SOURCES} GROUP BY ALL),
-asked AS (
-    SELECT *, coalesce(nullif(lower(trim(source_name, ' ')), ''), 'usages') AS source,
-              coalesce(nullif(lower(trim(price_policy, ' ')), ''), 'reject') AS policy,
-              source IN ('usages', 'branch_usages') AND policy IN ('zero_fill', 'reject', 'partial') AS accepted
-    FROM bill_requests)
+asked AS {sql.REQUESTS}
 SELECT request_id, 'ok' AS status, count(cost) FILTER (policy != 'reject' OR unpriced = 0) AS bill_count,
        CAST(coalesce(sum(if(policy = 'zero_fill', unpriced, sign(unpriced))), 0) AS BIGINT) AS log_count,
        coalesce(sum(cost) FILTER (policy != 'reject' OR unpriced = 0), 0) AS cost

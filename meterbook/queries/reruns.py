@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.files import Folder
 from meterbook.functions.periods import Period, with_period
 from meterbook.operators.changes import apply_changes, touched_bills, winning_changes
 from meterbook.operators.joins import union_all
@@ -15,9 +16,10 @@ from meterbook.operators.upkeep import inherit_from_totals
 from meterbook.plans.billing import backfill, bill_month_by_month, calculate_bills
 from meterbook.plans.loading import load_delivery
 from meterbook.plans.rebilling import rebill, retry_rejected
+from meterbook.plans.requests import run_requests
 from meterbook.queries import sql_parts as sql
 from meterbook.queries.billing import run_billing_month
-from meterbook.queries.common import BILLING_MONTH, DELIVERY_MONTH, new_ledger, new_usage_store
+from meterbook.queries.common import BILLING_MONTH, DELIVERY_MONTH, USAGE_TABLES, new_ledger, new_usage_store
 from meterbook.runtime import checkpoint, concurrently, scratch_folder
 from meterbook.schemas import BILL
 from meterbook.sinks.ledger import ITEMS, Ledger, bills_in
@@ -119,6 +121,30 @@ FROM held LEFT JOIN corrected USING ({sql.BILL})
 """
 
 
+def run_bill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the queue of billing requests into one ledger; tell which request wrote each client's month."""
+    sources = {name: LocalSource.of_table(spark, data_dir, name) for name in USAGE_TABLES}
+    return run_requests(read_table(spark, data_dir, "bill_requests"), new_ledger(spark), sources)
+
+
+RUN_BILL_REQUESTS_SQL = f"""
+WITH items AS (
+    SELECT 'usages' AS source, * FROM {sql.ordered_items()}
+    UNION ALL SELECT 'branch_usages', * FROM {sql.ordered_items(sql.rated("branch_usages"))}),
+deciding AS (
+    SELECT bills.*, request_id, source, policy
+    FROM (SELECT DISTINCT {sql.BILL} FROM items) bills JOIN {sql.REQUESTS} asked USING (bill_year, bill_month)
+    WHERE accepted AND coalesce(asked.client_id = bills.client_id, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY bill_year, bill_month, bills.client_id ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT {sql.BILL}, request_id, sum(cost) FILTER (policy != 'reject' OR unpriced_in_bill = 0) AS cost,
+       count(*) FILTER (policy = 'zero_fill' OR if(policy = 'reject', unpriced_in_bill, unpriced_so_far) = 0)
+           AS item_count,
+       count(*) FILTER (price IS NULL AND (policy = 'zero_fill' OR unpriced_so_far = 1)) AS log_count
+FROM deciding JOIN items USING (source, {sql.BILL}) GROUP BY {sql.BILL}, request_id
+"""
+
+
 class DrillStop(Exception):
     """The deliberate end of a run in a restart drill."""
 
@@ -130,10 +156,10 @@ class DrillLedger(Ledger):
         super().__init__(spark, root)
         self.commits = commits
 
-    def write_table(self, write: Write, write_id: str) -> list[str]:
+    def write_table(self, write: Write, stage: Folder) -> list[str]:
         if write.table is ITEMS and self.snapshot().version >= self.commits:
             raise DrillStop
-        return super().write_table(write, write_id)
+        return super().write_table(write, stage)
 
 
 def bill_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,6 +114,12 @@ def with_provenance(stored: str, source_name: str, source_link: str) -> str:
         FROM ({stored})"""
 
 
+REQUESTS = """(
+    SELECT *, coalesce(nullif(lower(trim(source_name, ' ')), ''), 'usages') AS source,
+              coalesce(nullif(lower(trim(price_policy, ' ')), ''), 'reject') AS policy,
+              source IN ('usages', 'branch_usages') AND policy IN ('zero_fill', 'reject', 'partial') AS accepted
+    FROM bill_requests)"""
+
 CORRECTED_USAGES = f"""(
     WITH winners AS (
         SELECT usage_id AS id, * FROM usage_changes

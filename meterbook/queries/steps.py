@@ -137,7 +137,7 @@ LINK_SUBTOTALS_SQL = f"SELECT *, dense_rank() OVER (ORDER BY {sql.BILL}) AS bill
 
 def link_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item group with the id of its subtotal."""
-    return number_groups(checkpoint(_item_groups(spark, data_dir)), Policy.ZERO_FILL).drop("id", "bill_total_id")
+    return number_groups(checkpoint(_item_groups(spark, data_dir))).drop("id", "bill_total_id")
 
 
 LINK_ITEMS_SQL = f"SELECT *, dense_rank() OVER (ORDER BY {sql.SUBTOTAL}) AS bill_subtotal_id FROM {sql.item_groups()}"

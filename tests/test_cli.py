@@ -34,7 +34,10 @@ def test_a_month_from_delivery_to_documents(spark, tmp_path, capsys):
 
     close = f"close --delivery {delivery} --year 2021 --month 5 --output {tmp_path}/out --history {tmp_path}/history"
     assert run(capsys, close) == (0, ["item: 1", "log: 1", "subtotal: 1", "total: 1"])
-    assert run(capsys, f"load --delivery {delivery} --store {store}") == (0, [])
+    assert run(capsys, f"load --delivery {delivery} --store {store}") == (0, ["bad_value: 1", "known_id: 3"])
+    assert run(capsys, f"offer --source {tmp_path}/history --store {store}") == (0, ["known_id: 17"])
+    notices = f"notices --ledger {ledger} --source {store} --period 2021 5 --output {tmp_path}/notices"
+    assert run(capsys, notices) == (0, ["notices: 1"])
     assert run(capsys, f"merge --changes {tmp_path}/changes --store {store}") == (0, ["replaced: 1"])
     assert run(capsys, f"retry --ledger {ledger} --source {store}") == (0, ["billed: 1"])
     one_client = f"bill --year 2021 --month 3 --clients 3 --policy partial --ledger {ledger} --source {store}"
@@ -56,11 +59,20 @@ def test_clients_can_be_listed_in_a_table(spark, tmp_path, ledger, capsys):
     assert rows_of(ledger.bills().outcomes(), "client_id", "status") == [(3, "rejected"), (4, "billed")]
 
 
-def test_a_close_that_wrote_broken_bills_fails(spark, tmp_path, capsys, monkeypatch):
+def test_a_queue_names_its_sources_by_their_folders(spark, tmp_path, ledger, capsys):
+    usages(spark).write.parquet(str(tmp_path / "North.parquet"))
+    requests = table(spark, schemas.BILL_REQUESTS, [(1, "2021-04-01", 2021, 3, None, "north", None)])
+    requests.write.parquet(str(tmp_path / "requests"))
+    queue = f"queue --requests {tmp_path}/requests --ledger {ledger.root.path} --sources {tmp_path}/North.parquet"
+    assert run(capsys, queue) == (0, ["billed: 3", "rejected: 2"])
+
+
+def test_a_close_that_wrote_broken_bills_fails_and_shows_none(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(policies, "zero_fill_price", lambda items: items.withColumn("price", F.lit(None)))
     status, printed = run(capsys, f"close --delivery {deliver(tmp_path)} --year 2021 --month 5 --output {tmp_path}/out")
     assert status == cli.VERIFICATION_FAILED
     assert "items.price is required" in printed[0]
+    assert Ledger(spark, tmp_path / "out" / "ledger").bills().stacked().isEmpty()
 
 
 def test_a_broken_ledger_and_a_bad_name_have_their_own_status(spark, ledger, capsys):
