@@ -1,8 +1,8 @@
 """A convolutional network over the bytes of a text, with its training, in numpy.
 
 The text is covered by chunks that overlap by one filter width, so the filters see each position
-once. Each filter's response is max-pooled per chunk. The mean and the maximum of these over all
-chunks feed a logistic unit.
+once. Each filter's response is max-pooled per chunk, and the means of these over all chunks feed a
+logistic unit.
 """
 
 from typing import NamedTuple
@@ -13,15 +13,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from meterbook.llm.workers import enumerate_parts, flat_bytes, offsets_of
 
-FILTERS = 16
+EMBEDDING_SIZE = 12
+FILTERS = 32
 FILTER_WIDTH = 6
 CHUNK_STRIDE = 64
 # No UTF-8 text holds this byte, which fills up a text's last chunk.
 FILL = 0xFF
 
 BATCH_TEXTS = 32
-LEARNING_RATE = 0.03
-WEIGHT_DECAY = 0.01
+# A training step looks at a random stretch of each of its texts, so that long ones do not dominate.
+TRAINING_CHUNKS = 16
+WEIGHT_DECAY = 0.05
 _CHUNKS_AT_ONCE = 1024
 
 
@@ -42,38 +44,61 @@ class Chunks(NamedTuple):
         rows[np.arange(size) >= (offsets[text + 1] - starts)[:, None]] = FILL
         return cls(np.ascontiguousarray(rows.T), offsets_of(counts))
 
+    def stretches(self, texts: np.ndarray, random: np.random.Generator) -> "Chunks":
+        sizes = np.diff(self.bounds)[texts]
+        counts = np.minimum(sizes, TRAINING_CHUNKS)
+        starts = self.bounds[texts] + random.integers(sizes - counts + 1)
+        text, number = enumerate_parts(counts)
+        return Chunks(self.data[:, starts[text] + number], offsets_of(counts))
+
 
 class ByteNetwork(NamedTuple):
-    """``filters[k, byte, f]`` is what a byte at place k of the window adds to filter f."""
+    """``filters[k]`` maps the embedding of the byte at place k of a window to its part of each filter's response."""
 
+    embedding: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 200, seed: int = 0) -> "ByteNetwork":
-        """Minimise the cross-entropy against ``labels`` (0 or 1) with Adam. Without texts every score is a half."""
+    def untrained(cls, random: np.random.Generator) -> "ByteNetwork":
+        """Every score is a half. Bytes of one kind start out alike, so what is learned of one carries over."""
+        kinds = [bytes.islower, bytes.isupper, bytes.isdigit, bytes.isspace, bytes.isascii, bytes([FILL]).__ne__, bool]
+        embedding = random.normal(0, 0.5, (256, EMBEDDING_SIZE))
+        for byte in range(256):
+            embedding[byte, [is_kind(bytes([byte])) for is_kind in kinds].index(True)] += 1
+        filters = random.normal(0, 0.3, (FILTER_WIDTH, EMBEDDING_SIZE, FILTERS))
+        return cls(*map(np.float32, [embedding, filters, np.zeros(FILTERS), np.zeros(FILTERS), [0]]))
+
+    @classmethod
+    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> "ByteNetwork":
+        """Minimise the cross-entropy against ``labels`` with Adam, drawing 0 and 1 equally often."""
         random = np.random.default_rng(seed)
-        filters = random.normal(0, 0.1, (FILTER_WIDTH, 256, FILTERS))
-        network = cls(*[np.float32(values) for values in (filters, np.zeros(FILTERS), np.zeros(2 * FILTERS), [0])])
+        network = cls.untrained(random)
+        if not len(texts):
+            return network
+        chunks, rarity = Chunks.of(texts), 1 / np.bincount(labels)[labels]
+        batches = random.choice(len(texts), (steps, BATCH_TEXTS), p=rarity / rarity.sum())
+        # Each filter starts out just active on nearly all chunks.
+        pooled = network._responses(chunks.stretches(batches[0], random)).max(axis=1)
+        network.filter_bias[:] = -np.quantile(pooled, 0.05, axis=0)
+
         means, squares = [0] * len(network), [0] * len(network)
-        for step in range(1, steps + 1 if len(texts) else 0):
-            batch = random.choice(len(texts), min(BATCH_TEXTS, len(texts)), replace=False)
-            rate = LEARNING_RATE * min(1, 2 - 2 * (step - 1) / steps)
-            gradients = network.gradients(Chunks.of(texts.take(batch)), labels[batch])
-            for index, (values, gradient) in enumerate(zip(network, gradients)):
+        for step, batch in enumerate(batches, 1):
+            gradients = network.gradients(chunks.stretches(batch, random), labels[batch])
+            for index, (values, gradient, rate) in enumerate(zip(network, gradients, _LEARNING_RATES)):
                 means[index] = 0.9 * means[index] + 0.1 * gradient
                 squares[index] = 0.99 * squares[index] + 0.01 * gradient**2
                 direction = means[index] / (1 - 0.9**step) / (np.sqrt(squares[index] / (1 - 0.99**step)) + 1e-4)
-                values -= rate * (direction + WEIGHT_DECAY * values)
+                values -= rate * min(1, 2 - 2 * (step - 1) / steps) * (direction + WEIGHT_DECAY * values)
         return network
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of label 1 for each text."""
-        chunks = Chunks.of(texts)
+        """The probability of label 1 for each whole text."""
+        chunks, by_byte = Chunks.of(texts), self.embedding @ self.filters
         # Tables over pairs of bytes halve the lookups.
-        tables = (self.filters[::2, :, None] + self.filters[1::2, None, :]).reshape(-1, 256 * 256, FILTERS)
+        tables = (by_byte[::2, :, None] + by_byte[1::2, None, :]).reshape(-1, 256 * 256, FILTERS)
         pooled = np.full((chunks.data.shape[1], FILTERS), -np.inf, np.float32)
         for start in range(0, len(pooled), _CHUNKS_AT_ONCE):
             data = chunks.data[:, start : start + _CHUNKS_AT_ONCE].astype(np.intp)
@@ -84,32 +109,39 @@ class ByteNetwork(NamedTuple):
 
     def gradients(self, chunks: Chunks, labels: np.ndarray) -> "ByteNetwork":
         """The gradient of the mean cross-entropy, in the shape of the network."""
-        responses = _look_up_and_add(self.filters, sliding_window_view(chunks.data, CHUNK_STRIDE, axis=0))
+        responses = self._responses(chunks)
         best_places = responses.argmax(axis=1)
         pooled = np.take_along_axis(responses, best_places[:, None], axis=1)[:, 0]
         active, features, scores = self._combine(pooled, chunks.bounds)
 
         counts, errors = np.diff(chunks.bounds), (scores - labels) / len(labels)
-        text = np.repeat(np.arange(len(labels)), counts)
-        by_mean, by_maximum = np.split(errors[:, None] * self.weights, 2, axis=1)
-        is_top = active == features[text, FILTERS:]
-        by_maximum = by_maximum / np.add.reduceat(is_top, chunks.bounds[:-1])
-        by_pooled = ((by_mean / counts[:, None])[text] + by_maximum[text] * is_top) * (active > 0)
-
-        chunk, by_filters = np.arange(len(text))[:, None], []
+        by_pooled = np.repeat(errors / counts, counts)[:, None] * self.weights * (active > 0)
+        chunk, by_byte = np.arange(len(pooled))[:, None], np.empty((FILTER_WIDTH, 256, FILTERS))
         for k in range(FILTER_WIDTH):
             entries = chunks.data[best_places + k, chunk].astype(np.intp) * FILTERS + np.arange(FILTERS)
-            by_filters.append(np.bincount(entries.ravel(), by_pooled.ravel(), 256 * FILTERS).reshape(256, FILTERS))
-        return ByteNetwork(np.stack(by_filters), by_pooled.sum(axis=0), errors @ features, errors.sum(keepdims=True))
+            by_byte[k].flat = np.bincount(entries.ravel(), by_pooled.ravel(), 256 * FILTERS)
+        return ByteNetwork(
+            embedding=(by_byte @ self.filters.mT).sum(axis=0),
+            filters=self.embedding.T @ by_byte,
+            filter_bias=by_pooled.sum(axis=0),
+            weights=errors @ features,
+            bias=errors.sum(keepdims=True),
+        )
+
+    def _responses(self, chunks: Chunks) -> np.ndarray:
+        """By chunk, place and filter."""
+        return _look_up_and_add(self.embedding @ self.filters, sliding_window_view(chunks.data, CHUNK_STRIDE, axis=0))
 
     def _combine(self, pooled: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The activations of the chunks, and the features and score of each text."""
         active = np.maximum(pooled + self.filter_bias, 0)
-        means = np.add.reduceat(active, bounds[:-1], dtype=np.float64) / np.diff(bounds)[:, None]
-        features = np.hstack([means, np.maximum.reduceat(active, bounds[:-1])])
+        features = np.add.reduceat(active, bounds[:-1], dtype=np.float64) / np.diff(bounds)[:, None]
         return active, features, 0.5 + 0.5 * np.tanh(((features * self.weights).sum(axis=1) + self.bias) / 2)
 
 
+_LEARNING_RATES = ByteNetwork(embedding=0.01, filters=0.01, filter_bias=0.01, weights=0.05, bias=0.05)
+
+
 def _look_up_and_add(tables: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     total = tables[0].take(indexes[0], axis=0)
     for table, index in zip(tables[1:], indexes[1:]):

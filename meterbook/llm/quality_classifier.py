@@ -13,7 +13,7 @@ _BATCH_BYTES = 4 << 20
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, *, sample_docs: int = 4000, sample_bytes: int = 32 << 20, steps: int = 200
+    docs: DataFrame, labels: DataFrame, *, sample_docs: int = 4000, sample_bytes: int = 32 << 20, steps: int = 400
 ) -> ByteNetwork:
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the texts alone.
 
@@ -27,11 +27,10 @@ def fit_classifier(
     drawn = sized.where(F.col("size") <= sample_bytes).orderBy(F.xxhash64("doc_id")).take(sample_docs)
     fitting = [row for row, total in zip(drawn, accumulate(row.size for row in drawn)) if total <= sample_bytes]
 
-    sample = texts.where(F.col("doc_id").isin([row.doc_id for row in fitting])).groupBy("doc_id").agg(F.min("text"))
-    doc_ids, sample_texts = sample.toArrow().sort_by("doc_id").combine_chunks().columns
-    quality = {row.doc_id: row.quality for row in fitting}
-    sample_labels = pa.array([quality[doc_id] for doc_id in doc_ids.to_pylist()], pa.float32()).to_numpy()
-    return ByteNetwork.fit(sample_texts.combine_chunks(), sample_labels, steps)
+    chosen = pa.table({name: pa.array([row[name] for row in fitting], pa.int64()) for name in ("doc_id", "quality")})
+    labelled = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")
+    sample = labelled.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
+    return ByteNetwork.fit(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps)
 
 
 def score_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:

@@ -15,7 +15,8 @@ from meterbook.llm.vocabulary import encode_by_words, tokenizer_path
 from tests.llm.corpus import assert_same_rows, awkward_rows, documents, sample_rows, with_clashing_columns
 
 RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
-TEXTS = st.one_of(st.text(st.characters(exclude_categories=["Cn", "Cs"])), st.text("'sl aé1!\n\t\xa0\x1c"), st.text("ab"))
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+TEXTS = st.one_of(st.text(ASSIGNED), st.text("'sl aé1!\n\t\xa0\x1c"), st.text("ab"))
 
 
 @cache

@@ -13,17 +13,16 @@ from tests.llm.corpus import ODD_TEXTS, awkward_rows, documents, prose, sample_r
 
 def random_network() -> ByteNetwork:
     draw = np.random.default_rng(0)
-    untrained = ByteNetwork.fit(pa.array([], pa.string()), np.empty(0))
-    return ByteNetwork(*[draw.normal(0, 0.2, values.shape) for values in untrained])
+    return ByteNetwork(*[draw.normal(0, 0.2, values.shape) for values in ByteNetwork.untrained(draw)])
 
 
 def direct_score(network: ByteNetwork, text: str | None) -> float:
     stride, width, data = byte_network.CHUNK_STRIDE, byte_network.FILTER_WIDTH, (text or "").encode()
     places = max(1, -(-len(data) // stride)) * stride
     padded = np.frombuffer(data.ljust(places + width, b"\xff"), np.uint8)
-    responses = sum(network.filters[k][padded[k : k + places]] for k in range(width))
+    responses = sum(network.embedding[padded[k : k + places]] @ network.filters[k] for k in range(width))
     active = np.maximum(responses.reshape(places // stride, stride, -1).max(axis=1) + network.filter_bias, 0)
-    return 1 / (1 + np.exp(-(np.append(active.mean(axis=0), active.max(axis=0)) @ network.weights + network.bias[0])))
+    return 1 / (1 + np.exp(-(active.mean(axis=0) @ network.weights + network.bias[0])))
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
