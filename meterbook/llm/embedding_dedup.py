@@ -20,6 +20,7 @@ from meterbook.runtime import checkpoint
 
 PART_ROWS = 2048
 SAMPLE_ROWS_PER_CELL = 16
+MAX_SAMPLE_ROWS = 500_000
 KMEANS_ITERATIONS = 10
 _PRODUCTS_AT_ONCE = 1 << 21
 
@@ -60,9 +61,11 @@ def embedding_groups(
     )
     sizes = points.groupBy(F.size("embedding").alias("dimension"), "label").count().groupBy("dimension").max("count")
     findings = points.select("node", F.col("weight").alias("links"), F.col("node").alias("root")).limit(0)
-    for dimension, largest_label in sizes.collect():
+    for dimension, largest_label in sizes.where("`max(count)` > 1").collect():
         alike = points.where(F.size("embedding") == dimension).drop("content")
-        centroids = fit_centroids(alike, math.ceil(largest_label / cell_rows), max(1, sample_values // dimension))
+        cells = math.ceil(largest_label / cell_rows)
+        sample_rows = min(sample_values // dimension, MAX_SAMPLE_ROWS, 8 * SAMPLE_ROWS_PER_CELL * cells)
+        centroids = fit_centroids(alike, cells, max(1, sample_rows))
         margin = math.sqrt(2 - 2 * min_cosine) * min(1.0, spread / math.sqrt(dimension))
         findings = findings.unionByName(_compare_in_cells(alike, centroids, margin, min_cosine))
     findings = checkpoint(findings)
