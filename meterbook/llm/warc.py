@@ -1,13 +1,16 @@
 """Web pages into and out of Zstandard-compressed WARC archives, on any file system that Spark reaches."""
 
+import io
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,6 +39,8 @@ RECORDS = pa.schema(
 
 DICTIONARY_BYTES = 32 << 10
 DICTIONARY_SAMPLE_BYTES = 2 << 20
+# Spark reads a file whole, so larger archives are streamed from their file system instead.
+WHOLE_FILE_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
 _HEADER_BYTES = 512
 _PAGE_URN = "urn:page:"
@@ -89,14 +94,17 @@ def write_archives(
 def read_archives(
     spark: SparkSession, folder: str, *, strict: bool = True, max_record_bytes: int = 256 << 20
 ) -> DataFrame:
-    """One row of `RECORDS` per record in the ``*.warc.zst`` files of ``folder``; a task holds one file at a time.
+    """One row of `RECORDS` per record in the ``*.warc.zst`` files of ``folder``.
 
     ``offset`` and ``length`` locate the record's frame in its ``archive``, and ``fields`` holds its header under
     lower-case names. A damaged frame or invalid record fails the job or, without ``strict``, gives a row
-    that has an ``error`` and no content. An empty folder or file gives no rows.
+    that has an ``error`` and no content. An empty folder or file gives no rows. Files above `WHOLE_FILE_BYTES`
+    must be on a file system that pyarrow can open.
     """
     ship_package(spark)
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=f"*{SUFFIX}").select("path", "content")
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+    is_small, address = F.col("length") <= WHOLE_FILE_BYTES, F.col("_metadata.file_path").alias("address")
+    files = files.where(is_small).select(address, "content").union(files.where(~is_small).select(address, F.lit(None)))
     decode = partial(_decompress, strict=strict, max_record_bytes=max_record_bytes)
     return files.mapInArrow(decode, from_arrow_schema(RECORDS))
 
@@ -156,21 +164,27 @@ def _format_page(page: dict, date: str) -> bytes:
 
 
 def _decompress(batches: Iterator[pa.RecordBatch], strict: bool, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
-    def sized_rows(path: str, content: bytes) -> Iterator[tuple[dict, int]]:
-        for offset, length, outcome in warc_format.read_frames(content, max_record_bytes):
-            row = {"archive": path, "offset": offset, "length": length}
+    def sized_rows(address: str, archive: BinaryIO) -> Iterator[tuple[dict, int]]:
+        for offset, length, outcome in warc_format.read_frames(archive, max_record_bytes):
+            row = {"archive": address, "offset": offset, "length": length}
             if isinstance(outcome, Record):
                 row |= outcome._replace(http_head=outcome.http_head.decode("latin-1"))._asdict()
             elif strict:
-                raise ArchiveError(f"{path} at offset {offset}: {outcome}")
+                raise ArchiveError(f"{address} at offset {offset}: {outcome}")
             else:
                 row["error"] = str(outcome)
             yield row, _HEADER_BYTES + len(row.get("payload", b""))
 
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for rows in _gather(sized_rows(path.as_py(), content.as_py()), _BATCH_BYTES):
-                yield pa.RecordBatch.from_pylist(rows, RECORDS)
+        for address, content in zip(batch["address"].to_pylist(), batch["content"]):
+            with io.BytesIO(content.as_py()) if content.is_valid else _stream(address) as archive:
+                for rows in _gather(sized_rows(address, archive), _BATCH_BYTES):
+                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
+
+
+def _stream(address: str) -> BinaryIO:
+    file_system, path = FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
 
 
 def _gather(sized_items: Iterable[tuple[object, int]], limit: int) -> Iterator[list]:

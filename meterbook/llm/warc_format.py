@@ -5,11 +5,12 @@ Zstandard frame, so that it can be fetched by its offset. Other skippable frames
 """
 
 import hashlib
+import io
 import re
 import struct
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -77,17 +78,18 @@ def parse_record(data: bytes) -> Record:
     return Record(fields, http_head, payload)
 
 
-def read_frames(archive: bytes, max_record_bytes: int) -> Iterator[tuple[int, int, Record | ArchiveError]]:
-    """The offset, compressed length and record, or else the fault, of each frame of an archive.
+def read_frames(archive: BinaryIO, max_record_bytes: int) -> Iterator[tuple[int, int, Record | ArchiveError]]:
+    """The offset, compressed length and record, or else the fault, of each frame of a seekable archive.
 
     After a damaged frame, reading resumes at the next frame marker.
     """
+    size = archive.seek(0, io.SEEK_END)
     try:
         decompressor, offset = _load_dictionary(archive, max_record_bytes)
     except ArchiveError as fault:
-        yield 0, len(archive), fault
+        yield 0, size, fault
         return
-    while offset < len(archive):
+    while offset < size:
         end = None
         try:
             if skipped := _skippable_length(archive, offset):
@@ -96,44 +98,55 @@ def read_frames(archive: bytes, max_record_bytes: int) -> Iterator[tuple[int, in
             data, end = _decode_frame(decompressor, archive, offset, max_record_bytes)
             outcome = parse_record(data)
         except ArchiveError as fault:
-            marker = archive.find(RECORD_MAGIC, offset + 1)
-            outcome, end = fault, end or (marker if marker >= 0 else len(archive))
+            outcome, end = fault, end or _next_marker(archive, offset + 1)
         yield offset, end - offset, outcome
         offset = end
 
 
-def _load_dictionary(archive: bytes, max_bytes: int) -> tuple[zstandard.ZstdDecompressor, int]:
+def _read_at(archive: BinaryIO, offset: int, size: int) -> bytes:
+    archive.seek(offset)
+    return archive.read(size)
+
+
+def _next_marker(archive: BinaryIO, offset: int) -> int:
+    """Where the next frame seems to start, or else the end of the archive."""
+    while len(data := _read_at(archive, offset, _FEED_BYTES)) == _FEED_BYTES and RECORD_MAGIC not in data:
+        offset += _FEED_BYTES - len(RECORD_MAGIC)
+    return offset + len(data.partition(RECORD_MAGIC)[0])
+
+
+def _load_dictionary(archive: BinaryIO, max_bytes: int) -> tuple[zstandard.ZstdDecompressor, int]:
     """A decompressor for the archive's records, and the offset of the first. The dictionary may be compressed."""
-    if int.from_bytes(archive[:4], "little") != DICTIONARY_MAGIC:
+    if int.from_bytes(_read_at(archive, 0, 4), "little") != DICTIONARY_MAGIC:
         return zstandard.ZstdDecompressor(), 0
     end = _skippable_length(archive, 0)
-    dictionary = archive[_SKIPPABLE_HEADER.size : end]
+    dictionary = _read_at(archive, _SKIPPABLE_HEADER.size, end - _SKIPPABLE_HEADER.size)
     if dictionary.startswith(RECORD_MAGIC):
-        dictionary, _ = _decode_frame(zstandard.ZstdDecompressor(), dictionary, 0, max_bytes)
+        dictionary, _ = _decode_frame(zstandard.ZstdDecompressor(), io.BytesIO(dictionary), 0, max_bytes)
     try:
         return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)), end
     except zstandard.ZstdError as error:
         raise ArchiveError(f"the dictionary is damaged: {error}") from error
 
 
-def _skippable_length(archive: bytes, offset: int) -> int:
+def _skippable_length(archive: BinaryIO, offset: int) -> int:
     """The whole length of the skippable frame at ``offset``; zero if something else stands there."""
-    header = archive[offset : offset + _SKIPPABLE_HEADER.size].ljust(_SKIPPABLE_HEADER.size, b"\0")
+    header = _read_at(archive, offset, _SKIPPABLE_HEADER.size).ljust(_SKIPPABLE_HEADER.size, b"\0")
     magic, size = _SKIPPABLE_HEADER.unpack(header)
     if magic not in SKIPPABLE_MAGICS:
         return 0
-    if offset + _SKIPPABLE_HEADER.size + size > len(archive):
+    if size and offset + _SKIPPABLE_HEADER.size + size > archive.seek(0, io.SEEK_END):
         raise ArchiveError("a skippable frame is cut off")
     return _SKIPPABLE_HEADER.size + size
 
 
 def _decode_frame(
-    decompressor: zstandard.ZstdDecompressor, archive: bytes, offset: int, max_bytes: int
+    decompressor: zstandard.ZstdDecompressor, archive: BinaryIO, offset: int, max_bytes: int
 ) -> tuple[bytes, int]:
     """The content of the frame at ``offset`` and where the frame ends. Zstandard checks its size and checksum."""
     frame, content = decompressor.decompressobj(), bytearray()
     while not frame.eof:
-        if not (feed := archive[offset : offset + _FEED_BYTES]):
+        if not (feed := _read_at(archive, offset, _FEED_BYTES)):
             raise ArchiveError("a frame is cut off")
         try:
             content += frame.decompress(feed)

@@ -1,5 +1,6 @@
 """The pages and archives here are made up, and some are damaged on purpose."""
 
+import io
 import struct
 
 import pytest
@@ -17,7 +18,7 @@ GOOD = HEADER + b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
 
 
 def outcomes(archive: bytes) -> list:
-    frames = warc_format.read_frames(archive, max_record_bytes=10_000)
+    frames = warc_format.read_frames(io.BytesIO(archive), max_record_bytes=10_000)
     return [getattr(outcome, "payload", None) or str(outcome) for _, _, outcome in frames]
 
 
@@ -82,7 +83,7 @@ def test_the_leading_dictionary_is_loaded(pack):
         (frame(GOOD.replace(b"Content-", b"WARC-Block-Digest: sha1:AAAA\r\nContent-")), "does not match"),
         (frame(GOOD)[:-1] + b"?", "damaged"),
         (frame(bytes(20_000)), "more than 10000 bytes"),
-        (b"no frame at all", "damaged"),
+        (b"no frame at all" * 500, "damaged"),
     ],
 )
 def test_a_fault_is_reported_and_reading_goes_on(damaged, complaint):
@@ -90,6 +91,15 @@ def test_a_fault_is_reported_and_reading_goes_on(damaged, complaint):
     assert before == after == b"hello" and complaint in fault
 
 
+def test_large_archives_are_streamed_with_the_same_result(spark, tmp_path, monkeypatch):
+    (tmp_path / "a small one.warc.zst").write_bytes(frame(GOOD))
+    (tmp_path / "100% large.warc.zst").write_bytes(frame(GOOD) * 99 + b"junk")
+    whole = warc.read_archives(spark, tmp_path, strict=False).drop("fields").collect()
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 1000)
+    assert len(whole) == 101
+    assert_same_rows(warc.read_archives(spark, tmp_path, strict=False).drop("fields"), map(tuple, whole))
+
+
 def test_a_cut_off_archive_fails_the_job_unless_faults_are_wanted(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(frame(GOOD) + frame(GOOD)[:-9])
     (tmp_path / "empty.warc.zst").touch()
