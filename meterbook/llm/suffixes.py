@@ -100,7 +100,7 @@ class Block:
             hashes += words[offset : offset + places]
             hashes *= _ODD
         # The hash fills the upper half and the place the lower, so a sliding minimum finds both.
-        lowest = (hashes >> 32).astype(np.uint32) & 0xFFFF_0000 | np.arange(places, dtype=np.uint32)
+        lowest = ((hashes >> 32).astype(np.uint32) & 0xFFFF_0000) | np.arange(places, dtype=np.uint32)
         covered = 1
         while step := min(covered, self.shape.reach + 1 - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step

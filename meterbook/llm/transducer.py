@@ -31,7 +31,7 @@ class Transducer:
 
     def advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next states and the counts emitted on the way."""
-        keys = states << _SYMBOL_BITS | symbols
+        keys = (states << _SYMBOL_BITS) | symbols
         slots, unknown = self._find(keys)
         arcs = self._arcs[slots]
         if len(unknown):
@@ -39,22 +39,23 @@ class Transducer:
             new_arcs = np.array([self._compile(key) for key in new_keys.tolist()])
             self._store(new_keys, new_arcs)
             arcs[unknown] = new_arcs[which]
-        return arcs >> 24, arcs & 0xFF_FFFF
+        return _unpair(arcs)
 
     def _compile(self, key: int) -> int:
-        state, count = self._step(self._states[key >> _SYMBOL_BITS], key & (1 << _SYMBOL_BITS) - 1)
+        source, symbol = divmod(key, 1 << _SYMBOL_BITS)
+        state, count = self._step(self._states[source], symbol)
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-        return number << 24 | count
+        return _pair(number, count)
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot in which each key is or would go, and the indexes of the keys that are not there."""
         mask = len(self._keys) - 1
-        slots = keys * _ODD >> 64 - mask.bit_length() & mask
+        slots = ((keys * _ODD) >> (64 - mask.bit_length())) & mask
         probing = missed = np.flatnonzero(self._keys[slots] != keys)
         while len(probing := probing[self._keys[slots[probing]] != _FREE]):
-            slots[probing] = slots[probing] + 1 & mask
+            slots[probing] = (slots[probing] + 1) & mask
             probing = probing[self._keys[slots[probing]] != keys[probing]]
         return slots, missed[self._keys[slots[missed]] == _FREE]
 
@@ -99,20 +100,20 @@ def _state_maps(
     """
     chunks_after = offsets_of(np.bincount(text))[text + 1] - np.arange(len(text)) - 1
     entries = exits = counts = np.empty(0, np.int64)
-    new = np.arange(len(text)) << 32 | START
+    new = _pair(np.arange(len(text)), START)
     lookahead = np.ones(len(text), np.int64)
     while len(new):
-        chunk, states = new >> 32, new & 0xFFFF_FFFF
+        chunk, states = _unpair(new)
         new_exits, new_counts = _run_chunks(transducer, symbols, cuts, chunk, states)
         entries, exits, counts = np.append(entries, new), np.append(exits, new_exits), np.append(counts, new_counts)
-        onward = chunk + 1 << 32 | new_exits
+        onward = _pair(chunk + 1, new_exits)
         reach = np.where(new_exits == states, 2 * lookahead[chunk], 1) * ~np.isin(onward, entries)
         source, skip = enumerate_parts(np.minimum(reach, chunks_after[chunk]))
         lookahead[chunk[source] + 1 + skip] = reach[source]
-        new = np.setdiff1d(onward[source] + (skip << 32), entries)
+        new = np.setdiff1d(onward[source] + _pair(skip, 0), entries)
 
-    chunk, order = entries >> 32, np.argsort(entries)
-    successor = np.append(order, 0)[np.searchsorted(entries[order], chunk + 1 << 32 | exits)]
+    (chunk, _), order = _unpair(entries), np.argsort(entries)
+    successor = np.append(order, 0)[np.searchsorted(entries[order], _pair(chunk + 1, exits))]
     return chunk, counts, np.where(chunks_after[chunk] > 0, successor, len(chunk))
 
 
@@ -129,3 +130,12 @@ def _run_chunks(
         counts[active] += emitted
     back = np.argsort(order)
     return states[back], counts[back]
+
+
+def _pair(first, second):
+    """Two numbers of 32 bits as one, which sorts by the first."""
+    return (first << 32) | second
+
+
+def _unpair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFF_FFFF

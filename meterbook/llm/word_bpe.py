@@ -43,7 +43,7 @@ class WordBpe:
         for token, spelling in enumerate(vocabulary.spellings):
             node = 0
             for symbol in spelling:
-                node = self._children.setdefault(node << 8 | symbol, len(self._children) + 1)
+                node = self._children.setdefault(256 * node + symbol, len(self._children) + 1)
             self._token_at[node] = token
         self._may_follow = lru_cache(maxsize=1 << 16)(vocabulary.stay_apart)
         self.start = _pack(SPACE, _WORD_START)
@@ -63,11 +63,11 @@ class WordBpe:
         """Extend every opening. Just one of them completes a token that may follow the one before."""
         extended = []
         for opening in openings:
-            if node := self._children.get(opening >> _NODE_SHIFT << 8 | symbol):
-                extended.append(node << _NODE_SHIFT | opening & (1 << _NODE_SHIFT) - 1)
-                token, before = self._token_at.get(node), opening >> _TOKEN_SHIFT & _TOKEN_MASK
+            if node := self._children.get(256 * (opening >> _NODE_SHIFT) + symbol):
+                extended.append((node << _NODE_SHIFT) + opening % (1 << _NODE_SHIFT))
+                token, before = self._token_at.get(node), (opening >> _TOKEN_SHIFT) & _TOKEN_MASK
                 if token is not None and (before == NO_TOKEN or self._may_follow(before, token)):
-                    newest = token << _TOKEN_SHIFT | (opening & _COUNT_MASK) + 1
+                    newest = (token << _TOKEN_SHIFT) + (opening & _COUNT_MASK) + 1
         if symbol == WORD_END:
             return _WORD_START, newest & _COUNT_MASK
         extended.append(newest)
