@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import month_number
-from meterbook.operators.joins import broadcast_if_small
+from meterbook.operators.joins import attach, broadcast_if_small
 from meterbook.runtime import checkpoint
 from meterbook.schemas import CLIENT_SERVICE, SERVICE
 
@@ -61,12 +61,11 @@ class PriceModel(NamedTuple):
             .join(units, "unit_of_measure", "left")
             .select(*_SLOT, F.coalesce(nearest["going_price"], "unit_price", overall).alias("going_price"))
         )
-        return (
-            rows.join(broadcast_if_small(checkpoint(needed)), _SLOT)
-            .join(broadcast_if_small(self.service_factors), CLIENT_SERVICE, "left")
-            .join(broadcast_if_small(self.client_factors), "client_id", "left")
-            .selectExpr(*usages.columns, "going_price * coalesce(service_factor, client_factor, 1) AS predicted_price")
-        )
+        rows = attach(rows, broadcast_if_small(checkpoint(needed)), _SLOT)
+        rows = attach(rows, broadcast_if_small(self.service_factors), CLIENT_SERVICE, "left")
+        rows = attach(rows, broadcast_if_small(self.client_factors), ["client_id"], "left")
+        price = "going_price * coalesce(service_factor, client_factor, 1)"
+        return rows.selectExpr(*usages.columns, f"{price} AS predicted_price")
 
 
 def _with_slot(usages: DataFrame, night_ends: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterbook import LocalSource, Scope, calculate_bills, open_source, register_sql_views, runtime
 from meterbook.analytics import usage_quality
 from meterbook.files import TemporaryFolder
+from meterbook.models.missing_prices import PriceModel
 from meterbook.operators import joins, lookups, views
 from meterbook.operators.keys import KeySet, rows_with_ids
 from meterbook.queries import revenue
@@ -115,14 +116,17 @@ def test_only_counted_small_tables_are_broadcast(spark, configure, plan_of, monk
         assert rows_of(result) == [(10,), (20,), (30,)]
 
 
-def test_a_hot_client_is_split_when_its_rows_meet_many_lookups(spark, configure, plan_of, monkeypatch):
+def test_a_hot_client_is_split_when_its_rows_meet_many_lookups_or_its_prices(spark, configure, plan_of, monkeypatch):
     configure(TINY_SKEW_LIMITS)
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
-    rows = many_usages(spark, 50_000).withColumn("client_id", F.expr("if(id % 10 = 0, client_id, 1)"))
+    mostly_one = {name: F.expr(f"if(id % 10 = 0, {name}, 1)") for name in ("client_id", "type_id")}
+    rows = many_usages(spark, 50_000).withColumns(mostly_one)
     asked = spark.range(5_000).selectExpr("id AS lookup_id", "id AS client_id", "1L AS unit_of_measure")
     found = lookups.usage_rows(asked.withColumns({"bill_year": F.lit(2021), "bill_month": F.lit(3)}), rows)
-    assert len(found.collect()) == 50_000
-    assert "skew=true" in plan_of(found)
+    for result in [found, PriceModel.fit(rows).predict(rows)]:
+        assert len(result.collect()) == 50_000
+        by_client = re.findall(r"Join.*client_id", plan_of(result).split("== Initial Plan ==")[0])
+        assert by_client and all("skew=true" in join for join in by_client)
 
 
 def test_an_old_id_among_many_new_ones_does_not_open_the_history(spark):
