@@ -64,14 +64,14 @@ class Folder:
         self._files.mkdirs(new_name.getParent())
         return self._files.rename(self._at(source), new_name)
 
-    def move(self, files: Sequence[str], source: str, target: str) -> None:
-        """Move files from one subfolder to the same places in another, unless somebody else has done so."""
-        for file in files:
+    def move(self, names: Sequence[str], source: str, target: str) -> None:
+        """Move files or folders from one subfolder to the same places in another, unless somebody else has."""
+        for name in names:
             try:
-                if not self.rename(f"{source}/{file}", f"{target}/{file}"):
-                    raise OSError(f"cannot move {self / source}/{file}")
+                if not self.rename(f"{source}/{name}", f"{target}/{name}"):
+                    raise OSError(f"cannot move {self / source}/{name}")
             except (OSError, Py4JJavaError):
-                if self.exists(f"{source}/{file}"):
+                if self.exists(f"{source}/{name}"):
                     raise
 
     def _at(self, relative: str):

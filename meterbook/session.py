@@ -17,6 +17,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stored tables are read by naming their files. So few are looked up faster without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Runs and stream batches repeat the same plans. These two let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,6 +1,6 @@
 """The stored bills: totals, subtotals, items and the missing-price log, committed together."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ SKIPPED_REQUESTS = Table(
 )
 
 _IDS_SEARCHED = "ids searched up to version"
+_HIGHEST_IDS = [f"highest {level} id" for level in HighestIds._fields]
 
 
 def bills_in(state: Snapshot, periods: Collection[Period] | None = None) -> Bills:
@@ -67,11 +68,9 @@ class Ledger(Store):
         A scope without periods covers the months that occur in ``bills``. ``verify`` sees the new bills as
         written before anybody else does, and can withhold them by raising.
         """
-        highest = HighestIds()
 
         def change(state: Snapshot) -> list[Write | Mark]:
-            nonlocal highest
-            highest, notes = _ids_in_use(state)
+            notes = _note_ids_in_use(state)
             months, clients = self._withdrawn(state, bills, scopes)
             one_month = [len(scope.periods or ()) for scope in scopes] == [1]
 
@@ -81,16 +80,19 @@ class Ledger(Store):
                 _, rows, files, _ = state.upsert(table, rows, clients)
                 return Write(table, rows, [*files, *state.files_of(table, months)])
 
-            tables = zip(TABLES, bills.numbered_after(highest))
+            tables = zip(TABLES, bills.numbered_after(_noted_ids(dict(notes))))
             return notes + concurrently(self.spark, [partial(write, table, rows) for table, rows in tables])
 
-        return self.commit(change, mark, verify and (lambda staged: verify(bills_in(staged).above(highest))))
+        def verify_new_bills(staged: Snapshot) -> None:
+            verify(bills_in(staged).above(_noted_ids(staged.marks)))
+
+        return self.commit(change, mark, verify_new_bills if verify else None)
 
     def _withdrawn(self, state: Snapshot, bills: Bills, scopes: Sequence[Scope]) -> tuple[set[Period], KeySet | None]:
         """The stored months that go as a whole, and the bills that go from the others."""
         months, bill_keys = set(), []
         for scope in sorted(scopes, key=lambda scope: not scope.has_all_clients) if state.files else ():
-            periods = state.periods() - months & set(bills.periods() if scope.periods is None else scope.periods)
+            periods = (state.periods() - months) & set(bills.periods() if scope.periods is None else scope.periods)
             if scope.has_all_clients:
                 months |= periods
             elif periods:
@@ -98,14 +100,17 @@ class Ledger(Store):
         return months, KeySet.of(union_all(bill_keys)) if bill_keys else None
 
 
-def _ids_in_use(state: Snapshot) -> tuple[HighestIds, list[Mark]]:
-    """The highest ids in the stored tables, and marks that note them for the next run.
+def _note_ids_in_use(state: Snapshot) -> list[Mark]:
+    """Marks with the highest ids in the stored tables.
 
-    That run then searches only what has been written since, and never hands out the id of a bill
+    The next run then searches only what has been written since, and never hands out the id of a bill
     that has been withdrawn in the meantime.
     """
     unsearched = state.additions() if state.marks.get(_IDS_SEARCHED) == state.version - 1 else state
     found = bills_in(unsearched).highest_ids() if unsearched.files else HighestIds()
-    names = [f"highest {level} id" for level in HighestIds._fields]
-    notes = [Mark(name, max(highest, state.marks.get(name, highest))) for name, highest in zip(names, found)]
-    return HighestIds(*[note.step for note in notes]), [*notes, Mark(_IDS_SEARCHED, state.version)]
+    notes = [Mark(name, max(highest, state.marks.get(name, highest))) for name, highest in zip(_HIGHEST_IDS, found)]
+    return [*notes, Mark(_IDS_SEARCHED, state.version)]
+
+
+def _noted_ids(marks: Mapping[str, int]) -> HighestIds:
+    return HighestIds(*[marks[name] for name in _HIGHEST_IDS])

@@ -15,7 +15,8 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cache, partial
+from itertools import accumulate, filterfalse
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,18 +160,22 @@ class Store:
     def move_files(self, version: int, marker: Mapping) -> None:
         """Carry out a marker; doing so twice is harmless. Its first table loses files first and gains them last."""
         self.root.move(marker["removed"], source=".", target=f"{SUPERSEDED}/{version:010d}")
-        self.root.move(marker["added"][::-1], source=marker["stage"], target=".")
+        # Where a table, year or month is new, its whole folder moves at once.
+        exists = cache(self.root.exists)
+        routes = [accumulate(file.split("/"), "{}/{}".format) for file in reversed(marker["added"])]
+        new_paths = dict.fromkeys(next(filterfalse(exists, route), None) for route in routes)
+        self.root.move(list(filter(None, new_paths)), source=marker["stage"], target=".")
         self.root.make(f"{PUBLISHED}/{version:010d}/moved")
 
     def _try_to_publish(self, before: Snapshot, steps: Sequence, verify: Callable | None) -> Snapshot | None:
         name, version = f"{STAGED}/{uuid.uuid4().hex}", before.version + 1
         stage, writes = Folder(self.spark, self.root / name), [step for step in steps if isinstance(step, Write)]
         added = sum(concurrently(self.spark, [partial(self.write_table, write, stage) for write in writes]), [])
-        if verify:
-            verify(Snapshot(self.spark, stage.path, files=added))
-
         removed = [file for write in writes for file in write.replaces]
         marks = {**before.marks, **dict(step for step in steps if isinstance(step, Mark))}
+        if verify:
+            verify(Snapshot(self.spark, stage.path, files=added, marks=marks))
+
         marker = {"stage": name, "added": added, "removed": removed, "marks": marks}
         stage.create("draft/marker.json", json.dumps(marker).encode())
         # Renaming a folder never replaces one that holds a file, so only one job can claim the version.

@@ -12,9 +12,8 @@ from meterbook.operators.aggregates import item_groups
 from meterbook.operators.price_log import with_provenance
 from meterbook.operators.scope import Scope
 from meterbook.runtime import checkpoint
-from meterbook.sinks.ledger import PRICE_LOG, TOTALS
 from meterbook.sinks.store import PUBLISHED
-from meterbook.sinks.usage_store import UsageStore
+from meterbook.sinks.usage_store import USAGES, UsageStore
 from meterbook.sources.links import Link, checked_name, find_link
 from meterbook.sources.remote import RemoteSource
 from meterbook.sources.tables import INCOMPLETE_USAGE, SourceError, conform_usages, read_foreign, read_table
@@ -94,7 +93,7 @@ def _folder_source(spark: SparkSession, path: str, zone: str | None) -> LocalSou
     folder = Folder(spark, path)
     # Only the last segment is logged: the rest of an address may hold credentials.
     name = folder.path.rsplit("/", 1)[-1].removesuffix(".parquet")
-    if folder.exists(PUBLISHED) and not any(folder.exists(table.name) for table in (TOTALS, PRICE_LOG)):
+    if folder.exists(PUBLISHED) and folder.exists(USAGES.name):
         return LocalSource(name, UsageStore(spark, path).usages())
     return LocalSource(name, conform_usages(read_foreign(spark, path), zone))
 
