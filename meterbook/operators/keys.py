@@ -10,7 +10,7 @@ from meterbook.functions.periods import Period
 from meterbook.operators.joins import broadcast_if_small
 from meterbook.schemas import PERIOD
 
-# Keys are summarised in at most so many ranges, and a condition names at most so many.
+# Keys are summarised in up to about so many ranges, of which a condition names at most so many.
 MAX_RANGES = 4_096
 MAX_CONDITION_RANGES = 24
 
@@ -31,20 +31,19 @@ class KeySet(NamedTuple):
     def of(cls, keys: DataFrame) -> "KeySet":
         """Describe already computed ``keys``: a whole number, after the period columns if they have any."""
         *period, column = keys.columns
-        keys, extent = keys.dropna(), [F.min(column), F.max(column), F.count(column)]
-        for bits in range(0, 64, 8):
-            cells = keys.groupBy(*period, F.shiftright(column, bits)).agg(*extent).take(MAX_RANGES + 1)
-            if len(cells) <= MAX_RANGES:
-                break
-        else:
-            cells = keys.groupBy(*period).agg(*extent).collect()
+        keys = keys.dropna()
+        # Neighbouring keys are put into ever wider cells, and the narrowest cells that are few enough are fetched.
+        grids = [[*period, F.shiftright(column, bits)] for bits in (*range(0, 64, 8), 63)]
+        size, *counts = keys.select(F.count("*"), *[F.approx_count_distinct(F.hash(*g), 0.15) for g in grids]).first()
+        grid = next((grid for grid, count in zip(grids, counts) if count <= MAX_RANGES), grids[-1])
+        cells = keys.groupBy(*grid).agg(F.min(column), F.max(column)).collect() if size else []
         ranges = []
-        for low, high in sorted(cell[-3:-1] for cell in cells):
+        for low, high in sorted(cell[-2:] for cell in cells):
             if ranges and low <= ranges[-1][1] + 1:
                 low, high = ranges[-1][0], max(high, ranges.pop()[1])
             ranges.append((low, high))
         periods = {Period(*cell[: len(PERIOD)]) for cell in cells} if period else None
-        return cls(keys, sum(cell[-1] for cell in cells), column, ranges, periods)
+        return cls(keys, size, column, ranges, periods)
 
     def condition(self) -> str:
         """Portable SQL that all keys meet. It leaves out the widest gaps between them."""

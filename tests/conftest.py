@@ -12,15 +12,11 @@ pytest.register_assert_rewrite("tests.comparison")
 # Zones that skip an hour in March 2021, so that any detour of a clock time through a zone shows.
 JVM_ZONE = "America/New_York"
 SESSION_ZONE = "Europe/Berlin"
-# The event log serves only to count rows, so the bulky events that carry plans are left out.
-SQL_EVENT = "org.apache.spark.sql.execution.ui.SparkListenerSQL"
-PLAN_EVENTS = ["ExecutionStart", "AdaptiveExecutionUpdate"]
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    (folder / "events").mkdir()
     jvm_options = ["-XX:+UseParallelGC", f"-Duser.timezone={JVM_ZONE}", f"-Dderby.system.home={folder}"]
     session = build_session(
         "local[*]",
@@ -29,11 +25,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": SESSION_ZONE,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(folder / "events"),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.eventLog.excludedPatterns": ",".join(f"{SQL_EVENT}{name}" for name in PLAN_EVENTS),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(jvm_options),
         },
@@ -68,19 +59,24 @@ def configure(spark):
 
 
 @pytest.fixture
-def rows_read(spark):
-    """A function that tells how many rows tasks have read from files and checkpoints during the test so far."""
-    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
-    counts = []
-    with path.open() as events:
-        events.seek(0, os.SEEK_END)
-
-        def total() -> int:
-            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            counts.extend(re.findall(r'"Input Metrics":{"Bytes Read":\d+,"Records Read":(\d+)', events.read()))
-            return sum(map(int, counts))
-
-        yield total
+def rows_read(spark, tmp_path_factory):
+    """A function that tells, from an event log of this test alone, how many rows tasks have read from files."""
+    folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
+    plain = jvm.SparkConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        events = (folder / "test.inprogress").read_text()
+        return sum(map(int, re.findall(r'"Input Metrics":{"Bytes Read":\d+,"Records Read":(\d+)', events)))
+
+    log.start()
+    context.addSparkListener(log)
+    yield total
+    context.removeSparkListener(log)
+    log.stop()
 
 
 @pytest.fixture
