@@ -7,6 +7,7 @@ files the pairs that the new tokens form with their neighbours. No text is shuff
 
 import heapq
 from base64 import b64decode
+from collections.abc import Iterable
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -16,8 +17,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.llm.frames import with_fields
 from meterbook.llm.vocabulary import ID, concatenate_groups, encode_by_words, share_file
-from meterbook.llm.workers import binary_array, equal_stretches, flat_bytes, map_texts, ship_package, slices_by_weight
+from meterbook.llm.workers import binary_array, equal_stretches, flat_bytes, map_texts
 
 # The split pattern that belongs to the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,26 +36,37 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     and a text gets the same ids wherever and however often it occurs.
     """
     ranks = share_file(docs.sparkSession, ranks_path)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return encode_by_words(texts, partial(encode_words, load_merges(ranks.value)))
-
-    return docs.withColumn("ids", map_texts(docs.sparkSession, encode, "binary", REPLAY_BYTES))
+    return docs.withColumn(
+        "ids", map_texts(docs.sparkSession, lambda texts: encode(ranks.value, texts), "binary", REPLAY_BYTES)
+    )
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add or replace ``decoded``: the bytes that ``ids`` stand for. Null ids give none; an unknown id is an error."""
-    ranks = share_file(encoded.sparkSession, ranks_path)
+    ranks, ids = share_file(encoded.sparkSession, ranks_path), F.coalesce("ids", F.lit(b""))
+    return encoded.withColumn(
+        "decoded", map_texts(encoded.sparkSession, lambda part: decode(ranks.value, part), "binary", REPLAY_BYTES, ids)
+    )
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python process per task instead of two."""
+    ranks = share_file(docs.sparkSession, ranks_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(ranks.value, texts)
+        return pa.StructArray.from_arrays([ids, decode(ranks.value, ids)], ["ids", "decoded"])
+
+    return with_fields(docs, map_texts(docs.sparkSession, there_and_back, "ids binary, decoded binary", REPLAY_BYTES))
+
+
+def encode(rank_file: str, texts: pa.Array) -> pa.Array:
+    return encode_by_words(texts, partial(_encode_words, load_merges(rank_file)))
 
-    def decode(ids: pa.Array) -> pa.Array:
-        ids, tokens, parts = ids.fill_null(b""), load_merges(ranks.value).tokens, []
-        for part in slices_by_weight(np.diff(flat_bytes(ids)[1]), REPLAY_BYTES):
-            data, offsets = flat_bytes(ids[part])
-            parts.append(concatenate_groups(tokens.take(data.view(ID)), offsets // ID.itemsize))
-        return pa.concat_arrays(parts)
 
-    ship_package(encoded.sparkSession)
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
+def decode(rank_file: str, ids: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(ids)
+    return concatenate_groups(load_merges(rank_file).tokens.take(data.view(ID)), offsets // ID.itemsize)
 
 
 class Merges(NamedTuple):
@@ -87,9 +100,10 @@ def load_merges(rank_file: str) -> Merges:
     return Merges(pa.array(sorted(ranks, key=ranks.get), pa.binary()), byte_ranks, pairs, merged)
 
 
-def encode_words(merges: Merges, words: list[str]) -> pa.Array:
+def _encode_words(merges: Merges, word_lists: Iterable[list[str]]) -> pa.Array:
     """The ids of each word, whose matches of the split pattern are encoded separately."""
-    matches = pa.array(map(regex.compile(SPLIT_PATTERN).findall, words), pa.list_(pa.string()), size=len(words))
+    split = regex.compile(SPLIT_PATTERN).findall
+    matches = pa.concat_arrays([pa.array(map(split, words), pa.list_(pa.string())) for words in word_lists])
     pieces = matches.flatten().dictionary_encode()
     return concatenate_groups(_Replay(merges, pieces.dictionary).run().take(pieces.indices), matches.offsets.to_numpy())
 

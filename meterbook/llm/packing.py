@@ -24,14 +24,14 @@ from meterbook.llm.workers import (
     flat_bytes,
     offsets_of,
     ship_package,
-    slices_by_weight,
+    slices_by_bytes,
     whole_text,
 )
 from meterbook.runtime import stage
 
 # Lengths are rounded up to this many classes, which keeps the least-squares problem small.
 LENGTH_CLASSES = 256
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 6 << 20
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int = 2048) -> DataFrame:
@@ -52,7 +52,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_weight(np.diff(flat_bytes(batch["text"])[1]), _BATCH_BYTES):
+            for part in slices_by_bytes(batch["text"], _BATCH_BYTES):
                 ids = encode_by_words(batch["text"][part], _word_encoder(tokenizer.value))
                 yield _pieces(batch["doc_id"][part], ids, end_id, window)
 

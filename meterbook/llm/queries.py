@@ -159,9 +159,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; return digests of the ids and of the decoded bytes."""
-    ranks = tokenizer_path(BYTE_RANKS)
-    encoded = byte_bpe.encode_documents(read_corpus_table(spark, data_dir), ranks)
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    return byte_bpe.round_trip(read_corpus_table(spark, data_dir), tokenizer_path(BYTE_RANKS)).select(
         "doc_id",
         (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

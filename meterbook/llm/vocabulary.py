@@ -1,7 +1,7 @@
 """Handing tokenizer files to the tasks, and encoding each distinct word of a batch only once."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ from meterbook.llm.workers import binary_array, flat_bytes
 
 # Token ids are stored end to end in binary values, as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
+_WORDS_AT_ONCE = 20_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,9 +26,27 @@ def share_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def encode_by_words(texts: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+def encode_by_words(texts: pa.Array, encode: Callable[[Iterator[list[str]]], pa.Array]) -> pa.Array:
     """The ids of each text, put together from what ``encode`` gives for the distinct words among them.
 
+    It gets them in several lists, because as Python objects they take ten times their size.
+    """
+    words, first_words = _cut_into_words(texts)
+    distinct = words.dictionary.cast(pa.string())
+    starts = range(0, len(distinct) + 1, _WORDS_AT_ONCE)
+    encoded = encode(distinct[start : start + _WORDS_AT_ONCE].to_pylist() for start in starts)
+    return concatenate_groups(encoded.take(words.indices), first_words)
+
+
+def concatenate_groups(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each group of neighbouring ``values`` between ``bounds``."""
+    data, offsets = flat_bytes(values)
+    return binary_array(data, offsets[bounds])
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words in order, and the number of each text's first one.
+
     Texts are cut before each space that has a printable ASCII character beside it. Tokenizers that split
     at white space, or attach a space to the word after it, never let a token cross such a place.
     """
@@ -37,11 +56,4 @@ def encode_by_words(texts: pa.Array, encode: Callable[[list[str]], pa.Array]) ->
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_array(data, cuts).dictionary_encode()
-    encoded = encode(words.dictionary.cast(pa.string()).to_pylist())
-    return concatenate_groups(encoded.take(words.indices), np.searchsorted(cuts, offsets))
-
-
-def concatenate_groups(values: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """One binary value for each group of neighbouring ``values`` between ``bounds``."""
-    data, offsets = flat_bytes(values)
-    return binary_array(data, offsets[bounds])
+    return words, np.searchsorted(cuts, offsets)

@@ -3,7 +3,8 @@
 import json
 import re
 import unicodedata
-from functools import cache
+from collections.abc import Iterable
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ class WordVocabulary:
 
 
 class WordEncoder:
-    """Gives the library's ids for many words at a tenth of its cost, by merging them in one call to tiktoken.
+    """Gives the library's ids for many words at a fraction of its cost, by merging them in one call to tiktoken.
 
     The library itself gets the rare words that are very long or hold an added token.
     """
@@ -75,11 +76,19 @@ class WordEncoder:
         ranks = {spelling: rank for rank, spelling in enumerate([*vocabulary.spellings, bytes([WORD_END])])}
         self._merger = tiktoken.Encoding("word ends", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self._line_break, self._ids = ranks[b"\n "], np.array(vocabulary.ids, ID)
-        self._added_tokens, self._library = vocabulary.added_tokens, Tokenizer.from_str(tokenizer_file)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._added_tokens, self._tokenizer_file = vocabulary.added_tokens, tokenizer_file
 
-    def __call__(self, words: list[str]) -> pa.Array:
+    def __call__(self, word_lists: Iterable[list[str]]) -> pa.Array:
+        return pa.concat_arrays([self._encode_words(words) for words in word_lists])
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self._tokenizer_file)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
         rare = [at for at, word in enumerate(words) if len(word) > _LONG_WORD or self._added_tokens.search(word)]
         rare_ids = [np.array(self._library.encode(words[at], add_special_tokens=False).ids, ID) for at in rare]
         lines = [word.replace("\n", " ") for word in words]

@@ -41,15 +41,27 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str, batch_bytes: int) -> Column:
-    """A column of type ``result``: ``function`` of the whole texts, given about ``batch_bytes`` at a time."""
-
-    def apply(texts: pa.Array) -> pa.Array:
-        sizes = np.diff(flat_bytes(texts)[1])
-        return pa.concat_arrays([function(texts[part]) for part in slices_by_weight(sizes, batch_bytes)])
+def map_texts(
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    result: str,
+    batch_bytes: int,
+    column: Column | None = None,
+) -> Column:
+    """The ``result`` of ``function`` for the whole texts, or for ``column``, about ``batch_bytes`` at a time."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(texts[part]) for texts in batches for part in slices_by_bytes(texts, batch_bytes))
 
     ship_package(spark)
-    return F.arrow_udf(apply, result)(whole_text())
+    return F.arrow_udf(apply, result)(whole_text() if column is None else column)
+
+
+def slices_by_bytes(values: pa.Array, limit: int) -> Iterator[slice]:
+    """Slices of about ``limit`` bytes. After each, the memory that Arrow has freed goes back to the system."""
+    for part in slices_by_weight(np.diff(flat_bytes(values)[1]), limit):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:

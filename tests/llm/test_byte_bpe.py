@@ -1,5 +1,5 @@
 from base64 import b64decode
-from functools import cache, partial
+from functools import cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterbook.llm import byte_bpe, queries
-from meterbook.llm.vocabulary import encode_by_words, tokenizer_path
+from meterbook.llm.vocabulary import tokenizer_path
 from tests.llm.corpus import assert_same_rows, awkward_rows, documents, sample_rows, with_clashing_columns
 
 RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
@@ -52,12 +52,11 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, name):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_any_texts(texts):
-    encode = partial(byte_bpe.encode_words, byte_bpe.load_merges(rank_file(RANK_FILES[0])))
-    assert encode_by_words(pa.array(texts), encode).to_pylist() == list(map(expected_ids, texts))
+    assert byte_bpe.encode(rank_file(RANK_FILES[0]), pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
 @pytest.mark.parametrize("name", RANK_FILES)
 def test_the_text_of_every_token(name):
-    merges = byte_bpe.load_merges(rank_file(name))
-    words = [token.decode(errors="ignore") for token in merges.tokens.to_pylist()]
-    assert byte_bpe.encode_words(merges, words).to_pylist() == [expected_ids(word, name) for word in words]
+    words = [token.decode(errors="ignore") for token in byte_bpe.load_merges(rank_file(name)).tokens.to_pylist()]
+    encoded = byte_bpe.encode(rank_file(name), pa.array(words))
+    assert encoded.to_pylist() == [expected_ids(word, name) for word in words]
