@@ -38,7 +38,9 @@ def share_of(shares: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(shares)).cast("int")
 
 
-def number_within(rows: DataFrame, name: str, group: str, key: Sequence[str], row_count: int) -> DataFrame:
+def number_within(
+    rows: DataFrame, name: str, group: str, key: Sequence[str], row_count: int, tie_breaks: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name``, which counts the rows of each ``group`` from 0 in a fixed, shuffled order of ``key``.
 
     Rows are salted by their key. Each salt numbers its own part of a group and is then shifted by
@@ -48,7 +50,7 @@ def number_within(rows: DataFrame, name: str, group: str, key: Sequence[str], ro
     salted = rows.withColumn(salt, share_of(max(64, math.ceil(row_count / ROWS_PER_SALT)), *key))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy(salt))
     shifts = salted.groupBy(group, salt).count().select(group, salt, (so_far - F.col("count")).alias(before))
-    place = F.row_number().over(Window.partitionBy(group, salt).orderBy(*key))
+    place = F.row_number().over(Window.partitionBy(group, salt).orderBy(*key, *tie_breaks))
     numbered = salted.join(shifts.hint("shuffle_hash"), [group, salt]).withColumn(name, F.col(before) + place - 1)
     return numbered.select(*map(quoted, rows.withColumn(name, F.lit(0)).columns))
 

@@ -61,34 +61,37 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int
 
 
 def pack_pieces(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFrame:
-    """Add ``sequence_id``, gapless from 0, and the ``offset`` there to pieces with ``doc_id``, ``start`` and ``length``.
+    """Add ``sequence_id``, gapless from 0, and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
     No sequence exceeds ``window``, and a length outside 1 to ``window`` is an error. The pieces are computed
     once and staged in the shared folder. Their places do not depend on their partitioning, repeated pieces
     get a place each, and the two columns take the place of any with their names.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    classes = min(window, LENGTH_CLASSES)
-    size, rank, slot = [unused_name(pieces, name) for name in ("size", "rank", "slot")]
-    length = F.col("length")
-    sized = pieces.withColumn(size, F.when(length.between(1, window), F.ceil(length * classes / window)))
-    counts = dict(sized.groupBy(size).count().collect())
+    address = unused_name(pieces, "address")
+    stored = pieces.metadataColumn("_metadata")
+    pieces = pieces.withColumn(address, F.concat_ws(":", stored["file_name"], stored["row_index"]))
+
+    # Places are worked out on narrow rows, so that all other columns are shuffled just once.
+    classes, length = min(window, LENGTH_CLASSES), F.col("length")
+    size = F.when(length.between(1, window), F.ceil(length * classes / window))
+    sized = pieces.select(address, "doc_id", "start", "length", size.alias("size"))
+    counts = dict(sized.groupBy("size").count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length between 1 and {window}")
     patterns = plan_packing(np.array([counts.get(index, 0) for index in range(classes + 1)]), depth)
 
     # The window bounds the number of patterns, and with it this table.
-    slots = pieces.sparkSession.createDataFrame(_slots(patterns)).select(F.struct("*").alias(slot))
-    place = F.col(rank) - F.col(slot)["first_rank"]
-    fits = (F.col(size) == F.col(slot)["size"]) & (place >= 0) & (place < F.col(slot)["places"])
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc(size), rank)
-    return (
-        number_within(sized, rank, size, ["doc_id", "start", "length"], sum(counts.values()))
-        .join(F.broadcast(slots), fits)
-        .withColumn("sequence_id", F.col(slot)["first_sequence"] + place % F.col(slot)["repeats"])
-        .withColumn("offset", F.sum(length).over(in_sequence) - length)
-        .drop(size, rank, slot)
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(patterns)))
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    places = (
+        number_within(sized, "rank", "size", ["doc_id", "start", "length"], sum(counts.values()), [address])
+        .join(slots, "size")
+        .where("rank >= first_rank AND rank < first_rank + places")
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % repeats"))
+        .select(address, "sequence_id", (F.sum(length).over(in_sequence) - length).alias("offset"))
     )
+    return pieces.join(places.hint("shuffle_hash"), address).drop(address)
 
 
 def assemble_sequences(packed: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:
