@@ -48,7 +48,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     in the result. A row without ``doc_id`` joins its group but never names it. Other columns are ignored.
     """
     prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
-    leaders = groups.groupBy("root").agg(F.min("leader.doc_id").alias("component_id"))
+    leaders = groups.groupBy("root").agg(F.expr("min(leader.id) FILTER (WHERE NOT leader.lacks_id) AS component_id"))
     named = attach(groups, leaders, ["root"]).select("fingerprint", "component_id")
     return attach(prints, named, ["fingerprint"])
 
@@ -56,14 +56,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each group of `simhash_groups`: that with the smallest ``doc_id``, columns unchanged."""
     _, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
-    identity, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    leaders = groups.groupBy("root").agg(F.min("leader").alias(identity)).select(identity)
+    copy, *identity = [unused_name(docs, name) for name in ("copy", "lacks_id", "id", "text_hash")]
+    leaders = groups.groupBy("root").agg(F.min("leader").alias("leader")).select("leader.*").toDF(*identity)
+    # Join and window share one shuffle. The window leaves one of a leader's repeated rows.
     return (
-        docs.withColumn(identity, _identity(F.xxhash64("text")))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity)))
+        docs.withColumns(dict(zip(identity, _identity(F.xxhash64("text")))))
+        .join(leaders.hint("shuffle_hash"), identity)
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*identity).orderBy(*identity)))
         .where(F.col(copy) == 1)
-        .join(leaders, identity, "left_semi")
-        .drop(identity, copy)
+        .drop(copy, *identity)
     )
 
 
@@ -118,15 +119,16 @@ def close_fingerprints(points: DataFrame, max_distance: int) -> DataFrame:
 def _grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """The documents' fingerprints, and for each distinct one its first document and its group's ``root``."""
     prints = checkpoint(fingerprints(docs, shingle_words))
-    points = checkpoint(prints.groupBy("fingerprint").agg(F.min(_identity(F.col("text_hash"))).alias("leader")))
+    leader = F.min(F.struct(*_identity(F.col("text_hash"))))
+    points = checkpoint(prints.groupBy("fingerprint").agg(leader.alias("leader")))
     roots = connected_components(close_fingerprints(points, max_distance)).withColumnRenamed("node", "fingerprint")
     return prints, points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _identity(text_hash: Column) -> Column:
+def _identity(text_hash: Column) -> list[Column]:
     """Tells documents apart even if their ids repeat, and sorts by id with nulls last."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+    return [doc_id.isNull().alias("lacks_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), text_hash.alias("text_hash")]
 
 
 def _grids(point_count: int, max_distance: int) -> list[int]:
