@@ -27,13 +27,12 @@ def line_cost(quantity: str = "quantity", price: str = "price") -> Column:
 def group_cost(quantity: str = "quantity", price: str = "price") -> Column:
     """The cost of a summed quantity at one price, equal to the sum of its rows' costs.
 
-    The plain product would keep six decimals only, so the quantity's whole part and its fraction
-    are multiplied apart.
+    The plain product would keep six decimals only. A quantity of up to 13 whole digits leaves room for
+    all twelve; a larger one is multiplied in millionths.
     """
-    whole = f"floor({quantity})"
-    fraction = f"CAST({quantity} - {whole} AS DECIMAL(6,6))"
     rate = f"coalesce({price}, 0)"
-    return plus(F.expr(f"{whole} * {rate}"), F.expr(f"{fraction} * {rate}"))
+    units = f"CAST({quantity} * 1000000 AS {_WHOLE}) * CAST({rate} * 1000000 AS {_WHOLE})"
+    return F.expr(f"coalesce(try_cast({quantity} AS DECIMAL(19,6)) * {rate}, CAST({units} || 'E-12' AS {_MONEY}))")
 
 
 def no_money() -> Column:

@@ -1,6 +1,7 @@
 """Looking up a set of keys in a large table without reading all of it."""
 
 from itertools import pairwise
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from meterbook.schemas import PERIOD
 # Keys are summarised in up to about so many ranges, of which a condition names at most so many.
 MAX_RANGES = 4_096
 MAX_CONDITION_RANGES = 24
+WIDE_GAP_FACTOR = 64
 
 
 class KeySet(NamedTuple):
@@ -30,26 +32,25 @@ class KeySet(NamedTuple):
     @classmethod
     def of(cls, keys: DataFrame) -> "KeySet":
         """Describe already computed ``keys``: a whole number, after the period columns if they have any."""
-        *period, column = keys.columns
         keys = keys.dropna()
-        # Neighbouring keys are put into ever wider cells, and the narrowest cells that are few enough are fetched.
-        grids = [[*period, F.shiftright(column, bits)] for bits in (*range(0, 64, 8), 63)]
-        size, *counts = keys.select(F.count("*"), *[F.approx_count_distinct(F.hash(*g), 0.15) for g in grids]).first()
-        grid = next((grid for grid, count in zip(grids, counts) if count <= MAX_RANGES), grids[-1])
-        cells = keys.groupBy(*grid).agg(F.min(column), F.max(column)).collect() if size else []
+        size, cells = _cells_of(keys)
         ranges = []
         for low, high in sorted(cell[-2:] for cell in cells):
             if ranges and low <= ranges[-1][1] + 1:
                 low, high = ranges[-1][0], max(high, ranges.pop()[1])
             ranges.append((low, high))
-        periods = {Period(*cell[: len(PERIOD)]) for cell in cells} if period else None
-        return cls(keys, size, column, ranges, periods)
+        periods = {Period(*cell[: len(PERIOD)]) for cell in cells} if len(keys.columns) > 1 else None
+        return cls(keys, size, keys.columns[-1], ranges, periods)
 
     def condition(self) -> str:
         """Portable SQL that all keys meet. It leaves out the widest gaps between them."""
         if not self.ranges:
             return "1 = 0"
         gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(self.ranges)), key=lambda gap: gap[0] - gap[1])
+        if len(gaps) >= MAX_CONDITION_RANGES:
+            # Among evenly scattered keys, leaving out a few of the gaps would spare next to nothing.
+            usual = median(start - end for end, start in gaps)
+            gaps = [(end, start) for end, start in gaps if start - end > WIDE_GAP_FACTOR * usual]
         edges = sorted([self.ranges[0][0], *sum(gaps[: MAX_CONDITION_RANGES - 1], ()), self.ranges[-1][1]])
         tests = [f"{self.column} >= {low} AND {self.column} <= {high}" for low, high in zip(edges[::2], edges[1::2])]
         return f"({' OR '.join(tests)})"
@@ -67,3 +68,15 @@ class KeySet(NamedTuple):
 def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose ``id`` occurs in the already computed table ``wanted``."""
     return KeySet.of(wanted.select("id")).rows_in(rows)
+
+
+def _cells_of(keys: DataFrame) -> tuple[int, list[tuple]]:
+    """The number of keys, and the period, lowest and highest value of each of a few thousand cells that hold them."""
+    if len(few := keys.take(MAX_RANGES + 1)) <= MAX_RANGES:
+        return len(few), [(*key, key[-1]) for key in few]
+    *period, column = keys.columns
+    grids = [[*period, f"shiftright({column}, {bits})"] for bits in (*range(8, 64, 8), 63)]
+    estimates = [f"approx_count_distinct(hash({', '.join(grid)}), 0.15)" for grid in grids]
+    size, *counts = keys.selectExpr("count(*)", *estimates).first()
+    finest = next((grid for grid, count in zip(grids, counts) if count <= MAX_RANGES), grids[-1])
+    return size, keys.groupBy(*map(F.expr, finest)).agg(F.min(column), F.max(column)).collect()
