@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(relative)))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, or of the file that stands in its place."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def matches(self, pattern: str) -> list[str]:
         """The relative paths that match ``pattern``, in which a star stands for part of a name without commas."""
         literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
