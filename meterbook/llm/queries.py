@@ -7,6 +7,7 @@ state a result, the statement stands beside the query and the tests compare the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.files import Folder
 from meterbook.llm import byte_bpe, packing, quality_classifier, quality_rules, sharding, simhash, suffix_dedup, warc
 from meterbook.llm.byte_network import ByteNetwork
 from meterbook.llm.embedding_dedup import embedding_groups
@@ -20,12 +21,20 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
 END_ID = 1
 SHARDS = 24
+SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for work that is heavy per text. A small table may be one row group, so it is dealt out first."""
+    docs, cores = read_corpus_table(spark, data_dir), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, table_path(data_dir, "documents")).size() < cores * SMALL_BYTES_PER_CORE
+    return docs.repartition(cores) if is_small else docs
+
+
 def is_held_out() -> Column:
     """The third of the documents whose labels no model may see."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -39,7 +48,7 @@ def fit_quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences, with a checksum of its ids."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = spread_documents(spark, data_dir)
     pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER), end_id=END_ID, window=WINDOW)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(digests, WINDOW)
@@ -48,7 +57,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it fails a base rule, and whether all rules together keep it."""
     base_rules = F.lit([rule.name for rule in quality_rules.BASE_RULES])
-    return quality_rules.apply_rules(read_corpus_table(spark, data_dir)).select(
+    return quality_rules.apply_rules(spread_documents(spark, data_dir)).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         F.arrays_overlap("failed_rules", base_rules).alias("base_failed"),
         "kept",
@@ -81,7 +90,7 @@ FROM texts LEFT JOIN repeats USING (doc_id)
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its group of near copies."""
-    groups = simhash.simhash_groups(read_corpus_table(spark, data_dir), shingle_words=3, max_distance=3)
+    groups = simhash.simhash_groups(spread_documents(spark, data_dir), shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -134,7 +143,7 @@ FROM firsts
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned probability of being good, and whether its label was held out."""
     network = fit_quality_network(spark, data_dir)
-    return quality_classifier.score_documents(read_corpus_table(spark, data_dir), network).select(
+    return quality_classifier.score_documents(spread_documents(spark, data_dir), network).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
@@ -152,14 +161,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the training window."""
-    return count_tokens(read_corpus_table(spark, data_dir), tokenizer_path(WORD_TOKENIZER)).select(
+    return count_tokens(spread_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER)).select(
         "doc_id", _text_bytes().alias("n_bytes"), "n_tokens", (F.col("n_tokens") > WINDOW).alias("over_limit")
     )
 
 
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; return digests of the ids and of the decoded bytes."""
-    return byte_bpe.round_trip(read_corpus_table(spark, data_dir), tokenizer_path(BYTE_RANKS)).select(
+    return byte_bpe.round_trip(spread_documents(spark, data_dir), tokenizer_path(BYTE_RANKS)).select(
         "doc_id",
         (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
