@@ -19,7 +19,10 @@ from meterbook.llm.workers import enumerate_parts, flat_bytes, opens_stretch
 # No UTF-8 text holds this byte. It stands between documents and fills up short strings.
 FILL = 0xFF
 # A suffix starts at `position` in its block; its windows reach so many bytes `before` and `after` that.
-ORIGIN = np.dtype([("doc_id", "<i8"), ("block", "<i4"), ("position", "<i4"), ("before", "<i2"), ("after", "<i2")])
+# In a periodic stretch it also stands for its equals up to `extent` bytes further on.
+ORIGIN = np.dtype(
+    [("doc_id", "<i8"), ("block", "<i4"), ("position", "<i4"), ("before", "<i2"), ("after", "<i2"), ("extent", "<i4")]
+)
 SPAN = np.dtype([("block", "<i4"), ("start", "<i4"), ("end", "<i4")])
 
 _ODD = np.uint64(0x9E37_79B9_7F4A_7C15)
@@ -77,18 +80,32 @@ class Block:
         origins["doc_id"], origins["block"] = self.doc_ids[text[inside]], self.number
         origins["position"] = position = anchors[first]
         origins["before"], origins["after"] = position - first, last + window - position
-        return origins
+        return self._fold_periods(origins)
 
     def anchors_at(self, origins: np.ndarray) -> np.ndarray:
         return sliding_window_view(self.data, self.shape.anchor)[origins["position"]]
 
     def sorted_run(self, origins: np.ndarray) -> Run:
+        return Run.sort(self._strings(origins), origins)
+
+    def _fold_periods(self, origins: np.ndarray) -> np.ndarray:
+        """Let one suffix stand for equal ones straight after it, of which a text like "-----" has one per byte."""
+        adjoins = np.diff(origins["position"]) == _window_counts(origins, self.shape)[1:]
+        alike = np.flatnonzero(adjoins & (np.diff(origins["before"]) == 0)) + 1
+        is_new = np.ones(len(origins), bool)
+        for part in np.array_split(alike, 1 + len(alike) // _WINDOWS_AT_ONCE):
+            is_new[part] = (self._strings(origins[part]) != self._strings(origins[part - 1])).any(axis=1)
+        folded = origins[is_new]
+        folded["extent"] = origins["position"][np.roll(is_new, -1)] - folded["position"]
+        return folded
+
+    def _strings(self, origins: np.ndarray) -> np.ndarray:
         window, rest = self.shape.window, self.shape.width - self.shape.window
         after = sliding_window_view(self.data, window)[origins["position"]]
         before = sliding_window_view(self.data, rest)[origins["position"] - rest][:, ::-1]
         after[np.arange(window, dtype=np.int16) >= origins["after"][:, None]] = FILL
         before[np.arange(rest, dtype=np.int16) >= origins["before"][:, None]] = FILL
-        return Run.sort(np.hstack([after, before]), origins)
+        return np.hstack([after, before])
 
     def _anchors(self, start: int) -> np.ndarray:
         """The position of the anchor of each window from ``start`` on; of equal hashes the leftmost."""
@@ -109,7 +126,7 @@ class Block:
 
 def single_windows(origins: np.ndarray, shape: Shape) -> np.ndarray:
     """One suffix for each window that the given suffixes stand for."""
-    owner, step = enumerate_parts(origins["before"] + origins["after"] - (shape.window - 1))
+    owner, step = enumerate_parts(_window_counts(origins, shape))
     windows = origins[owner]
     windows["position"] += (step - windows["before"]).astype(np.int32)
     windows["before"], windows["after"] = 0, shape.window
@@ -171,6 +188,10 @@ def unite(spans: np.ndarray) -> np.ndarray:
     return united
 
 
+def _window_counts(origins: np.ndarray, shape: Shape) -> np.ndarray:
+    return origins["before"] + origins["after"] - (shape.window - 1)
+
+
 def _is_later(opens_class: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Whether a smaller document id occurs in the same class of neighbours."""
     return doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(opens_class))[np.cumsum(opens_class) - 1]
@@ -179,5 +200,5 @@ def _is_later(opens_class: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 def _spans(origins: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     spans = np.empty(len(origins), SPAN)
     spans["block"] = origins["block"]
-    spans["start"], spans["end"] = origins["position"] - before, origins["position"] + after
+    spans["start"], spans["end"] = origins["position"] - before, origins["position"] + origins["extent"] + after
     return unite(spans)

@@ -57,7 +57,8 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("theirs") for name in CLASHING_NAMES})
+    nested = "struct(map('a', array(1.50)), TIMESTAMP '2021-03-28 01:30:00Z', TIMESTAMP_NTZ '2021-03-28 02:30:00')"
+    return rows.withColumns({"meta": F.expr(nested), **{name: F.lit("theirs") for name in CLASHING_NAMES}})
 
 
 def sample_rows(folder, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:

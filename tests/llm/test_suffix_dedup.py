@@ -3,12 +3,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterbook.llm import queries, string_runs, suffix_dedup
 from meterbook.llm.string_runs import Run
+from meterbook.llm.suffixes import Block, Shape
 from tests.llm.corpus import assert_same_rows, awkward_rows, documents, prose, sample_rows, with_clashing_columns
 
 
@@ -40,7 +42,7 @@ def patchwork(seed: int) -> list[tuple[int, str]]:
 
     def bit() -> str:
         start = draw.randrange(len(source))
-        return source[start : start + draw.randint(35, 70)] + draw.choice(["", "x", "é", "ab" * 40])
+        return source[start : start + draw.randint(35, 70)] + draw.choice(["", "x", "é", "ab" * draw.randint(20, 40)])
 
     texts = ["".join(bit() for _ in range(draw.randint(0, 5))) + footer * (at % 2) + str(at) for at in range(200)]
     return list(zip(draw.sample(range(1000), len(texts)), texts))
@@ -72,12 +74,21 @@ def test_odd_rows_and_their_copies(spark):
     assert findings(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("crowded", [20_000, 1])
+def test_periodic_texts_need_only_a_few_suffixes(spark, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED_ANCHOR", crowded)
+    units = ["-", "ab", "word ", "0123456789" * 2 + "abcdef", prose(1, 9)]
+    texts = [f"{size}{(unit * size)[:size]}{size}" for unit in units for size in (49, 50, 53, 90, 5_000)]
+    assert_same_rows(findings(documents(spark, enumerate(texts))), every_window(list(enumerate(texts))))
+    assert len(Block(0, np.arange(2), pa.array(["-" * 10**6, "word " * 10**5]), Shape(50)).anchored_suffixes()) < 10
+
+
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     passage = "0123456789" * 6
     rows = [(1, f"é{passage}é"), (2, f"aĩ{passage}èz"), (3, None), (4, passage), (5, "short")]
     docs = with_clashing_columns(documents(spark, rows))
     cut = suffix_dedup.remove_repeats(docs)
-    assert cut.columns == docs.columns
+    assert cut.dtypes == docs.dtypes and cut.first().meta == docs.first().meta
     expected = [rows[0], (2, "az"), (3, None), (4, ""), (5, "short")]
     assert_same_rows(cut.select("doc_id", "text", "kept_bytes"), [(*row, "theirs") for row in expected])
 
