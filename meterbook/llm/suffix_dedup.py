@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -65,18 +66,19 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     A null text counts as empty. Rows with the same ``doc_id`` remove nothing from each other, and a
     row without one comes after all others. The two columns take the place of any with their names.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shape = Shape(min_bytes)
     (total_bytes,) = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     block_count = share_count(spark, total_bytes or 0, BLOCK_BYTES)
-    plan = _Plan(shape, block_count // 2, CROWDED_ANCHOR, SUFFIXES_AT_ONCE)
+    plan = _Plan(shape, block_count, CROWDED_ANCHOR, SUFFIXES_AT_ONCE)
 
     # Every step is given the same columns, so that Spark reuses one shuffle of the documents.
     others = [quoted(name) for name in docs.drop("text").columns]
     blocks = docs.select(
-        share_of(block_count, "doc_id", F.octet_length("text")).alias("block"),
+        share_of(block_count, "doc_id", "text").alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
         F.when(F.col("text").isNotNull(), whole_text()).alias("text"),
         F.struct(*others).alias("others"),
@@ -183,8 +185,8 @@ def _front_coded(strings: np.ndarray, origins: np.ndarray, keys: np.ndarray) ->
     shared = shared_prefixes(strings)
     shared[bounds[:-1]] = 0
     tails = binary_array(front_code(strings, shared), offsets_of(strings.shape[1] - shared)[bounds])
-    columns = [buckets, binary_array(shared, bounds), tails, binary_array(origins[order], bounds)]
-    return pa.table([*columns, pa.nulls(len(buckets), pa.binary())], _RUNS)
+    packed = [_compressed(tails), _compressed(binary_array(origins[order], bounds))]
+    return pa.table([buckets, binary_array(shared, bounds), *packed, pa.nulls(len(buckets), pa.binary())], _RUNS)
 
 
 def _merge_runs(batches: Iterator[pa.RecordBatch], plan: _Plan) -> Iterator[pa.RecordBatch]:
@@ -196,8 +198,8 @@ def _merge_runs(batches: Iterator[pa.RecordBatch], plan: _Plan) -> Iterator[pa.R
 
     for batch in batches:
         shared, bounds = _unpack(batch["shared"], np.int16)
-        strings = front_decode(_unpack(batch["tails"], np.uint8)[0], shared, plan.shape.width)
-        waiting.append(Run(strings, shared, _unpack(batch["origins"], ORIGIN)[0]))
+        strings = front_decode(_decompress(batch["tails"], np.uint8), shared, plan.shape.width)
+        waiting.append(Run(strings, shared, _decompress(batch["origins"], ORIGIN)))
         sizes.extend(np.diff(bounds))
         yield _to_blocks(suffixes.unite(_unpack(batch["spans"], SPAN)[0]))
         if sum(sizes) > 2 * distinct + plan.suffixes_at_once:
@@ -239,7 +241,7 @@ def _open_block(rows: pa.Table, plan: _Plan) -> tuple[pa.Table, Block]:
 def _routing_keys(strings: np.ndarray, plan: _Plan) -> np.ndarray:
     """A bucket in the upper half and, in the lower, a hash that tells strings apart within the bucket."""
     hashes = suffixes.hash_strings(strings)
-    return ((hashes >> 32) % plan.buckets << 32 | hashes & 0xFFFF_FFFF).astype(np.int64)
+    return ((((hashes >> 32) % plan.buckets) << 32) | (hashes & 0xFFFF_FFFF)).astype(np.int64)
 
 
 def _addressees(sorted_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -248,6 +250,16 @@ def _addressees(sorted_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sorted_numbers[starts].astype(np.int32), np.append(starts, len(sorted_numbers))
 
 
+def _compressed(values: pa.Array) -> pa.Array:
+    """Spark's default shuffle codec only finds repeats, of which front coding leaves few. This one codes entropy."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, values.to_pylist()), pa.binary())
+
+
+def _decompress(values: pa.Array, item_type) -> np.ndarray:
+    parts = map(zstandard.ZstdDecompressor().decompress, values.drop_null().to_pylist())
+    return np.frombuffer(b"".join(parts), item_type)
+
+
 def _unpack(column: pa.Array | pa.ChunkedArray, item_type) -> tuple[np.ndarray, np.ndarray]:
     """The items in a column of binary values, and the bounds of each value's items."""
     data, offsets = flat_bytes(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
