@@ -47,6 +47,7 @@ def embedding_groups(
     A vector that is null, zero, unlabelled or has a null or non-finite component links with nothing,
     nor does one without ``vec_id``, which is not kept. Vectors of different lengths never link. Repeated
     rows count as copies of each other. Other columns are ignored.
+    An empty table gives an empty one.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")

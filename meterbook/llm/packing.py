@@ -45,6 +45,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the piece's ``ids`` as little-endian unsigned 32-bit
     integers. A null or empty text is the end id alone. Every row is a document of its own, whatever its
     ``doc_id``, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     ship_package(docs.sparkSession)
     tokenizer = share_file(docs.sparkSession, tokenizer_path)
@@ -66,6 +67,7 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFr
     No sequence exceeds ``window``, and a length outside 1 to ``window`` is an error. The pieces are computed
     once and staged in the shared folder. Their places do not depend on their partitioning, repeated pieces
     get a place each, and the two columns take the place of any with their names.
+    Pieces are never cut again, so padding is low only if their lengths can complement each other.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
     address = unused_name(pieces, "address")

@@ -17,7 +17,7 @@ def fit_classifier(
 ) -> ByteNetwork:
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the texts alone.
 
-    The network is fitted on whole labelled texts, drawn by a hash of their ids: ``sample_docs`` of them at
+    The network is fitted on labelled texts that are drawn by a hash of their ids: ``sample_docs`` of them at
     most, and ``sample_bytes`` in all. Null ids and labels are left out, a repeated id counts once with
     its lowest label, and a null text is empty. Without any labelled text every score is a half.
     """
@@ -37,6 +37,7 @@ def score_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add or replace ``score``, the probability that a ``text`` is good. A null text scores as an empty one.
 
     Nothing is shuffled, and a text gets the same score wherever and however often it occurs.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     return docs.withColumn("score", _score(docs.sparkSession, network))
 

@@ -82,6 +82,7 @@ def assign_shards(
     large group is balanced. Only rows equal in ``key`` too are never parted. Null metadata comes first
     and a null size weighs nothing. The result does not depend on the input's partitioning, and the two
     columns take the place of any with their names.
+    A row larger than the target may leave other shards empty, and an empty table gives an empty one.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give some dimensions, and a positive value for either shards or target_bytes")

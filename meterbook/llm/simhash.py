@@ -46,6 +46,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Null and wordless texts have fingerprint zero and link like any other. Repeated rows are repeated
     in the result. A row without ``doc_id`` joins its group but never names it. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
     leaders = groups.groupBy("root").agg(F.expr("min(leader.id) FILTER (WHERE NOT leader.lacks_id) AS component_id"))
@@ -54,7 +55,11 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group of `simhash_groups`: that with the smallest ``doc_id``, columns unchanged."""
+    """Exactly one row of each group of `simhash_groups`: that with the smallest ``doc_id``, columns unchanged.
+
+    All null and wordless texts form one group. A hash of the text decides between equal ids, a row without
+    an id stays only if its group has no other, and of a repeated row one copy stays.
+    """
     _, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
     copy, *identity = [unused_name(docs, name) for name in ("copy", "lacks_id", "id", "text_hash")]
     leaders = groups.groupBy("root").agg(F.min("leader").alias("leader")).select("leader.*").toDF(*identity)

@@ -62,6 +62,7 @@ def write_archives(
 
     A null ``html`` is an empty payload and a null ``url`` is ``about:blank``. A row without ``page_id`` is always
     a response, a repeated row gives a repeated record, and other columns are ignored.
+    Pages of any length are stored whole, and an empty table gives no records.
     """
     spark = pages.sparkSession
     ship_package(spark)
