@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus tables.
-All but the last return the columns of their input.
+All but the last return the columns of their input, whatever further ones it has and whatever their names.
+Every stage reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,10 @@ from meterbook.runtime import stage
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule. Null and empty texts are too short."""
+    """Keep the documents that pass every quality rule. Null and empty texts are too short.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return quality_rules.keep_by_rules(docs)
 
 
@@ -21,17 +25,25 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents that the classifier takes for good; a null text is judged as an empty one.
 
     It learns from the folder's raw documents, since the rules have left few bad examples in ``docs``.
+    Repeated rows stay or go together, and without any labels everything stays.
     """
     return quality_classifier.keep_by_score(docs, queries.fit_quality_network(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Repeated rows are copies, all null and empty texts form one group, and a null id counts as the largest.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats an earlier document for 50 bytes or more, and bring ``n_chars`` up to date."""
+    """Cut out what repeats an earlier document for 50 bytes or more, and bring ``n_chars`` up to date.
+
+    Every row stays, and a null text stays null. Rows with the same id take nothing from each other, and a
+    null id counts as the largest.
+    """
     cut = suffix_dedup.remove_repeats(docs, min_bytes=50)
     if "n_chars" not in docs.columns:
         return cut
@@ -39,7 +51,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its place in a training sequence, its token ids and their checksum."""
+    """One row per piece of a document: its place in a training sequence, its token ids and their checksum.
+
+    Every row is packed, repeated or not, and a null or empty text is the end id alone. Other columns are dropped.
+    """
     tokenizer = tokenizer_path(queries.WORD_TOKENIZER)
     return packing.pack_documents(docs, tokenizer, end_id=queries.END_ID, window=queries.WINDOW).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
