@@ -21,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from meterbook.llm import suffixes
 from meterbook.llm.expressions import let
@@ -100,9 +100,10 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         lambda rows, replies: _send_runs(rows, replies, plan), from_arrow_schema(_RUNS)
     )
     spans = runs.groupBy("bucket").applyInArrow(merge_runs, "block int, spans binary")
+    # Timestamps reach a task labelled with the session's zone, but have to leave it labelled as UTC.
+    result = blocks.select("text", "others").schema.add("findings", from_arrow_schema(_FINDINGS))
     cut = with_blocks(spans).applyInArrow(
-        lambda rows, replies: _cut_spans(rows, replies, plan),
-        blocks.select("text", "others").schema.add("findings", from_arrow_schema(_FINDINGS)),
+        lambda rows, replies: _cut_spans(rows, replies, plan).cast(to_arrow_schema(result)), result
     )
 
     findings = unused_name(docs, "findings")
