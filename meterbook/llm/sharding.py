@@ -110,8 +110,9 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the rows of `assign_shards` as one Parquet file per shard, in the order of their slots."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    """Write the rows of `assign_shards` as a folder of Parquet per shard, whose files follow the order of the slots."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
 
 
 def _raw_coordinate(rows: DataFrame, name: str) -> Column:
