@@ -11,9 +11,15 @@
 Hashes only route and filter; every removal rests on compared bytes. A passage that many documents
 have leaves each block once. If its surroundings differ so often that its anchor would crowd a bucket,
 its windows travel as suffixes of their own and spread over all buckets.
+
+Hashes and runs reach their bucket in as many hops as it takes for no task to have more than `MAX_PEERS`
+partners; two suffice for 250 TB. Each relay on the way adds up the counts and merges the runs, so even a
+passage that is in every block is thinned out before it arrives. After Kurpicz, Mehnert, Sanders and
+Schimek, "Scalable Distributed String Sorting" (2024).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -40,11 +46,14 @@ from meterbook.llm.workers import (
 
 BLOCK_BYTES = 4 << 20
 CROWDED_ANCHOR = 20_000
+MAX_PEERS = 8192
 SUFFIXES_AT_ONCE = 300_000
 
 _UNIQUE, _REPEATED, _CROWDED = range(3)
 _LAST_ID = 2**63 - 1
-_RUNS = pa.schema({"bucket": pa.int32(), **dict.fromkeys(["shared", "tails", "origins", "spans"], pa.binary())})
+_QUESTIONS = "receiver int, sender int, keys binary, counts binary"
+_VERDICTS = "receiver int, sender int, verdicts binary"
+_RUNS = pa.schema({"receiver": pa.int32(), **dict.fromkeys(["shared", "tails", "origins", "spans"], pa.binary())})
 _SPAN_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _FINDINGS = pa.schema({"removed_spans": pa.list_(_SPAN_TYPE), "kept_bytes": pa.binary()})
 
@@ -58,6 +67,20 @@ class _Plan(NamedTuple):
     suffixes_at_once: int
 
 
+class _Tally:
+    """The distinct ``keys`` that a task is asked about, in order, with their ``counts`` over all senders."""
+
+    def __init__(self, questions: pa.Table, key_type: str):
+        self._return_addresses = {"receiver": questions["sender"], "sender": questions["receiver"]}
+        keys, self._bounds = _unpack(questions["keys"], key_type)
+        self.keys, self._key_numbers = np.unique(keys, return_inverse=True)
+        self.counts = np.bincount(self._key_numbers, _unpack(questions["counts"], "<u2")[0])
+
+    def answers(self, verdicts: np.ndarray) -> pa.Table:
+        """The replies to the senders, given one verdict for each of the ``keys``."""
+        return pa.table({**self._return_addresses, "verdicts": binary_array(verdicts[self._key_numbers], self._bounds)})
+
+
 def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Add ``removed_spans``, the maximal byte ranges to remove from each ``text``, and the ``kept_bytes``.
 
@@ -74,6 +97,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     (total_bytes,) = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     block_count = share_count(spark, total_bytes or 0, BLOCK_BYTES)
     plan = _Plan(shape, block_count, CROWDED_ANCHOR, SUFFIXES_AT_ONCE)
+    first_stride, *relay_strides = hop_strides(block_count, MAX_PEERS)
 
     # Every step is given the same columns, so that Spark reuses one shuffle of the documents.
     others = [quoted(name) for name in docs.drop("text").columns]
@@ -85,21 +109,19 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     )
 
     def with_blocks(messages: DataFrame):
-        return blocks.groupBy("block").cogroup(messages.groupBy("block"))
+        return blocks.groupBy("block").cogroup(messages.groupBy("receiver"))
 
-    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_runs(batches, plan)
+    def report_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, copies = _merge_runs(batches, plan)
+        yield _to_blocks(suffixes.unite(np.concatenate([copies, suffixes.repeated_spans(run, shape)])))
 
-    anchors = blocks.groupBy("block").applyInArrow(
-        lambda rows: _count_anchors(rows, plan), "bucket int, block int, keys binary, counts binary"
-    )
-    verdicts = anchors.groupBy("bucket").applyInArrow(
-        lambda counts: _judge_anchors(counts, plan), "block int, bucket int, verdicts binary"
+    questions = blocks.groupBy("block").applyInArrow(lambda rows: _count_anchors(rows, plan, first_stride), _QUESTIONS)
+    runs = with_blocks(_verdicts(questions, plan, relay_strides)).applyInArrow(
+        lambda rows, replies: _send_runs(rows, replies, plan, first_stride), from_arrow_schema(_RUNS)
     )
-    runs = with_blocks(verdicts).applyInArrow(
-        lambda rows, replies: _send_runs(rows, replies, plan), from_arrow_schema(_RUNS)
-    )
-    spans = runs.groupBy("bucket").applyInArrow(merge_runs, "block int, spans binary")
+    for stride in relay_strides:
+        runs = _relay_runs(runs, plan, stride)
+    spans = runs.groupBy("receiver").applyInArrow(report_spans, "receiver int, spans binary")
     # Timestamps reach a task labelled with the session's zone, but have to leave it labelled as UTC.
     result = blocks.select("text", "others").schema.add("findings", from_arrow_schema(_FINDINGS))
     cut = with_blocks(spans).applyInArrow(
@@ -123,6 +145,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return found.withColumn("text", text).select("row.*", "text").select(*map(quoted, docs.columns))
 
 
+def hop_strides(buckets: int, max_peers: int) -> list[int]:
+    """The place values of a bucket's number in the fewest digits that have at most ``max_peers`` values each.
+
+    Each hop sets one more leading digit of a message's address to that of its bucket.
+    """
+    hops = next(hops for hops in count(1) if max_peers**hops >= buckets)
+    base = next(base for base in count(1) if base**hops >= buckets)
+    return [base**hop for hop in reversed(range(hops))]
+
+
+def next_hop(buckets: np.ndarray, sender: int, stride: int) -> np.ndarray:
+    """Where ``sender`` passes the messages for these buckets; with stride 1, to the buckets themselves."""
+    return buckets - buckets % stride + sender % stride
+
+
 def _text_without(data: Column, spans: Column) -> Column:
     def character_start(offset: Column, direction: int) -> Column:
         """The nearest offset in ``direction`` at which no continuation byte stands."""
@@ -135,85 +172,127 @@ def _text_without(data: Column, spans: Column) -> Column:
     return F.when(data.isNotNull(), F.array_join(pieces, ""))
 
 
-def _count_anchors(rows: pa.Table, plan: _Plan) -> pa.Table:
-    """Tell each bucket which of its anchor hashes a block has, and how often."""
+def _count_anchors(rows: pa.Table, plan: _Plan, stride: int) -> pa.Table:
+    """Ask about the anchor hashes of a block, and tell how often it has each."""
     _, block = _open_block(rows, plan)
     keys, counts = np.unique(_routing_keys(block.anchors_at(block.anchored_suffixes()), plan), return_counts=True)
-    buckets, bounds = _addressees(keys >> 32)
+    return _questions(keys, counts, block.number, stride)
+
+
+def _questions(keys: np.ndarray, counts: np.ndarray, sender: int, stride: int) -> pa.Table:
+    """Deal sorted keys to their next hop. A bucket knows its own number, so it gets their lower halves only."""
+    receivers, bounds = _addressees(next_hop(keys >> 32, sender, stride))
     return pa.table(
         {
-            "bucket": buckets,
-            "block": np.full(len(buckets), block.number, np.int32),
-            "keys": binary_array(keys.astype("<u4"), bounds),
+            "receiver": receivers,
+            "sender": np.full(len(receivers), sender, np.int32),
+            "keys": binary_array(keys.astype("<u4" if stride == 1 else "<i8"), bounds),
             "counts": binary_array(np.minimum(counts, 0xFFFF).astype("<u2"), bounds),
         }
     )
 
 
-def _judge_anchors(counts: pa.Table, plan: _Plan) -> pa.Table:
-    """Answer each block with a verdict per hash, in the order in which it sent them."""
-    keys, bounds = _unpack(counts["keys"], "<u4")
-    _, key_numbers = np.unique(keys, return_inverse=True)
-    totals = np.bincount(key_numbers, _unpack(counts["counts"], "<u2")[0])
-    verdicts = np.select([totals == 1, totals <= plan.crowded_anchor], [_UNIQUE, _REPEATED], _CROWDED).astype(np.uint8)
-    return counts.select(["block", "bucket"]).append_column("verdicts", binary_array(verdicts[key_numbers], bounds))
+def _verdicts(questions: DataFrame, plan: _Plan, relay_strides: Sequence[int]) -> DataFrame:
+    """Answer each sender with a verdict per hash, in the order in which it asked. Relays first ask on."""
 
+    def judge(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked, "<u4")
+        limits = [tally.counts == 1, tally.counts <= plan.crowded_anchor]
+        return tally.answers(np.select(limits, [_UNIQUE, _REPEATED], _CROWDED).astype(np.uint8))
 
-def _send_runs(rows: pa.Table, replies: pa.Table, plan: _Plan) -> pa.Table:
+    def ask_on(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked, "<i8")
+        return _questions(tally.keys, tally.counts, asked["receiver"][0].as_py(), relay_strides[0])
+
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        return _Tally(asked, "<i8").answers(_in_key_order(replies))
+
+    inboxes = questions.groupBy("receiver")
+    if not relay_strides:
+        return inboxes.applyInArrow(judge, _VERDICTS)
+    replies = _verdicts(inboxes.applyInArrow(ask_on, _QUESTIONS), plan, relay_strides[1:])
+    return inboxes.cogroup(replies.groupBy("receiver")).applyInArrow(pass_back, _VERDICTS)
+
+
+def _in_key_order(replies: pa.Table) -> np.ndarray:
+    return _unpack(replies.sort_by("sender")["verdicts"], np.uint8)[0]
+
+
+def _send_runs(rows: pa.Table, replies: pa.Table, plan: _Plan, stride: int) -> pa.Table:
     """Sort a block's suffixes into runs. Copies within the block are settled here, and go along as spans."""
     _, block = _open_block(rows, plan)
     origins = block.anchored_suffixes()
     keys, key_numbers = np.unique(_routing_keys(block.anchors_at(origins), plan), return_inverse=True)
-    verdicts, _ = _unpack(replies.sort_by("bucket")["verdicts"], np.uint8)
+    verdicts = _in_key_order(replies)
+
+    def addressed(strings: np.ndarray, tags: np.ndarray, routing_keys: np.ndarray) -> pa.Table:
+        tags["bucket"] = routing_keys >> 32
+        return _front_coded(strings, tags, block.number, stride)
 
     run, copies = suffixes.drop_copies(block.sorted_run(origins[verdicts[key_numbers] != _UNIQUE]))
     run_keys = _routing_keys(run.strings[:, : plan.shape.anchor], plan)
     is_crowded = np.isin(run_keys, keys[verdicts == _CROWDED])
-    messages, spans = [_front_coded(run.strings[~is_crowded], run.tags[~is_crowded], run_keys[~is_crowded])], [copies]
+    messages, spans = [addressed(run.strings[~is_crowded], run.tags[~is_crowded], run_keys[~is_crowded])], [copies]
     crowded = run.tags[is_crowded]
     for part in slices_by_weight(np.full(len(crowded), plan.shape.reach + 1), plan.suffixes_at_once):
         windows, copies = suffixes.drop_copies(block.sorted_run(suffixes.single_windows(crowded[part], plan.shape)))
-        messages.append(_front_coded(windows.strings, windows.tags, _routing_keys(windows.strings, plan)))
+        messages.append(addressed(windows.strings, windows.tags, _routing_keys(windows.strings, plan)))
         spans.append(copies)
-    settled = {"bucket": block.number % plan.buckets, "spans": suffixes.unite(np.concatenate(spans)).tobytes()}
-    return pa.concat_tables([*messages, pa.Table.from_pylist([settled], _RUNS)])
+    return pa.concat_tables([*messages, _settled(suffixes.unite(np.concatenate(spans)), block.number)])
 
 
-def _front_coded(strings: np.ndarray, origins: np.ndarray, keys: np.ndarray) -> pa.Table:
-    """Deal sorted strings into one front-coded run per bucket."""
-    order = np.argsort(keys >> 32, kind="stable")
-    strings, (buckets, bounds) = strings[order], _addressees(keys[order] >> 32)
+def _relay_runs(runs: DataFrame, plan: _Plan, stride: int) -> DataFrame:
+    """One hop further, on which each relay merges its runs into one and settles the copies among them."""
+
+    def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, copies = _merge_runs(batches, plan)
+        yield from _front_coded(run.strings, run.tags, key[0].as_py(), stride).to_batches()
+        yield from _settled(copies, key[0].as_py()).to_batches()
+
+    return runs.groupBy("receiver").applyInArrow(relay, from_arrow_schema(_RUNS))
+
+
+def _front_coded(strings: np.ndarray, origins: np.ndarray, sender: int, stride: int) -> pa.Table:
+    """Deal sorted strings into one front-coded run per receiver."""
+    hops = next_hop(origins["bucket"], sender, stride)
+    order = np.argsort(hops, kind="stable")
+    strings, (receivers, bounds) = strings[order], _addressees(hops[order])
     shared = shared_prefixes(strings)
     shared[bounds[:-1]] = 0
     tails = binary_array(front_code(strings, shared), offsets_of(strings.shape[1] - shared)[bounds])
     packed = [_compressed(tails), _compressed(binary_array(origins[order], bounds))]
-    return pa.table([buckets, binary_array(shared, bounds), *packed, pa.nulls(len(buckets), pa.binary())], _RUNS)
+    return pa.table([receivers, binary_array(shared, bounds), *packed, pa.nulls(len(receivers), pa.binary())], _RUNS)
 
 
-def _merge_runs(batches: Iterator[pa.RecordBatch], plan: _Plan) -> Iterator[pa.RecordBatch]:
-    """Merge a bucket's runs as they arrive, so that only its distinct suffixes are ever held."""
-    waiting, sizes, distinct = [], [], 0
+def _settled(spans: np.ndarray, sender: int) -> pa.Table:
+    return pa.Table.from_pylist([{"receiver": sender, "spans": spans.tobytes()}], _RUNS)
 
-    def merged() -> tuple[Run, np.ndarray]:
-        return suffixes.drop_copies(merge(Run(*map(np.concatenate, zip(*waiting))), sizes))
+
+def _merge_runs(batches: Iterator[pa.RecordBatch], plan: _Plan) -> tuple[Run, np.ndarray]:
+    """Merge runs as they arrive, so that only distinct suffixes are ever held; the copies become spans."""
+    waiting, sizes, spans, distinct = [], [], [], 0
+
+    def merged() -> Run:
+        run, copies = suffixes.drop_copies(merge(Run(*map(np.concatenate, zip(*waiting))), sizes))
+        spans.append(copies)
+        return run
 
     for batch in batches:
         shared, bounds = _unpack(batch["shared"], np.int16)
         strings = front_decode(_decompress(batch["tails"], np.uint8), shared, plan.shape.width)
         waiting.append(Run(strings, shared, _decompress(batch["origins"], ORIGIN)))
         sizes.extend(np.diff(bounds))
-        yield _to_blocks(suffixes.unite(_unpack(batch["spans"], SPAN)[0]))
+        spans.append(suffixes.unite(_unpack(batch["spans"], SPAN)[0]))
         if sum(sizes) > 2 * distinct + plan.suffixes_at_once:
-            run, copies = merged()
+            run = merged()
             waiting, sizes, distinct = [run], [len(run.tags)], len(run.tags)
-            yield _to_blocks(copies)
-    run, copies = merged()
-    yield _to_blocks(suffixes.unite(np.concatenate([copies, suffixes.repeated_spans(run, plan.shape)])))
+    run = merged()
+    return run, suffixes.unite(np.concatenate(spans))
 
 
 def _to_blocks(spans: np.ndarray) -> pa.RecordBatch:
     blocks, bounds = _addressees(spans["block"])
-    return pa.record_batch({"block": blocks, "spans": binary_array(spans, bounds)})
+    return pa.record_batch({"receiver": blocks, "spans": binary_array(spans, bounds)})
 
 
 def _cut_spans(rows: pa.Table, replies: pa.Table, plan: _Plan) -> pa.Table:

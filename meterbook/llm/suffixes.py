@@ -19,9 +19,12 @@ from meterbook.llm.workers import enumerate_parts, flat_bytes, opens_stretch
 # No UTF-8 text holds this byte. It stands between documents and fills up short strings.
 FILL = 0xFF
 # A suffix starts at `position` in its block; its windows reach so many bytes `before` and `after` that.
-# In a periodic stretch it also stands for its equals up to `extent` bytes further on.
+# In a periodic stretch it also stands for its equals up to `extent` bytes further on. It is bound for a `bucket`.
 ORIGIN = np.dtype(
-    [("doc_id", "<i8"), ("block", "<i4"), ("position", "<i4"), ("before", "<i2"), ("after", "<i2"), ("extent", "<i4")]
+    {
+        "names": ["doc_id", "block", "position", "before", "after", "extent", "bucket"],
+        "formats": ["<i8", "<i4", "<i4", "<i2", "<i2", "<i4", "<i4"],
+    }
 )
 SPAN = np.dtype([("block", "<i4"), ("start", "<i4"), ("end", "<i4")])
 

@@ -67,6 +67,27 @@ def test_borderline_matches_also_where_anchors_are_crowded(spark, monkeypatch, c
     assert_same_rows(findings(documents(spark, rows), size), every_window(rows, size))
 
 
+@pytest.mark.parametrize(("peers", "crowded"), [(6, 20_000), (4, 6)])
+def test_relays_change_no_finding(spark, monkeypatch, peers, crowded):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 1500)
+    monkeypatch.setattr(suffix_dedup, "MAX_PEERS", peers)
+    monkeypatch.setattr(suffix_dedup, "CROWDED_ANCHOR", crowded)
+    rows = patchwork(peers) + [(1000, None), (1001, "")]
+    assert_same_rows(findings(documents(spark, rows)), every_window(rows))
+    assert findings(documents(spark, [])).isEmpty()
+
+
+@settings(deadline=None)
+@given(st.integers(1, 150), st.integers(2, 13))
+def test_every_message_reaches_its_bucket_and_no_task_has_too_many_partners(buckets, peers):
+    holders, targets = np.divmod(np.arange(buckets**2), buckets)
+    for stride in suffix_dedup.hop_strides(buckets, peers):
+        receivers = suffix_dedup.next_hop(targets, holders, stride)
+        assert all(np.bincount(side).max() <= peers for side in np.unique([holders, receivers], axis=1))
+        holders = receivers
+    assert np.array_equal(holders, targets)
+
+
 def test_odd_rows_and_their_copies(spark):
     rows = awkward_rows()
     rows += [(100 + at, text) for at, (_, text) in enumerate(rows)]
@@ -93,7 +114,9 @@ def test_removal_leaves_whole_characters_and_other_columns(spark):
     assert_same_rows(cut.select("doc_id", "text", "kept_bytes"), [(*row, "theirs") for row in expected])
 
 
-def test_the_documents_are_shuffled_once(spark, sample_dir):
+@pytest.mark.parametrize("peers", [suffix_dedup.MAX_PEERS, 6])
+def test_the_documents_are_shuffled_once(spark, monkeypatch, sample_dir, peers):
+    monkeypatch.setattr(suffix_dedup, "MAX_PEERS", peers)
     result = queries.repeated_passages(spark, sample_dir)
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
