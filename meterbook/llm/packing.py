@@ -1,21 +1,22 @@
 """Packing tokenized documents into training sequences with little padding.
 
-Only a document longer than the window is cut. Spark counts the pieces by length, `packing_plan`
-turns that histogram into patterns, and the n-th piece of each length takes the n-th place that the
-patterns have for it.
+Spark counts the pieces by length, `packing_plan` turns that histogram into patterns, and the n-th
+piece of each length takes the n-th place that the patterns have for it. A document is cut only if it is
+longer than the window, or if too few others could fill the space that it leaves.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import number_within, unused_name
-from meterbook.llm.packing_plan import Pattern, plan_packing
+from meterbook.llm.packing_plan import Pattern, plan_layout
 from meterbook.llm.vocabulary import ID, encode_by_words, share_file
 from meterbook.llm.word_vocabulary import WordEncoder, read_settings
 from meterbook.llm.workers import (
@@ -34,9 +35,18 @@ LENGTH_CLASSES = 256
 _BATCH_BYTES = 6 << 20
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    *,
+    end_id: int,
+    window: int = 2048,
+    max_padding: float | None = 0.02,
+    convert_ids: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """The pieces of `cut_pieces`, placed by `pack_pieces`."""
-    return pack_pieces(cut_pieces(docs, tokenizer_path, end_id=end_id, window=window), window)
+    pieces = cut_pieces(docs, tokenizer_path, end_id=end_id, window=window)
+    return pack_pieces(pieces, window, max_padding=max_padding, convert_ids=convert_ids)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int = 2048) -> DataFrame:
@@ -61,28 +71,39 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    window: int = 2048,
+    depth: int = 3,
+    *,
+    max_padding: float | None = None,
+    convert_ids: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
+    Pieces stay whole unless ``max_padding`` is given and the gaps between them would exceed that share. Those
+    of the lengths to blame are then cut further, with their ``ids`` if they have any. ``convert_ids`` turns
+    the final ``ids`` into something smaller, such as a checksum, before they are shuffled.
+
     No sequence exceeds ``window``, and a length outside 1 to ``window`` is an error. The pieces are computed
     once and staged in the shared folder. Their places do not depend on their partitioning, repeated pieces
     get a place each, and the two columns take the place of any with their names.
-    Pieces are never cut again, so padding is low only if their lengths can complement each other.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    address = unused_name(pieces, "address")
-    stored = pieces.metadataColumn("_metadata")
-    pieces = pieces.withColumn(address, F.concat_ws(":", stored["file_name"], stored["row_index"]))
-
-    # Places are worked out on narrow rows, so that all other columns are shuffled just once.
     classes, length = min(window, LENGTH_CLASSES), F.col("length")
-    size = F.when(length.between(1, window), F.ceil(length * classes / window))
-    sized = pieces.select(address, "doc_id", "start", "length", size.alias("size"))
-    counts = dict(sized.groupBy("size").count().collect())
+    counts = dict(pieces.groupBy(F.when(length.between(1, window), length)).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length between 1 and {window}")
-    patterns = plan_packing(np.array([counts.get(index, 0) for index in range(classes + 1)]), depth)
+    parts, patterns = plan_layout(counts, window, classes, depth, max_padding)
+
+    address, stored = unused_name(pieces, "address"), pieces.metadataColumn("_metadata")
+    pieces = _cut_further(pieces.withColumn(address, F.concat_ws(":", stored["file_name"], stored["row_index"])), parts)
+    pieces = pieces.withColumn(address, F.concat_ws(":", address, "start"))
+    if convert_ids:
+        pieces = pieces.withColumn("ids", convert_ids(F.col("ids")))
 
+    # Places are worked out on narrow rows, so that all other columns are shuffled just once.
+    sized = pieces.select(address, "doc_id", "start", "length", F.ceil(length * classes / window).alias("size"))
     # The window bounds the number of patterns, and with it this table.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(patterns)))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
@@ -127,6 +148,26 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, end_id: int, window: int) -> p
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
+def _cut_further(pieces: DataFrame, parts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Put its ``parts`` in the place of each piece. The window bounds the table of them that is broadcast."""
+    cuts = [
+        ((whole, skipped, length),)
+        for whole, lengths in parts.items()
+        for skipped, length in zip(accumulate(lengths, initial=0), lengths)
+        if length < whole
+    ]
+    if not cuts:
+        return pieces
+    name = unused_name(pieces, "cut")
+    table = pieces.sparkSession.createDataFrame(cuts, f"{name} struct<whole: int, skipped: int, length: int>")
+    cut = F.col(name)
+    skipped, length = F.coalesce(cut["skipped"], F.lit(0)), F.coalesce(cut["length"], "length")
+    changed = {"start": F.col("start") + skipped, "length": length}
+    if "ids" in pieces.columns:
+        changed["ids"] = F.substring("ids", skipped * ID.itemsize + 1, length.cast("int") * ID.itemsize)
+    return pieces.join(F.broadcast(table), F.col("length") == cut["whole"], "left").withColumns(changed).drop(name)
+
+
 def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     """For each pattern and size in it: the ranks of the pieces that it takes, and the sequences that get them."""
     rows, next_rank, next_sequence = [], Counter(), 0

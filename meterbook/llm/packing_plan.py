@@ -4,8 +4,9 @@ After Krell, Kosec, Perez and Fitzgibbon, "Efficient Sequence Packing without Cr
 (2021). The work depends on the size of the window, not on the number of items.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,44 @@ class Pattern(NamedTuple):
     repeats: int
 
 
+class Layout(NamedTuple):
+    """The ``parts`` into which items of each length are cut, and the ``patterns`` of size classes that hold them."""
+
+    parts: dict[int, list[int]]
+    patterns: list[Pattern]
+
+
+def plan_layout(counts: Mapping[int, int], window: int, classes: int, depth: int, max_padding: float | None) -> Layout:
+    """Pack ``counts[n]`` items of each length n, rounded up to ``classes`` sizes, and cut them only where need be.
+
+    Some lengths have no complement, as when all items fill just over half a window. While a plan takes
+    ``max_padding`` more windows than its items would fill, the sizes that waste most lose a head of a half,
+    a quarter or an eighth of a window and so on, and the packing is solved again. ``None`` cuts nothing.
+    """
+    heads = [(classes >> halvings) * window // classes for halvings in range(1, classes.bit_length())]
+
+    def size_of(length: int) -> int:
+        return -(-length * classes // window)
+
+    def solve(parts: dict[int, list[int]]) -> Layout:
+        histogram = np.zeros(classes + 1, np.int64)
+        for length, count in counts.items():
+            np.add.at(histogram, list(map(size_of, parts[length])), count)
+        return Layout(parts, plan_packing(histogram, depth))
+
+    def behead(lengths: list[int], sizes: set[int]) -> Iterator[int]:
+        for length in lengths:
+            head = next((head for head in heads if head < length), 0) if size_of(length) in sizes else 0
+            yield from filter(None, [head, length - head])
+
+    layout = solve({length: [length] for length in counts})
+    for _ in heads:
+        if max_padding is None or not (wasteful := _wasteful_lengths(layout.patterns, classes, max_padding)):
+            break
+        layout = solve({length: list(behead(lengths, wasteful)) for length, lengths in layout.parts.items()})
+    return layout
+
+
 def plan_packing(histogram: np.ndarray, depth: int = 3) -> list[Pattern]:
     """Patterns that use exactly ``histogram[n]`` items of each length n from 1; the last length is the window.
 
@@ -71,6 +110,20 @@ def non_negative_least_squares(combinations: np.ndarray, histogram: np.ndarray)
     return repeats
 
 
+def _wasteful_lengths(patterns: Sequence[Pattern], window: int, max_padding: float) -> set[int]:
+    """The fewest lengths that account for the excess of windows. A gap is put down to the longest item beside it."""
+    gaps = Counter()
+    for lengths, repeats in patterns:
+        gaps[max(lengths)] += (window - sum(lengths)) * repeats
+    space = window * sum(repeats for _, repeats in patterns)
+    excess, wasteful = space - window * math.ceil((space - gaps.total()) * (1 + max_padding) / window), set()
+    for length, gap in gaps.most_common():
+        if excess > 0:
+            wasteful.add(length)
+            excess -= gap
+    return wasteful
+
+
 def _pack_greedily(left: list[int]) -> Iterator[Pattern]:
     """Fill a window with the longest items that fit, and repeat it for as long as such items are left."""
     window = len(left) - 1

@@ -48,10 +48,9 @@ def fit_quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences, with a checksum of its ids."""
-    docs = spread_documents(spark, data_dir)
-    pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER), end_id=END_ID, window=WINDOW)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests, WINDOW)
+    docs, tokenizer = spread_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER)
+    packed = packing.pack_documents(docs, tokenizer, end_id=END_ID, window=WINDOW, convert_ids=F.crc32)
+    return packed.selectExpr("doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,30 @@ def test_odd_rows_end_up_in_padded_sequences(spark, word_tokenizer_path, library
     assert packing.pack_documents(documents(spark, []), word_tokenizer_path, end_id=1).isEmpty()
 
 
+def test_documents_that_nothing_complements_are_cut_further(spark, word_tokenizer_path, library_ids):
+    texts = [" ".join(f"{at * place % 10}" for place in range(1100 + at % 3)) for at in range(150)]
+    docs = documents(spark, [*enumerate(texts), (150, None)])
+    pieces = sorted(packing.pack_documents(docs, word_tokenizer_path, end_id=1).collect())
+    assert sum(piece.length for piece in pieces) >= 0.97 * 2048 * len(sequences_of(pieces, 2048))
+    for text, (_, own) in zip([*texts, None], groupby(pieces, lambda piece: piece.doc_id), strict=True):
+        ids = b""
+        for piece in own:
+            assert (4 * piece.start, 4 * piece.length) == (len(ids), len(piece.ids))
+            ids += piece.ids
+        assert np.frombuffer(ids, "<u4").tolist() == [*library_ids(text), 1]
+    assert packing.pack_documents(docs, word_tokenizer_path, end_id=1, max_padding=None).count() == 151
+
+
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 100), st.sampled_from([1, 3, 1000, 10**11]), max_size=6))
+def test_any_lengths_are_laid_out_with_few_gaps(counts):
+    parts, patterns = packing_plan.plan_layout(counts, window=100, classes=32, depth=3, max_padding=0.05)
+    assert all(sum(lengths) == whole and min(lengths) > 0 for whole, lengths in parts.items())
+    filled = sum(-(-length * 32 // 100) * counts[whole] for whole, lengths in parts.items() for length in lengths)
+    assert sum(sum(sizes) * repeats for sizes, repeats in patterns) == filled
+    assert sum(repeats for _, repeats in patterns) <= 1.05 * filled / 32 + 1
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.one_of(st.text(), st.text("'srelvtmdAΣ !.1\n\u0301"), st.text("ab")), min_size=1, max_size=5))
 def test_any_texts_get_the_ids_of_the_library(word_encoder, library_ids, texts):
