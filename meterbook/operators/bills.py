@@ -129,7 +129,7 @@ class Bills(NamedTuple):
 
 
 def number_groups(groups: DataFrame, kept: Kept = Kept(), stops: DataFrame | None = None) -> DataFrame:
-    """Give checkpointed item groups their ``id``, ``bill_subtotal_id`` and ``bill_total_id``.
+    """Give stored item groups their ``id``, ``bill_subtotal_id`` and ``bill_total_id``.
 
     Each level is numbered from 1 in bill order. An id is null where its level is not ``kept``.
     """
@@ -146,7 +146,7 @@ def number_groups(groups: DataFrame, kept: Kept = Kept(), stops: DataFrame | Non
 
 
 def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
-    """Turn the checkpointed item groups of one or more sources into bills numbered from 1.
+    """Turn the stored item groups of one or more sources into bills numbered from 1.
 
     Equal items of several sources become one, while the log keeps them apart. Totals and subtotals
     add up all their groups, also those that the policy does not bill as items.
@@ -163,7 +163,7 @@ def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
 
 
 def build_mixed_bills(groups: DataFrame) -> Bills:
-    """Like :func:`build_bills`, for checkpointed groups that name their bill's ``policy`` and have one source each."""
+    """Like :func:`build_bills`, for stored groups that name their bill's ``policy`` and have one source each."""
     stops = broadcast_if_small(checkpoint(policies.first_unpriced(groups)))
     log = union_all(log_records(groups.where(F.col("policy") == policy.value), policy) for policy in Policy)
     return _bills_of(number_groups(groups.drop(*PROVENANCE), policies.KEPT_BY_NAMED_POLICY, stops), log)

@@ -11,7 +11,7 @@ from meterbook.files import Folder
 from meterbook.operators.aggregates import item_groups
 from meterbook.operators.price_log import with_provenance
 from meterbook.operators.scope import Scope
-from meterbook.runtime import checkpoint
+from meterbook.runtime import stage
 from meterbook.sinks.store import PUBLISHED
 from meterbook.sinks.usage_store import USAGES, UsageStore
 from meterbook.sources.links import Link, checked_name, find_link
@@ -33,7 +33,7 @@ class UsageSource(Protocol):
     usages: DataFrame
 
     def read_item_groups(self, scope: Scope) -> DataFrame:
-        """Read the source once; return its checkpointed item groups with their provenance.
+        """Read the source once; return its item groups, kept in the shared folder, with their provenance.
 
         Usage that may be in scope and lacks a required value raises :class:`SourceError`.
         """
@@ -55,8 +55,8 @@ class LocalSource:
         is_complete = f"isnull(assert_true(NOT ({INCOMPLETE_USAGE}), '{_INCOMPLETE}'))"
         usages = scope.filter_usages(self.usages).where(is_complete)
         try:
-            return with_provenance(checkpoint(scope.filter_listed(item_groups(usages))), self.name, LOCAL)
-        except SparkRuntimeException as error:
+            return with_provenance(stage(scope.filter_listed(item_groups(usages)), "item-groups"), self.name, LOCAL)
+        except (SparkRuntimeException, Py4JJavaError) as error:
             if _INCOMPLETE in str(error):
                 raise SourceError(f"{self.name} {_INCOMPLETE}") from error
             raise

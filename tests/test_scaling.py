@@ -50,6 +50,13 @@ def test_month_and_client_reach_a_plain_file_scan_also_from_sql(spark, data_root
         assert "type_id" not in re.search(r"ReadSchema: (.*)", plan)[1]
 
 
+def test_passes_over_the_item_groups_read_only_what_they_need(spark, plan_of):
+    groups = LocalSource("usages", usages(spark)).read_item_groups(Scope())
+    plan = plan_of(groups.where("price IS NULL").select("client_id"))
+    assert "PushedFilters: [IsNull(price)]" in plan
+    assert re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", plan)[1]) == ["client_id", "price"]
+
+
 def test_a_run_for_a_few_clients_skips_the_files_of_the_others(spark, usage_store, monkeypatch, rows_read):
     monkeypatch.setattr(stored_usage, "USAGES", stored_usage.USAGES._replace(rows_per_file=1_000))
     usage_store.append(many_usages(spark, 20_000))
