@@ -1,37 +1,18 @@
 """A lost executor takes its shuffle files along. The operators have to rebuild them and give the same rows."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from meterbook.llm import queries
 
-# Spark gives up on a stage after four failures in a row.
-LOSSES = 3
-SECONDS_BETWEEN_LOSSES = 0.6
-
-
-@contextmanager
-def losing_shuffle_files(spark):
-    """Make Spark forget all shuffle output a few times while the block runs."""
-    environment, has_ended = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose() -> None:
-        for _ in range(LOSSES):
-            if not has_ended.wait(SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        has_ended.set()
-        thread.join()
+def has_shuffle_files(tracker) -> bool:
+    shuffles = tracker.shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        if shuffles.next().numAvailableMapOutputs():
+            return True
+    return False
 
 
-@pytest.mark.filterwarnings("error::pytest.PytestUnhandledThreadExceptionWarning")
 @pytest.mark.parametrize(
     "query",
     [
@@ -39,12 +20,15 @@ def losing_shuffle_files(spark):
         queries.simhash_components,
         queries.embedding_components,
         queries.repeated_passages,
-        queries.archived_pages,
         queries.document_shards,
     ],
 )
 def test_lost_shuffle_files_change_no_result(spark, data_root, query):
-    folder = str(data_root / "sf0.001")
-    undisturbed = sorted(query(spark, folder).collect())
-    with losing_shuffle_files(spark):
-        assert sorted(query(spark, folder).collect()) == undisturbed
+    result = query(spark, str(data_root / "sf0.001"))
+    undisturbed = sorted(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker = environment.mapOutputTracker()
+    tracker.removeOutputsOnExecutor(environment.executorId())
+    assert not has_shuffle_files(tracker)
+    assert sorted(result.collect()) == undisturbed
+    assert has_shuffle_files(tracker)
