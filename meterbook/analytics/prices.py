@@ -1,21 +1,14 @@
 """The price history that the usage rows imply, since there is no tariff table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import group_cost, line_cost, minus
 from meterbook.functions.periods import recency, with_period
 from meterbook.operators.aggregates import roll_up
 from meterbook.operators.joins import attach, broadcast_if_small
-from meterbook.operators.ordered import (
-    next_row,
-    previous_row,
-    running_count,
-    running_min,
-    running_sum,
-    scan_in_order,
-)
-from meterbook.runtime import checkpoint
+from meterbook.operators.ordered import running_sum, scan_in_order, with_slices
+from meterbook.runtime import checkpoint, stage
 from meterbook.schemas import BILL, CLIENT_SERVICE, ITEM, PERIOD, SERVICE
 
 # A price this many times above or below the usual one suggests a slipped decimal point.
@@ -25,40 +18,55 @@ OUTLIER_FACTOR = 10
 def price_spells(usages: DataFrame) -> DataFrame:
     """Each client's unbroken runs of one price for a service, in order of time and id.
 
-    The first pass keeps only the row that ends a spell, with the running figures up to it. The
-    second pass subtracts those of the spell before.
+    Usage is shuffled once, into slices that each condense their rows to spells. Only the spells at
+    the edges of a slice, four at most, are shuffled again to be joined across the cuts.
     """
-    order = ["u_date", "id"]
-    rows = scan_in_order(
-        usages,
-        CLIENT_SERVICE,
-        order,
-        following=next_row("u_date", "price"),
-        first_ever=running_min("u_date"),
-        rows_so_far=running_count(),
-        quantity_so_far=running_sum("quantity"),
+    parts = stage(_spells_within_slices(usages), "spells")
+    is_edge = F.expr("_is_cut AND (number = 1 OR is_last)")
+    in_order = Window.partitionBy(*CLIENT_SERVICE).orderBy("_slice", "number")
+    before = F.lag(F.struct("number", "price")).over(in_order)
+    # A slice numbers on from the one before it, and shares a spell with it if the price goes on.
+    passed = F.when(F.col("number") == 1, before["number"] - before["price"].eqNullSafe(F.col("price")).cast("int"))
+    edges = checkpoint(
+        parts.where(is_edge)
+        .withColumn("passed", F.coalesce(passed, F.lit(0)))
+        .withColumn("valid_until", F.coalesce("valid_until", F.lead("first_usage_date").over(in_order)))
+        .withColumn("shift", F.sum("passed").over(in_order))
     )
-    ends = (
-        rows.where("following IS NULL OR NOT following.price <=> price")
-        .withColumn("valid_until", F.col("following.u_date"))
-        .drop("following", "quantity")
+    spell_number = (F.col("number") + F.coalesce("shift", F.lit(0))).alias("spell_number")
+    joined = edges.groupBy(*CLIENT_SERVICE, spell_number, "price").agg(
+        F.min("first_usage_date").alias("first_usage_date"),
+        F.max("last_usage_date").alias("last_usage_date"),
+        F.max_by("valid_until", "_slice").alias("valid_until"),
+        F.sum("usage_count").alias("usage_count"),
+        F.sum("quantity").alias("quantity"),
     )
-    spells = scan_in_order(
-        checkpoint(ends),
-        CLIENT_SERVICE,
-        order,
-        spell_number=running_count(),
-        earlier=previous_row("valid_until", "rows_so_far", "quantity_so_far"),
-    )
-    return spells.selectExpr(
-        *CLIENT_SERVICE,
-        "spell_number",
-        "price",
-        "coalesce(earlier.valid_until, first_ever) AS first_usage_date",
-        "u_date AS last_usage_date",
-        "valid_until",
-        "rows_so_far - coalesce(earlier.rows_so_far, 0) AS usage_count",
-        "CAST(quantity_so_far - coalesce(earlier.quantity_so_far, 0) AS DECIMAL(28,6)) AS quantity",
+    in_slice = ["_slice", *CLIENT_SERVICE]
+    shifts = F.broadcast(edges.where("number = 1").select(*in_slice, "shift"))
+    whole = attach(parts.where(~is_edge), shifts, in_slice, "left").select("*", spell_number).select(joined.columns)
+    return whole.unionByName(joined).withColumn("quantity", F.col("quantity").cast("decimal(28,6)"))
+
+
+def _spells_within_slices(usages: DataFrame) -> DataFrame:
+    """The spells of each slice, with their ``number`` in it. Windows and aggregation share one shuffle and sort."""
+    order, in_slice = ["u_date", "id"], ["_slice", *CLIENT_SERVICE]
+    in_order = Window.partitionBy(*in_slice).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    opens = ~F.lag(F.struct("price")).over(in_order).eqNullSafe(F.struct("price"))
+    is_last = F.bool_or(F.col("next_date").isNull())
+    return (
+        with_slices(usages, CLIENT_SERVICE, order)
+        .withColumns({"opens": opens.cast("int"), "next_date": F.lead("u_date").over(in_order)})
+        .withColumn("number", F.sum("opens").over(so_far))
+        .groupBy(*in_slice, "_is_cut", "number", "price")
+        .agg(
+            F.min("u_date").alias("first_usage_date"),
+            F.max("u_date").alias("last_usage_date"),
+            F.when(~is_last, F.max("next_date")).alias("valid_until"),
+            F.count("*").alias("usage_count"),
+            F.sum("quantity").alias("quantity"),
+            is_last.alias("is_last"),
+        )
     )
 
 

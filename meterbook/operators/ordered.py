@@ -97,11 +97,7 @@ def scan_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], *
     An empty ``group`` means the whole table. ``order`` must leave no ties within a group. The rows
     are shuffled once but read several times, so pass stored or checkpointed rows.
     """
-    # Groups are lined up by their hash, so that only the few that a cut falls in need placing.
-    hashed = rows.selectExpr("*", f"xxhash64({', '.join(['0', *group])}) AS _group_hash")
-    slicing = Slicing.of(hashed, ["_group_hash", *order])
-    is_cut = f"_group_hash IN ({', '.join(map(str, set(slicing.leading_values))) or 'NULL'})"
-
+    hashed, slicing, is_cut = _line_up(rows, group, order)
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
     within = {name: each.within(in_slice) for name, each in measures.items()}
     scanned = slicing.place(hashed, is_cut).withColumns(within)
@@ -120,5 +116,21 @@ def scan_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], *
     return scanned.selectExpr(*rows.columns, *measures)
 
 
+def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``_slice`` of :func:`scan_in_order`, and ``_is_cut``, which is false if a group lies in one slice.
+
+    For callers that condense each slice and then mend the few groups at the cuts themselves.
+    """
+    hashed, slicing, is_cut = _line_up(rows, group, order)
+    return slicing.place(hashed, is_cut).selectExpr(*rows.columns, "_slice", f"({is_cut}) IS TRUE AS _is_cut")
+
+
+def _line_up(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Slicing, str]:
+    """Slice the groups in the order of their hash. Only the few that meet the returned condition need placing."""
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(['0', *group])}) AS _group_hash")
+    slicing = Slicing.of(hashed, ["_group_hash", *order])
+    return hashed, slicing, f"_group_hash IN ({', '.join(map(str, set(slicing.leading_values))) or 'NULL'})"
+
+
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -68,6 +68,21 @@ def test_a_returning_price_starts_a_new_spell(spark):
     ]
 
 
+@pytest.mark.parametrize("longest", [1, 6, 150])
+def test_spells_are_joined_across_any_number_of_slices(spark, longest):
+    draw, history = random.Random(longest), []
+    while len(history) < 500:
+        history += [draw.choice([None, 0, 1])] * draw.randint(1, longest)
+    days = [f"2021-03-{1 + place // 25:02}" for place in range(len(history))]
+    rows = [used(place, day, price=price) for place, (day, price) in enumerate(zip(days, history))]
+    times, expected = [*map(at, days), None], []
+    for number, (price, run) in enumerate(groupby(range(len(history)), history.__getitem__), 1):
+        run = list(run)
+        expected.append((number, price, times[run[0]], times[run[-1]], times[run[-1] + 1], len(run), len(run)))
+    spells = prices.price_spells(usages(spark, rows))
+    assert rows_of(spells.drop("client_id", "type_id", "unit_of_measure")) == expected
+
+
 def test_outliers_start_at_exactly_ten_times_the_lower_median(spark):
     listed = ["0.2", "0.200001", "2", "3", "19.999999", "20", "0", "-500"]
     outliers = prices.price_outliers(usages(spark, [used(n, price=price) for n, price in enumerate(listed)]))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook import LocalSource, Scope, calculate_bills, open_source, register_sql_views, runtime
-from meterbook.analytics import usage_quality
+from meterbook.analytics import prices, usage_quality
 from meterbook.files import TemporaryFolder
 from meterbook.models.missing_prices import PriceModel
 from meterbook.operators import joins, lookups, views
@@ -80,6 +80,17 @@ def test_quality_reports_scan_usage_at_most_twice_without_broadcasts(
     assert size < rows_read() - start < 2.3 * size
 
 
+def test_price_spells_read_usage_once_after_choosing_the_cuts(spark, tmp_path, rows_read):
+    size = 60_000
+    one_service = {name: F.lit(1).cast("long") for name in ("client_id", "type_id", "unit_of_measure")}
+    history = many_usages(spark, size).withColumns(one_service)
+    history.withColumn("price", F.lit(2).cast("decimal(18,6)")).write.parquet(f"{tmp_path}/usages.parquet")
+    start = rows_read()
+    assert rows_of(prices.price_spells(read_usages(spark, tmp_path)), "usage_count") == [(size,)]
+    # Choosing the cuts takes a count and a sample.
+    assert rows_read() - start < 3.1 * size
+
+
 def test_stored_usage_is_pruned_by_folder_also_from_sql(spark, usage_store, plan_of):
     usage_store.append(usages(spark))
     stored = open_source(spark, usage_store.root.path).usages
