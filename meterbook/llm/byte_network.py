@@ -2,7 +2,8 @@
 
 The text is covered by chunks that overlap by one filter width, so the filters see each position
 once. Each filter's response is max-pooled per chunk, and the means of these over all chunks feed a
-logistic unit.
+logistic unit. A filter is too narrow to notice that a word comes again and again, so bytes that only
+repeat what stands shortly before them in their chunk are shown to it as a symbol of their own.
 """
 
 from typing import NamedTuple
@@ -17,8 +18,12 @@ EMBEDDING_SIZE = 12
 FILTERS = 32
 FILTER_WIDTH = 6
 CHUNK_STRIDE = 64
-# No UTF-8 text holds this byte, which fills up a text's last chunk.
+# No UTF-8 text holds these two bytes. One fills up a text's last chunk. The other stands for a byte
+# that ends `ECHO_BYTES` bytes which also begin up to `ECHO_REACH` places earlier.
 FILL = 0xFF
+ECHO = 0xFE
+ECHO_BYTES = 16
+ECHO_REACH = 32
 
 BATCH_TEXTS = 32
 # A training step looks at a random stretch of each of its texts, so that long ones do not dominate.
@@ -42,7 +47,8 @@ class Chunks(NamedTuple):
         starts, size = offsets[text] + number * CHUNK_STRIDE, CHUNK_STRIDE + FILTER_WIDTH - 1
         rows = sliding_window_view(np.pad(data, (0, size)), size)[starts]
         rows[np.arange(size) >= (offsets[text + 1] - starts)[:, None]] = FILL
-        return cls(np.ascontiguousarray(rows.T), offsets_of(counts))
+        groups = np.array_split(rows, 1 + len(rows) // _CHUNKS_AT_ONCE)
+        return cls(np.hstack([_mark_echoes(np.ascontiguousarray(group.T)) for group in groups]), offsets_of(counts))
 
     def stretches(self, texts: np.ndarray, random: np.random.Generator) -> "Chunks":
         sizes = np.diff(self.bounds)[texts]
@@ -64,10 +70,13 @@ class ByteNetwork(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "ByteNetwork":
         """Every score is a half. Bytes of one kind start out alike, so what is learned of one carries over."""
-        kinds = [bytes.islower, bytes.isupper, bytes.isdigit, bytes.isspace, bytes.isascii, bytes([FILL]).__ne__, bool]
+        is_fill, is_echo = bytes([FILL]).__eq__, bytes([ECHO]).__eq__
+        kinds = [bytes.islower, bytes.isupper, bytes.isdigit, bytes.isspace, bytes.isascii, is_fill, is_echo, bool]
         embedding = random.normal(0, 0.5, (256, EMBEDDING_SIZE))
         for byte in range(256):
             embedding[byte, [is_kind(bytes([byte])) for is_kind in kinds].index(True)] += 1
+        # Echoes start out prominent, or a few repetitive examples would be learned by their words instead.
+        embedding[ECHO] *= 3
         filters = random.normal(0, 0.3, (FILTER_WIDTH, EMBEDDING_SIZE, FILTERS))
         return cls(*map(np.float32, [embedding, filters, np.zeros(FILTERS), np.zeros(FILTERS), [0]]))
 
@@ -142,6 +151,17 @@ class ByteNetwork(NamedTuple):
 _LEARNING_RATES = ByteNetwork(embedding=0.01, filters=0.01, filter_bias=0.01, weights=0.05, bias=0.05)
 
 
+def _mark_echoes(chunks: np.ndarray) -> np.ndarray:
+    """The chunks, one per column, with `ECHO` in place. Matching stretches are found by doubling their length."""
+    is_echo = np.zeros(chunks.shape, bool)
+    for distance in range(1, ECHO_REACH + 1):
+        matches, length = chunks[distance:] == chunks[:-distance], 1
+        while step := min(length, ECHO_BYTES - length):
+            matches, length = matches[step:] & matches[:-step], length + step
+        is_echo[distance + length - 1 :] |= matches
+    return np.where(is_echo & (chunks != FILL), np.uint8(ECHO), chunks)
+
+
 def _look_up_and_add(tables: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     total = tables[0].take(indexes[0], axis=0)
     for table, index in zip(tables[1:], indexes[1:]):

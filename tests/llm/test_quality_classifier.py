@@ -16,12 +16,20 @@ def random_network() -> ByteNetwork:
     return ByteNetwork(*[draw.normal(0, 0.2, values.shape) for values in ByteNetwork.untrained(draw)])
 
 
+def with_echoes(chunk: bytes) -> list[int]:
+    def is_echo(end: int) -> bool:
+        start = end - byte_network.ECHO_BYTES
+        return start > 0 and chunk[start:end] in chunk[max(0, start - byte_network.ECHO_REACH) : end - 1]
+
+    return [0xFE if byte != 0xFF and is_echo(end) else byte for end, byte in enumerate(chunk, 1)]
+
+
 def direct_score(network: ByteNetwork, text: str | None) -> float:
     stride, width, data = byte_network.CHUNK_STRIDE, byte_network.FILTER_WIDTH, (text or "").encode()
-    places = max(1, -(-len(data) // stride)) * stride
-    padded = np.frombuffer(data.ljust(places + width, b"\xff"), np.uint8)
-    responses = sum(network.embedding[padded[k : k + places]] @ network.filters[k] for k in range(width))
-    active = np.maximum(responses.reshape(places // stride, stride, -1).max(axis=1) + network.filter_bias, 0)
+    size, starts = stride + width - 1, range(0, max(1, len(data)), stride)
+    chunks = np.array([with_echoes(data[start : start + size].ljust(size, b"\xff")) for start in starts])
+    responses = sum(network.embedding[chunks[:, k : k + stride]] @ network.filters[k] for k in range(width))
+    active = np.maximum(responses.max(axis=1) + network.filter_bias, 0)
     return 1 / (1 + np.exp(-(active.mean(axis=0) @ network.weights + network.bias[0])))
 
 
@@ -54,6 +62,15 @@ def test_scores_equal_a_direct_convolution_over_the_whole_text(spark):
     assert keep_by_score(docs, network, middle).collect() == kept
 
 
+def test_repetition_is_recognised_in_words_that_were_never_seen():
+    # Made-up junk: one word over and over.
+    texts = [*[prose(seed, 80) for seed in range(30)], *[f"{word} " * 80 for word in ("kalomi", "the", "zorbeldra")]]
+    network = ByteNetwork.fit(pa.array(texts), np.repeat([1, 0], [30, 3]), steps=100)
+    junk = [f"{word} " * 80 for word in prose(50, 40).split()]
+    assert network.scores(pa.array(junk)).max() < 0.5
+    assert network.scores(pa.array([prose(seed, 80) for seed in range(60, 100)])).min() > 0.5
+
+
 def test_gradients_equal_finite_differences():
     network, texts, labels = random_network(), [prose(1, 40), "", ODD_TEXTS[9]], np.array([1.0, 0.0, 0.0])
 
