@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import number_within, unused_name
-from meterbook.llm.packing_plan import Pattern, plan_layout
+from meterbook.llm.packing_plan import Pattern, exact_patterns, plan_layout
 from meterbook.llm.vocabulary import ID, encode_by_words, share_file
 from meterbook.llm.word_vocabulary import WordEncoder, read_settings
 from meterbook.llm.workers import (
@@ -30,7 +30,7 @@ from meterbook.llm.workers import (
 )
 from meterbook.runtime import stage
 
-# Lengths are rounded up to this many classes, which keeps the least-squares problem small.
+# For the least squares alone, lengths are rounded up to this many classes, which keeps that problem small.
 LENGTH_CLASSES = 256
 _BATCH_BYTES = 6 << 20
 
@@ -94,22 +94,23 @@ def pack_pieces(
     counts = dict(pieces.groupBy(F.when(length.between(1, window), length)).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length between 1 and {window}")
-    parts, patterns = plan_layout(counts, window, classes, depth, max_padding)
+    layout = plan_layout(counts, window, classes, depth, max_padding)
+    patterns = exact_patterns(counts, layout, window, classes, depth)
 
     address, stored = unused_name(pieces, "address"), pieces.metadataColumn("_metadata")
-    pieces = _cut_further(pieces.withColumn(address, F.concat_ws(":", stored["file_name"], stored["row_index"])), parts)
-    pieces = pieces.withColumn(address, F.concat_ws(":", address, "start"))
+    pieces = pieces.withColumn(address, F.concat_ws(":", stored["file_name"], stored["row_index"]))
+    pieces = _cut_further(pieces, layout.parts).withColumn(address, F.concat_ws(":", address, "start"))
     if convert_ids:
         pieces = pieces.withColumn("ids", convert_ids(F.col("ids")))
 
     # Places are worked out on narrow rows, so that all other columns are shuffled just once.
-    sized = pieces.select(address, "doc_id", "start", "length", F.ceil(length * classes / window).alias("size"))
+    narrow = pieces.select(address, "doc_id", "start", "length")
     # The window bounds the number of patterns, and with it this table.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(patterns)))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     places = (
-        number_within(sized, "rank", "size", ["doc_id", "start", "length"], sum(counts.values()), [address])
-        .join(slots, "size")
+        number_within(narrow, "rank", "length", ["doc_id", "start"], sum(counts.values()), [address])
+        .join(slots, "length")
         .where("rank >= first_rank AND rank < first_rank + places")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % repeats"))
         .select(address, "sequence_id", (F.sum(length).over(in_sequence) - length).alias("offset"))
@@ -169,12 +170,12 @@ def _cut_further(pieces: DataFrame, parts: Mapping[int, Sequence[int]]) -> DataF
 
 
 def _slots(patterns: Sequence[Pattern]) -> pa.Table:
-    """For each pattern and size in it: the ranks of the pieces that it takes, and the sequences that get them."""
+    """For each pattern and length in it: the ranks of the pieces that it takes, and the sequences that get them."""
     rows, next_rank, next_sequence = [], Counter(), 0
     for lengths, repeats in patterns:
-        for size, uses in Counter(lengths).items():
-            rows.append((size, next_rank[size], uses * repeats, next_sequence, repeats))
-            next_rank[size] += uses * repeats
+        for length, uses in Counter(lengths).items():
+            rows.append((length, next_rank[length], uses * repeats, next_sequence, repeats))
+            next_rank[length] += uses * repeats
         next_sequence += repeats
-    names = ["size", "first_rank", "places", "first_sequence", "repeats"]
+    names = ["length", "first_rank", "places", "first_sequence", "repeats"]
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)

@@ -5,6 +5,7 @@ After Krell, Kosec, Perez and Fitzgibbon, "Efficient Sequence Packing without Cr
 """
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -57,6 +58,27 @@ def plan_layout(counts: Mapping[int, int], window: int, classes: int, depth: int
     return layout
 
 
+def exact_patterns(counts: Mapping[int, int], layout: Layout, window: int, classes: int, depth: int) -> list[Pattern]:
+    """The patterns of a ``layout`` in true lengths.
+
+    Each combination that fills the window takes the longest items of its sizes. The residue is packed greedily
+    by true length, because in a window of many short items the rounding would add up.
+    """
+    left, patterns = [0] * (window + 1), []
+    for whole, count in counts.items():
+        for length in layout.parts[whole]:
+            left[length] += count
+    for sizes, repeats in layout.patterns:
+        while repeats and len(sizes) <= depth and sum(sizes) == classes:
+            lengths = []
+            for size in sizes:
+                descending = range(size * window // classes, 0, -1)
+                lengths.append(next(length for length in descending if left[length] > lengths.count(length)))
+            patterns.append(_take(left, tuple(lengths), repeats))
+            repeats -= patterns[-1].repeats
+    return [*patterns, *_pack_greedily(left)]
+
+
 def plan_packing(histogram: np.ndarray, depth: int = 3) -> list[Pattern]:
     """Patterns that use exactly ``histogram[n]`` items of each length n from 1; the last length is the window.
 
@@ -126,10 +148,11 @@ def _wasteful_lengths(patterns: Sequence[Pattern], window: int, max_padding: flo
 
 def _pack_greedily(left: list[int]) -> Iterator[Pattern]:
     """Fill a window with the longest items that fit, and repeat it for as long as such items are left."""
-    window = len(left) - 1
-    while any(left[1:]):
-        lengths, space = [], window
-        for length in range(window, 0, -1):
+    at_hand = range(1, len(left))
+    while at_hand := [length for length in at_hand if left[length]]:
+        lengths, space, place = [], len(left) - 1, len(at_hand)
+        while (place := bisect_right(at_hand, space, hi=place) - 1) >= 0:
+            length = at_hand[place]
             fitting = min(left[length], space // length)
             lengths += [length] * fitting
             space -= length * fitting

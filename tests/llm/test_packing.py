@@ -88,6 +88,26 @@ def test_any_lengths_are_laid_out_with_few_gaps(counts):
     assert sum(repeats for _, repeats in patterns) <= 1.05 * filled / 32 + 1
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 100), st.sampled_from([1, 3, 1000, 10**11]), max_size=12))
+def test_true_lengths_take_every_item_once_and_fit_the_window(counts):
+    layout = packing_plan.plan_layout(counts, window=100, classes=32, depth=3, max_padding=0.05)
+    left = Counter()
+    for whole, lengths in layout.parts.items():
+        left.update({length: uses * counts[whole] for length, uses in Counter(lengths).items()})
+    for lengths, repeats in packing_plan.exact_patterns(counts, layout, window=100, classes=32, depth=3):
+        assert sum(lengths) <= 100 and repeats > 0
+        left.subtract({length: uses * repeats for length, uses in Counter(lengths).items()})
+    assert not any(left.values())
+
+
+def test_very_short_pieces_lose_nothing_to_rounding(spark):
+    pieces = spark.range(30_000).selectExpr("id AS doc_id", "0L AS start", "if(id % 3 = 0, 1, id % 29 + 1) AS length")
+    packed = packing.pack_pieces(pieces).collect()
+    assert len(packed) == 30_000
+    assert len(sequences_of(packed, 2048)) == -(-sum(piece.length for piece in packed) // 2048)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.one_of(st.text(), st.text("'srelvtmdAΣ !.1\n\u0301"), st.text("ab")), min_size=1, max_size=5))
 def test_any_texts_get_the_ids_of_the_library(word_encoder, library_ids, texts):
