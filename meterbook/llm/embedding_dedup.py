@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterbook.llm.components import connected_components, star_links
 from meterbook.llm.frames import with_tiles
 from meterbook.llm.workers import offsets_of, ship_package
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach, broadcast_if_small
 from meterbook.runtime import checkpoint
 
 PART_ROWS = 2048
@@ -38,9 +38,9 @@ def embedding_groups(
     Vectors with the same ``label`` link if their cosine, in double precision, reaches ``min_cosine``.
     ``component_id`` is the smallest ``vec_id`` that links lead to, and that vector is ``kept``.
 
-    Centroids are fitted on a sample of at most ``sample_values`` numbers, so that a label has about
-    ``cell_rows`` residents per cell. Every vector is then placed, and crowded cells are compared tile
-    by tile, never cut short. A vector visits a cell if the border is within ``spread`` times the
+    Centroids are fitted on a sample of at most ``sample_values`` numbers, and each label uses as many of
+    them as give it about ``cell_rows`` residents per cell. Every vector is then placed, and crowded cells are
+    compared tile by tile, never cut short. A vector visits a cell if the border is within ``spread`` times the
     distance by which a neighbour at ``min_cosine`` typically differs along one direction. A link is
     missed only if it crosses a border more steeply than twice that; ``math.inf`` misses none.
 
@@ -60,11 +60,16 @@ def embedding_groups(
         .groupBy("content", "label", "embedding")
         .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("weight"))
     )
-    sizes = points.groupBy(F.size("embedding").alias("dimension"), "label").count().groupBy("dimension").max("count")
+    labels = checkpoint(
+        points.groupBy(F.size("embedding").alias("dimension"), "label")
+        .agg(F.ceil(F.count("*") / cell_rows).alias("cell_count"), F.count("*").alias("points"))
+        .where("points > 1")
+    )
     findings = points.select("node", F.col("weight").alias("links"), F.col("node").alias("root")).limit(0)
-    for dimension, largest_label in sizes.where("`max(count)` > 1").collect():
+    for dimension, cells in labels.groupBy("dimension").max("cell_count").collect():
+        large = labels.where((F.col("dimension") == dimension) & (F.col("cell_count") > 1))
         alike = points.where(F.size("embedding") == dimension).drop("content")
-        cells = math.ceil(largest_label / cell_rows)
+        alike = attach(alike, broadcast_if_small(large.select("label", "cell_count")), ["label"], "left")
         sample_rows = min(sample_values // dimension, MAX_SAMPLE_ROWS, 8 * SAMPLE_ROWS_PER_CELL * cells)
         centroids = fit_centroids(alike, cells, max(1, sample_rows))
         margin = math.sqrt(2 - 2 * min_cosine) * min(1.0, spread / math.sqrt(dimension))
@@ -109,21 +114,27 @@ def _compare_in_cells(points: DataFrame, centroids: np.ndarray, margin: float, m
     """Per tile and linked ``node``: the weight of its ``links`` there, and the ``root`` of its group there."""
     shared = points.sparkSession.sparkContext.broadcast(centroids)
 
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        return _cells(_unit_vectors(embeddings), shared.value, margin)
+    def cells_of(embeddings: pa.Array, cell_counts: pa.Array) -> pa.Array:
+        return _cells(_unit_vectors(embeddings), cell_counts.fill_null(1).to_numpy(), shared.value, margin)
 
-    placed = checkpoint(points.withColumn("cells", F.arrow_udf(cells_of, "array<int>")("embedding")))
+    placed = checkpoint(points.withColumn("cells", F.arrow_udf(cells_of, "array<int>")("embedding", "cell_count")))
+    is_visitor = F.col("cell") != F.col("cells")[0]
+    # Of a visitor, a cell needs to know the home alone.
+    members = placed.withColumn("cell", F.explode("cells")).withColumn(
+        "cells", F.when(is_visitor, F.slice("cells", 1, 1)).otherwise(F.col("cells"))
+    )
     return (
-        with_tiles(placed.withColumn("cell", F.explode("cells")), ["label", "cell"], "node", PART_ROWS)
+        with_tiles(members.drop("cell_count"), ["label", "cell"], "node", PART_ROWS, is_visitor)
         .groupBy("label", "cell", "low_part", "high_part")
         .applyInArrow(lambda tile: _compare_tile(tile, min_cosine), "node long, links long, root long")
     )
 
 
-def _cells(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> pa.Array:
-    """For each vector its home cell, followed by the cells whose border is within ``margin``."""
+def _cells(vectors: np.ndarray, cell_counts: np.ndarray, centroids: np.ndarray, margin: float) -> pa.Array:
+    """For each vector, among its first ``cell_counts`` cells: its home, then those with a border within ``margin``."""
     lists = []
-    for _, cosines in _cosine_blocks(vectors, centroids):
+    for block, cosines in _cosine_blocks(vectors, centroids):
+        cosines[np.arange(len(centroids)) >= cell_counts[block, None]] = -np.inf
         home = cosines.argmax(axis=1)
         separation = np.sqrt(np.maximum(0, 2 - 2 * centroids[home] @ centroids.T))
         vector, cell = np.nonzero(cosines.max(axis=1, keepdims=True) - cosines <= margin * separation + 1e-6)

@@ -59,20 +59,30 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def with_tiles(members: DataFrame, cell: Sequence[str], member: str, part_rows: int) -> DataFrame:
+def with_tiles(
+    members: DataFrame, cell: Sequence[str], member: str, part_rows: int, is_visitor: Column | None = None
+) -> DataFrame:
     """Split crowded cells into tiles of bounded size without losing a pair.
 
     A cell with more than ``part_rows`` members is dealt into parts. A member of ``part`` p is copied
     to each tile (``low_part``, ``high_part``) that names p. Two members of one part belong to the
     tile that names it twice, and members of two parts to the tile that names both.
+
+    Visitors need not meet each other. They get parts of their own, of which no tile names two, so that
+    a visitor is not copied more often because there are many of them.
     """
-    sizes = members.groupBy(*cell).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
-    crowded = broadcast_if_small(checkpoint(sizes.where("parts > 1")))
-    parts = F.coalesce("parts", F.lit(1))
+    is_visitor = F.lit(False) if is_visitor is None else is_visitor
+    sizes = members.groupBy(*cell).agg(F.count("*").alias("members"), F.count_if(is_visitor).alias("visitors"))
+    crowded = broadcast_if_small(checkpoint(sizes.where(F.col("members") > part_rows)))
+    host_parts = F.greatest(F.ceil((F.col("members") - F.col("visitors")) / part_rows), F.lit(1)).cast("int")
+    visitor_parts = F.coalesce(F.ceil(F.col("visitors") / part_rows), F.lit(0)).cast("int")
+    is_apart = is_visitor & (visitor_parts > 0)
+    part = F.when(is_apart, host_parts + share_of(visitor_parts, member)).otherwise(share_of(host_parts, member))
+    partners = F.when(is_apart, host_parts).otherwise(host_parts + visitor_parts)
     return (
         attach(members, crowded, cell, "left")
-        .withColumn("part", share_of(parts, member))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("part", part)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
-        .drop("parts", "partner")
+        .drop("members", "visitors", "partner")
     )

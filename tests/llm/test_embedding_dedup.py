@@ -1,10 +1,14 @@
 import math
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook.llm import embedding_dedup, queries
 from meterbook.llm.embedding_dedup import embedding_groups
+from meterbook.llm.frames import with_tiles
 from tests.llm.corpus import assert_same_rows, sample_rows, smallest_reachable, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -48,6 +52,24 @@ def test_default_spread_recalls_nearly_all_links_with_many_cells_from_a_small_sa
     assert sum(found.values()) >= 0.99 * sum(expected.values()) > 3000
 
 
+def test_labels_of_very_different_sizes_share_the_centroids(spark):
+    rows = [(key, vector, key % 7 if key < 150 else 9) for key, vector, _ in clustered_rows(8, 12, 600)]
+    rows += [(1000, rows[0][1], 10), (1001, [2 * value for value in rows[0][1]], 10), (1002, rows[0][1], 11)]
+    found = embedding_groups(spark.createDataFrame(rows, SCHEMA), cell_rows=10, spread=math.inf)
+    assert_same_rows(found, all_pairs(rows))
+
+
+def test_visitors_meet_every_resident_once_and_are_not_copied_for_each_other(spark):
+    members = spark.range(400).withColumn("cell", F.lit(0))
+    copies = with_tiles(members, ["cell"], "id", 20, is_visitor=F.col("id") >= 30)
+    meetings = Counter()
+    for low, high, tile in copies.groupBy("low_part", "high_part").agg(F.expr("collect_list((id, part))")).collect():
+        assert len(tile) < 4 * 20
+        meetings.update((a.id, b.id) for a, b in combinations(sorted(tile), 2) if low == high or a.part != b.part)
+    assert meetings == Counter(pair for pair in combinations(range(400), 2) if pair[0] < 30)
+    assert copies.where("id >= 30").count() == 2 * 370
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable)]
