@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import with_period
-from meterbook.operators.joins import broadcast_if_small, union_all
-from meterbook.operators.keys import rows_with_ids
+from meterbook.operators.joins import union_all
+from meterbook.operators.keys import rows_with_ids, rows_without_ids
 from meterbook.schemas import BILL, REQUIRED_USAGE_VALUES, USAGE_COLUMNS, USAGE_VALUES
 
 _INCOMPLETE = f"NOT is_delete AND ({' OR '.join(f'{name} IS NULL' for name in REQUIRED_USAGE_VALUES)})"
@@ -38,7 +38,7 @@ def new_rows(winners: DataFrame) -> DataFrame:
 
 def apply_changes(usages: DataFrame, winners: DataFrame) -> DataFrame:
     """The usage after checkpointed winning changes. Deleting an unknown id does nothing."""
-    kept = with_period(usages).join(broadcast_if_small(winners.select("id")), "id", "left_anti")
+    kept = rows_without_ids(with_period(usages), winners)
     return union_all([kept, with_period(new_rows(winners))])
 
 

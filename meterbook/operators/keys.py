@@ -1,14 +1,16 @@
 """Looking up a set of keys in a large table without reading all of it."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from statistics import median
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import Period
 from meterbook.operators.joins import broadcast_if_small
+from meterbook.operators.sieve import Sieve
 from meterbook.schemas import PERIOD
 
 # Keys are summarised in up to about so many ranges, of which a condition names at most so many.
@@ -17,7 +19,8 @@ MAX_CONDITION_RANGES = 24
 WIDE_GAP_FACTOR = 64
 
 
-class KeySet(NamedTuple):
+@dataclass(frozen=True)
+class KeySet:
     """A table of ``keys``, with the ``periods`` and the ascending ``ranges`` of one ``column`` that enclose them.
 
     These reach a scan as a condition, so that it skips the files, or the index pages, that hold no key.
@@ -55,11 +58,18 @@ class KeySet(NamedTuple):
         tests = [f"{self.column} >= {low} AND {self.column} <= {high}" for low, high in zip(edges[::2], edges[1::2])]
         return f"({' OR '.join(tests)})"
 
+    @cached_property
+    def sieve(self) -> Sieve | None:
+        """What stands in for keys that are too many to broadcast. It is built when first needed."""
+        return Sieve.of(self.keys, self.size)
+
     def rows_in(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows.where(self.condition()), "left_semi")
+        enclosed = rows.where(self.condition())
+        return self.sieve.rows_in(enclosed) if self.sieve else self._join(enclosed, "left_semi")
 
     def rows_outside(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+        """The stored ``rows`` with none of the keys."""
+        return self.sieve.stored_rows_outside(rows) if self.sieve else self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(broadcast_if_small(self.keys, self.size), self.keys.columns, how).selectExpr(*rows.columns)
@@ -70,6 +80,15 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return KeySet.of(wanted.select("id")).rows_in(rows)
 
 
+def rows_without_ids(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` does not occur in the already computed table ``unwanted``."""
+    ids = unwanted.select("id").dropna()
+    size = ids.count()
+    if sieve := Sieve.of(ids, size):
+        return sieve.rows_outside(rows)
+    return rows.join(broadcast_if_small(ids, size), "id", "left_anti")
+
+
 def _cells_of(keys: DataFrame) -> tuple[int, list[tuple]]:
     """The number of keys, and the period, lowest and highest value of each of a few thousand cells that hold them."""
     if len(few := keys.take(MAX_RANGES + 1)) <= MAX_RANGES:

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,14 @@ def filter_periods(usages: DataFrame, periods: Iterable[Period], keep_undated: b
     """Keep the given months; one that does not exist matches nothing.
 
     A month is a range of ``u_date``, which file statistics can use, and also a test of the period
-    columns where the table is laid out by them.
+    columns where the table is laid out by them. Neighbouring months share one test, because a long
+    condition makes the scan's generated code too large for the JVM to compile.
     """
     laid_out = set(PERIOD) <= set(usages.columns)
     tests = [
-        f"u_date >= TIMESTAMP_NTZ '{period.start}' AND u_date < TIMESTAMP_NTZ '{period.shifted(1).start}'"
-        + (f" AND bill_year = {period.year} AND bill_month = {period.month}" if laid_out else "")
-        for period in periods
-        if period.exists
+        f"u_date >= TIMESTAMP_NTZ '{run[0].start}' AND u_date < TIMESTAMP_NTZ '{run[-1].shifted(1).start}'"
+        + (f" AND {_in_months(run)}" if laid_out else "")
+        for run in _runs_of_months(periods)
     ]
     if tests and keep_undated:
         tests.append("u_date IS NULL" + (" AND bill_year IS NULL AND bill_month IS NULL" if laid_out else ""))
@@ -81,6 +82,17 @@ def strict_scope(usages: DataFrame, **parameters: int | None) -> DataFrame:
     return optional_scope(usages, **parameters)
 
 
+def _runs_of_months(periods: Iterable[Period]) -> list[list[Period]]:
+    """The existing ``periods`` as stretches of consecutive months within a year."""
+    months = enumerate(sorted({period for period in periods if period.exists}))
+    runs = groupby(months, key=lambda placed: (placed[1].year, placed[1].month - placed[0]))
+    return [[period for _, period in run] for _, run in runs]
+
+
+def _in_months(run: Sequence[Period]) -> str:
+    return f"bill_year = {run[0].year} AND bill_month IN ({', '.join(str(period.month) for period in run)})"
+
+
 def _filter_code(rows: DataFrame, column: str, code: int | None) -> DataFrame:
     return rows.where("false" if code is None else f"{column} = {operator.index(code)}")
 

@@ -55,7 +55,7 @@ class LocalSource:
         is_complete = f"isnull(assert_true(NOT ({INCOMPLETE_USAGE}), '{_INCOMPLETE}'))"
         usages = scope.filter_usages(self.usages).where(is_complete)
         try:
-            return with_provenance(stage(scope.filter_listed(item_groups(usages)), "item-groups"), self.name, LOCAL)
+            return with_provenance(_staged_item_groups(usages, scope), self.name, LOCAL)
         except (SparkRuntimeException, Py4JJavaError) as error:
             if _INCOMPLETE in str(error):
                 raise SourceError(f"{self.name} {_INCOMPLETE}") from error
@@ -89,6 +89,14 @@ def open_source(
     return LocalSource(source, conform_usages(spark.table(source), zone))
 
 
+def _staged_item_groups(usages: DataFrame, scope: Scope) -> DataFrame:
+    """For a long list, usage is sifted before it is grouped, so that hardly any unlisted group is shuffled."""
+    if scope.listed and (sieve := scope.listed.sieve):
+        groups = item_groups(sieve.passing(usages.where(scope.listed.condition())))
+        return sieve.without_strays(stage(groups, "item-groups"))
+    return stage(scope.filter_listed(item_groups(usages)), "item-groups")
+
+
 def _folder_source(spark: SparkSession, path: str, zone: str | None) -> LocalSource:
     folder = Folder(spark, path)
     # Only the last segment is logged: the rest of an address may hold credentials.

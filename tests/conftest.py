@@ -59,18 +59,18 @@ def configure(spark):
 
 
 @pytest.fixture
-def rows_read(spark, tmp_path_factory):
-    """A function that tells, from an event log of this test alone, how many rows tasks have read from files."""
+def task_total(spark, tmp_path_factory):
+    """A function that adds up the figures that a pattern finds in an event log of this test alone."""
     folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
     plain = jvm.SparkConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
     )
 
-    def total() -> int:
+    def total(pattern: str) -> int:
         context.listenerBus().waitUntilEmpty()
         events = (folder / "test.inprogress").read_text()
-        return sum(map(int, re.findall(r'"Input Metrics":{"Bytes Read":\d+,"Records Read":(\d+)', events)))
+        return sum(map(int, re.findall(pattern, events)))
 
     log.start()
     context.addSparkListener(log)
@@ -79,6 +79,18 @@ def rows_read(spark, tmp_path_factory):
     log.stop()
 
 
+@pytest.fixture
+def rows_read(task_total):
+    """A function that tells how many rows the tasks of this test have read from files."""
+    return lambda: task_total(r'"Input Metrics":{"Bytes Read":\d+,"Records Read":(\d+)')
+
+
+@pytest.fixture
+def rows_shuffled(task_total):
+    """A function that tells how many rows the tasks of this test have written to shuffles."""
+    return lambda: task_total(r'"Shuffle Records Written":(\d+)')
+
+
 @pytest.fixture
 def thin_slices(monkeypatch):
     """Cut even tiny tables into many slices, as happens to large ones."""
