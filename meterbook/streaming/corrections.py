@@ -54,7 +54,9 @@ class CorrectedTotals(StreamJob):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         rated = rate(self.usages)
-        writes = [Write(TOTALS, _totals(rated)), Write(PLACES, rated), Write(ENTRIES, rated)]
+        # Places are sorted by the task that reads them, which is enough for a lookup to skip Parquet pages.
+        # Ranges of ids across tasks would take a further scan for their bounds, and a shuffle of all usage.
+        writes = [Write(TOTALS, _totals(rated)), Write(PLACES, rated, clustered=True), Write(ENTRIES, rated)]
         self.store.commit(lambda state: writes, Mark("uncorrected totals"))
         return super().start(*streams, **trigger)
 
@@ -69,7 +71,7 @@ class CorrectedTotals(StreamJob):
         departures = places.dropna(subset=BILL).drop("change_id").join(fresh.select("id", "change_id"), "id")
         entries = checkpoint(_newest(union_all([arrivals, departures])))
 
-        bills = KeySet.of(entries.select(*BILL).distinct())
+        bills = KeySet.of(checkpoint(entries.select(*BILL).distinct()))
         current = _newest(entries.unionByName(bills.rows_in(state.read(ENTRIES, bills.periods))))
         return [
             state.upsert(TOTALS, checkpoint(_totals(current.where("u_date IS NOT NULL"))), bills),

@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterbook import UsageStore, schemas
+from meterbook.operators.keys import KeySet
+from meterbook.runtime import stage
 from meterbook.sinks.store import Store
 from meterbook.sinks.usage_store import REJECTED_CHANGES, REJECTED_LINES
 from meterbook.streaming import running_bills
-from meterbook.streaming.corrections import CorrectedTotals, PriceFixes
+from meterbook.streaming.corrections import PLACES, CorrectedTotals, PriceFixes
 from meterbook.streaming.job import read_stream
 from meterbook.streaming.loading import UsageLoad
 from meterbook.streaming.monitoring import HourlyRevenue, SpendAlerts
-from tests.builders import arrow_table, at, change, deletion, delivered, many_usages, rows_of, usages
+from tests.builders import arrow_table, at, change, deletion, delivered, many_usages, rows_of, table, usages
 
 
 class Inbox:
@@ -154,6 +156,49 @@ def test_an_older_change_has_no_effect_even_after_a_deletion(spark, root, change
     assert rows_of(job.store.read(REJECTED_CHANGES), "change_id") == [(30,)]
 
 
+def test_the_first_start_shuffles_the_usage_only_to_file_it_by_client(
+    spark, root, change_inbox, rows_read, rows_shuffled
+):
+    size = 40_000
+    history = stage(many_usages(spark, size).selectExpr("* EXCEPT (client_id)", "id % 50 AS client_id"), "history")
+    start = rows_read()
+    CorrectedTotals(spark, root, history).catch_up(change_inbox.stream)
+    # One scan for each of the three tables, and one for the ranges of clients.
+    assert rows_read() - start <= 4 * size
+    assert rows_shuffled() < 1.1 * size
+
+
+def test_looking_up_an_id_skips_most_places_even_if_the_usage_came_in_no_order(spark, root, change_inbox, rows_read):
+    size = 400_000
+    job = CorrectedTotals(spark, root, many_usages(spark, size).repartition(2))
+    job.catch_up(change_inbox.stream)
+    start = rows_read()
+    found = KeySet.of(spark.range(200_007, 200_008)).rows_in(job.store.read(PLACES))
+    assert rows_of(found, "id", "client_id") == [(200_007, 7)]
+    assert rows_read() - start < size / 8
+
+
+def test_a_batch_lists_its_bills_once(spark, root, change_inbox, capsys):
+    job = CorrectedTotals(spark, root, usages(spark))
+    job.catch_up(change_inbox.stream)
+    totals, *_ = job.writes(table(spark, schemas.USAGE_CHANGES, [deletion(1, 7)]), job.store.snapshot())
+    totals.rows.explain()
+    assert totals.replaces and "Aggregate" not in capsys.readouterr().out
+
+
+def test_corrected_totals_with_repeated_ids_null_keys_and_an_empty_batch(spark, root, change_inbox):
+    repeated = [used(1, 1), used(2, 2), used(3, 4, client=2)] * 2
+    null_keys = [used(None, 8), used(4, 16, client=None), used(5, 32, clock=None, client=3)]
+    job = CorrectedTotals(spark, root, usages(spark, repeated + null_keys))
+    figures = ["bill_month", "client_id", "usage_count", "cost"]
+    untouched = [(3, 2, 2, 8), (3, None, 1, 16), (None, 3, 1, 32)]
+    job.catch_up(change_inbox.put())
+    assert rows_of(job.result(), *figures) == [(3, 1, 5, 14), *untouched]
+    # A bill that is added up again counts each id once, and no change reaches a total with a null key.
+    job.catch_up(change_inbox.put(*[change(1, used(2, 64))] * 2, deletion(2, 4), deletion(3, 5), deletion(4, None)))
+    assert rows_of(job.result(), *figures) == [(3, 1, 3, 73), *untouched]
+
+
 def test_a_fix_counts_whether_it_comes_before_or_after_its_usage(spark, root, usage_inbox, change_inbox):
     job = PriceFixes(spark, root)
     in_time, too_late = "2021-04-27 02:30:00", "2021-04-27 02:30:01"
