@@ -46,12 +46,12 @@ class Bills(NamedTuple):
 
     def id_mentions(self) -> DataFrame:
         """Every place where an ``id`` of a ``level`` stands: on its own row or, as ``is_link``, on a child."""
-        own = [(level, rows, "id") for level, rows in self.levels().items()]
-        links = [("total", self.subtotals, "bill_total_id"), ("subtotal", self.items, "bill_subtotal_id")]
-        return union_all(
-            rows.selectExpr(f"'{level}' AS level", f"{column} AS id", f"{column != 'id'} AS is_link")
-            for level, rows, column in own + links
-        )
+        mentions = [
+            self.totals.selectExpr("'total'", "id", "false"),
+            self.subtotals.selectExpr("stack(2, 'subtotal', id, false, 'total', bill_total_id, true)"),
+            self.items.selectExpr("stack(2, 'item', id, false, 'subtotal', bill_subtotal_id, true)"),
+        ]
+        return union_all(rows.toDF("level", "id", "is_link") for rows in mentions)
 
     def highest_ids(self) -> HighestIds:
         """The highest id that each level holds or that its children point to.
@@ -154,11 +154,9 @@ def build_bills(source_groups: Sequence[DataFrame], policy: Policy) -> Bills:
     groups = by_source = union_all(source_groups)
     if len(source_groups) > 1:
         groups = checkpoint(roll_up(by_source, ITEM, *GROUP_FIGURES))
-    log, stops = log_records(by_source, policy), None
-    if policy is not Policy.ZERO_FILL:
-        # These policies log exactly the stops.
-        log = checkpoint(log)
-        stops = broadcast_if_small(log)
+    log = checkpoint(log_records(by_source, policy))
+    # The other policies log exactly the stops.
+    stops = None if policy is Policy.ZERO_FILL else broadcast_if_small(log)
     return _bills_of(number_groups(groups.drop(*PROVENANCE), policies.KEPT[policy], stops), log)
 
 

@@ -151,10 +151,10 @@ class Scope:
         return with_period(usages).where(" AND ".join(tests) or "true")
 
     def filter_listed(self, rows: DataFrame) -> DataFrame:
-        """Apply the list to rows that are grouped by at least the bill key.
+        """Apply the list to rows that carry the bill key.
 
-        The ranges of its clients reach the scan, and Catalyst moves a list that is small enough to
-        broadcast below the grouping. A long one stays above, where a large client's rows have been combined.
+        The ranges of its clients reach the scan. A list that is too long to broadcast shuffles the rows that
+        it may match, so group them first in that case.
         """
         return rows if self.listed is None else self.listed.rows_in(rows)
 

@@ -24,6 +24,8 @@ def rebill(ledger: Ledger, source: UsageSource, touched: DataFrame, *, policy: P
     """
     scope = Scope.of_bills(touched)
     bills = calculate_bills(source, scope=scope, policy=policy)
+    # The totals are both stored and compared with the old ones.
+    bills = bills._replace(totals=checkpoint(bills.totals))
     stored = scope.filter_listed(ledger.read(TOTALS, scope.periods))
     old = checkpoint(stored.groupBy(*BILL).agg(F.expr("max_by(cost, id) AS old_cost")))
     ledger.replace(bills, scope)

@@ -95,6 +95,9 @@ class Ledger(Store):
             periods = (state.periods() - months) & set(bills.periods() if scope.periods is None else scope.periods)
             if scope.has_all_clients:
                 months |= periods
+            elif periods and len(scopes) == 1 and scope.listed and scope.listed.periods == periods:
+                # The scope lists exactly these bills, and has found their ranges already.
+                return months, scope.listed
             elif periods:
                 bill_keys.append(scope.bill_keys(self.spark, periods))
         return months, KeySet.of(union_all(bill_keys)) if bill_keys else None

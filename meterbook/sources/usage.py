@@ -90,11 +90,11 @@ def open_source(
 
 
 def _staged_item_groups(usages: DataFrame, scope: Scope) -> DataFrame:
-    """For a long list, usage is sifted before it is grouped, so that hardly any unlisted group is shuffled."""
+    """A list applies before usage is grouped. A long one only sifts it, and the few strays go afterwards."""
     if scope.listed and (sieve := scope.listed.sieve):
         groups = item_groups(sieve.passing(usages.where(scope.listed.condition())))
         return sieve.without_strays(stage(groups, "item-groups"))
-    return stage(scope.filter_listed(item_groups(usages)), "item-groups")
+    return stage(item_groups(scope.filter_listed(usages)), "item-groups")
 
 
 def _folder_source(spark: SparkSession, path: str, zone: str | None) -> LocalSource:

@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from meterbook import LocalSource, backfill, calculate_bills, rebill, retry_rejected, schemas, verify_bills
+from meterbook import LocalSource, Scope, backfill, calculate_bills, rebill, retry_rejected, schemas, verify_bills
 from meterbook.functions.periods import with_period
 from meterbook.operators.changes import apply_changes, touched_bills, winning_changes
-from meterbook.runtime import checkpoint
-from tests.builders import change, deletion, rows_of, source, table, usages
+from meterbook.runtime import checkpoint, stage
+from meterbook.sources.tables import SourceError
+from tests.builders import SAMPLE_USAGES, change, deletion, many_usages, rows_of, source, table, usages
 
 CHANGES = [
     # Client 2 gets both missing prices, client 3 only one.
@@ -58,6 +59,50 @@ def test_rebilling_unchanged_usage_changes_nothing(spark, ledger):
     assert rows_of(ledger.bills().stacked().drop("id", "parent_id")) == before
 
 
+def test_rebilling_with_repeated_ids_null_keys_and_nothing_touched(spark, ledger, winners):
+    twice = source(spark, SAMPLE_USAGES * 2)
+    corrected = LocalSource("usages", apply_changes(twice.usages, winners))
+    before = rows_of(backfill(ledger, twice, policy="zero_fill").stacked())
+    assert rebill(ledger, corrected, table(spark, schemas.BILL_KEY, []), policy="zero_fill").isEmpty()
+    assert rows_of(ledger.bills().stacked()) == before
+
+    touched = table(spark, schemas.BILL_KEY, [(2021, 3, 2), (2021, 3, 2), (2021, 3, None), (None, None, 1)])
+    assert rows_of(rebill(ledger, corrected, touched, policy="zero_fill")) == [(2021, 3, 2, 29, 34, 5)]
+    assert rows_of(ledger.bills().price_log, "client_id", "usage_count") == [(1, 2), (3, 2), (3, 2)]
+    verify_bills(ledger.bills())
+
+
+@pytest.mark.parametrize("column", ["id", "type_id", "quantity", "unit_of_measure"])
+def test_incomplete_usage_of_a_touched_bill_stops_the_rebilling(spark, ledger, column):
+    broken = usages(spark).selectExpr(f"* EXCEPT ({column})", f"if(id = 7, NULL, {column}) AS {column}")
+    touched = table(spark, schemas.BILL_KEY, [(2021, 3, 2)])
+    with pytest.raises(SourceError, match="required value"):
+        rebill(ledger, LocalSource("usages", stage(broken, "usages")), touched, policy="zero_fill")
+    assert not ledger.root.exists()
+
+
+def test_only_the_usage_of_listed_bills_is_grouped(spark, configure, winners, rows_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    corrected = LocalSource("usages", apply_changes(stage(many_usages(spark, 20_000), "history"), winners))
+    scope = Scope.of_bills(table(spark, schemas.BILL_KEY, [(2021, 3, client) for client in range(0, 2_000, 20)]))
+    start = rows_shuffled()
+    groups = corrected.read_item_groups(scope)
+    assert rows_shuffled() - start == groups.count() == 1_000
+
+
+def test_the_search_for_the_highest_ids_reads_each_stored_row_once(spark, ledger, rows_read):
+    stored = backfill(ledger, source(spark), policy="zero_fill")
+    sizes, start = tuple(rows.count() for rows in stored.levels().values()), rows_read()
+    assert stored.highest_ids() == sizes
+    assert rows_read() - start == sum(sizes)
+
+
+def test_storing_bills_does_not_scan_their_item_groups_again(spark, ledger, rows_read):
+    bills, start = calculate_bills(source(spark), policy="zero_fill"), rows_read()
+    ledger.append(bills)
+    assert rows_read() == start
+
+
 def test_a_retry_bills_the_cleared_clients_once(spark, ledger, corrected):
     first_bills = rows_of(backfill(ledger, source(spark)).stacked().where("level != 'log'"))
 
