Append bills in retry_rejected_clients instead of rewriting the ledger

Symptom: A retry rewrote all stored totals, subtotals and items although its clients had none, and its report scanned the usage and added up the new totals again.
Evidence: On 5 million usage rows, the 1,585,852 stored rows were read three times and went through 74 MB of shuffle to add 10,850 bills; counting missing prices read all 5,000,000 rows again.
Fix: Look once, inside the commit, whether those clients have stored rows, and if not, append their bills and rewrite only the log. Take the report's counts and costs from the item groups already read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1547 -> 1168 s, shuffle 3.56 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.39 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 242 -> 235 MB; at 6 GB of input CPU 4959 -> 3503 s, shuffle 21.30 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 37.54 -> 19.90 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1333 -> 1233 s, shuffle 3.36 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -44,12 +44,14 @@ def retry_rejected(ledger: Ledger, source: UsageSource) -> DataFrame:
     scope = Scope.of_bills(attach(stored.price_log, stored.totals.select(*BILL), BILL, "left_anti"))
     groups = source.read_item_groups(scope)
     bills = build_bills([groups], Policy.REJECT)
-    ledger.replace(bills, scope)
-    left = groups.groupBy(*BILL).agg(F.expr("sum(if(price IS NULL, usage_count, 0)) AS unpriced"))
-    outcomes = scope.listed.keys.join(left, BILL, "left").join(bills.totals.select(*BILL, "cost"), BILL, "left")
-    return outcomes.selectExpr(
+    ledger.replace(bills, scope, expect_unbilled=True)
+    # The cost of a bill that is still rejected is not shown, so its overflow must not fail the retry.
+    left = groups.groupBy(*BILL).agg(
+        F.expr("sum(if(price IS NULL, usage_count, 0)) AS unpriced"), F.expr("try_sum(cost) AS cost")
+    )
+    return scope.listed.keys.join(left, BILL, "left").selectExpr(
         *BILL,
         "CASE WHEN unpriced = 0 THEN 'billed' WHEN unpriced > 0 THEN 'rejected' ELSE 'no_usage' END AS status",
         "coalesce(unpriced, 0) AS unpriced_after",
-        "cost",
+        "if(unpriced = 0, cost, NULL) AS cost",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.files import Folder
-from meterbook.functions.periods import Period, with_period
+from meterbook.functions.periods import Period
 from meterbook.operators.changes import apply_changes, touched_bills, winning_changes
 from meterbook.operators.joins import union_all
 from meterbook.operators.policies import Policy, unpriced
@@ -26,7 +26,7 @@ from meterbook.sinks.ledger import ITEMS, Ledger, bills_in
 from meterbook.sinks.store import Write
 from meterbook.sources.archive import read_archive
 from meterbook.sources.tables import read_table, read_usages
-from meterbook.sources.usage import LocalSource
+from meterbook.sources.usage import GroupedSource, LocalSource
 
 APPENDED_MONTHS = [Period(2020, 3), Period(2020, 4), Period(2020, 3)]
 RESTARTED_MONTHS = Period(2021, 1).through(Period(2021, 4))
@@ -103,9 +103,10 @@ WHERE was.cost IS DISTINCT FROM now.cost
 def retry_rejected_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill the history under the default policy, then retry the logged client-months after corrections."""
     ledger, source = new_ledger(spark), LocalSource.of_table(spark, data_dir)
-    backfill(ledger, source)
+    history = GroupedSource(source)
+    backfill(ledger, history)
     outcomes = retry_rejected(ledger, _corrected(source, _winners(spark, data_dir)))
-    before = with_period(unpriced(source.usages)).groupBy(*BILL).agg(F.expr("count(*) AS unpriced_before"))
+    before = unpriced(history.groups).groupBy(*BILL).agg(F.expr("sum(usage_count) AS unpriced_before"))
     return outcomes.join(before, BILL).select(*BILL, "status", "unpriced_before", "unpriced_after", "cost")
 
 

@@ -60,22 +60,31 @@ class Ledger(Store):
         return self.replace(bills)
 
     def replace(
-        self, bills: Bills, *scopes: Scope, mark: Mark | None = None, verify: Callable[[Bills], None] | None = None
+        self,
+        bills: Bills,
+        *scopes: Scope,
+        mark: Mark | None = None,
+        verify: Callable[[Bills], None] | None = None,
+        expect_unbilled: bool = False,
     ) -> Snapshot:
         """Put newly calculated bills in the place of everything stored for ``scopes``.
 
         Whole months give up their files; for chosen clients only the files that hold them are rewritten.
         A scope without periods covers the months that occur in ``bills``. ``verify`` sees the new bills as
         written before anybody else does, and can withhold them by raising.
+
+        With ``expect_unbilled`` the commit first looks whether the chosen clients have a row at any level.
+        If they have none, their bills are appended and only the log is rewritten.
         """
 
         def change(state: Snapshot) -> list[Write | Mark]:
             notes = _note_ids_in_use(state)
             months, clients = self._withdrawn(state, bills, scopes)
             one_month = [len(scope.periods or ()) for scope in scopes] == [1]
+            only_logged = expect_unbilled and clients is not None and not _holds_bills(state, clients)
 
             def write(table: Table, rows: DataFrame) -> Write:
-                if clients is None:
+                if clients is None or (only_logged and table is not PRICE_LOG):
                     return Write(table, rows, state.files_of(table, months), clustered=one_month or table is ITEMS)
                 _, rows, files, _ = state.upsert(table, rows, clients)
                 return Write(table, rows, [*files, *state.files_of(table, months)])
@@ -103,6 +112,12 @@ class Ledger(Store):
         return months, KeySet.of(union_all(bill_keys)) if bill_keys else None
 
 
+def _holds_bills(state: Snapshot, bills: KeySet) -> bool:
+    """Whether a total, subtotal or item is stored for one of these client-months."""
+    levels = bills_in(state, bills.periods).levels().values()
+    return bills.rows_in(union_all(rows.select(*schemas.BILL) for rows in levels)).count() > 0
+
+
 def _note_ids_in_use(state: Snapshot) -> list[Mark]:
     """Marks with the highest ids in the stored tables.
 

@@ -62,6 +62,17 @@ class LocalSource:
             raise
 
 
+class GroupedSource:
+    """A source with the item ``groups`` of its whole history, read once for all steps of a job that need them."""
+
+    def __init__(self, source: UsageSource):
+        self.source, self.name, self.usages = source, source.name, source.usages
+        self.groups = source.read_item_groups(Scope())
+
+    def read_item_groups(self, scope: Scope) -> DataFrame:
+        return self.groups if scope == Scope() else self.source.read_item_groups(scope)
+
+
 def open_source(
     spark: SparkSession,
     source: UsageSource | str | None = None,

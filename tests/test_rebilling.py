@@ -3,12 +3,16 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook import LocalSource, Scope, backfill, calculate_bills, rebill, retry_rejected, schemas, verify_bills
 from meterbook.functions.periods import with_period
+from meterbook.operators import joins
 from meterbook.operators.changes import apply_changes, touched_bills, winning_changes
+from meterbook.queries import reruns
 from meterbook.runtime import checkpoint, stage
 from meterbook.sources.tables import SourceError
+from meterbook.sources.usage import GroupedSource
 from tests.builders import SAMPLE_USAGES, change, deletion, many_usages, rows_of, source, table, usages
 
 CHANGES = [
@@ -118,3 +122,67 @@ def test_a_retry_bills_the_cleared_clients_once(spark, ledger, corrected):
     assert rows_of(retry_rejected(ledger, corrected), "client_id", "status") == [(3, "rejected")]
     assert rows_of(ledger.bills().stacked()) == after
     verify_bills(ledger.bills())
+
+
+@pytest.mark.parametrize("limit", [1_000, 10], ids=["broadcast", "sieve"])
+def test_a_retry_leaves_the_files_of_stored_bills_in_place(spark, ledger, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
+    priced = [(n, n, 10, "2021-03-01", "1", 1, "2") for n in range(100)]
+    backfill(ledger, source(spark, [(*row[:-1], None) if row[0] % 2 else row for row in priced]))
+    files = {file for file in ledger.snapshot().files if not file.startswith("price_log/")}
+
+    assert rows_of(retry_rejected(ledger, source(spark, priced)), "status", "cost") == [("billed", 2)] * 50
+    assert files < set(ledger.snapshot().files)
+    assert [rows.count() for rows in ledger.bills()] == [100, 100, 100, 0]
+    verify_bills(ledger.bills())
+
+
+def test_a_retry_replaces_the_rows_of_a_bill_that_lost_its_total(spark, ledger, corrected):
+    bills = calculate_bills(source(spark), policy="zero_fill")
+    ledger.adopt(bills._replace(totals=bills.totals.where("client_id != 2")))
+    assert rows_of(retry_rejected(ledger, corrected)) == [(2021, 3, 2, "billed", 0, 19.5)]
+    verify_bills(ledger.bills())
+
+
+def test_a_retry_that_is_overtaken_by_another_bills_nobody_twice(spark, ledger, corrected):
+    class SlowSource(LocalSource):
+        def read_item_groups(self, scope):
+            retry_rejected(ledger, corrected)
+            return super().read_item_groups(scope)
+
+    backfill(ledger, source(spark))
+    retry_rejected(ledger, SlowSource("usages", corrected.usages))
+    assert rows_of(ledger.bills().totals.where("client_id = 2"), "cost") == [(19.5,)]
+
+
+def test_a_rejected_bill_too_large_to_add_up_does_not_fail_the_retry(spark, ledger):
+    largest = "999999999999"
+    huge = source(spark, [(n, 1, n, "2021-03-01", largest, 1, largest if n else None) for n in range(200)])
+    backfill(ledger, huge)
+    assert rows_of(retry_rejected(ledger, huge)) == [(2021, 3, 1, "rejected", 1, None)]
+
+
+def test_the_retry_report_reads_the_usage_twice_and_counts_repeated_ids(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(client_id):
+        reads.add(1)
+        return True
+
+    twice = LocalSource("usages", usages(spark, SAMPLE_USAGES * 2).where(counted.asNondeterministic()("client_id")))
+    monkeypatch.setattr(LocalSource, "of_table", lambda spark, data_dir: twice)
+    changes = table(spark, schemas.USAGE_CHANGES, [*CHANGES * 2, deletion(6, None)])
+    changes.write.parquet(f"{tmp_path}/usage_changes.parquet")
+    assert rows_of(reruns.retry_rejected_clients(spark, tmp_path)) == [
+        (2021, 3, 2, "billed", 4, 0, 34),
+        (2021, 3, 3, "rejected", 4, 2, None),
+        (2021, 4, 1, "no_usage", 2, 0, None),
+    ]
+    assert reads.value == 2 * len(SAMPLE_USAGES * 2)
+
+
+def test_a_grouped_source_still_honours_a_narrower_scope(spark):
+    scope = Scope.of_month(2021, 3, 2)
+    plain, grouped = source(spark), GroupedSource(source(spark))
+    assert rows_of(grouped.read_item_groups(scope)) == rows_of(plain.read_item_groups(scope))
